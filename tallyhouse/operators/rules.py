@@ -43,16 +43,6 @@ def all_failures(rules: Rules) -> Column:
     )
 
 
-def keep_passing(rows: DataFrame, rules: Rules) -> DataFrame:
-    """The rows that pass every rule. Each condition can be pushed down on its own."""
-    return rows.where(reduce(operator.and_, rules.values()))
-
-
-def keep_failing(rows: DataFrame, rules: Rules, reason: str) -> DataFrame:
-    """All other rows, with the first failed rule's name in the column ``reason``."""
-    return rows.where(~passes_all(rules)).withColumn(reason, first_failure(rules))
-
-
 def count_failures(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row per rule: the rows checked, those failing it, and those failing nothing else."""
     verdicts = rows.select(

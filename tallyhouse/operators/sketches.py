@@ -19,16 +19,17 @@ _BITS_PER_KEY = 5
 
 
 def distinct_sketches(rows: DataFrame, keys: Sequence[str], by: Names) -> DataFrame:
-    """One mergeable ``sketch`` of the non-null values per group and ``key_name``."""
-    groups = name_list(by)
+    """Per group, each of the columns ``keys`` as a mergeable sketch of its non-null values."""
     sketches = (F.hll_sketch_agg(key, _REGISTER_BITS).alias(key) for key in keys)
-    return rows.groupBy(*groups).agg(*sketches).unpivot(groups, list(keys), "key_name", "sketch")
+    return rows.groupBy(*name_list(by)).agg(*sketches)
 
 
-def estimate_distinct(sketches: DataFrame, by: Names = ()) -> DataFrame:
-    """Merge sketches per group and ``key_name`` into an ``estimate`` of the distinct values."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.groupBy(*name_list(by), "key_name").agg(estimate.alias("estimate"))
+def estimate_distinct(sketches: DataFrame, keys: Sequence[str], by: Names = ()) -> DataFrame:
+    """Merge sketches into an ``estimate`` of the distinct values per group and ``key_name``."""
+    groups = name_list(by)
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(key)).alias(key) for key in keys)
+    merged = sketches.groupBy(*groups).agg(*estimates)
+    return merged.unpivot(groups, list(keys), "key_name", "estimate")
 
 
 def frequent_values(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:

@@ -2,3 +2,25 @@
 
 The tables are only read. A job that loads or exports does so in the shared scratch folder.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every public function of this package that takes ``(spark, data_dir)``, by name."""
+    modules = pkgutil.iter_modules(__path__, f"{__name__}.")
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(member)
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+    }

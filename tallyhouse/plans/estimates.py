@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import sketches
+from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.reports import with_category
 from tallyhouse.retail.cleaning import null_missing
 from tallyhouse.retail.dataset import RetailData
@@ -23,9 +24,8 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = null_missing(RetailData(spark, data_dir).read("raw_orders"), ORDER_KEYS)
     stored = materialise(sketches.distinct_sketches(orders, ORDER_KEYS, "batch_date"))
-    return sketches.estimate_distinct(stored, "batch_date").unionByName(
-        sketches.estimate_distinct(stored), allowMissingColumns=True
-    )
+    per_delivery = sketches.estimate_distinct(stored, ORDER_KEYS, "batch_date")
+    return union_all([per_delivery, sketches.estimate_distinct(stored, ORDER_KEYS)])
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

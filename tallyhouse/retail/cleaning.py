@@ -45,13 +45,17 @@ def standardise_customers(raw: DataFrame) -> DataFrame:
     )
 
 
+def flat_products(raw: DataFrame) -> DataFrame:
+    """Product rows, nested or already flattened, under the dimension's column names."""
+    names = {"category.name": "category", "pricing.price": "price"}
+    return flatten(raw, keep=["seq"]).withColumnsRenamed(names)
+
+
 def standardise_products(raw: DataFrame) -> DataFrame:
-    """Flatten the records if they are still nested, default the category and read the price."""
-    flat = flatten(raw, keep=["seq"]).withColumnsRenamed(
-        {"category.name": "category", "pricing.price": "price"}
-    )
+    """Flatten the records, default the category and read the price."""
     category = with_default(F.col("category"), policy.UNKNOWN, policy.CATEGORY_PLACEHOLDERS)
-    return flat.withColumns({"category": category, "price": catalogue_price(F.col("price"))})
+    price = catalogue_price(F.col("price"))
+    return flat_products(raw).withColumns({"category": category, "price": price})
 
 
 def standardise_orders(raw: DataFrame) -> DataFrame:
