@@ -51,14 +51,10 @@ def parse_date(
     return only_between(F.coalesce(*attempts), first_day - timedelta(1), last_day + timedelta(1))
 
 
-def date_format_number(text: Column, formats: Sequence[str]) -> Column:
-    """The position, from 1, of the first format that reads the text; null if none does."""
-    return F.coalesce(
-        *(
-            F.when(parse_date(text, [each]).isNotNull(), position)
-            for position, each in enumerate(formats, start=1)
-        )
-    )
+def date_shape_number(text: Column, formats: Sequence[str]) -> Column:
+    """The position, from 1, of the first format that the text looks like; null if there is none."""
+    numbered = enumerate(formats, start=1)
+    return F.coalesce(*(F.when(has_date_shape(text, each), no) for no, each in numbered))
 
 
 def iso_date(day: Column) -> Column:

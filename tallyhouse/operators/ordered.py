@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import Names, name_list, union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialise
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_preceding(
     rows: DataFrame,
     by: Names,
@@ -36,7 +33,7 @@ def with_preceding(
     measures |= {name: (value, F.max, F.greatest) for name, value in (maxima or {}).items()}
     # Sorting by a hash first keeps groups together and is much cheaper than comparing long keys.
     group = ["_group_hash", *name_list(by)]
-    block_count = shuffle_partitions(rows)
+    block_count = shuffle_partitions(rows.sparkSession)
     blocks = (
         rows.withColumn("_group_hash", F.xxhash64(F.lit(0), *name_list(by)))
         .repartitionByRange(block_count, *group, *order)

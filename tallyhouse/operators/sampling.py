@@ -14,9 +14,9 @@ def sample_per_group(rows: DataFrame, by: Names, key: str, size: int, seed: int
     Lots are drawn from a hash of the unique ``key``, so how rows are stored has no effect. Each
     row comes with its ``group_size`` and its ``weight``, the number of rows it stands for.
     """
+    # Without the table's size in the hash, a null key would draw the same lot in every table.
+    lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), rows.agg(F.count("*")).scalar(), key))
+    drawn = first_rows(lots, by, ["_lot", key], size, "_draw").drop("_lot", "_draw")
     sizes = rows.groupBy(*name_list(by)).agg(F.count("*").alias("group_size"))
-    sized = lookup(rows, sizes, by, "inner", null_safe=True)
-    # Without the group's size in the hash, a null key would draw the same lot in every table.
-    lot = F.xxhash64(F.lit(seed), "group_size", key)
-    drawn = first_rows(sized, by, [lot, key], size, "_draw").drop("_draw")
-    return drawn.withColumn("weight", F.col("group_size") / F.least("group_size", F.lit(size)))
+    weight = F.col("group_size") / F.least("group_size", F.lit(size))
+    return lookup(drawn, sizes, by, "inner", null_safe=True).withColumn("weight", weight)

@@ -5,12 +5,12 @@ by one insertion if deleting a position from the longer gives the shorter. Joini
 these deletions therefore finds every pair without comparing texts that are far apart.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import Names, name_list
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import shuffle_partitions
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialise
 
 _CHUNK_LENGTH = 64
@@ -78,7 +78,7 @@ def pairs_within_one_edit(rows: DataFrame, key: str, text: str, by: Names = ())
     links = one_edit_links(spellings, "leader", text, by).withColumn("distance", F.lit(1))
     links = links.union(same).toDF("leader_a", "leader_b", "distance")
 
-    tile_count: Column = F.ceil(F.col("copies") / _ROWS_PER_TILE)
+    tile_count = F.ceil(F.col("copies") / _ROWS_PER_TILE)
     members = lookup(rows, spellings, spelling, "inner", null_safe=True).select(
         "leader", F.pmod(F.xxhash64(key), tile_count).alias("tile"), key
     )
@@ -89,7 +89,7 @@ def pairs_within_one_edit(rows: DataFrame, key: str, text: str, by: Names = ())
     halves = lookup(members.drop("tile").toDF("leader_a", "a"), links, "leader_a", "inner")
     pairs = (
         lookup(halves, tiles, "leader_b", "inner")
-        .repartition(shuffle_partitions(rows), "leader_b", "tile")
+        .repartition(shuffle_partitions(rows.sparkSession), "leader_b", "tile")
         .join(members.toDF("leader_b", "tile", "b").hint("merge"), ["leader_b", "tile"])
     )
     return pairs.where((F.col("distance") == 1) | (F.col("a") < F.col("b"))).select(

@@ -46,12 +46,12 @@ def feed_values(data: RetailData) -> dict[str, DataFrame]:
 
 def order_outcome_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw order row: a duplicate, rejected for which reason, or a sale."""
-    feeds = RetailData(spark, data_dir).feeds()
-    judged = judge_feeds(feeds).select(
+    data = RetailData(spark, data_dir)
+    judged = judge_feeds(data.feeds()).select(
         outcome().alias("judged_as"),
         F.when(F.col("reject_reason").isNull(), amounts()["sales_amount"]).alias("sales_amount"),
     )
-    received = feeds.orders.agg(F.count("*").alias("received"))
+    received = data.read("raw_orders").agg(F.count("*").alias("received"))
     all_rows = F.sum("received")
     counts = {policy.DUPLICATE: all_rows - F.count("judged_as")} | {
         name: F.count_if(F.col("judged_as") == name)
@@ -102,7 +102,7 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of invalid order rows, with an alert if it doubles that of two weeks."""
     days = (
-        standardise_orders(RetailData(spark, data_dir).read("raw_orders"))
+        standardise_orders(RetailData(spark, data_dir).orders())
         .groupBy(F.to_date("sent_at").alias("day"))
         .agg(F.count("*").alias("rows"), F.count_if(~fields_valid()).alias("invalid"))
     )
@@ -162,7 +162,7 @@ def suggest_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_month_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slash dates that make sense only month-first, or lie nearer their sending day that way."""
-    orders = RetailData(spark, data_dir).read("raw_orders")
+    orders = RetailData(spark, data_dir).orders()
     readings = orders.select(
         "seq",
         F.to_date("sent_at").alias("sent_day"),
@@ -181,7 +181,7 @@ def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many days after their date orders are sent: when is a period complete?"""
     lag, count = F.col("lag"), F.col("count")
     histogram = (
-        unique_orders(RetailData(spark, data_dir).read("raw_orders"))
+        unique_orders(RetailData(spark, data_dir).orders())
         .where(F.col("order_date").isNotNull())
         .groupBy("batch_date", F.datediff(F.to_date("sent_at"), "order_date").alias("lag"))
         .count()

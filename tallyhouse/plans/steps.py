@@ -95,7 +95,7 @@ def _cleaning_effects(name: str, data_type: str) -> dict[str, Column]:
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw row that the job keeps for each order, as it was sent and with its delivery."""
-    orders = RetailData(spark, data_dir).read("raw_orders")
+    orders = RetailData(spark, data_dir).orders()
     return keep_first(cleaning.null_missing(orders, ["order_id"]), "order_id", ["seq"])
 
 
@@ -171,4 +171,4 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.unique_orders(RetailData(spark, data_dir).read("raw_orders"))
+    return cleaning.unique_orders(RetailData(spark, data_dir).orders())

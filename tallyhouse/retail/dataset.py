@@ -8,6 +8,7 @@ from tallyhouse.retail import schema
 from tallyhouse.retail.landed import LANDED_FILES
 from tallyhouse.retail.orders import Feeds
 from tallyhouse.retail.warehouse import open_warehouse
+from tallyhouse.sources.files import spread
 from tallyhouse.storage.scratch import scratch_path
 from tallyhouse.storage.table_store import TableStore
 
@@ -45,8 +46,12 @@ class RetailData:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
+    def orders(self) -> DataFrame:
+        """``raw_orders``, spread over the cores for a job that parses its dates and numbers."""
+        return spread(self.read("raw_orders"), "seq")
+
     def feeds(self) -> Feeds:
-        return Feeds(self.read("raw_orders"), self.read("raw_customers"), self.read("raw_products"))
+        return Feeds(self.orders(), self.read("raw_customers"), self.read("raw_products"))
 
     def copy_of_warehouse(self) -> TableStore:
         """A new warehouse in the shared scratch folder that starts with the stored tables' rows."""
