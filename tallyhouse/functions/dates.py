@@ -1,20 +1,18 @@
-"""Expressions for dates and times. None depends on the session's time zone."""
+"""Expressions for dates and times. None depends on the session's time zone or parser settings."""
 
 import re
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import only_between
-from tallyhouse.functions.text import padded_pattern, strip
-
 ISO_DATE = "yyyy-MM-dd"
 
 # The days that a nanosecond timestamp can hold. Buddhist-era years fall outside them.
 PLAUSIBLE_DATES = (date(1677, 9, 22), date(2262, 4, 11))
 
+_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _FIELD_SHAPES = {
     "yyyy": "[0-9]{4}",
     "MMM": "[A-Za-z]{3}",
@@ -25,30 +23,30 @@ _FIELD_SHAPES = {
 }
 
 
-def has_date_shape(text: Column, date_format: str) -> Column:
-    """Whether the text looks like ``date_format``, real date or not."""
+def parse_date(text: Column, formats: Sequence[str]) -> Column:
+    """Read stripped text by the first of ``formats`` under which it is a real date, or give null.
 
-    def shape(field: re.Match) -> str:
-        if field[0] not in _FIELD_SHAPES:
-            raise ValueError(f"unsupported field {field[0]!r} in date format {date_format!r}")
-        return _FIELD_SHAPES[field[0]]
+    A format is a year (``yyyy``), a month (``M``, ``MM`` or the English ``MMM``) and a day (``d``
+    or ``dd``) in any order, around one separator. It is only tried on text of its shape, because
+    every failed parse costs an exception inside the JVM.
+    """
+    attempts = (
+        F.when(has_date_shape(text, each), _in_iso_order(text, each).try_cast("date"))
+        for each in formats
+    )
+    return F.coalesce(*attempts)
 
-    return text.rlike(padded_pattern(re.sub(r"([A-Za-z])\1*", shape, re.escape(date_format))))
 
+def plausible(day: Column, valid_range: tuple[date, date] = PLAUSIBLE_DATES) -> Column:
+    """The date, or null where it lies outside ``valid_range``."""
+    return F.when(day.between(*valid_range), day)
 
-def parse_date(
-    text: Column, formats: Sequence[str], valid_range: tuple[date, date] = PLAUSIBLE_DATES
-) -> Column:
-    """Read a date by the first of ``formats`` that fits; null if none does or it is out of range.
 
-    A format is only tried on text of its shape, because every failed parse costs an exception
-    inside the JVM.
-    """
-    attempts = (
-        F.when(has_date_shape(text, each), F.try_to_date(strip(text), each)) for each in formats
-    )
-    first_day, last_day = valid_range
-    return only_between(F.coalesce(*attempts), first_day - timedelta(1), last_day + timedelta(1))
+def has_date_shape(text: Column, date_format: str) -> Column:
+    """Whether the whole text looks like ``date_format``, real date or not."""
+    separator, fields = _layout(date_format)
+    shape = re.escape(separator).join(_FIELD_SHAPES[field] for field in fields)
+    return text.rlike(rf"^{shape}\z")
 
 
 def date_shape_number(text: Column, formats: Sequence[str]) -> Column:
@@ -69,4 +67,28 @@ def iso_month(day: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """The seconds from one timestamp to another, to the microsecond."""
-    return (end - start).cast("decimal(20,6)").cast("double")
+    return (end - start).cast("decimal(18,6)").cast("double")
+
+
+def _layout(date_format: str) -> tuple[str, list[str]]:
+    """A format's separator and its three fields."""
+    separator = date_format.lstrip("yMd")[:1]
+    fields = date_format.split(separator) if separator else []
+    if unknown := sorted(set(fields) - _FIELD_SHAPES.keys()):
+        raise ValueError(f"unsupported field {unknown[0]!r} in date format {date_format!r}")
+    if sorted(field[0] for field in fields) != ["M", "d", "y"]:
+        raise ValueError(f"date format {date_format!r} needs a year, a month and a day")
+    return separator, fields
+
+
+def _in_iso_order(text: Column, date_format: str) -> Column:
+    """Text of the format's shape as year-month-day, which a cast reads faster than ``to_date``."""
+    separator, fields = _layout(date_format)
+    if separator == "-" and re.fullmatch("yyyy-MM?-dd?", date_format):
+        return text
+    first, last = F.substring_index(text, separator, 1), F.substring_index(text, separator, -1)
+    middle = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+    parts = {field[0]: part for field, part in zip(fields, (first, middle, last))}
+    if "MMM" in fields:
+        parts["M"] = F.find_in_set(F.lower(parts["M"]), F.lit(_MONTH_NAMES)).cast("string")
+    return F.concat_ws("-", parts["y"], parts["M"], parts["d"])

@@ -5,28 +5,26 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import padded_pattern
+from tallyhouse.functions.text import WHITE_SPACE_CLASS
 
 _DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PADDED_NUMBER = rf"^{WHITE_SPACE_CLASS}*+({_DECIMAL_NUMBER}){WHITE_SPACE_CLASS}*+\z"
+# Nearly every number is written like this. It needs no stripping and cannot overflow.
+_PLAIN_NUMBER = r"^[0-9]{1,20}+\.?[0-9]*+\z"
 
 
-def only_between(value: Column, below: object, above: object) -> Column:
-    """The value where it lies strictly between the two limits; otherwise null.
-
-    Clamping and then nulling the limits evaluates ``value`` once. A ``when`` with a range test
-    would repeat it three times, which matters when it is a parse.
-    """
-    clamped = F.least(F.greatest(value, F.lit(below)), F.lit(above))
-    return F.nullif(F.nullif(clamped, F.lit(below)), F.lit(above))
+def is_finite(number: Column) -> Column:
+    """False for an infinity or NaN, and null for null."""
+    return F.abs(number) < math.inf
 
 
 def finite(number: Column) -> Column:
     """The number, or null where it is infinite or NaN."""
-    return only_between(number, -math.inf, math.inf)
+    return F.when(is_finite(number), number)
 
 
 def parse_number(value: Column, group_separator: str | None = None) -> Column:
-    """Read plain decimal or scientific notation as a finite double; anything else is null.
+    """Read decimal or scientific notation, padded or not, as a finite double; else give null.
 
     A bare cast would also accept ``2d``, ``0x1p3``, ``inf`` and ``NaN``, and Spark counts NaN
     as greater than zero. ``group_separator``, if given, is removed wherever it stands.
@@ -34,5 +32,7 @@ def parse_number(value: Column, group_separator: str | None = None) -> Column:
     text = value.cast("string")
     if group_separator:
         text = F.replace(text, F.lit(group_separator), F.lit(""))
-    number = F.nullif(F.regexp_extract(text, padded_pattern(_DECIMAL_NUMBER), 1), F.lit(""))
-    return finite(number.cast("double"))
+    in_general = finite(F.regexp_extract(text, _PADDED_NUMBER, 1).try_cast("double"))
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).when(
+        text.rlike(_PADDED_NUMBER), in_general
+    )

@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space characters and the four ASCII information separators.
+# The Unicode White_Space characters and the four ASCII information separators, spelt out and
+# as a regex class.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 # What spreadsheets, databases and numeric libraries write into a CSV field that has no value.
 MISSING_TOKENS = (
@@ -37,8 +39,12 @@ MISSING_TOKENS = (
 
 
 def strip(text: Column) -> Column:
-    """Remove outer white space, including the tabs and no-break spaces that ``trim`` leaves."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space, including the tabs and no-break spaces that ``trim`` leaves.
+
+    Trimming by a character list is slow, so text with visible ASCII at both ends skips it.
+    """
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def fold(text: Column) -> Column:
@@ -46,11 +52,6 @@ def fold(text: Column) -> Column:
     return F.lower(strip(text))
 
 
-def padded_pattern(pattern: str) -> str:
-    """A regex for text that is ``pattern`` (group 1) with nothing but white space around it."""
-    return rf"^[{WHITE_SPACE}]*+({pattern})[{WHITE_SPACE}]*+\z"
-
-
 def null_tokens(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null where the whole, unstripped value is one of ``tokens``; otherwise the value."""
     return F.when(~text.isin(*tokens), text)
@@ -73,8 +74,9 @@ def normalise_name(name: Column) -> Column:
 
     Spark has no function for NFC, so this calls the ICU library that Spark ships.
     """
-    composed = F.java_method(
+    is_ascii = F.octet_length(name) == F.length(name)
+    to_nfc = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False)
     )
-    spaced = F.regexp_replace(F.lower(composed), f"[{WHITE_SPACE}]+", " ")
-    return F.when(name.isNotNull(), F.trim(spaced))
+    composed = F.when(~is_ascii, to_nfc).otherwise(name)
+    return F.trim(F.regexp_replace(F.lower(composed), f"{WHITE_SPACE_CLASS}+", " "))

@@ -1,29 +1,27 @@
-"""Propose validation rules for text columns from past values, and test new values against them."""
+"""Propose validation rules for text columns from past values, and test new values against them.
 
-from pyspark.sql import Column, DataFrame
+Each type of rule looks at one trait of a value, such as its format or its length. The traits are
+counted once. A rule is then the set of traits that it accepts, and its violations are the rest.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_number
 from tallyhouse.functions.text import fold
-from tallyhouse.functions.totals import sum_or_zero
-from tallyhouse.operators.frames import Names, name_list
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.rules import fails
+from tallyhouse.operators.frames import Names, name_list, union_all
 from tallyhouse.storage.scratch import materialise
 
 # A rule is proposed if at least this share of the past values satisfies it.
 MIN_SUPPORT = 0.95
 # A value or format is allowed if it has this share, so a list has at most 200 entries.
 MIN_SHARE = 0.005
-# A range leaves out this share of the past values at each end.
+# A range leaves out up to this share of the past values at each end.
 TAIL_SHARE = 0.005
 # New values have drifted if they break a rule this much more often, and significantly so.
 DRIFT_FACTOR = 1.5
 DRIFT_STANDARD_ERRORS = 4
 
-_LISTS = ("allowed_values", "strict_format", "loose_format")
-_RANGES = ("number_range", "length_range")
-
 
 def discover_rules(values: DataFrame, by: Names) -> DataFrame:
     """One row per rule that holds for the past values of a column, with its record on new ones.
@@ -32,95 +30,102 @@ def discover_rules(values: DataFrame, by: Names) -> DataFrame:
     ``past`` and ``new``. The rule types are ``required``, ``allowed_values``, ``strict_format``,
     ``loose_format``, ``number_range`` and ``length_range``. In a strict format ``9`` is a digit
     and ``a`` a run of letters; in a loose one ``9`` is a run of digits and ``a`` any other word.
+    Ranges go by three significant digits.
     """
     column = name_list(by)
-    traits = materialise(values.withColumns(_traits(F.col("value"))))
-    ranges = materialise(_ranges(traits, column))
-    # These two have one row per column of the schema.
-    proposals = lookup(ranges, _lists(traits, ranges, column), column)
-    checks = lookup(traits, F.broadcast(proposals), column).select(
-        *column, "past", "new", F.inline(F.array(*_checks()))
+    rule = [*column, "rule_type"]
+    traits = materialise(_count_traits(values, column))
+    totals = traits.groupBy(*rule).agg(
+        F.sum("past").alias("past_rows"), F.sum("new").alias("new_rows")
+    )
+    # There is one row of totals per column of the schema and type of rule.
+    traits = traits.join(F.broadcast(totals.where(F.col("past_rows") > 0)), rule)
+
+    is_common = F.col("past") >= MIN_SHARE * F.col("past_rows")
+    listed = traits.where(F.col("text").isNotNull() & is_common)
+    wording = F.coalesce(
+        F.concat(F.min("number").cast("string"), F.lit(" to "), F.max("number").cast("string")),
+        F.array_join(F.sort_array(F.collect_list("text")), " | "),
     )
-    tallies = (
-        checks.where("applies")
-        .groupBy(*column, "rule_type", "rule")
+    rules = (
+        union_all([listed, _between_the_tails(traits, rule)])
+        .groupBy(*rule)
         .agg(
-            F.sum("past").alias("past_rows"),
-            sum_or_zero(F.when(F.col("broken"), F.col("past"))).alias("past_violations"),
-            F.sum("new").alias("new_rows"),
-            sum_or_zero(F.when(F.col("broken"), F.col("new"))).alias("new_violations"),
+            wording.alias("rule"),
+            F.max("past_rows").alias("past_rows"),
+            (F.max("past_rows") - F.sum("past")).alias("past_violations"),
+            F.max("new_rows").alias("new_rows"),
+            (F.max("new_rows") - F.sum("new")).alias("new_violations"),
         )
     )
-    supported = tallies.where(1 - F.try_divide("past_violations", "past_rows") >= MIN_SUPPORT)
+    supported = rules.where(1 - F.col("past_violations") / F.col("past_rows") >= MIN_SUPPORT)
     return supported.withColumn("verdict", _verdict())
 
 
-def _traits(value: Column) -> dict[str, Column]:
-    """What each type of rule looks at in a value."""
-    letters_masked = F.regexp_replace(value, r"[\p{L}\p{M}]+", "a")
-    strict = F.regexp_replace(letters_masked, "[0-9]", "9")
-    loose = F.regexp_replace(F.regexp_replace(strict, "9+", "9"), "9?a[a9]*", "a")
-    return {
-        "allowed_values": fold(value),
-        "strict_format": strict,
-        "loose_format": loose,
-        "number_range": parse_number(value, group_separator=","),
-        "length_range": F.length(value).cast("double"),
-    }
-
-
-def _ranges(traits: DataFrame, column: list[str]) -> DataFrame:
-    def limits(name: str) -> Column:
-        # Three significant digits leave a bounded number of distinct values to take percentiles of.
-        shares = [TAIL_SHARE, 1 - TAIL_SHARE]
-        return F.transform(F.percentile(_three_digits(F.col(name)), shares, F.col("past")), _three_digits)
-
-    present = traits.where(F.col("value").isNotNull())
-    return present.groupBy(*column).agg(
-        F.sum("past").alias("present"), *(limits(name).alias(f"{name}_rule") for name in _RANGES)
+def _count_traits(values: DataFrame, column: list[str]) -> DataFrame:
+    """The counts per column, ``rule_type`` and trait, which is either ``text`` or a ``number``."""
+    value, shape = F.col("value"), F.col("shape")
+    counts = [F.sum(name).alias(name) for name in ("past", "new")]
+    described = values.withColumns(
+        {
+            "folded": fold(value),
+            "shape": F.translate(F.regexp_replace(value, r"[\p{L}\p{M}]+", "a"), "012345678", "9" * 9),
+            "parsed": parse_number(value, group_separator=","),
+            "length": F.length(value).cast("double"),
+        }
+    )
+    # Ids differ in value but hardly in form, so the costlier traits are taken from the forms.
+    form = ["shape", "parsed", "length"]
+    forms = described.groupingSets([[*column, "folded"], [*column, *form]], *column, "folded", *form)
+    loose_shape = F.regexp_replace(F.regexp_replace(shape, "9+", "9"), "9?a[a9]*", "a")
+    of_form = F.array(
+        _trait("required", text=F.lit("not missing")),
+        _trait("strict_format", text=shape),
+        _trait("loose_format", text=loose_shape),
+        _trait("number_range", number=_three_digits(F.col("parsed"))),
+        _trait("length_range", number=_three_digits(F.col("length"))),
+    )
+    traits = (
+        F.when(F.col("folded").isNotNull(), F.array(_trait("allowed_values", text=F.col("folded"))))
+        .when(shape.isNotNull(), of_form)
+        .when(F.col("is_form"), F.array(_trait("required")))
+    )
+    return (
+        forms.agg(*counts, (F.grouping("folded") == 1).alias("is_form"))
+        .select(*column, "past", "new", F.inline(traits))
+        .groupBy(*column, "rule_type", "text", "number")
+        .agg(*counts)
     )
 
 
-def _three_digits(number: Column) -> Column:
-    return F.when(number.isNotNull(), F.format_string("%.2e", number).cast("double"))
-
-
-def _lists(traits: DataFrame, ranges: DataFrame, column: list[str]) -> DataFrame:
-    counts = (
-        traits.where(F.col("value").isNotNull())
-        .unpivot([*column, "past"], list(_LISTS), "rule_type", "trait")
-        .groupBy(*column, "rule_type", "trait")
-        .agg(F.sum("past").alias("past"))
-    )
-    common = lookup(counts, F.broadcast(ranges), column).where(
-        F.try_divide("past", "present") >= MIN_SHARE
+def _trait(rule_type: str, text: Column | None = None, number: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(rule_type).alias("rule_type"),
+        F.lit(text).cast("string").alias("text"),
+        F.lit(number).cast("double").alias("number"),
     )
 
-    def entries(name: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("rule_type") == name, F.col("trait"))))
 
-    return common.groupBy(*column).agg(*(entries(name).alias(f"{name}_rule") for name in _LISTS))
+def _three_digits(number: Column) -> Column:
+    return F.when(number.isNotNull(), F.format_string("%.2e", number).cast("double"))
 
 
-def _checks() -> list[Column]:
-    def check(rule_type: str, rule: Column, applies: Column, holds: Column) -> Column:
-        return F.struct(
-            F.lit(rule_type).alias("rule_type"),
-            rule.alias("rule"),
-            applies.alias("applies"),
-            fails(holds).alias("broken"),
-        )
+def _between_the_tails(traits: DataFrame, rule: list[str]) -> DataFrame:
+    """The numeric traits from a range's lower to its upper limit.
 
-    present = F.col("value").isNotNull()
-    checks = [check("required", F.lit("not missing"), F.lit(True), present)]
-    for name in _LISTS:
-        listed = F.col(f"{name}_rule")
-        checks.append(check(name, F.array_join(listed, " | "), present, F.array_contains(listed, F.col(name))))
-    for name in _RANGES:
-        limits = F.col(f"{name}_rule")
-        text = F.array_join(limits.cast("array<string>"), " to ")
-        checks.append(check(name, text, present, F.col(name).between(limits[0], limits[1])))
-    return checks
+    Three significant digits leave a bounded number of rows in each window.
+    """
+    number, whole = F.col("number"), Window.partitionBy(*rule)
+    numbers = traits.where(number.isNotNull()).withColumns(
+        {
+            "up_to": F.sum("past").over(whole.orderBy(number)),
+            "all": F.sum("past").over(whole),
+        }
+    )
+    tail = TAIL_SHARE * F.col("all")
+    lower = F.min(F.when(F.col("up_to") > tail, number)).over(whole)
+    upper = F.min(F.when(F.col("up_to") >= F.col("all") - tail, number)).over(whole)
+    return numbers.withColumn("inside", number.between(lower, upper)).where("inside")
 
 
 def _verdict() -> Column:

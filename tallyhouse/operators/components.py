@@ -21,29 +21,33 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
     with temporary_tables(links.sparkSession) as keep:
+        edges = keep(edges.distinct())
         while True:
-            edges = keep(edges.distinct())
-            parents = keep(
-                edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("ways"))
-            )
-            lifted = keep(_large_star(edges, parents))
-            if lifted.where("moved").isEmpty() and parents.where("ways > 1").isEmpty():
-                return materialise(edges.toDF("node", "root"))
-            edges = _small_star(lifted)
+            attached = _small_star(_large_star(edges)).groupBy("high", "low")
+            edges = keep(attached.agg(F.bool_or("moved").alias("moved")))
+            if edges.where("moved").isEmpty():
+                return materialise(edges.drop("moved").toDF("node", "root"))
 
 
-def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that end's own smallest neighbour."""
-    joined = lookup(edges, parents.select(F.col("high").alias("low"), "parent"), "low")
-    return joined.select(
-        "high", F.coalesce("parent", "low").alias("low"), F.col("parent").isNotNull().alias("moved")
+    parents = _smallest_neighbours(edges).withColumnRenamed("high", "low")
+    return lookup(edges, parents, "low").select(
+        "high",
+        F.coalesce("smallest", "low").alias("low"),
+        F.col("smallest").isNotNull().alias("moved"),
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and all its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    follower = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, smallest, "high", "inner").select(
-        follower.alias("high"), F.col("smallest").alias("low")
+    stays = F.col("low") == F.col("smallest")
+    return lookup(edges, _smallest_neighbours(edges), "high").select(
+        F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
+        F.col("smallest").alias("low"),
+        (F.col("moved") | ~stays).alias("moved"),
     )
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("smallest"))

@@ -24,6 +24,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition on columns that are costly to work out.
+
+    Spark pushes a filter below the projections, and repeats their work for each mention of a
+    column. Exploding an array of one element, or of none, keeps the same rows and stays in place.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+
+
+def labelled(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of all frames, each with its frame's key in a leading column ``name``."""
+    return union_all(rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items())
+
+
+def side_by_side(*figures: DataFrame) -> DataFrame:
+    """The columns of several one-row frames as a single row."""
+    stacked = union_all(figures)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
 def flatten(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Turn nested structs, except those in ``keep``, into columns with dotted names.
 

@@ -1,33 +1,36 @@
-"""Ways to settle a key that is both stored and incoming."""
+"""Ways to settle a key that is both stored and incoming.
+
+Both sides have one row per key, so no key is hot. The joins are plain ones, which reuse the
+partitioning of the deduplication before them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import Names, name_list
-from tallyhouse.operators.joins import keep_known, keep_unknown
+from tallyhouse.operators.joins import keep_known
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Names) -> DataFrame:
-    """The incoming row replaces the stored one whole; other stored rows stay.
+    """The incoming row replaces the stored one whole; other stored rows stay."""
+    return only_new(stored, incoming, key).unionByName(incoming.select(*stored.columns))
 
-    ``incoming`` has one row per key.
-    """
-    return keep_unknown(stored, incoming, key).unionByName(incoming.select(*stored.columns))
 
+def only_new(incoming: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
+    """The incoming rows whose key is not stored yet: the stored row wins."""
+    keys = name_list(key)
+    return incoming.join(stored.select(*keys), keys, "left_anti")
 
-def stored_keys_among(incoming: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
-    """The stored keys that also come in, null included.
 
-    Spark can broadcast only the right side of an anti join, so testing a batch directly against
-    a long history would shuffle every stored key on every load. Turned round like this, a small
-    batch is broadcast and the history's key column is only scanned.
-    """
-    return keep_known(stored.select(*name_list(key)), incoming, key, null_safe=True)
+def stored_keys_among(batch: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
+    """The stored keys that also occur in a batch, null included. The batch may repeat keys.
 
-
-def only_new(incoming: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
-    """The incoming rows whose key is not stored yet: the stored row wins."""
-    return keep_unknown(incoming, stored_keys_among(incoming, stored, key), key, null_safe=True)
+    Spark can broadcast only the right side of an anti join, so testing a micro-batch directly
+    against a long history would shuffle every stored key each time. Turned round like this, a
+    small batch is broadcast and the history's key column is only scanned.
+    """
+    keys = name_list(key)
+    return keep_known(stored.select(*keys), batch.select(*keys).distinct(), keys, null_safe=True)
 
 
 def add_totals(stored: DataFrame, incoming: DataFrame, key: Names) -> DataFrame:

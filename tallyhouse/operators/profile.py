@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
 from tallyhouse.functions.totals import sum_or_zero
-from tallyhouse.operators.frames import Names, name_list, quoted, union_all
+from tallyhouse.operators.frames import Names, labelled, name_list, quoted, union_all
 
 
 def count_values(rows: DataFrame, counts: Mapping[str, Column], carry: Names = ()) -> DataFrame:
@@ -50,13 +50,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def describe_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and distinct values of every column of every named source."""
-    return union_all(
-        profile_columns(rows).select(
-            F.lit(name).alias("source_name"),
-            "column_name",
-            "row_count",
-            "null_count",
-            "distinct_count",
-        )
-        for name, rows in sources.items()
+    profiles = {name: profile_columns(rows) for name, rows in sources.items()}
+    return labelled("source_name", profiles).select(
+        "source_name", "column_name", "row_count", "null_count", "distinct_count"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import exact_sum, sum_value
 from tallyhouse.operators.dedupe import key_statistics
-from tallyhouse.operators.frames import Names, name_list, union_all
+from tallyhouse.operators.frames import Names, name_list, side_by_side, union_all
 
 TOTAL_PLACES = 2
 
@@ -23,14 +23,12 @@ def reconcile(source: DataFrame, stored: DataFrame, key: Names, amount: str) ->
     Counts and totals need no shuffle of rows; only the stored key column is shuffled.
     """
     total = control_total(F.col(amount))
-    figures = union_all(
-        [
-            source.agg(F.count("*").alias("source_rows"), total.alias("source_total")),
-            stored.agg(F.count("*").alias("stored_rows"), total.alias("stored_total")),
-            key_statistics(stored, key).select("duplicate_keys"),
-        ]
+    figures = side_by_side(
+        source.agg(F.count("*").alias("source_rows"), total.alias("source_total")),
+        stored.agg(F.count("*").alias("stored_rows"), total.alias("stored_total")),
+        key_statistics(stored, key).select("duplicate_keys"),
     )
-    return with_verdict(figures.agg(*(F.max(name).alias(name) for name in figures.columns)))
+    return with_verdict(figures)
 
 
 def with_verdict(figures: DataFrame) -> DataFrame:
@@ -50,7 +48,8 @@ def tally_keys(sides: Mapping[str, DataFrame], key: Names, amount: str) -> DataF
     """
     keys = name_list(key)
     stacked = union_all(
-        rows.select(*keys, amount, F.lit(no).alias("side")) for no, rows in enumerate(sides.values())
+        rows.select(*keys, amount, F.lit(no).alias("side"))
+        for no, rows in enumerate(sides.values())
     )
     measures = []
     for no, name in enumerate(sides):

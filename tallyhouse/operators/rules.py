@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import aggregate_per_label
+from tallyhouse.operators.frames import Names, aggregate_per_label, name_list
 
 Rules = Mapping[str, Column]
 
 
 def fails(condition: Column) -> Column:
+    """True where the condition is false or null."""
     return ~condition.eqNullSafe(True)
 
 
@@ -36,11 +37,10 @@ def first_failure(rules: Rules) -> Column:
     return F.coalesce(*(F.when(fails(condition), name) for name, condition in rules.items()))
 
 
-def all_failures(rules: Rules) -> Column:
-    """The names of all rules that a row fails, as an array."""
-    return F.array_compact(
-        F.array(*(F.when(fails(condition), name) for name, condition in rules.items()))
-    )
+def list_failures(rows: DataFrame, key: Names, rules: Rules, output: str) -> DataFrame:
+    """One row per ``key`` and rule that its row fails, with the rule's name in ``output``."""
+    names = F.array(*(F.when(fails(condition), name) for name, condition in rules.items()))
+    return rows.select(*name_list(key), F.explode(names).alias(output)).dropna(subset=[output])
 
 
 def count_failures(rows: DataFrame, rules: Rules) -> DataFrame:

@@ -11,11 +11,11 @@ from tallyhouse.operators.joins import lookup
 def sample_per_group(rows: DataFrame, by: Names, key: str, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows from each group, or all of a smaller one, each with the same chance.
 
-    Lots are drawn from a hash of the unique ``key``, so how rows are stored has no effect. Each
-    row comes with its ``group_size`` and its ``weight``, the number of rows it stands for.
+    Lots are drawn from a hash of ``key``, which is unique and not null, so how rows are stored
+    has no effect. Each row comes with its ``group_size`` and its ``weight``, the number of rows
+    it stands for. ``rows`` is read twice.
     """
-    # Without the table's size in the hash, a null key would draw the same lot in every table.
-    lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), rows.agg(F.count("*")).scalar(), key))
+    lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), key))
     drawn = first_rows(lots, by, ["_lot", key], size, "_draw").drop("_lot", "_draw")
     sizes = rows.groupBy(*name_list(by)).agg(F.count("*").alias("group_size"))
     weight = F.col("group_size") / F.least("group_size", F.lit(size))

@@ -1,89 +1,29 @@
-"""Sales and stored facts that pass the load but deserve a second look."""
+"""Suspicious sales and facts. See :mod:`tallyhouse.analysis.audits`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import seconds_between
-from tallyhouse.operators.changes import change_kind, differences
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import order_statistics, with_previous
-from tallyhouse.operators.rules import all_failures, all_present
+from tallyhouse.analysis import audits
 from tallyhouse.retail.dataset import RetailData
-from tallyhouse.retail.orders import accepted_sales, amounts, fields_valid, is_paid, mark_known_ids
-from tallyhouse.retail.schema import AMOUNTS, ORDER_NUMBERS
-from tallyhouse.storage.scratch import materialise
-
-OUTLIER_FACTOR = 4
-DOUBLE_ENTRY_SECONDS = 600
-COMPARISON_TOLERANCE = 0.000001
-BOOKING_TOLERANCE = 0.005
+from tallyhouse.retail.orders import accepted_sales
 
 
 def flag_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales priced above four times, or below a quarter of, their product's exact median."""
-    sales = materialise(
-        accepted_sales(RetailData(spark, data_dir).feeds()).select(
-            "order_id", "product_id", "unit_price"
-        )
-    )
-    middles = {"lower": lambda size: F.ceil(size / 2), "upper": lambda size: F.floor(size / 2) + 1}
-    medians = order_statistics(sales, "product_id", "unit_price", middles).select(
-        "product_id",
-        (F.col("lower") / 2 + F.col("upper") / 2).alias("median_price"),
-        F.col("value_count").alias("product_sales"),
-    )
-    price, median = F.col("unit_price"), F.col("median_price")
-    too_high, too_low = price > median * OUTLIER_FACTOR, price < median / OUTLIER_FACTOR
-    outliers = lookup(sales, medians, "product_id", "inner").where(too_high | too_low)
-    return outliers.withColumn("direction", F.when(too_high, "high").otherwise("low"))
+    return audits.price_outliers(accepted_sales(RetailData(spark, data_dir).feeds()))
 
 
 def suspect_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales sent within ten minutes of one that is the same but for its order id."""
-    alike = ["customer_id", "product_id", "order_date", "qty", "unit_price"]
-    sales = accepted_sales(RetailData(spark, data_dir).feeds()).select(
-        *alike, "sent_at", "seq", "order_id", "sales_amount"
-    )
-    gaps = with_previous(sales, alike, ["sent_at", "seq"], ["order_id"]).select(
-        "order_id",
-        F.col("previous.order_id").alias("previous_order_id"),
-        seconds_between(F.col("previous.sent_at"), F.col("sent_at")).alias("gap_seconds"),
-        "sales_amount",
-    )
-    return gaps.where(F.col("gap_seconds") <= DOUBLE_ENTRY_SECONDS)
+    return audits.double_entries(accepted_sales(RetailData(spark, data_dir).feeds()))
 
 
 def diff_source_and_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain a failed reconciliation: the orders on one side only, and those that differ."""
+    """The orders that are only in the feeds, only in the warehouse, or differ between the two."""
     data = RetailData(spark, data_dir)
-    stored, source = data.read("stored_sales"), accepted_sales(data.feeds())
-    return differences(stored, source, "order_id", COMPARISON_TOLERANCE).select(
-        "order_id",
-        change_kind("only_stored", "only_source", "changed").alias("difference"),
-        "changed_columns",
-        F.col("new.sales_amount").alias("source_sales"),
-        F.col("old.sales_amount").alias("warehouse_sales"),
-    )
+    return audits.fact_differences(accepted_sales(data.feeds()), data.read("stored_sales"))
 
 
 def audit_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which a stored fact breaks a rule that the warehouse does not enforce."""
-    data = RetailData(spark, data_dir)
-    facts = mark_known_ids(
-        data.read("stored_sales"), data.read("stored_customers"), data.read("stored_products")
-    )
-    # Equal amounts are skipped, because subtracting two equal infinities would give NaN.
-    errors = (
-        F.when(F.col(name) != expected, F.abs(F.col(name) - expected))
-        for name, expected in amounts().items()
-    )
-    misbooked = all_present(ORDER_NUMBERS) & (F.greatest(F.lit(0.0), *errors) > BOOKING_TOLERANCE)
-    rules = {
-        "orphan_customer": F.col("customer_known"),
-        "orphan_product": F.col("product_known"),
-        "invalid_fields": fields_valid(),
-        "invalid_status": is_paid(),
-        "missing_amount": all_present(AMOUNTS),
-        "wrong_amount": ~misbooked,
-    }
-    return facts.select("order_id", F.explode(all_failures(rules)).alias("violation"))
+    star = RetailData(spark, data_dir).tables("stored_sales", "stored_customers", "stored_products")
+    return audits.integrity_violations(*star)

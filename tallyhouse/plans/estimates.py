@@ -1,62 +1,32 @@
-"""Estimates with a known error, for questions that do not justify an exact pass."""
+"""Answers from sketches. See :mod:`tallyhouse.analysis.estimates`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators import sketches
-from tallyhouse.operators.frames import union_all
-from tallyhouse.plans.reports import with_category
-from tallyhouse.retail.cleaning import null_missing
+from tallyhouse.analysis import estimates
 from tallyhouse.retail.dataset import RetailData
-from tallyhouse.retail.schema import ORDER_KEYS
-from tallyhouse.storage.scratch import materialise
-
-HOT_KEY_ONE_IN = 1000
-PERCENTILES = (25, 50, 75, 90, 99)
-# A percentile's rank is off by at most one in this many values.
-RANK_ACCURACY = 5000
+from tallyhouse.storage.scratch import materialise, scratch_path
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders, customers and products per delivery and, with a null date, overall.
-
-    One small sketch is stored per delivery and key; the overall figures come from those alone.
-    """
-    orders = null_missing(RetailData(spark, data_dir).read("raw_orders"), ORDER_KEYS)
-    stored = materialise(sketches.distinct_sketches(orders, ORDER_KEYS, "batch_date"))
-    per_delivery = sketches.estimate_distinct(stored, ORDER_KEYS, "batch_date")
-    return union_all([per_delivery, sketches.estimate_distinct(stored, ORDER_KEYS)])
+    """Distinct orders, customers and products per delivery and overall, from stored sketches."""
+    sketches = estimates.sketch_deliveries(RetailData(spark, data_dir).read("raw_orders"))
+    return estimates.distinct_keys(materialise(sketches, scratch_path(spark, "key-sketches")))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids on a thousandth or more of the order rows, like a stuck resend or a catch-all account."""
-    orders = null_missing(RetailData(spark, data_dir).read("raw_orders"), ORDER_KEYS)
-    return sketches.frequent_values(orders, ORDER_KEYS, HOT_KEY_ONE_IN)
+    """The order, customer and product ids on a thousandth or more of the order rows."""
+    return estimates.hot_keys(RetailData(spark, data_dir).read("raw_orders"))
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the extreme order values of each category."""
     data = RetailData(spark, data_dir)
-    facts = data.read("stored_sales").where(F.col("sales_amount").isNotNull())
-    shares = [percent / 100 for percent in PERCENTILES]
-    return (
-        with_category(facts, data)
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.lit(list(PERCENTILES)).alias("pct"),
-            F.percentile_approx("sales_amount", shares, RANK_ACCURACY).alias("amount"),
-        )
-        .select("category", "order_count", F.inline(F.arrays_zip("pct", "amount")))
-        .select("category", "pct", "order_count", "amount")
-    )
+    return estimates.amount_quantiles(data.read("stored_sales"), data.read("stored_products"))
 
 
 def approx_stored_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen incoming order ids against a stored Bloom filter; false means certainly new."""
     data = RetailData(spark, data_dir)
-    summary = materialise(sketches.bloom_table(data.read("stored_sales"), "order_id"))
-    incoming = null_missing(data.read("raw_orders").select("order_id"), ["order_id"])
-    return sketches.probe_bloom_table(
-        incoming.dropna().distinct(), summary, "order_id", "maybe_stored"
-    )
+    order_filter = estimates.stored_order_filter(data.read("stored_sales"))
+    stored = materialise(order_filter, scratch_path(spark, "order-filter"))
+    return estimates.screen_orders(data.read("raw_orders"), stored)

@@ -1,123 +1,31 @@
-"""Business keys that repeat, and keys that point nowhere."""
+"""Repeated and orphaned keys. See :mod:`tallyhouse.analysis.keys`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.text import fold, null_tokens
-from tallyhouse.operators.dedupe import key_statistics, later_copies, repeated_keys
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import keep_unknown, lookup
-from tallyhouse.plans.quality import feed_values
-from tallyhouse.retail.cleaning import null_missing, standardise_orders, unique_orders
+from tallyhouse.analysis import keys
 from tallyhouse.retail.dataset import RetailData
-from tallyhouse.retail.orders import amounts, judge, outcome
-from tallyhouse.retail.schema import ORDER_FIELDS
-
-_BUSINESS_KEYS = {
-    "raw_orders": "order_id",
-    "raw_customers": "customer_id",
-    "raw_products": "product_id",
-}
 
 
 def count_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often business keys repeat within each delivery of each feed."""
-    return union_all(
-        key_statistics(rows, _BUSINESS_KEYS[name], by="batch_date").select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, rows in feed_values(RetailData(spark, data_dir)).items()
-    )
+    return keys.repeats_per_delivery(RetailData(spark, data_dir).feeds())
 
 
 def dropped_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows that the job drops as repeats, telling exact copies from conflicting ones."""
-    orders = RetailData(spark, data_dir).read("raw_orders")
-    keyed = orders.withColumn("key", null_tokens(F.col("order_id")))
-    return later_copies(keyed, "key", "seq", F.struct(*ORDER_FIELDS)).select(
-        "seq",
-        F.col("key").alias("order_id"),
-        F.col("first_position").alias("kept_seq"),
-        "copy_no",
-        "is_exact",
-    )
+    return keys.dropped_orders(RetailData(spark, data_dir).read("raw_orders"))
 
 
 def ignored_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose last row differs from the first, which is the one the job keeps.
-
-    Both rows are judged and priced, which shows the late payments, cancellations and corrections
-    that the warehouse never sees.
-    """
-    feeds = RetailData(spark, data_dir).feeds()
-    identified = null_missing(feeds.orders, ["order_id"]).where(F.col("order_id").isNotNull())
-    ends = repeated_keys(identified, "order_id", "seq").select(
-        "row_count", F.posexplode(F.array("first_position", "last_position")).alias("end", "seq")
-    )
-    rows = standardise_orders(lookup(feeds.orders, ends, "seq", "inner"))
-    sales = F.when(F.col("reject_reason").isNull(), amounts()["sales_amount"]).otherwise(0.0)
-    version = F.struct(
-        F.struct(*ORDER_FIELDS).alias("fields"), outcome().alias("outcome"), sales.alias("sales")
-    )
-    return (
-        judge(rows, feeds.customer_ids(), feeds.product_ids())
-        .groupBy("order_id", "row_count")
-        .agg(F.min_by(version, "end").alias("first"), F.max_by(version, "end").alias("last"))
-        .where(F.col("first.fields") != F.col("last.fields"))
-        .select(
-            "order_id",
-            "row_count",
-            F.col("first.outcome").alias("first_outcome"),
-            F.col("last.outcome").alias("last_outcome"),
-            F.col("first.sales").alias("first_sales"),
-            F.col("last.sales").alias("last_sales"),
-        )
-    )
+    """The later payments, cancellations and corrections that keeping the first row ignores."""
+    return keys.ignored_corrections(RetailData(spark, data_dir).feeds())
 
 
 def flag_order_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order row, which delivery lists its customer and its product, if any does."""
-    tables = feed_values(RetailData(spark, data_dir))
-    orders = tables["raw_orders"]
-    for dimension, listed in (
-        ("customer", tables["raw_customers"]),
-        ("product", tables["raw_products"]),
-    ):
-        # An id has one entry per delivery date, however many rows repeat it.
-        key = f"{dimension}_id"
-        listings = listed.groupBy(key).agg(F.collect_set("batch_date").alias(dimension))
-        orders = lookup(orders, listings, key)
-
-    def match(deliveries: str) -> Column:
-        return (
-            F.when(F.col(deliveries).isNull(), "none")
-            .when(F.array_contains(deliveries, F.col("batch_date")), "same_delivery")
-            .when(F.array_min(deliveries) < F.col("batch_date"), "earlier_delivery")
-            .otherwise("later_delivery")
-        )
-
-    return orders.select(
-        "seq", match("customer").alias("customer_match"), match("product").alias("product_match")
-    )
+    return keys.reference_matches(RetailData(spark, data_dir).feeds())
 
 
 def find_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that orders use but no feed lists, with a repair where only case or padding differs."""
-    feeds = RetailData(spark, data_dir).feeds()
-    used = (
-        unique_orders(feeds.orders)
-        .select(F.col("customer_id").alias("customer"), F.col("product_id").alias("product"))
-        .unpivot([], ["customer", "product"], "dimension", "id")
-        .groupBy("dimension", "id")
-        .agg(F.count("*").alias("order_count"))
-    )
-    listed = union_all(
-        ids.toDF("id").withColumn("dimension", F.lit(dimension))
-        for dimension, ids in (("customer", feeds.customer_ids()), ("product", feeds.product_ids()))
-    )
-    folded = fold(F.col("id")).alias("folded")
-    repairs = listed.groupBy("dimension", folded).agg(F.min("id").alias("suggested_id"))
-    orphans = keep_unknown(used, listed, ["dimension", "id"]).select("*", folded)
-    return lookup(orphans, repairs, ["dimension", "folded"]).select(
-        "dimension", F.col("id").alias("orphan_id"), "order_count", "suggested_id"
-    )
+    return keys.orphan_keys(RetailData(spark, data_dir).feeds())

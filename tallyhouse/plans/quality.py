@@ -1,205 +1,46 @@
-"""How good the feeds are: where rows are lost, which rules they break, and when."""
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.text import fold, map_aliases, null_tokens
-from tallyhouse.functions.totals import sum_or_zero
-from tallyhouse.operators.frames import aggregate_per_label, flatten, union_all
-from tallyhouse.operators.ordered import percentile_place
-from tallyhouse.operators.profile import profile_columns
-from tallyhouse.operators.reconcile import control_total
-from tallyhouse.operators.rules import count_failures
-from tallyhouse.operators.sampling import sample_per_group
-from tallyhouse.retail import policy
-from tallyhouse.retail.cleaning import null_missing, standardise_orders, unique_orders
+"""How good the feeds are. See :mod:`tallyhouse.analysis.quality`."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.analysis import quality
 from tallyhouse.retail.dataset import RetailData
-from tallyhouse.retail.orders import (
-    amounts,
-    field_rules,
-    fields_valid,
-    is_paid,
-    judge_feeds,
-    mark_known_ids,
-    outcome,
-    rejects_of,
-)
-from tallyhouse.retail.schema import CUSTOMER_FIELDS, ORDER_FIELDS, RECEIPT_FIELDS
-from tallyhouse.storage.scratch import materialise
-
-SAMPLE_PER_REASON = 50
-BASELINE_DAYS = 14
-ALERT_FACTOR = 2
-MAX_ALIAS_DISTANCE = 2
-ON_TIME_DAYS = 1
-
-
-def feed_values(data: RetailData) -> dict[str, DataFrame]:
-    """The raw tables by name, flat, with missing values as nulls and otherwise untouched."""
-    return {
-        "raw_orders": null_missing(data.read("raw_orders"), ORDER_FIELDS),
-        "raw_customers": null_missing(data.read("raw_customers"), CUSTOMER_FIELDS),
-        "raw_products": flatten(data.read("raw_products")),
-    }
 
 
 def order_outcome_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw order row: a duplicate, rejected for which reason, or a sale."""
-    data = RetailData(spark, data_dir)
-    judged = judge_feeds(data.feeds()).select(
-        outcome().alias("judged_as"),
-        F.when(F.col("reject_reason").isNull(), amounts()["sales_amount"]).alias("sales_amount"),
-    )
-    received = data.read("raw_orders").agg(F.count("*").alias("received"))
-    all_rows = F.sum("received")
-    counts = {policy.DUPLICATE: all_rows - F.count("judged_as")} | {
-        name: F.count_if(F.col("judged_as") == name)
-        for name in (*policy.REJECT_REASONS, policy.ACCEPTED)
-    }
-    lines = {
-        name: {
-            "row_count": count,
-            "row_share": F.zeroifnull(F.try_divide(count, all_rows)),
-            "net_sales": F.lit(0.0),
-        }
-        for name, count in counts.items()
-    }
-    lines[policy.ACCEPTED]["net_sales"] = control_total(F.col("sales_amount"))
-    return aggregate_per_label(union_all([judged, received]), "outcome", lines)
+    return quality.outcome_funnel(RetailData(spark, data_dir).feeds())
 
 
 def count_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures of each order rule on its own, including those that an earlier reason hides."""
-    feeds = RetailData(spark, data_dir).feeds()
-    orders = mark_known_ids(unique_orders(feeds.orders), feeds.customer_ids(), feeds.product_ids())
-    rules = {
-        **field_rules(),
-        "status": is_paid(),
-        "customer": F.col("customer_known"),
-        "product": F.col("product_known"),
-    }
-    return count_failures(orders, rules)
+    return quality.rule_violations(RetailData(spark, data_dir).feeds())
 
 
 def sample_rejects_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of each reject reason, so that rare reasons are seen too."""
-    rejects = rejects_of(judge_feeds(RetailData(spark, data_dir).feeds()))
-    labelled = materialise(rejects.select("order_id", "reject_reason"))
-    sample = sample_per_group(labelled, "reject_reason", "order_id", SAMPLE_PER_REASON)
-    return sample.withColumnRenamed("group_size", "reason_total")
+    """Fifty random rejects of each reason, the same ones every time."""
+    return quality.sample_rejects(RetailData(spark, data_dir).feeds())
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, distinct, padded, longest and commonest values of every raw column."""
-    profiles = (
-        profile_columns(rows.drop(*RECEIPT_FIELDS)).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in feed_values(RetailData(spark, data_dir)).items()
-    )
-    return union_all(profiles).withColumnRenamed("null_count", "missing_count")
+    return quality.profile_feeds(RetailData(spark, data_dir).feeds())
 
 
 def daily_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of invalid order rows, with an alert if it doubles that of two weeks."""
-    days = (
-        standardise_orders(RetailData(spark, data_dir).orders())
-        .groupBy(F.to_date("sent_at").alias("day"))
-        .agg(F.count("*").alias("rows"), F.count_if(~fields_valid()).alias("invalid"))
-    )
-    # Each day is handed to itself and to the days whose baseline it is part of.
-    is_own_day = F.col("age") == 0
-    totals = (
-        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
-        .groupBy(F.date_add("day", "age").alias("sent_day"))
-        .agg(
-            F.sum(F.when(is_own_day, F.col("rows"))).alias("row_count"),
-            F.sum(F.when(is_own_day, F.col("invalid"))).alias("invalid_rows"),
-            sum_or_zero(F.when(~is_own_day, F.col("rows"))).alias("earlier_rows"),
-            sum_or_zero(F.when(~is_own_day, F.col("invalid"))).alias("earlier_invalid"),
-        )
-        .where(F.col("row_count").isNotNull())
-    )
-
-    def product(left: str, right: str) -> Column:
-        return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
-
-    jumped = product("invalid_rows", "earlier_rows") > ALERT_FACTOR * product(
-        "earlier_invalid", "row_count"
-    )
-    return totals.select(
-        "sent_day",
-        "row_count",
-        "invalid_rows",
-        (F.col("invalid_rows") / F.col("row_count")).alias("invalid_share"),
-        F.try_divide("earlier_invalid", "earlier_rows").alias("baseline_share"),
-        jumped.alias("is_alert"),
-    )
+    return quality.daily_alerts(RetailData(spark, data_dir).read("raw_orders"))
 
 
 def suggest_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Province spellings that fall to Unknown, each with the nearest alias if one is close."""
-    spelling = F.col("spelling")
-    unlisted = (
-        RetailData(spark, data_dir)
-        .read("raw_customers")
-        .groupBy(fold(null_tokens(F.col("province"))).alias("spelling"))
-        .agg(F.count("*").alias("row_count"))
-        .where(~spelling.isin("", *policy.PROVINCE_ALIASES))
-    )
-
-    def if_close(alias: str) -> Column:
-        distance = F.levenshtein(spelling, F.lit(alias), MAX_ALIAS_DISTANCE)
-        return F.when(distance >= 0, F.struct(distance.alias("edits"), F.lit(alias).alias("alias")))
-
-    return unlisted.withColumn("nearest", F.least(*map(if_close, policy.PROVINCE_ALIASES))).select(
-        "spelling",
-        "row_count",
-        F.col("nearest.alias").alias("nearest_alias"),
-        F.col("nearest.edits").alias("distance"),
-        map_aliases(F.col("nearest.alias"), policy.PROVINCE_ALIASES).alias("suggested_province"),
-    )
+    """Province spellings that fall to Unknown, each with an alias at most two edits away."""
+    return quality.alias_suggestions(RetailData(spark, data_dir).read("raw_customers"))
 
 
 def suspect_month_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slash dates that make sense only month-first, or lie nearer their sending day that way."""
-    orders = RetailData(spark, data_dir).orders()
-    readings = orders.select(
-        "seq",
-        F.to_date("sent_at").alias("sent_day"),
-        parse_date(F.col("order_date"), ["d/M/yyyy"]).alias("day_first"),
-        parse_date(F.col("order_date"), ["M/d/yyyy"]).alias("month_first"),
-    )
-
-    def days_off(reading: str) -> Column:
-        return F.abs(F.datediff(reading, "sent_day"))
-
-    never = F.lit(float("inf"))
-    return readings.where(days_off("month_first") < F.coalesce(days_off("day_first"), never))
+    """Slash dates that were probably written month-first, and so are misread or rejected."""
+    return quality.month_first_suspects(RetailData(spark, data_dir).read("raw_orders"))
 
 
 def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, how many days after their date orders are sent: when is a period complete?"""
-    lag, count = F.col("lag"), F.col("count")
-    histogram = (
-        unique_orders(RetailData(spark, data_dir).orders())
-        .where(F.col("order_date").isNotNull())
-        .groupBy("batch_date", F.datediff(F.to_date("sent_at"), "order_date").alias("lag"))
-        .count()
-    )
-    # A delivery has at most one row per possible lag here, however many orders it holds.
-    delivery = Window.partitionBy("batch_date")
-    cumulative = histogram.withColumns(
-        {"reached": F.sum(count).over(delivery.orderBy(lag)), "size": F.sum(count).over(delivery)}
-    )
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("reached") >= percentile_place(percent)(F.col("size")), lag))
-
-    return cumulative.groupBy("batch_date").agg(
-        F.sum(count).alias("order_count"),
-        sum_or_zero(F.when(lag < 0, count)).alias("future_orders"),
-        sum_or_zero(F.when(lag > ON_TIME_DAYS, count)).alias("late_orders"),
-        percentile(50).alias("p50_days"),
-        percentile(99).alias("p99_days"),
-        F.max(lag).alias("max_days"),
-    )
+    """Per delivery, how many days after their date orders are sent."""
+    return quality.arrival_lag(RetailData(spark, data_dir).read("raw_orders"))

@@ -1,65 +1,27 @@
-"""Recovery drills: break or repeat a load on purpose, and show what the warehouse then holds."""
+"""The recovery drills of :mod:`tallyhouse.retail.drills`, on a copy of the stored tables."""
 
-from collections.abc import Mapping
-from contextlib import suppress
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyhouse.operators.frames import aggregate_per_label, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.loading import staged_sales
 from tallyhouse.retail.cleaning import unique_customers, unique_products
 from tallyhouse.retail.dataset import RetailData
-from tallyhouse.retail.job import read_rejects, run_job
+from tallyhouse.retail.drills import fail_and_retry, kill_and_resume
+from tallyhouse.retail.orders import Feeds, accepted_sales
 from tallyhouse.retail.schema import (
     CUSTOMER_FIELDS,
     DIM_CUSTOMER,
     DIM_PRODUCT,
+    FACT_FIELDS,
     FACT_SALES,
     PRODUCT_FIELDS,
-    TABLE_KEYS,
 )
-from tallyhouse.retail.warehouse import load, open_warehouse
-from tallyhouse.session import run_together
-from tallyhouse.sources.files import Source
-from tallyhouse.storage.scratch import materialise
-from tallyhouse.storage.table_store import Snapshot, TableStore
-
-
-class WriteFailed(Exception):
-    """A write that ends in an error, which the loader gets to handle."""
-
-
-class ProcessKilled(BaseException):
-    """A stop that, like a killed process, gives the loader no chance to tidy up."""
-
-
-class BreakingStore(TableStore):
-    """A store whose write to one table breaks off when about half the rows are on disk."""
-
-    def __init__(self, spark: SparkSession, root: str, table: str, error: type[BaseException]):
-        super().__init__(spark, root)
-        self._breaking_table = table
-        self._error = error
-
-    def write_files(self, table: str, rows: DataFrame, path: str, partition_by: str | None) -> None:
-        if table != self._breaking_table:
-            return super().write_files(table, rows, path, partition_by)
-        super().write_files(table, rows.where(F.hash(*rows.columns) < 0), path, partition_by)
-        raise self._error(f"the write to {table} broke off")
+from tallyhouse.storage.scratch import materialise_all
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kill a load in a dimension write and in the fact write, finish it, and read the star back."""
     data = RetailData(spark, data_dir)
-    root, delivery = data.copy_of_warehouse().root.uri, _staged_delivery(data)
-    for table in (DIM_CUSTOMER, FACT_SALES):
-        with suppress(ProcessKilled):
-            load(BreakingStore(spark, root, table, ProcessKilled), *delivery)
-    load(open_warehouse(spark, root), *delivery)
-
-    star = TableStore(spark, root).snapshot()
+    star = kill_and_resume(spark, data.copy_of_warehouse().root.uri, _delivery(data.feeds()))
     facts = lookup(star.read(FACT_SALES), star.read(DIM_CUSTOMER), "customer_id")
     return lookup(facts, star.read(DIM_PRODUCT), "product_id").select(
         "order_id", "sales_amount", "province", "email", "category", "price"
@@ -69,73 +31,13 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_back_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a new reader sees before a load, after it failed on the facts, and after the retry."""
     data = RetailData(spark, data_dir)
-    root, delivery = data.copy_of_warehouse().root.uri, _staged_delivery(data)
-    phases = {"before": TableStore(spark, root).snapshot()}
-    with suppress(WriteFailed):
-        load(BreakingStore(spark, root, FACT_SALES, WriteFailed), *delivery)
-    phases["after_failure"] = TableStore(spark, root).snapshot()
-    load(open_warehouse(spark, root), *delivery)
-    phases["after_retry"] = TableStore(spark, root).snapshot()
-    return union_all(_compare_phases(phases, table) for table in TABLE_KEYS)
-
-
-def run_repeatedly(
-    spark: SparkSession,
-    sources: Mapping[str, Source],
-    warehouse_dir: str,
-    output_dir: str,
-    runs: int,
-) -> DataFrame:
-    """Run the whole job several times with the same arguments; measure storage after each run."""
-
-    def count(rows: DataFrame) -> Column:
-        return rows.agg(F.count("*")).scalar()
+    return fail_and_retry(spark, data.copy_of_warehouse().root.uri, _delivery(data.feeds()))
 
-    warehouse = open_warehouse(spark, warehouse_dir)
-    measured = []
-    for run_no in range(1, runs + 1):
-        facts_before = warehouse.read(FACT_SALES)
-        report = run_job(spark, sources, warehouse_dir, output_dir)
-        stored = warehouse.snapshot()
-        figures = report.select(
-            F.lit(run_no).alias("run_no"),
-            count(stored.read(DIM_CUSTOMER)).alias("customer_rows"),
-            count(stored.read(DIM_PRODUCT)).alias("product_rows"),
-            F.col("warehouse_rows").alias("fact_rows"),
-            (F.col("warehouse_rows") - count(facts_before)).alias("inserted_facts"),
-            count(read_rejects(spark, output_dir)).alias("reject_rows"),
-            F.col("warehouse_total_sales").alias("total_sales"),
-            "status",
-        )
-        measured.append(materialise(figures))
-    return union_all(measured)
 
-
-def _staged_delivery(data: RetailData) -> list[DataFrame]:
+def _delivery(feeds: Feeds) -> list[DataFrame]:
     """The cleaned customers, products and sales, computed once for all attempts."""
-    feeds = data.feeds()
-    return run_together(
-        data.spark,
-        lambda: materialise(unique_customers(feeds.customers).select(*CUSTOMER_FIELDS)),
-        lambda: materialise(unique_products(feeds.products).select(*PRODUCT_FIELDS)),
-        lambda: staged_sales(feeds),
-    )
-
-
-def _compare_phases(phases: dict[str, Snapshot], table: str) -> DataFrame:
-    key = TABLE_KEYS[table]
-    seen = union_all(
-        snapshot.read(table).select(key, F.struct("*").alias("row"), F.lit(phase).alias("seen_at"))
-        for phase, snapshot in phases.items()
+    return materialise_all(
+        unique_customers(feeds.customers).select(*CUSTOMER_FIELDS),
+        unique_products(feeds.products).select(*PRODUCT_FIELDS),
+        accepted_sales(feeds).select(*FACT_FIELDS),
     )
-    at_start = phases["before"].read(table).select(key, F.struct("*").alias("row_at_start"))
-    differs = ~F.equal_null("row", "row_at_start")
-    measures = {
-        phase: {
-            "table_name": F.lit(table),
-            "row_count": F.count_if(F.col("seen_at") == phase),
-            "differing_rows": F.count_if((F.col("seen_at") == phase) & differs),
-        }
-        for phase in phases
-    }
-    return aggregate_per_label(lookup(seen, at_start, key), "phase", measures)

@@ -1,241 +1,46 @@
-"""Reports on the stored star schema. A fact without a dimension row counts under Unknown."""
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.dates import iso_month
-from tallyhouse.functions.text import with_default
-from tallyhouse.functions.totals import (
-    add_sums,
-    exact_sum,
-    is_below_share,
-    merge_sums,
-    sum_or_zero,
-    sum_value,
-)
-from tallyhouse.operators.dedupe import first_rows
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import order_statistics, percentile_place, with_preceding
-from tallyhouse.operators.rules import all_present
-from tallyhouse.retail.dataset import RetailData
-from tallyhouse.retail.policy import UNKNOWN
-from tallyhouse.storage.scratch import materialise
-
-TOP_PRODUCTS = 5
-TRAILING_DAYS = 7
-SPEND_PERCENTILES = (20, 40, 60, 80)
-# The highest discount of each band, and the share of sales at which each class ends, in percent.
-DISCOUNT_BANDS = {"none": 0, "low": 10, "medium": 25, "high": 100}
-REVENUE_CLASSES = {"A": 80, "B": 95}
-
-
-def with_province(facts: DataFrame, data: RetailData) -> DataFrame:
-    customers = data.read("stored_customers").select("customer_id", "province")
-    return lookup(facts, customers, "customer_id").fillna({"province": UNKNOWN})
-
+"""Sales reports on the stored tables. See :mod:`tallyhouse.analysis.reports`."""
 
-def with_category(facts: DataFrame, data: RetailData, *attributes: str) -> DataFrame:
-    products = data.read("stored_products").select("product_id", "category", *attributes)
-    return lookup(facts, products, "product_id").fillna({"category": UNKNOWN})
+from pyspark.sql import DataFrame, SparkSession
 
-
-def _sales_totals() -> list[Column]:
-    return [
-        F.count("*").alias("order_count"),
-        sum_or_zero(F.col("gross_amount")).alias("gross_sales"),
-        sum_or_zero(F.col("discount_amount")).alias("discounts"),
-        sum_or_zero(F.col("sales_amount")).alias("net_sales"),
-    ]
+from tallyhouse.analysis import reports
+from tallyhouse.retail.dataset import RetailData
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, distinct customers and amounts by month, province and category, with all subtotals.
-
-    A customer has one province, so once every customer is totalled by month and category, the
-    distinct counts are plain row counts and only small aggregates are cubed by province.
-    """
-    data = RetailData(spark, data_dir)
-    month = with_default(iso_month(F.col("order_date")), UNKNOWN)
-    per_customer = (
-        with_category(data.read("stored_sales"), data)
-        .withColumn("order_month", month)
-        .groupingSets(
-            [
-                ["customer_id", "order_month", "category"],
-                ["customer_id", "order_month"],
-                ["customer_id", "category"],
-                ["customer_id"],
-            ],
-            "customer_id",
-            "order_month",
-            "category",
-        )
-        .agg(*_sales_totals())
-    )
-    labels = ["order_month", "province", "category"]
-    return (
-        with_province(per_customer, data)
-        .groupingSets([labels, ["order_month", "category"]], *labels)
-        .agg(
-            F.sum("order_count").alias("order_count"),
-            F.count("*").alias("customer_count"),
-            *(F.sum(name).alias(name) for name in ("gross_sales", "discounts", "net_sales")),
-        )
-    )
+    """Orders, distinct customers and amounts by month, province and category, with subtotals."""
+    star = RetailData(spark, data_dir).tables("stored_sales", "stored_customers", "stored_products")
+    return reports.sales_cube(*star)
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless daily series per province, with a trailing week and a month-to-date total."""
     data = RetailData(spark, data_dir)
-    facts = data.read("stored_sales").where(F.col("order_date").isNotNull())
-    daily = materialise(
-        with_province(facts, data)
-        .groupBy("province", F.col("order_date").alias("sales_day"))
-        .agg(F.count("*").alias("order_count"), F.sum("sales_amount").alias("net_sales"))
-    )
-    every_day = daily.agg(F.sequence(F.min("sales_day"), F.max("sales_day"))).scalar()
-    calendar = daily.select("province").distinct().withColumn("sales_day", F.explode(every_day))
-    series = calendar.join(daily.hint("merge"), ["province", "sales_day"], "left").withColumns(
-        {name: F.zeroifnull(name) for name in ("order_count", "net_sales")}
-    )
-    week = Window.partitionBy("province").orderBy("sales_day").rowsBetween(1 - TRAILING_DAYS, 0)
-    month = Window.partitionBy("province", F.trunc("sales_day", "month")).orderBy("sales_day")
-    return series.withColumns(
-        {"sales_7d": F.sum("net_sales").over(week), "month_to_date": F.sum("net_sales").over(month)}
-    )
+    return reports.daily_trend(data.read("stored_sales"), data.read("stored_customers"))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each category in each month."""
     data = RetailData(spark, data_dir)
-    monthly = (
-        data.read("stored_sales")
-        .where(all_present(["order_date", "sales_amount"]))
-        .groupBy(F.trunc("order_date", "month").alias("month"), "product_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            sum_value(exact_sum(F.col("sales_amount"))).alias("net_sales"),
-        )
-    )
-    best = first_rows(
-        with_category(monthly, data, "product_name"),
-        by=["month", "category"],
-        order=[F.desc("net_sales"), "product_id"],
-        limit=TOP_PRODUCTS,
-        rank="rank_no",
-    )
-    return best.select(
-        iso_month(F.col("month")).alias("order_month"),
-        "category",
-        "rank_no",
-        "product_id",
-        "product_name",
-        "order_count",
-        "net_sales",
-    )
+    return reports.best_sellers(data.read("stored_sales"), data.read("stored_products"))
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's recency, frequency and spend, with a spend score from 1 to 5.
-
-    The score counts the exact quintile limits that the spend exceeds, so equal spend scores the
-    same and the customers need no global rank.
-    """
+    """Every customer's recency, frequency and spend, with a spend score from 1 to 5."""
     data = RetailData(spark, data_dir)
-    facts = data.read("stored_sales")
-    purchases = (
-        facts.where(all_present(["order_date", "sales_amount"]))
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            sum_value(exact_sum(F.col("sales_amount"))).alias("net_sales"),
-            F.min("order_date").alias("first_date"),
-            F.max("order_date").alias("last_date"),
-        )
-    )
-    customers = materialise(
-        data.read("stored_customers").select("customer_id").join(purchases, "customer_id", "left")
-    )
-    places = {f"p{percent}": percentile_place(percent) for percent in SPEND_PERCENTILES}
-    limits = order_statistics(customers, [], "net_sales", places).select(F.struct(*places))
-    exceeded = sum((F.col("net_sales") > F.col("limits")[name]).cast("int") for name in places)
-    return customers.withColumn("limits", limits.scalar()).select(
-        "customer_id",
-        F.zeroifnull("order_count").alias("order_count"),
-        F.zeroifnull("net_sales").alias("net_sales"),
-        "first_date",
-        "last_date",
-        F.datediff(facts.agg(F.max("order_date")).scalar(), "last_date").alias("recency_days"),
-        (exceeded + 1).alias("spend_score"),
-    )
+    return reports.customer_value(data.read("stored_sales"), data.read("stored_customers"))
 
 
 def discount_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the revenue that each level of discount carries and gives away."""
     data = RetailData(spark, data_dir)
-    band = F.coalesce(
-        *(F.when(F.col("discount_pct").between(0, top), name) for name, top in DISCOUNT_BANDS.items()),
-        F.lit("invalid"),
-    )
-    return (
-        with_category(data.read("stored_sales"), data)
-        .groupBy("category", band.alias("band"))
-        .agg(*_sales_totals())
-        .withColumn("effective_pct", F.try_divide(100 * F.col("discounts"), "gross_sales"))
-    )
+    return reports.discount_bands(data.read("stored_sales"), data.read("stored_products"))
 
 
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All selling products in A, B and C classes, by their cumulative share of net sales."""
-    products = materialise(
-        RetailData(spark, data_dir)
-        .read("stored_sales")
-        .groupBy("product_id")
-        .agg(exact_sum(F.col("sales_amount")).alias("own"))
-        .withColumn("net_sales", sum_value(F.col("own")))
-        .where(F.col("net_sales") > 0)
-    )
-    ranked = with_preceding(
-        products,
-        by=[],
-        order=[F.desc("net_sales"), F.desc("own.exact"), "product_id"],
-        sums={"ahead": F.lit(1), "exact": F.col("own.exact"), "excess": F.col("own.excess")},
-    ).withColumn("total", products.agg(merge_sums(F.col("own"))).scalar())
-    before, total = F.struct("exact", "excess"), F.col("total")
-    revenue_class = F.coalesce(
-        *(F.when(is_below_share(before, total, end), name) for name, end in REVENUE_CLASSES.items()),
-        F.lit("C"),
-    )
-    return ranked.select(
-        "product_id",
-        "net_sales",
-        (F.col("ahead") + 1).alias("rank_no"),
-        (sum_value(add_sums(before, F.col("own"))) / sum_value(total)).alias("cumulative_share"),
-        revenue_class.alias("revenue_class"),
-    )
+    return reports.revenue_classes(RetailData(spark, data_dir).read("stored_sales"))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the customers who first bought in a month still buy in each month after."""
-    monthly = (
-        RetailData(spark, data_dir)
-        .read("stored_sales")
-        .where(F.col("order_date").isNotNull())
-        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(F.sum("sales_amount").alias("net_sales"))
-    )
-    # Both windows hold at most one row per month.
-    cohorts = (
-        monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("month_no"))
-        .agg(F.count("*").alias("active"), sum_or_zero(F.col("net_sales")).alias("net_sales"))
-        .withColumn("cohort_size", F.max("active").over(Window.partitionBy("cohort")))
-    )
-    return cohorts.select(
-        iso_month(F.col("cohort")).alias("cohort_month"),
-        "month_no",
-        "cohort_size",
-        F.col("active").alias("active_customers"),
-        (F.col("active") / F.col("cohort_size")).alias("retention"),
-        "net_sales",
-    )
+    return reports.cohort_retention(RetailData(spark, data_dir).read("stored_sales"))

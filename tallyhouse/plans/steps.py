@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.operators.dedupe import keep_first
-from tallyhouse.operators.frames import aggregate_per_label, union_all
+from tallyhouse.operators.frames import aggregate_per_label, labelled, union_all
 from tallyhouse.operators.joins import keep_known, keep_unknown
 from tallyhouse.operators.reconcile import control_total
 from tallyhouse.operators.rules import first_failure
@@ -45,10 +45,9 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
             }
             for field in star.schema(table)
         }
-        described = aggregate_per_label(star.read(table), "column_name", columns)
-        return described.select(F.lit(table).alias("table_name"), "*")
+        return aggregate_per_label(star.read(table), "column_name", columns)
 
-    return union_all(describe(table, key) for table, key in TABLE_KEYS.items())
+    return labelled("table_name", {name: describe(name, key) for name, key in TABLE_KEYS.items()})
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +68,13 @@ def count_cleaning_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             cleaning.standardise_products,
         ),
     }
-    counted = []
+    counted = {}
     for table, (raw, fields, standardise) in tables.items():
         rows = standardise(raw.withColumns({f"sent_{name}": F.col(name) for name in fields}))
         types = dict(rows.dtypes)
         effects = {name: _cleaning_effects(name, types[name]) for name in fields}
-        per_column = aggregate_per_label(rows, "column_name", effects)
-        counted.append(per_column.select(F.lit(table).alias("table_name"), "*"))
-    return union_all(counted)
+        counted[table] = aggregate_per_label(rows, "column_name", effects)
+    return labelled("table_name", counted)
 
 
 def _cleaning_effects(name: str, data_type: str) -> dict[str, Column]:
@@ -95,7 +93,7 @@ def _cleaning_effects(name: str, data_type: str) -> dict[str, Column]:
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw row that the job keeps for each order, as it was sent and with its delivery."""
-    orders = RetailData(spark, data_dir).orders()
+    orders = RetailData(spark, data_dir).read("raw_orders")
     return keep_first(cleaning.null_missing(orders, ["order_id"]), "order_id", ["seq"])
 
 
@@ -147,7 +145,7 @@ def union_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         "customers": customers.where(F.col("customer_id").isNull()).select("seq", no_id),
         "products": feeds.products.where(F.col("product_id").isNull()).select("seq", no_id),
     }
-    return union_all(rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in refused.items())
+    return labelled("feed", refused)
 
 
 def sales_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,15 +158,10 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and totals to the cent of the incoming sales and the stored facts, before a load."""
     data = RetailData(spark, data_dir)
     sides = {"source": accepted_sales(data.feeds()), "warehouse": data.read("stored_sales")}
-    return union_all(
-        rows.agg(
-            F.lit(side).alias("side"),
-            F.count("*").alias("row_count"),
-            *(control_total(F.col(name)).alias(name) for name in AMOUNTS),
-        )
-        for side, rows in sides.items()
-    )
+    totals = [control_total(F.col(name)).alias(name) for name in AMOUNTS]
+    count = F.count("*").alias("row_count")
+    return labelled("side", {side: rows.agg(count, *totals) for side, rows in sides.items()})
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.unique_orders(RetailData(spark, data_dir).orders())
+    return cleaning.unique_orders(RetailData(spark, data_dir).read("raw_orders"))

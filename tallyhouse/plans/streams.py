@@ -5,13 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.retail.cleaning import unique_customers
 from tallyhouse.retail.dataset import RetailData
 from tallyhouse.retail.policy import REJECT_REASONS
 from tallyhouse.retail.schema import DIM_CUSTOMER, FACT_SALES, ORDER_FIELDS
-from tallyhouse.session import run_together
-from tallyhouse.storage.scratch import materialise, scratch_path
+from tallyhouse.storage.scratch import materialise_all, scratch_path
 from tallyhouse.storage.table_store import TableStore
 from tallyhouse.streaming import customers, files, monitors, orders
 from tallyhouse.streaming.replay import replay
@@ -21,12 +19,13 @@ def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the continuous order job did with each order, and the amount finally stored for it."""
     data = RetailData(spark, data_dir)
     feeds, warehouse = data.feeds(), data.copy_of_warehouse()
-    dimensions = _fixed_dimensions(feeds.customer_ids(), feeds.product_ids())
-    job = partial(orders.load_facts, warehouse=warehouse, **dimensions)
-    replay(job, feeds.orders.select("seq", *ORDER_FIELDS))
+    dimensions = materialise_all(feeds.customer_ids(), feeds.product_ids())
+    feed = feeds.orders.select("seq", *ORDER_FIELDS)
+    replay(lambda stream: orders.load_facts(stream, warehouse, *dimensions), feed)
 
     amount = F.when(~F.col("outcome").isin(*REJECT_REASONS), F.col("sales_amount"))
-    outcomes = lookup(warehouse.read(orders.ORDER_OUTCOMES), warehouse.read(FACT_SALES), "order_id")
+    tables = warehouse.snapshot()
+    outcomes = tables.read(orders.ORDER_OUTCOMES).join(tables.read(FACT_SALES), "order_id", "left")
     return outcomes.select("order_id", "outcome", amount.alias("sales_amount"))
 
 
@@ -42,30 +41,33 @@ def stream_daily_province_sales(spark: SparkSession, data_dir: str) -> DataFrame
     """Sales per order date and province, kept current from the raw order stream."""
     feeds, store = RetailData(spark, data_dir).feeds(), _new_store(spark)
     provinces = unique_customers(feeds.customers).select("customer_id", "province")
-    dimensions = _fixed_dimensions(provinces, feeds.product_ids())
-    job = partial(orders.total_province_sales, store=store, **dimensions)
-    replay(job, feeds.orders.select("seq", *ORDER_FIELDS))
+    dimensions = materialise_all(provinces, feeds.product_ids())
+    feed = feeds.orders.select("seq", *ORDER_FIELDS)
+    replay(lambda stream: orders.total_province_sales(stream, store, *dimensions), feed)
     return store.read(orders.PROVINCE_SALES)
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows, invalid rows and unpaid rows for each hour of sending."""
     raw, store = RetailData(spark, data_dir).read("raw_orders"), _new_store(spark)
-    replay(partial(monitors.count_hourly_quality, store=store), raw)
+    feed = raw.drop("batch_date")
+    replay(partial(monitors.count_hourly_quality, store=store), feed)
     return store.read(monitors.HOURLY_QUALITY)
 
 
 def stream_flag_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows that arrived more than a day behind the stream, and by how much."""
     raw, store = RetailData(spark, data_dir).read("raw_orders"), _new_store(spark)
-    replay(partial(monitors.divert_late_rows, store=store), raw.select("seq", "order_id", "sent_at"))
+    feed = raw.select("seq", "order_id", "sent_at")
+    replay(partial(monitors.divert_late_rows, store=store), feed)
     return store.read(monitors.LATE_ROWS).select("seq", "order_id", "seconds_behind")
 
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that stayed pending for more than three days."""
     raw, store = RetailData(spark, data_dir).read("raw_orders"), _new_store(spark)
-    replay(partial(monitors.alert_pending_orders, store=store), raw)
+    feed = raw.select("seq", "order_id", "status", "sent_at")
+    replay(partial(monitors.alert_pending_orders, store=store), feed)
     return store.read(monitors.PENDING_ALERTS)
 
 
@@ -75,15 +77,14 @@ def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.copy_of_warehouse()
     replay(partial(customers.upsert_customers, warehouse=warehouse), data.read("raw_customers"))
     sources = warehouse.read(customers.CUSTOMER_SOURCES).select("customer_id", "source_seq")
-    return lookup(warehouse.read(DIM_CUSTOMER), sources, "customer_id")
+    return warehouse.read(DIM_CUSTOMER).join(sources, "customer_id", "left")
 
 
 def stream_orders_await_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order row's customer was known, came within seven days, or did not."""
-    feeds, store = RetailData(spark, data_dir).feeds(), _new_store(spark)
-    columns = ["seq", "customer_id", "sent_at"]
-    job = partial(customers.await_customers, store=store)
-    replay(job, feeds.orders.select(*columns), feeds.customers.select(*columns))
+    raw, store = RetailData(spark, data_dir).tables("raw_orders", "raw_customers"), _new_store(spark)
+    feeds = (each.select("seq", "customer_id", "sent_at") for each in raw)
+    replay(partial(customers.await_customers, store=store), *feeds)
     return customers.customer_verdicts(store.snapshot())
 
 
@@ -96,13 +97,3 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_path(spark, "stream"))
-
-
-def _fixed_dimensions(customer_rows: DataFrame, product_rows: DataFrame) -> dict[str, DataFrame]:
-    """Both dimensions computed once, so that no batch has to clean them again."""
-    stored = run_together(
-        customer_rows.sparkSession,
-        partial(materialise, customer_rows),
-        partial(materialise, product_rows),
-    )
-    return dict(zip(("customers", "products"), stored))

@@ -11,16 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.totals import exact_sum, merge_sums, sum_or_zero, sum_value
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reconcile import TOTAL_PLACES, tally_keys, with_verdict
-from tallyhouse.retail.cleaning import (
-    PER_DELIVERY,
-    newest_delivery_first,
-    standardise_customers,
-    standardise_products,
-)
+from tallyhouse.operators.reconcile import TOTAL_PLACES, with_verdict
+from tallyhouse.retail.cleaning import PER_DELIVERY, latest_customers, latest_products
 from tallyhouse.retail.job import REJECTS_FOLDER, REPORT_FOLDER
-from tallyhouse.retail.orders import Feeds, judge_feeds, rejects_of, sales_of
+from tallyhouse.retail.orders import Feeds, amount_if_accepted, judge_feeds, rejects_of, sales_of
 from tallyhouse.retail.schema import FACT_SALES, REJECT_FIELDS
 from tallyhouse.retail.validation import as_report
 from tallyhouse.retail.warehouse import load
@@ -30,21 +24,6 @@ from tallyhouse.storage.scratch import temporary_tables
 from tallyhouse.storage.table_store import TableStore
 
 
-def latest_customers(raw: DataFrame) -> DataFrame:
-    """Each customer as upserting every delivery in turn would leave it."""
-    return keep_first(standardise_customers(raw), "customer_id", newest_delivery_first())
-
-
-def latest_products(raw: DataFrame) -> DataFrame:
-    """Each product as upserting every delivery in turn would leave it."""
-    return keep_first(standardise_products(raw), "product_id", newest_delivery_first())
-
-
-def earliest_sales(sales: DataFrame) -> DataFrame:
-    """Each order as the oldest delivery that accepted it has it."""
-    return keep_first(sales, "order_id", ["batch_date"])
-
-
 def backfill(feeds: Feeds, warehouse: TableStore, output_dir: str) -> DataFrame:
     """Load every ``batch_date`` of the feeds and return one validation report for each.
 
@@ -53,13 +32,14 @@ def backfill(feeds: Feeds, warehouse: TableStore, output_dir: str) -> DataFrame:
     before = warehouse.read(FACT_SALES)
     with temporary_tables(warehouse.spark) as keep:
         judged = keep(judge_feeds(feeds, PER_DELIVERY).select("batch_date", *REJECT_FIELDS))
-        rejects_dir = f"{output_dir}/{REJECTS_FOLDER}"
-        _, sales = run_together(
+        sales, rejects_dir = sales_of(judged), f"{output_dir}/{REJECTS_FOLDER}"
+        customers, products = latest_customers(feeds.customers), latest_products(feeds.products)
+        earliest_sales = keep_first(sales, "order_id", ["batch_date"])
+        run_together(
             warehouse.spark,
             lambda: write_csv_partitions(rejects_of(judged), rejects_dir, "batch_date"),
-            lambda: keep(earliest_sales(sales_of(judged))),
+            lambda: load(warehouse, customers, products, earliest_sales),
         )
-        load(warehouse, latest_customers(feeds.customers), latest_products(feeds.products), sales)
         figures = [
             _delivery_dates(feeds),
             _offered(judged),
@@ -74,25 +54,33 @@ def _delivery_dates(feeds: Feeds) -> DataFrame:
 
 
 def _offered(judged: DataFrame) -> DataFrame:
-    rejected = rejects_of(judged).groupBy("batch_date").agg(F.count("*").alias("reject_rows"))
-    accepted = (
-        sales_of(judged)
-        .groupBy("batch_date")
-        .agg(F.count("*").alias("source_rows"), exact_sum(F.col("sales_amount")).alias("offered"))
+    return judged.groupBy("batch_date").agg(
+        F.count("reject_reason").alias("reject_rows"),
+        F.count_if(F.col("reject_reason").isNull()).alias("source_rows"),
+        exact_sum(amount_if_accepted()).alias("offered"),
     )
-    return union_all([rejected, accepted])
 
 
 def _stored(before: DataFrame, after: DataFrame, sales: DataFrame) -> DataFrame:
     """What each delivery added, measured on storage. Older facts get a null ``batch_date``."""
-    tallies = tally_keys({"before": before, "after": after}, "order_id", "sales_amount")
+    traces = [
+        before.select("order_id", F.lit(True).alias("is_older")),
+        after.select("order_id", F.lit(True).alias("is_stored"), "sales_amount"),
+        sales.select("order_id", "batch_date"),
+    ]
     return (
-        lookup(tallies, sales.select("order_id", "batch_date"), "order_id")
-        .groupBy(F.when(F.col("before_rows") == 0, F.col("batch_date")).alias("batch_date"))
+        union_all(traces)
+        .groupBy("order_id")
+        .agg(
+            F.when(F.count("is_older") == 0, F.min("batch_date")).alias("batch_date"),
+            F.count("is_stored").alias("copies"),
+            F.sum("sales_amount").alias("amount"),
+        )
+        .groupBy("batch_date")
         .agg(
-            F.sum("after_rows").alias("inserted_facts"),
-            F.count_if(F.col("after_rows") > 1).alias("repeated"),
-            exact_sum(F.col("after_amount")).alias("added"),
+            F.sum("copies").alias("inserted_facts"),
+            F.count_if(F.col("copies") > 1).alias("repeated"),
+            exact_sum(F.col("amount")).alias("added"),
         )
     )
 

@@ -1,15 +1,16 @@
 """Turn raw feed rows into typed, standardised rows, and keep the first row of each key.
 
 The ``standardise`` functions work row by row, so they apply to streams too. Columns they do not
-know pass through.
+know pass through. Their expressions are built once, since every micro-batch asks for them again.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import parse_date
+from tallyhouse.functions.dates import parse_date, plausible
 from tallyhouse.functions.numbers import parse_number
 from tallyhouse.functions.text import fold, map_aliases, null_tokens, strip, with_default
 from tallyhouse.operators.dedupe import keep_first
@@ -22,7 +23,7 @@ PER_DELIVERY = ("batch_date",)
 
 def null_missing(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn the missing-value tokens of a CSV feed into nulls in the named columns."""
-    return rows.withColumns({name: null_tokens(F.col(name)) for name in names})
+    return rows.withColumns({name: _null_if_missing(name) for name in names})
 
 
 def standard_province(province: Column) -> Column:
@@ -37,12 +38,7 @@ def catalogue_price(price: Column) -> Column:
 
 def standardise_customers(raw: DataFrame) -> DataFrame:
     """Standardise the province and default the email. Ids and names are left as sent."""
-    return null_missing(raw, CUSTOMER_FIELDS).withColumns(
-        {
-            "province": standard_province(F.col("province")),
-            "email": with_default(strip(F.col("email")), policy.UNKNOWN_EMAIL, [""]),
-        }
-    )
+    return null_missing(raw, CUSTOMER_FIELDS).withColumns(_customer_columns())
 
 
 def flat_products(raw: DataFrame) -> DataFrame:
@@ -53,21 +49,15 @@ def flat_products(raw: DataFrame) -> DataFrame:
 
 def standardise_products(raw: DataFrame) -> DataFrame:
     """Flatten the records, default the category and read the price."""
-    category = with_default(F.col("category"), policy.UNKNOWN, policy.CATEGORY_PLACEHOLDERS)
-    price = catalogue_price(F.col("price"))
-    return flat_products(raw).withColumns({"category": category, "price": price})
+    return flat_products(raw).withColumns(_product_columns())
 
 
 def standardise_orders(raw: DataFrame) -> DataFrame:
     """Read the date and the numbers, null where unreadable, and fold the status."""
-    return raw.withColumns(
-        {
-            **{name: null_tokens(F.col(name)) for name in ORDER_KEYS},
-            **{name: parse_number(F.col(name)) for name in ORDER_NUMBERS},
-            "order_date": parse_date(F.col("order_date"), policy.DATE_FORMATS),
-            "status": fold(null_tokens(F.col("status"))),
-        }
-    )
+    orders = null_missing(raw, (*ORDER_KEYS, "status"))
+    for step in _order_steps():
+        orders = orders.withColumns(step)
+    return orders
 
 
 def unique_customers(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -85,6 +75,61 @@ def unique_orders(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return keep_first(standardise_orders(raw), ["order_id", *within], ["seq"])
 
 
-def newest_delivery_first() -> list[Column]:
+def latest_customers(raw: DataFrame) -> DataFrame:
+    """Each customer as upserting every delivery in turn would leave it."""
+    return keep_first(standardise_customers(raw), "customer_id", _newest_delivery_first())
+
+
+def latest_products(raw: DataFrame) -> DataFrame:
+    """Each product as upserting every delivery in turn would leave it."""
+    return keep_first(standardise_products(raw), "product_id", _newest_delivery_first())
+
+
+def customer_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The ids that a customer feed lists, per group of ``within``."""
+    listed = raw.select("customer_id", *within)
+    return listed.where(_null_if_missing("customer_id").isNotNull()).distinct()
+
+
+def product_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The ids that a product feed lists, per group of ``within``."""
+    listed = raw.select("product_id", *within)
+    return listed.where(F.col("product_id").isNotNull()).distinct()
+
+
+def _newest_delivery_first() -> list[Column]:
     """The precedence of dimension rows: the newest delivery, and within it the first row."""
     return [F.desc_nulls_last("batch_date"), F.asc("seq")]
+
+
+@cache
+def _null_if_missing(name: str) -> Column:
+    return null_tokens(F.col(name))
+
+
+@cache
+def _customer_columns() -> dict[str, Column]:
+    return {
+        "province": standard_province(F.col("province")),
+        "email": with_default(strip(F.col("email")), policy.UNKNOWN_EMAIL, [""]),
+    }
+
+
+@cache
+def _product_columns() -> dict[str, Column]:
+    return {
+        "category": with_default(F.col("category"), policy.UNKNOWN, policy.CATEGORY_PLACEHOLDERS),
+        "price": catalogue_price(F.col("price")),
+    }
+
+
+@cache
+def _order_steps() -> list[dict[str, Column]]:
+    """The date takes three projections, so that each is worked out once and not per mention."""
+    day = F.col("order_date")
+    numbers = {name: parse_number(F.col(name)) for name in ORDER_NUMBERS}
+    return [
+        {"order_date": strip(day), "status": fold(F.col("status")), **numbers},
+        {"order_date": parse_date(day, policy.DATE_FORMATS)},
+        {"order_date": plausible(day)},
+    ]

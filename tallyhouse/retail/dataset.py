@@ -1,32 +1,30 @@
-"""A folder of the retailer's Parquet tables, one ``<table>.parquet`` file or folder each."""
+"""A folder of the retailer's tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.retail import schema
-from tallyhouse.retail.landed import LANDED_FILES
 from tallyhouse.retail.orders import Feeds
 from tallyhouse.retail.warehouse import open_warehouse
-from tallyhouse.sources.files import spread
 from tallyhouse.storage.scratch import scratch_path
-from tallyhouse.storage.table_store import TableStore
+from tallyhouse.storage.table_store import Snapshot, TableStore
 
+# The warehouse table that each stored table is a copy of.
 STORED_TABLES = {
-    schema.DIM_CUSTOMER: "stored_customers",
-    schema.DIM_PRODUCT: "stored_products",
-    schema.FACT_SALES: "stored_sales",
+    "stored_customers": schema.DIM_CUSTOMER,
+    "stored_products": schema.DIM_PRODUCT,
+    "stored_sales": schema.FACT_SALES,
 }
 
 TABLE_SCHEMAS = {
     "raw_orders": f"{schema.RECEIPT}, {schema.ORDER_FEED}",
     "raw_customers": f"{schema.RECEIPT}, {schema.CUSTOMER_FEED}",
     "raw_products": f"{schema.RECEIPT}, {schema.PRODUCT_FEED}",
-    "landed_files": LANDED_FILES,
-    "stores": (
-        "store_id bigint, store_name string, province string, opened_on date, floor_area double"
-    ),
-    **{stored: schema.STAR_SCHEMA[table] for table, stored in STORED_TABLES.items()},
+    "landed_files": schema.LANDED_FILES,
+    "stores": schema.STORES,
+    **{stored: schema.STAR_SCHEMA[table] for stored, table in STORED_TABLES.items()},
 }
 
 
@@ -34,7 +32,9 @@ TABLE_SCHEMAS = {
 class RetailData:
     """The raw feeds as received, the landed files, and the warehouse as it stood before them.
 
-    These tables are only ever read.
+    ``folder`` holds one ``<table>.parquet`` file or folder per table. It may instead be a
+    warehouse that the job has loaded, which then supplies the three stored tables. Either way it
+    is only ever read.
     """
 
     spark: SparkSession
@@ -44,16 +44,21 @@ class RetailData:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        if table in STORED_TABLES and self._warehouse.tables:
+            return self._warehouse.read(STORED_TABLES[table])
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
-    def orders(self) -> DataFrame:
-        """``raw_orders``, spread over the cores for a job that parses its dates and numbers."""
-        return spread(self.read("raw_orders"), "seq")
+    def tables(self, *names: str) -> list[DataFrame]:
+        return [self.read(name) for name in names]
 
     def feeds(self) -> Feeds:
-        return Feeds(self.orders(), self.read("raw_customers"), self.read("raw_products"))
+        return Feeds(*self.tables("raw_orders", "raw_customers", "raw_products"))
 
     def copy_of_warehouse(self) -> TableStore:
         """A new warehouse in the shared scratch folder that starts with the stored tables' rows."""
-        copies = {table: self.path(stored) for table, stored in STORED_TABLES.items()}
+        copies = {table: self.path(stored) for stored, table in STORED_TABLES.items()}
         return open_warehouse(self.spark, scratch_path(self.spark, "warehouse"), copies)
+
+    @cached_property
+    def _warehouse(self) -> Snapshot:
+        return TableStore(self.spark, self.folder).snapshot()

@@ -22,7 +22,7 @@ from tallyhouse.retail.validation import validate
 from tallyhouse.retail.warehouse import load, open_warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_text import CSV_DIALECT
-from tallyhouse.sources.files import Source, spread
+from tallyhouse.sources.files import Source
 from tallyhouse.storage.exports import write_csv, write_report
 from tallyhouse.storage.scratch import temporary_tables
 from tallyhouse.storage.table_store import TableStore
@@ -48,11 +48,11 @@ def run_job(
     ``stores``, is read to show that it is available, but affects nothing.
     """
     raw = extract(spark, sources)
-    feeds = Feeds(spread(raw.pop("orders"), "seq"), raw.pop("customers"), raw.pop("products"))
+    feeds = Feeds(raw.pop("orders"), raw.pop("customers"), raw.pop("products"))
     for name, rows in raw.items():
         log.info("Read %d rows of %s", rows.count(), name)
     with temporary_tables(spark) as keep:
-        judged = keep(judge_feeds(feeds))
+        judged = keep(judge_feeds(feeds).select(*REJECT_FIELDS))
         return publish(feeds, judged, open_warehouse(spark, warehouse_dir), output_dir)
 
 

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import flatten
 from tallyhouse.operators.joins import keep_known, mark_known
 from tallyhouse.operators.rules import Rules, first_failure, passes_all
 from tallyhouse.retail import policy
-from tallyhouse.retail.cleaning import null_missing, unique_orders
+from tallyhouse.retail.cleaning import customer_ids, null_missing, product_ids, unique_orders
+from tallyhouse.retail.schema import CUSTOMER_FIELDS, ORDER_FIELDS
 
 
 @dataclass(frozen=True)
@@ -22,13 +24,19 @@ class Feeds:
 
     def customer_ids(self, within: Sequence[str] = ()) -> DataFrame:
         """The ids that the customer feed lists, per group of ``within``."""
-        listed = null_missing(self.customers.select("customer_id", *within), ["customer_id"])
-        return listed.where(F.col("customer_id").isNotNull()).distinct()
+        return customer_ids(self.customers, within)
 
     def product_ids(self, within: Sequence[str] = ()) -> DataFrame:
         """The ids that the product feed lists, per group of ``within``."""
-        listed = self.products.select("product_id", *within)
-        return listed.where(F.col("product_id").isNotNull()).distinct()
+        return product_ids(self.products, within)
+
+    def as_sent(self) -> dict[str, DataFrame]:
+        """The feeds by table name: flat, with missing values as nulls, and otherwise untouched."""
+        return {
+            "raw_orders": null_missing(self.orders, ORDER_FIELDS),
+            "raw_customers": null_missing(self.customers, CUSTOMER_FIELDS),
+            "raw_products": flatten(self.products, keep=["seq"]),
+        }
 
 
 def field_rules() -> Rules:
@@ -92,11 +100,19 @@ def outcome() -> Column:
     return F.coalesce("reject_reason", F.lit(policy.ACCEPTED))
 
 
+def amount_if_accepted() -> Column:
+    """A judged order's net amount, or null if it is rejected."""
+    return F.when(F.col("reject_reason").isNull(), amounts()["sales_amount"])
+
+
 def sales_of(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reject_reason").isNull()).drop("reject_reason").withColumns(amounts())
+    """The accepted orders, with their amounts."""
+    accepted = judged.where(F.col("reject_reason").isNull())
+    return accepted.drop("reject_reason").withColumns(amounts())
 
 
 def rejects_of(judged: DataFrame) -> DataFrame:
+    """The refused orders, with their reasons."""
     return judged.where(F.col("reject_reason").isNotNull())
 
 

@@ -21,7 +21,8 @@ FACT_FIELDS = (*ORDER_FIELDS, *AMOUNTS)
 REJECT_FIELDS = (*ORDER_FIELDS, "reject_reason")
 
 
-def _all_text(names: Sequence[str]) -> str:
+def all_text(names: Sequence[str]) -> str:
+    """A DDL schema in which every named column is a string."""
     return ", ".join(f"{name} string" for name in names)
 
 
@@ -29,14 +30,18 @@ def _all_text(names: Sequence[str]) -> str:
 RECEIPT = "seq bigint, batch_date date, sent_at timestamp_ntz"
 RECEIPT_FIELDS = ("seq", "batch_date", "sent_at")
 
-ORDER_FEED = _all_text(ORDER_FIELDS)
-CUSTOMER_FEED = _all_text(CUSTOMER_FIELDS)
+ORDER_FEED = all_text(ORDER_FIELDS)
+CUSTOMER_FEED = all_text(CUSTOMER_FIELDS)
 # The price is a JSON number in some records and text such as "2,450.50" in others.
 PRODUCT_FEED = (
     "product_id string, product_name string, "
     "category struct<name: string>, pricing struct<price: string>"
 )
 
+# Uploaded files, one row each, and the relational source table.
+LANDED_FILES = "file_id bigint, feed string, file_name string, body string"
+STORES = "store_id bigint, store_name string, province string, opened_on date, floor_area double"
+
 _TYPED_ORDER = (
     "order_id string, customer_id string, product_id string, order_date date, "
     "qty double, unit_price double, discount_pct double, status string"
@@ -48,7 +53,7 @@ DIM_PRODUCT = "dim_product"
 FACT_SALES = "fact_sales"
 
 STAR_SCHEMA = {
-    DIM_CUSTOMER: _all_text(CUSTOMER_FIELDS),
+    DIM_CUSTOMER: all_text(CUSTOMER_FIELDS),
     DIM_PRODUCT: "product_id string, product_name string, category string, price double",
     FACT_SALES: f"{_TYPED_ORDER}, gross_amount double, discount_amount double, sales_amount double",
 }

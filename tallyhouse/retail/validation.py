@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.totals import add_sums, exact_sum, sum_or_zero, sum_value
+from tallyhouse.functions.totals import add_sums, exact_sum, merge_sums, sum_or_zero, sum_value
 from tallyhouse.operators.frames import aggregate_per_label
 from tallyhouse.operators.reconcile import TOTAL_PLACES, reconcile, tally_keys, with_verdict
 
@@ -43,26 +43,39 @@ def validate_by_scope(sales: DataFrame, before: DataFrame, after: DataFrame) ->
     - ``new_keys``: only orders that were not stored before; right for an incremental load.
     - ``blind_append``: what appending without a key check would have stored.
     """
-    tallies = tally_keys({"offered": sales, "before": before, "after": after}, "order_id", "sales_amount")
-
-    def figures(scope: Column, *stored_sides: str) -> dict[str, Column]:
-        def total(*sides: str) -> Column:
-            sums = (exact_sum(F.when(scope, F.col(f"{side}_amount"))) for side in sides)
-            return sum_value(reduce(add_sums, sums), TOTAL_PLACES)
-
-        stored_rows = F.when(scope, sum(F.col(f"{side}_rows") for side in stored_sides))
-        return {
-            "source_rows": sum_or_zero(F.when(scope, F.col("offered_rows"))),
-            "stored_rows": sum_or_zero(stored_rows),
-            "duplicate_keys": F.count_if(stored_rows > 1),
-            "source_total": total("offered"),
-            "stored_total": total(*stored_sides),
-        }
-
+    sides = {"offered": sales, "before": before, "after": after}
+    # Orders with the same number of rows on each side count in the same comparisons.
+    kinds = (
+        tally_keys(sides, "order_id", "sales_amount")
+        .groupBy(*(f"{side}_rows" for side in sides))
+        .agg(
+            F.count("*").alias("orders"),
+            *(exact_sum(F.col(f"{side}_amount")).alias(f"{side}_total") for side in sides),
+        )
+    )
     comparisons = {
-        "whole_table": figures(F.lit(True), "after"),
-        "batch_keys": figures(F.col("offered_rows") > 0, "after"),
-        "new_keys": figures(F.col("before_rows") == 0, "after"),
-        "blind_append": figures(F.lit(True), "before", "offered"),
+        "whole_table": _figures(F.lit(True), "after"),
+        "batch_keys": _figures(F.col("offered_rows") > 0, "after"),
+        "new_keys": _figures(F.col("before_rows") == 0, "after"),
+        "blind_append": _figures(F.lit(True), "before", "offered"),
+    }
+    figures = aggregate_per_label(kinds, "comparison", comparisons)
+    return as_report(with_verdict(figures), "comparison")
+
+
+def _figures(scope: Column, *stored_sides: str) -> dict[str, Column]:
+    """Aggregates that set the offered orders within ``scope`` against the given sides together."""
+
+    def total(*sides: str) -> Column:
+        sums = (merge_sums(F.when(scope, F.col(f"{side}_total"))) for side in sides)
+        return sum_value(reduce(add_sums, sums), TOTAL_PLACES)
+
+    orders = F.when(scope, F.col("orders"))
+    copies = sum(F.col(f"{side}_rows") for side in stored_sides)
+    return {
+        "source_rows": sum_or_zero(orders * F.col("offered_rows")),
+        "stored_rows": sum_or_zero(orders * copies),
+        "duplicate_keys": sum_or_zero(F.when(copies > 1, orders)),
+        "source_total": total("offered"),
+        "stored_total": total(*stored_sides),
     }
-    return as_report(with_verdict(aggregate_per_label(tallies, "comparison", comparisons)), "comparison")

@@ -9,8 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import mark_known
-from tallyhouse.operators.merge import only_new, stored_keys_among, upsert
+from tallyhouse.functions.totals import sum_or_zero
+from tallyhouse.operators.changes import count_changes
+from tallyhouse.operators.frames import labelled, side_by_side
+from tallyhouse.operators.merge import only_new, upsert
 from tallyhouse.operators.rules import all_present, first_failure
 from tallyhouse.retail.schema import (
     DIM_CUSTOMER,
@@ -47,19 +49,29 @@ def upsert_dimension(changes: Transaction, table: str, rows: DataFrame) -> DataF
 def insert_facts(changes: Transaction, sales: DataFrame) -> DataFrame:
     """Append the sales that have all three ids and are not stored yet, and return those added.
 
-    ``sales`` has one row per order and is read twice. Its ids are checked against all stored
-    facts, of any date, or an order whose date was corrected would be stored again.
+    ``sales`` has one row per order. Its ids are checked against all stored facts, of any date,
+    or an order whose date was corrected would be stored again.
     """
     complete = sales.where(all_present(ORDER_KEYS))
     return changes.append(FACT_SALES, only_new(complete, changes.read(FACT_SALES), "order_id"))
 
 
-def with_load_outcome(sales: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """Add ``outcome``: what :func:`insert_facts` does with each sale, and why."""
-    repeats = stored_keys_among(sales, warehouse.read(FACT_SALES), "order_id")
-    refusal = first_failure({"missing_required": all_present(ORDER_KEYS), "already_stored": ~F.col("_stored")})
-    marked = mark_known(sales, repeats, "order_id", "_stored")
-    return marked.withColumn("outcome", F.coalesce(refusal, F.lit(INSERTED))).drop("_stored")
+def with_stored_flag(orders: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add ``is_stored``: whether ``facts`` holds the order. Both have one row per order."""
+    marked = orders.join(facts.select("order_id", F.lit(True).alias("is_stored")), "order_id", "left")
+    return marked.fillna({"is_stored": False})
+
+
+def with_load_outcome(sales: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add ``outcome``: what :func:`insert_facts` does with each sale, given the stored facts."""
+    rules = {"missing_required": all_present(ORDER_KEYS), "already_stored": ~F.col("is_stored")}
+    outcome = F.coalesce(first_failure(rules), F.lit(INSERTED))
+    return with_stored_flag(sales, facts).withColumn("outcome", outcome).drop("is_stored")
+
+
+def insert_admitted(changes: Transaction, sales: DataFrame) -> DataFrame:
+    """Append the sales that :func:`with_load_outcome` admitted, without a second key check."""
+    return changes.append(FACT_SALES, sales.where(F.col("outcome") == INSERTED))
 
 
 def load(
@@ -73,3 +85,21 @@ def load(
             lambda: upsert_dimension(changes, DIM_PRODUCT, products),
         )
         return insert_facts(changes, sales)
+
+
+def summarise_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per table, its rows in two states of the warehouse and the ids inserted or changed between.
+
+    The fact table's row also has its ``total_sales`` afterwards. Files that both states share
+    cannot hold a change, so their rows are only counted.
+    """
+
+    def summary(table: str, key: str) -> DataFrame:
+        total = sum_or_zero(F.col("sales_amount")) if table == FACT_SALES else F.lit(None)
+        return side_by_side(
+            before.read(table).agg(F.count("*").alias("rows_before")),
+            after.read(table).agg(F.count("*").alias("rows_after"), total.alias("total_sales")),
+            count_changes(before.read(table), after.written_since(before, table), key),
+        ).select("rows_before", "rows_after", "inserted_rows", "changed_rows", "total_sales")
+
+    return labelled("table_name", {table: summary(table, key) for table, key in TABLE_KEYS.items()})

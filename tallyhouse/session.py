@@ -17,6 +17,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Both limits apply to sizes measured at run time, so they can be generous.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # Recording the Python call site of every expression makes plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }

@@ -48,11 +48,12 @@ class Folder:
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> bool:
-        """Rename a file unless the new name is taken, and tell whether that happened."""
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
         if self.exists(new_name):
-            return False
-        return self._files.rename(self._child(name), self._child(new_name))
+            raise FileExistsError(self.path(new_name))
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {self.path(name)} to {new_name}")
 
     def _child(self, name: str):
         return self._new_path(self.path(name))
@@ -67,3 +68,9 @@ class OwnedFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._new_path(self.uri), True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder now, and remove it when the application ends."""
+        location = self._new_path(self.uri)
+        self._files.mkdirs(location)
+        self._files.deleteOnExit(location)

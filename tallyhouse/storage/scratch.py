@@ -8,8 +8,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import run_together
 from tallyhouse.storage.folder import OwnedFolder
 
+# These tables are read only a few times, so dictionaries cost more than they save. Small row
+# groups let a table that few tasks wrote be read by many.
+_QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
+
+_application_folders: dict[str, OwnedFolder] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,7 +34,7 @@ def _local_root() -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh location in the shared folder."""
+    """A fresh location in the shared folder, for output that is to outlast the application."""
     return f"{shared_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex}"
 
 
@@ -35,14 +42,30 @@ def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once, store them as Parquet in a new folder and read them back.
 
     Besides cutting lineage, this lets each consumer read only the columns it needs, and gives
-    the optimiser a measured size to choose joins by.
+    the optimiser a measured size to choose joins by. Without a ``path`` the table lasts until
+    the application ends.
     """
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    path = path or _application_folder(spark).path(uuid.uuid4().hex)
+    rows.write.options(**_QUICK_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialise` several frames side by side."""
+    actions = (functools.partial(materialise, rows) for rows in frames)
+    return run_together(frames[0].sparkSession, *actions)
+
+
+def _application_folder(spark: SparkSession) -> OwnedFolder:
+    root = shared_root(spark)
+    if root not in _application_folders:
+        folder = OwnedFolder(spark, f"{root}/tallyhouse", "intermediate")
+        folder.remove_at_exit()
+        _application_folders[root] = folder
+    return _application_folders[root]
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[OwnedFolder]:
     """A new folder in the shared folder that is removed when the block ends."""

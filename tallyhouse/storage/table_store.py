@@ -66,6 +66,12 @@ class Snapshot:
             folders = [folder for folder in folders if _last_name(folder) in wanted]
         return self._read_folders(table, folders)
 
+    def written_since(self, earlier: "Snapshot", table: str) -> DataFrame:
+        """The rows in files that ``earlier`` does not have. Only these can be new or changed."""
+        shared = set(earlier.folders(table))
+        folders = [folder for folder in self.folders(table) if folder not in shared]
+        return self._read_folders(table, folders)
+
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         schema = self.schema(table)
         if not folders:
@@ -199,8 +205,10 @@ class TableStore:
     def _commit(self, version: int, state: dict) -> None:
         draft = f"{_COMMITS}/_draft-{uuid.uuid4().hex}"
         self.root.write_text(draft, json.dumps(state, indent=1))
-        if not self.root.rename(draft, _commit_file(version)):
-            raise ConcurrentWriteError(f"version {version} of {self.root.uri} already exists")
+        try:
+            self.root.rename(draft, _commit_file(version))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"{self.root.uri} already has version {version}") from taken
 
 
 def _commit_file(version: int) -> str:

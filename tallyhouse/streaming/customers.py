@@ -10,8 +10,7 @@ from tallyhouse.functions.dates import seconds_between
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import upsert
-from tallyhouse.retail.backfill import latest_customers
-from tallyhouse.retail.cleaning import null_missing
+from tallyhouse.retail.cleaning import latest_customers, null_missing
 from tallyhouse.retail.schema import DIM_CUSTOMER
 from tallyhouse.retail.warehouse import upsert_dimension
 from tallyhouse.session import run_together

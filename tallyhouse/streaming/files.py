@@ -9,13 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.operators.frames import union_all
 from tallyhouse.retail.landed import (
     CSV_FEEDS,
-    LANDED_FILES,
-    check_files,
+    bad_files,
     is_malformed,
     malformed_records,
     read_records,
 )
-from tallyhouse.retail.schema import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED
+from tallyhouse.retail.schema import CUSTOMER_FEED, LANDED_FILES, ORDER_FEED, PRODUCT_FEED
 from tallyhouse.session import run_together
 from tallyhouse.storage.table_store import TableStore, Transaction
 from tallyhouse.streaming.commits import commit_each_batch
@@ -52,7 +51,7 @@ def ingest_files(files: DataFrame, store: TableStore) -> DataStreamWriter:
     def apply(batch: DataFrame, changes: Transaction) -> None:
         records = {feed: read_records(batch, feed) for feed in _FEED_COLUMNS}
         outputs = {
-            BAD_FILES: check_files(batch).where(F.col("verdict") != "ok"),
+            BAD_FILES: bad_files(batch),
             MALFORMED_RECORDS: malformed_records(*(records[feed] for feed in CSV_FEEDS)),
             **{staging_table(feed): rows.where(~is_malformed()) for feed, rows in records.items()},
         }

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import seconds_between
+from tallyhouse.functions.text import fold
 from tallyhouse.operators.joins import keep_known, keep_unknown, lookup
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.retail import policy
-from tallyhouse.retail.cleaning import standardise_orders
+from tallyhouse.retail.cleaning import null_missing, standardise_orders
 from tallyhouse.retail.orders import fields_valid, is_paid
 from tallyhouse.session import run_together
 from tallyhouse.storage.table_store import TableStore, Transaction
@@ -112,7 +113,9 @@ def alert_pending_orders(
         unsettled = changes.replace(_UNSETTLED_ORDERS, others.unionByName(spans.where(~in_time)))
         changes.replace(PENDING_ALERTS, unsettled.where(deadline < now.scalar()))
 
-    statuses = standardise_orders(orders).select("order_id", "status", "sent_at")
+    statuses = null_missing(orders, ["order_id"]).select(
+        "order_id", fold(F.col("status")).alias("status"), "sent_at"
+    )
     return commit_each_batch(statuses, store, "alert_pending_orders", apply)
 
 

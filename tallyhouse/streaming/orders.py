@@ -6,12 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import keep_unknown, lookup, mark_known
+from tallyhouse.operators.joins import lookup, mark_known
 from tallyhouse.operators.merge import add_totals, stored_keys_among
 from tallyhouse.retail.cleaning import null_missing, standardise_orders
 from tallyhouse.retail.orders import amounts, fields_valid, is_paid, judge, rejects_of, sales_of
-from tallyhouse.retail.schema import QUARANTINE, REJECT_FIELDS
-from tallyhouse.retail.warehouse import insert_facts, with_load_outcome
+from tallyhouse.retail.schema import FACT_SALES, QUARANTINE, REJECT_FIELDS
+from tallyhouse.retail.warehouse import insert_admitted, with_load_outcome
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import temporary_tables
 from tallyhouse.storage.table_store import TableStore, Transaction
@@ -29,8 +29,9 @@ def first_sightings(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
     A streaming ``dropDuplicates`` would not do: within a batch it keeps an arbitrary row.
     """
-    repeats = stored_keys_among(batch.select("order_id").distinct(), seen, "order_id")
-    return keep_unknown(keep_first(batch, "order_id", ["seq"]), repeats, "order_id", null_safe=True)
+    # The ids seen before enter as rows without a ``seq``, which outrank all of the batch's own.
+    contenders = union_all([batch, stored_keys_among(batch, seen, "order_id")])
+    return keep_first(contenders, "order_id", [F.asc_nulls_first("seq")]).dropna(subset=["seq"])
 
 
 def dedupe_orders(orders: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -56,18 +57,17 @@ def load_facts(
     )
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
+        new = first_sightings(standardise_orders(batch), changes.read(ORDER_OUTCOMES))
+        stored = stored_keys_among(standardise_orders(batch), changes.read(FACT_SALES), "order_id")
+        judged = judge(with_load_outcome(new, stored), customers, products)
+        outcome = F.coalesce("reject_reason", "outcome").alias("outcome")
         with temporary_tables(changes.spark) as keep:
-            new = first_sightings(standardise_orders(batch), changes.read(ORDER_OUTCOMES))
-            judged = keep(judge(new, customers, products).select(*REJECT_FIELDS))
-            rejects, sales = rejects_of(judged), sales_of(judged)
-            outcomes = union_all(
-                [rejects.withColumnRenamed("reject_reason", "outcome"), with_load_outcome(sales, changes)]
-            )
+            judged = keep(judged.select(*REJECT_FIELDS, outcome))
             run_together(
                 changes.spark,
-                lambda: changes.append(ORDER_OUTCOMES, outcomes),
-                lambda: changes.append(REJECTED_ORDERS, rejects),
-                lambda: insert_facts(changes, sales),
+                lambda: changes.append(ORDER_OUTCOMES, judged),
+                lambda: changes.append(REJECTED_ORDERS, rejects_of(judged)),
+                lambda: insert_admitted(changes, sales_of(judged)),
             )
 
     return commit_each_batch(orders, warehouse, "load_facts", apply)

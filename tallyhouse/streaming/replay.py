@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.session import run_together
-from tallyhouse.storage.scratch import temporary_folder
+from tallyhouse.storage.scratch import materialise, temporary_folder
 
 DEFAULT_BATCHES = 3
 
@@ -25,26 +25,33 @@ def replay(
     again from its checkpoint, as a scheduled ``availableNow`` query is.
     """
     spark = feeds[0].sparkSession
-    parts = run_together(spark, *(partial(_cut, feed, position, batches) for feed in feeds))
-    with temporary_folder(spark) as landing:
-        inboxes = [landing.create(f"feed-{no}") for no in range(len(feeds))]
-        writer = job(
-            *(spark.readStream.schema(feed.schema).parquet(at) for feed, at in zip(feeds, inboxes))
+    cuts = run_together(spark, *(partial(_cut, feed, position, batches) for feed in feeds))
+    with temporary_folder(spark) as folder:
+        parts = (
+            partial(materialise, part, folder.path(f"waiting/{feed_no}/{batch_no}"))
+            for feed_no, cut in enumerate(cuts)
+            for batch_no, part in enumerate(cut)
         )
-        for arrivals in zip(*parts):
-            run_together(
-                spark,
-                *(partial(rows.write.parquet, at, "append") for rows, at in zip(arrivals, inboxes)),
-            )
-            writer.trigger(availableNow=True).start().awaitTermination()
+        run_together(spark, *parts)
+        streams = (_watch(folder.create(f"inbox/{no}"), feed) for no, feed in enumerate(feeds))
+        writer = job(*streams).trigger(availableNow=True)
+        for batch_no in range(batches):
+            for feed_no in range(len(feeds)):
+                folder.rename(f"waiting/{feed_no}/{batch_no}", f"inbox/{feed_no}/{batch_no}")
+            writer.start().awaitTermination()
+
+
+def _watch(inbox: str, like: DataFrame) -> DataFrame:
+    reader = like.sparkSession.readStream.schema(like.schema)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def _cut(feed: DataFrame, position: str, batches: int) -> list[DataFrame]:
     """Consecutive parts of about equal size that together hold every row."""
     shares = [no / batches for no in range(1, batches + 1)]
-    ends = feed.agg(F.percentile_approx(position, shares, 100 * batches)).first()[0] or [0] * batches
+    ends = feed.agg(F.percentile_approx(position, shares, 100 * batches)).first()[0]
     parts, rest = [], feed
-    for end in ends[:-1]:
+    for end in (ends or [0] * batches)[:-1]:
         parts.append(rest.where(F.col(position) <= end))
         rest = feed.where(F.col(position) > end)
     return [*parts, rest]

@@ -27,6 +27,10 @@ def assert_maps(spark, expression, cases: dict) -> None:
     assert dict(zip(cases, evaluate(spark, expression, list(cases)))) == cases
 
 
+def read_order_date(value):
+    return dates.plausible(dates.parse_date(text.strip(value), DATE_FORMATS))
+
+
 def test_white_space_is_what_python_strips():
     assert text.WHITE_SPACE == "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
 
@@ -95,7 +99,7 @@ def test_dates_in_four_formats(spark):
         *("0000-01-01", "", None),
     ]
     cases = dict.fromkeys(march_4, date(2030, 3, 4)) | limits | dict.fromkeys(unreadable)
-    assert_maps(spark, lambda value: dates.parse_date(value, DATE_FORMATS), cases)
+    assert_maps(spark, read_order_date, cases)
 
 
 def test_an_unsupported_date_field_is_reported(spark):

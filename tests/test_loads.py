@@ -5,12 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.loading import export_months
 from tallyhouse.retail.backfill import backfill
 from tallyhouse.retail.daily_summary import DAILY_SALES, build_summary, load_and_refresh
 from tallyhouse.retail.dataset import RetailData
 from tallyhouse.retail.job import publish
 from tallyhouse.retail.late_dimensions import WAITING_ORDERS, hold_orphans, release_orphans
+from tallyhouse.retail.monthly_export import export_months
 from tallyhouse.retail.orders import Feeds, accepted_sales, judge_feeds
 from tallyhouse.retail.schema import FACT_SALES, STAR_SCHEMA
 from tests.support.compare import read_csv_folder, rows_of

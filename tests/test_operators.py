@@ -92,13 +92,14 @@ def test_upsert_prefers_the_incoming_row_and_only_new_the_stored_one(spark):
 def test_a_null_condition_fails_its_rule(spark):
     rows = spark.createDataFrame([(None,), (-1,), (1,), (2,)], "n int")
     checks = {"negative": F.col("n") >= 0, "odd": F.col("n") % 2 == 0}
-    verdicts = (rule(checks) for rule in (rules.passes_all, rules.first_failure, rules.all_failures))
-    assert rows_of(rows.select("n", *verdicts)) == [
-        (None, False, "negative", ["negative", "odd"]),
-        (-1, False, "negative", ["negative", "odd"]),
-        (1, False, "odd", ["odd"]),
-        (2, True, None, []),
+    assert rows_of(rows.select("n", rules.passes_all(checks), rules.first_failure(checks))) == [
+        (None, False, "negative"),
+        (-1, False, "negative"),
+        (1, False, "odd"),
+        (2, True, None),
     ]
+    failures = rows_of(rules.list_failures(rows, "n", checks, "rule"))
+    assert failures == [*itertools.product([None, -1], ["negative", "odd"]), (1, "odd")]
 
 
 def test_flatten_names_leaves_by_path_and_leaves_arrays_alone(spark):
