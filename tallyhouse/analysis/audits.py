@@ -38,7 +38,8 @@ def double_entries(sales: DataFrame, within: timedelta = timedelta(minutes=10))
     Removing repeated keys cannot catch these, because each entry has an order id of its own.
     """
     likeness = F.xxhash64(*_ALIKE).alias("likeness")
-    sales = materialise(sales.select(likeness, *_ALIKE, "sent_at", "seq", "order_id", "sales_amount"))
+    needed = [*_ALIKE, "sent_at", "seq", "order_id", "sales_amount"]
+    sales = materialise(sales.select(likeness, *needed))
     # Few sales are like any other, and only those need sorting.
     shared = sales.groupBy("likeness").count().where(F.col("count") > 1)
     candidates = keep_known(sales, shared, "likeness")

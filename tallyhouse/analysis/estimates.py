@@ -14,7 +14,8 @@ from tallyhouse.retail.schema import ORDER_KEYS
 
 def sketch_deliveries(raw_orders: DataFrame) -> DataFrame:
     """One row per delivery, with a small sketch of each of its three ids. It is worth storing."""
-    return sketches.distinct_sketches(null_missing(raw_orders, ORDER_KEYS), ORDER_KEYS, "batch_date")
+    orders = null_missing(raw_orders, ORDER_KEYS)
+    return sketches.distinct_sketches(orders, ORDER_KEYS, "batch_date")
 
 
 def distinct_keys(delivery_sketches: DataFrame) -> DataFrame:

@@ -126,7 +126,8 @@ def _without_placeholders(accounts: DataFrame) -> DataFrame:
 def _with_leader(accounts: DataFrame, groups: DataFrame, field: str) -> DataFrame:
     """Pair each account with its group's leader. These n - 1 pairs stand for all n (n - 1) / 2."""
     pairs = lookup(accounts, groups, field, "inner").where(F.col("leader") != F.col("customer_id"))
-    return pairs.select("leader", "customer_id", F.col("size") / 2).toDF("key_a", "key_b", "stands_for")
+    weighted = pairs.select("leader", "customer_id", F.col("size") / 2)
+    return weighted.toDF("key_a", "key_b", "stands_for")
 
 
 def _by_name(accounts: DataFrame) -> DataFrame:
@@ -156,10 +157,9 @@ def _at_random(accounts: DataFrame) -> DataFrame:
 
 def _compare(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add each field's agreement level, which is null if either account lacks the field."""
-    joined = pairs
+    joined, fields = pairs, accounts.select("customer_id", F.struct(*AGREEMENT_LEVELS))
     for side in "ab":
-        fields = accounts.select("customer_id", F.struct(*AGREEMENT_LEVELS)).toDF(f"key_{side}", side)
-        joined = lookup(joined, fields, f"key_{side}", "inner")
+        joined = lookup(joined, fields.toDF(f"key_{side}", side), f"key_{side}", "inner")
 
     def agreement(field: str) -> Column:
         a, b = F.col("a")[field], F.col("b")[field]

@@ -35,13 +35,12 @@ def outcome_funnel(feeds: Feeds) -> DataFrame:
     The outcomes are ``duplicate``, the four reject reasons and ``accepted``. All six always
     appear, and their counts add up to the rows of the feed.
     """
-    judged = judge_feeds(feeds).groupBy(outcome().alias("judged_as"))
-    tallies = union_all(
-        [
-            judged.agg(F.count("*").alias("rows"), control_total(amount_if_accepted()).alias("net")),
-            feeds.orders.agg(F.count("*").alias("received")),
-        ]
+    judged = (
+        judge_feeds(feeds)
+        .groupBy(outcome().alias("judged_as"))
+        .agg(F.count("*").alias("rows"), control_total(amount_if_accepted()).alias("net"))
     )
+    tallies = union_all([judged, feeds.orders.agg(F.count("*").alias("received"))])
     received = F.sum("received")
 
     def total(measure: str, judged_as: str) -> Column:

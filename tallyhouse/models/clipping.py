@@ -44,5 +44,6 @@ def clipped_limits(rows: DataFrame, by: str, value: str, deviations: float) -> D
             inside = lookup(values, unsettled, by, "inner", null_safe=True)
             kept = inside.where(x.between(keep_from, keep_to)).select(by, value)
 
-    final = (F.max_by(name, "passes").alias(name) for name in ("kept_count", "passes", "lower", "upper"))
+    measures = ("kept_count", "passes", "lower", "upper")
+    final = (F.max_by(name, "passes").alias(name) for name in measures)
     return union_all(history).groupBy(by).agg(F.max("kept_count").alias("value_count"), *final)

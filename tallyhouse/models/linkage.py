@@ -38,7 +38,9 @@ class MatchModel:
         return 1 / (1 + F.pow(2, -(self.weight() + self.prior)))
 
 
-def fit_matches(pairs: DataFrame, levels: Mapping[str, Sequence[str]], stands_for: str) -> MatchModel:
+def fit_matches(
+    pairs: DataFrame, levels: Mapping[str, Sequence[str]], stands_for: str
+) -> MatchModel:
     """Fit the model to pairs that together stand for all pairs of records.
 
     ``levels`` lists each field's agreement levels from best to worst, and the column
@@ -48,7 +50,7 @@ def fit_matches(pairs: DataFrame, levels: Mapping[str, Sequence[str]], stands_fo
     patterns.sort(key=str)
     counts = np.array([pattern.pairs for pattern in patterns], dtype=float)
     shows = {
-        field: np.array([[pattern[field] == level for pattern in patterns] for level in named], float)
+        field: np.array([[each[field] == level for each in patterns] for level in named], float)
         for field, named in levels.items()
     }
 
@@ -71,9 +73,8 @@ def fit_matches(pairs: DataFrame, levels: Mapping[str, Sequence[str]], stands_fo
         }
         log_odds = prior + sum(evidence[field] @ shows[field] for field in levels)
         matches = counts / (1 + np.exp2(-log_odds))
-    return MatchModel(
-        prior, {field: dict(zip(named, evidence[field].tolist())) for field, named in levels.items()}
-    )
+    bits = {field: dict(zip(named, evidence[field].tolist())) for field, named in levels.items()}
+    return MatchModel(prior, bits)
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:

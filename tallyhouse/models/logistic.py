@@ -52,7 +52,8 @@ def fit_chance(
     log_odds = sum((x * w for x, w in zip(features, weights)), F.lit(round(fitted.intercept, 6)))
     chance = _sigmoid(log_odds)
     effect = F.sum(label - chance) / (F.sum(chance * (1 - chance)) + 1 / _EFFECT_VARIANCE)
-    return ChanceModel(log_odds, {key: rows.groupBy(key).agg(effect.alias("effect")) for key in ids})
+    effects = {key: rows.groupBy(key).agg(effect.alias("effect")) for key in ids}
+    return ChanceModel(log_odds, effects)
 
 
 def _sigmoid(log_odds: Column) -> Column:

@@ -66,17 +66,19 @@ def _count_traits(values: DataFrame, column: list[str]) -> DataFrame:
     """The counts per column, ``rule_type`` and trait, which is either ``text`` or a ``number``."""
     value, shape = F.col("value"), F.col("shape")
     counts = [F.sum(name).alias(name) for name in ("past", "new")]
+    letters_masked = F.regexp_replace(value, r"[\p{L}\p{M}]+", "a")
     described = values.withColumns(
         {
             "folded": fold(value),
-            "shape": F.translate(F.regexp_replace(value, r"[\p{L}\p{M}]+", "a"), "012345678", "9" * 9),
+            "shape": F.translate(letters_masked, "012345678", "999999999"),
             "parsed": parse_number(value, group_separator=","),
             "length": F.length(value).cast("double"),
         }
     )
     # Ids differ in value but hardly in form, so the costlier traits are taken from the forms.
     form = ["shape", "parsed", "length"]
-    forms = described.groupingSets([[*column, "folded"], [*column, *form]], *column, "folded", *form)
+    sets = [[*column, "folded"], [*column, *form]]
+    forms = described.groupingSets(sets, *column, "folded", *form)
     loose_shape = F.regexp_replace(F.regexp_replace(shape, "9+", "9"), "9?a[a9]*", "a")
     of_form = F.array(
         _trait("required", text=F.lit("not missing")),

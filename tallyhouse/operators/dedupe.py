@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import Names, name_list
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_preceding
+from tallyhouse.storage.scratch import materialise
 
 
 def first_rows(
@@ -47,16 +48,15 @@ def later_copies(rows: DataFrame, key: Names, position: str, content: Column) ->
     has 2) and ``is_exact``, which tells whether its ``content`` equals the kept row's.
     """
     keys = name_list(key)
-    rows = rows.select(*keys, position, content.alias("_content"))
-    originals = lookup(
-        rows.select(F.col(position).alias("first_position"), F.col("_content").alias("_original")),
-        repeated_keys(rows, keys, position).select(*keys, "first_position"),
-        "first_position",
-        "inner",
-    )
+    repeated = materialise(repeated_keys(rows, keys, position).select(*keys, "first_position"))
+    contents = rows.select(*keys, position, content.alias("_content"))
+    repeats = materialise(lookup(contents, repeated, keys, "inner", null_safe=True))
+
+    is_first = F.col(position) == F.col("first_position")
+    original = F.col("_content").alias("_original")
+    originals = repeats.where(is_first).select("first_position", original)
     copies = (
-        lookup(rows, originals, keys, "inner", null_safe=True)
-        .where(F.col(position) != F.col("first_position"))
+        lookup(repeats.where(~is_first), originals, "first_position")
         .withColumn("is_exact", F.equal_null("_content", "_original"))
         .drop("_content", "_original")
     )

@@ -11,6 +11,7 @@ Names = str | Sequence[str]
 
 
 def name_list(names: Names) -> list[str]:
+    """One column name or several, as a list."""
     return [names] if isinstance(names, str) else list(names)
 
 
@@ -19,6 +20,11 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's rough idea of a frame's size, as ``explain("cost")`` shows it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

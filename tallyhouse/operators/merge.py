@@ -7,9 +7,12 @@ partitioning of the deduplication before them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import Names, name_list
+from tallyhouse.operators.frames import Names, estimated_bytes, name_list
 from tallyhouse.operators.joins import keep_known
 
+# Stored keys are narrowed down before a join if they outweigh the incoming ones this many times.
+_LONG_HISTORY = 20
+
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Names) -> DataFrame:
     """The incoming row replaces the stored one whole; other stored rows stay."""
@@ -22,15 +25,18 @@ def only_new(incoming: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
     return incoming.join(stored.select(*keys), keys, "left_anti")
 
 
-def stored_keys_among(batch: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
-    """The stored keys that also occur in a batch, null included. The batch may repeat keys.
+def keys_to_check(batch: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
+    """Stored keys among which are all that the batch has too, null included.
 
-    Spark can broadcast only the right side of an anti join, so testing a micro-batch directly
-    against a long history would shuffle every stored key each time. Turned round like this, a
-    small batch is broadcast and the history's key column is only scanned.
+    Spark can broadcast only the right side of an anti join, so testing a small batch directly
+    against a long history would shuffle every stored key each time. Such a history is first
+    narrowed to the batch's keys: those can be broadcast, and the history is then only scanned.
     """
     keys = name_list(key)
-    return keep_known(stored.select(*keys), batch.select(*keys).distinct(), keys, null_safe=True)
+    history, incoming = stored.select(*keys), batch.select(*keys)
+    if estimated_bytes(history) <= _LONG_HISTORY * estimated_bytes(incoming):
+        return history
+    return keep_known(history, incoming.distinct(), keys, null_safe=True)
 
 
 def add_totals(stored: DataFrame, incoming: DataFrame, key: Names) -> DataFrame:

@@ -38,10 +38,11 @@ def frequent_values(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFr
     A frequent-items sketch never underestimates. With ten counters for each value that could
     qualify, it overestimates by at most 0.35 of the threshold.
     """
+    listed, counters = F.lit(2 * one_in), F.lit(10 * one_in)
     measures = {
         key: {
             "row_count": F.count("*"),
-            "top": F.call_function("approx_top_k", F.col(key), F.lit(2 * one_in), F.lit(10 * one_in)),
+            "top": F.call_function("approx_top_k", F.col(key), listed, counters),
         }
         for key in keys
     }

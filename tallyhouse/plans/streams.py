@@ -82,7 +82,8 @@ def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_orders_await_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order row's customer was known, came within seven days, or did not."""
-    raw, store = RetailData(spark, data_dir).tables("raw_orders", "raw_customers"), _new_store(spark)
+    data, store = RetailData(spark, data_dir), _new_store(spark)
+    raw = data.tables("raw_orders", "raw_customers")
     feeds = (each.select("seq", "customer_id", "sent_at") for each in raw)
     replay(partial(customers.await_customers, store=store), *feeds)
     return customers.customer_verdicts(store.snapshot())

@@ -62,12 +62,12 @@ def standardise_orders(raw: DataFrame) -> DataFrame:
 
 def unique_customers(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The first standardised row of each customer id, per group of ``within``."""
-    return keep_first(standardise_customers(raw), ["customer_id", *within], ["seq"])
+    return _one_per_customer(raw, within, ["seq"])
 
 
 def unique_products(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The first standardised row of each product id, per group of ``within``."""
-    return keep_first(standardise_products(raw), ["product_id", *within], ["seq"])
+    return standardise_products(keep_first(raw, ["product_id", *within], ["seq"]))
 
 
 def unique_orders(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -77,12 +77,12 @@ def unique_orders(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def latest_customers(raw: DataFrame) -> DataFrame:
     """Each customer as upserting every delivery in turn would leave it."""
-    return keep_first(standardise_customers(raw), "customer_id", _newest_delivery_first())
+    return _one_per_customer(raw, (), _newest_delivery_first())
 
 
 def latest_products(raw: DataFrame) -> DataFrame:
     """Each product as upserting every delivery in turn would leave it."""
-    return keep_first(standardise_products(raw), "product_id", _newest_delivery_first())
+    return standardise_products(keep_first(raw, "product_id", _newest_delivery_first()))
 
 
 def customer_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -97,6 +97,14 @@ def product_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return listed.where(F.col("product_id").isNotNull()).distinct()
 
 
+def _one_per_customer(
+    raw: DataFrame, within: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Most rows of a dimension feed are repeats, so only the surviving ones are standardised."""
+    survivors = keep_first(null_missing(raw, ["customer_id"]), ["customer_id", *within], order)
+    return standardise_customers(survivors)
+
+
 def _newest_delivery_first() -> list[Column]:
     """The precedence of dimension rows: the newest delivery, and within it the first row."""
     return [F.desc_nulls_last("batch_date"), F.asc("seq")]

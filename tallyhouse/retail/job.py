@@ -8,7 +8,8 @@ It writes three things, and running it again with the same arguments is always s
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,20 @@ from pyspark.sql import functions as F
 from tallyhouse.retail import policy
 from tallyhouse.retail.cleaning import unique_customers, unique_products
 from tallyhouse.retail.orders import Feeds, judge_feeds, rejects_of, sales_of
-from tallyhouse.retail.schema import FACT_SALES, QUARANTINE, REJECT_FIELDS
+from tallyhouse.retail.schema import (
+    CUSTOMER_FIELDS,
+    FACT_SALES,
+    PRODUCT_FIELDS,
+    QUARANTINE,
+    REJECT_FIELDS,
+)
 from tallyhouse.retail.validation import validate
 from tallyhouse.retail.warehouse import load, open_warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_text import CSV_DIALECT
 from tallyhouse.sources.files import Source
 from tallyhouse.storage.exports import write_csv, write_report
-from tallyhouse.storage.scratch import temporary_tables
+from tallyhouse.storage.scratch import materialise, temporary_tables
 from tallyhouse.storage.table_store import TableStore
 
 log = logging.getLogger(__name__)
@@ -33,6 +40,23 @@ REJECTS_FOLDER = "rejects"
 REPORT_FOLDER = "validation"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The feeds once cleaned: one row per id, and every order with its reject reason or none."""
+
+    customers: DataFrame
+    products: DataFrame
+    orders: DataFrame
+
+    @property
+    def sales(self) -> DataFrame:
+        return sales_of(self.orders)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return rejects_of(self.orders)
+
+
 def extract(spark: SparkSession, sources: Mapping[str, Source]) -> dict[str, DataFrame]:
     """Open every source under its name."""
     opened = run_together(spark, *(partial(source.read, spark) for source in sources.values()))
@@ -52,21 +76,30 @@ def run_job(
     for name, rows in raw.items():
         log.info("Read %d rows of %s", rows.count(), name)
     with temporary_tables(spark) as keep:
-        judged = keep(judge_feeds(feeds).select(*REJECT_FIELDS))
-        return publish(feeds, judged, open_warehouse(spark, warehouse_dir), output_dir)
+        return publish(transform(feeds, keep), open_warehouse(spark, warehouse_dir), output_dir)
+
+
+def transform(feeds: Feeds, keep: Callable[[DataFrame], DataFrame] = materialise) -> Delivery:
+    """Clean the three feeds and judge the orders. ``keep`` stores each result for reuse."""
+    cleaned = (
+        unique_customers(feeds.customers).select(*CUSTOMER_FIELDS),
+        unique_products(feeds.products).select(*PRODUCT_FIELDS),
+        judge_feeds(feeds).select(*REJECT_FIELDS),
+    )
+    spark = feeds.orders.sparkSession
+    return Delivery(*run_together(spark, *(partial(keep, rows) for rows in cleaned)))
 
 
-def publish(feeds: Feeds, judged: DataFrame, warehouse: TableStore, output_dir: str) -> DataFrame:
-    """Quarantine the rejects among the ``judged`` orders, load the rest and validate the load.
+def publish(delivery: Delivery, warehouse: TableStore, output_dir: str) -> DataFrame:
+    """Quarantine a delivery's rejects, load the rest and validate the load.
 
     The rejects are written first, so they can be looked at even if the load fails.
     """
-    write_rejects(rejects_of(judged), f"{output_dir}/{REJECTS_FOLDER}")
+    write_rejects(delivery.rejects, f"{output_dir}/{REJECTS_FOLDER}")
     log.info("Wrote the rejects to %s/%s", output_dir, REJECTS_FOLDER)
-    sales = sales_of(judged)
-    load(warehouse, unique_customers(feeds.customers), unique_products(feeds.products), sales)
+    load(warehouse, delivery.customers, delivery.products, delivery.sales)
     log.info("Loaded the warehouse at %s", warehouse.root.uri)
-    report = validate(sales, warehouse.read(FACT_SALES))
+    report = validate(delivery.sales, warehouse.read(FACT_SALES))
     return write_report(report, f"{output_dir}/{REPORT_FOLDER}")
 
 

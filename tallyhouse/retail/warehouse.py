@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.totals import sum_or_zero
 from tallyhouse.operators.changes import count_changes
 from tallyhouse.operators.frames import labelled, side_by_side
-from tallyhouse.operators.merge import only_new, upsert
+from tallyhouse.operators.merge import keys_to_check, only_new, upsert
 from tallyhouse.operators.rules import all_present, first_failure
 from tallyhouse.retail.schema import (
     DIM_CUSTOMER,
@@ -53,13 +53,14 @@ def insert_facts(changes: Transaction, sales: DataFrame) -> DataFrame:
     or an order whose date was corrected would be stored again.
     """
     complete = sales.where(all_present(ORDER_KEYS))
-    return changes.append(FACT_SALES, only_new(complete, changes.read(FACT_SALES), "order_id"))
+    stored = keys_to_check(complete, changes.read(FACT_SALES), "order_id")
+    return changes.append(FACT_SALES, only_new(complete, stored, "order_id"))
 
 
 def with_stored_flag(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """Add ``is_stored``: whether ``facts`` holds the order. Both have one row per order."""
-    marked = orders.join(facts.select("order_id", F.lit(True).alias("is_stored")), "order_id", "left")
-    return marked.fillna({"is_stored": False})
+    stored = facts.select("order_id", F.lit(True).alias("is_stored"))
+    return orders.join(stored, "order_id", "left").fillna({"is_stored": False})
 
 
 def with_load_outcome(sales: DataFrame, facts: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         # Recording the Python call site of every expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Otherwise every start of a streaming query compiles all its generated code anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }

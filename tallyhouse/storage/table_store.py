@@ -116,7 +116,8 @@ class Transaction(Snapshot):
     def replace_partitions(self, table: str, rows: DataFrame, by: str) -> None:
         """Replace the partitions, by a date or integer column, that ``rows`` has rows for."""
         # Ranges give each task few partitions to write, and a huge partition several tasks.
-        ranged = rows.repartitionByRange(shuffle_partitions(self.spark), by, F.xxhash64(*rows.columns))
+        scatter = F.xxhash64(*rows.columns)
+        ranged = rows.repartitionByRange(shuffle_partitions(self.spark), by, scatter)
         folder = self._write(table, ranged, by)
         replaced = set(self._store.root.names(folder))
         kept = [each for each in self.folders(table) if _last_name(each) not in replaced]

@@ -45,12 +45,12 @@ def upsert_customers(customers: DataFrame, warehouse: TableStore) -> DataStreamW
         sources = changes.read(CUSTOMER_SOURCES)
         offered = latest_customers(batch).dropna(subset=["customer_id"])
         with temporary_tables(changes.spark) as keep:
-            winners = keep(lookup(offered, sources, "customer_id").where(wins))
-            new_sources = winners.select("customer_id", "batch_date", "seq").toDF(*sources.columns)
+            winners = keep(offered.join(sources, "customer_id", "left").where(wins))
+            origins = winners.select("customer_id", "batch_date", "seq").toDF(*sources.columns)
             run_together(
                 changes.spark,
                 lambda: upsert_dimension(changes, DIM_CUSTOMER, winners),
-                lambda: changes.replace(CUSTOMER_SOURCES, upsert(sources, new_sources, "customer_id")),
+                lambda: changes.replace(CUSTOMER_SOURCES, upsert(sources, origins, "customer_id")),
             )
 
     return commit_each_batch(customers, warehouse, "upsert_customers", apply)
@@ -84,12 +84,16 @@ def await_customers(
     }
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
-        sightings = union_all([changes.read(_FIRST_SEEN), batch]).dropna(subset=["customer_id", "first_seen"])
-        first_seen = changes.replace(
-            _FIRST_SEEN, sightings.groupBy("customer_id").agg(F.min("first_seen").alias("first_seen"))
+        earliest = (
+            union_all([changes.read(_FIRST_SEEN), batch])
+            .dropna(subset=["customer_id", "first_seen"])
+            .groupBy("customer_id")
+            .agg(F.min("first_seen").alias("first_seen"))
         )
+        first_seen = changes.replace(_FIRST_SEEN, earliest)
         undecided = union_all([changes.read(_OPEN_VERDICTS), batch.dropna(subset=["seq"])])
-        verdicts = lookup(undecided.select(*order_columns), first_seen, "customer_id").withColumns(verdict)
+        timed = lookup(undecided.select(*order_columns), first_seen, "customer_id")
+        verdicts = timed.withColumns(verdict)
         is_final = F.col("outcome") == "known"
         run_together(
             changes.spark,

@@ -121,7 +121,8 @@ def alert_pending_orders(
 
 def _pending_spans(events: DataFrame) -> DataFrame:
     """For each order that was ever pending: since when, and when it was first settled after."""
-    starts = events.where("is_pending").groupBy("order_id").agg(F.min("sent_at").alias("pending_since"))
+    pending = events.where("is_pending")
+    starts = pending.groupBy("order_id").agg(F.min("sent_at").alias("pending_since"))
     settles = ~F.col("is_pending") & (F.col("sent_at") >= F.col("pending_since"))
     return (
         lookup(events, starts, "order_id", "inner")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup, mark_known
-from tallyhouse.operators.merge import add_totals, stored_keys_among
+from tallyhouse.operators.merge import add_totals, keys_to_check
 from tallyhouse.retail.cleaning import null_missing, standardise_orders
 from tallyhouse.retail.orders import amounts, fields_valid, is_paid, judge, rejects_of, sales_of
 from tallyhouse.retail.schema import FACT_SALES, QUARANTINE, REJECT_FIELDS
@@ -30,7 +30,7 @@ def first_sightings(batch: DataFrame, seen: DataFrame) -> DataFrame:
     A streaming ``dropDuplicates`` would not do: within a batch it keeps an arbitrary row.
     """
     # The ids seen before enter as rows without a ``seq``, which outrank all of the batch's own.
-    contenders = union_all([batch, stored_keys_among(batch, seen, "order_id")])
+    contenders = union_all([batch, keys_to_check(batch, seen, "order_id")])
     return keep_first(contenders, "order_id", [F.asc_nulls_first("seq")]).dropna(subset=["seq"])
 
 
@@ -57,8 +57,9 @@ def load_facts(
     )
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
-        new = first_sightings(standardise_orders(batch), changes.read(ORDER_OUTCOMES))
-        stored = stored_keys_among(standardise_orders(batch), changes.read(FACT_SALES), "order_id")
+        typed = standardise_orders(batch)
+        new = first_sightings(typed, changes.read(ORDER_OUTCOMES))
+        stored = keys_to_check(typed, changes.read(FACT_SALES), "order_id")
         judged = judge(with_load_outcome(new, stored), customers, products)
         outcome = F.coalesce("reject_reason", "outcome").alias("outcome")
         with temporary_tables(changes.spark) as keep:

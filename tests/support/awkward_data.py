@@ -14,7 +14,8 @@ _BAD_DATES = ["03/25/2025", "31/02/2025", "4/3/25", "4/3/2568", "2025-03-04 00:0
 _NUMBERS = ["1", "1.0", "+2", "2", "03", ".5", "1e1", " 4\u3000", "12.25"]
 _BAD_NUMBERS = ["0", "-0", "-1", "1,5", "5%", "inf", "1e999", "0x1p3", "2d", "๓", "100.01", "."]
 _STATUSES = ["paid", "paid", "PAID ", "Completed", "pending", "Pending", "cancelled", "refunded"]
-_PROVINCES = ["BKK", "\u00a0bangkok", "ชลบุรี", "Chon Buri", "Rayong", "Rayon", "ระยอ", "bk", "Phuket"]
+_PROVINCES = ["BKK", "\xa0bangkok", "ชลบุรี", "Chon Buri", "Rayong"]
+_PROVINCES += ["Rayon", "ระยอ", "bk", "Phuket"]
 _NAMES = ["Ana Li", "ana  LI ", "Anna Li", "Ana Lo", "Zoë", "Zoe\u0308", "Zoe", "A", "B", "มาลี"]
 _CATEGORIES = ["Pantry", "Pantry", "pantry", "Home, Bath", "None", "Unknown"]
 _PRICES = ["10", "1,250.00", "1250", "-3", "0", "12.5 THB", " 7.5 "]
@@ -108,7 +109,9 @@ class _Maker(random.Random):
         percent = self.choice([-5.0, 0.0, 10.0, 25.0, 100.0, 101.0])
         gross = qty * price
         values = {
-            "order_date": self.pick([date(2025, 3, 4) - timedelta(9 * n) for n in range(12)], [None]),
+            "order_date": self.pick(
+                [date(2025, 3, 4) - timedelta(9 * n) for n in range(12)], [None]
+            ),
             "qty": qty,
             "unit_price": price,
             "discount_pct": percent,
@@ -133,10 +136,12 @@ class _Maker(random.Random):
         else:
             body = self.csv_text(CUSTOMER_FIELDS, self.customer)
         body = self.pick([body, body, f"\ufeff{body}"], [None, "", "\ufeff", " \n\u00a0"])
-        return {"file_id": file_id, "feed": self.pick([feed], ["Orders"]), "file_name": "f", "body": body}
+        labelled_as = self.pick([feed], ["Orders"])
+        return {"file_id": file_id, "feed": labelled_as, "file_name": "f", "body": body}
 
     def csv_text(self, fields: tuple[str, ...], make_row) -> str:
-        header = self.pick([fields, (*fields, "note", "a,b")], [fields[1:], (*fields[2:], "ID")], 0.2)
+        incomplete = [fields[1:], (*fields[2:], "ID")]
+        header = self.pick([fields, (*fields, "note", "a,b")], incomplete, 0.2)
         header = self.sample(header, len(header))
         text = io.StringIO()
         writer = csv.writer(
@@ -159,4 +164,5 @@ class _Maker(random.Random):
         ]
         records = [self.product() | self.choice(extras) for _ in range(self.randrange(8))]
         text = json.dumps(records, indent=self.choice([None, 2]), ensure_ascii=self.random() < 0.5)
-        return self.pick([text], [text[:-1], f"{text} x", '{"error": 1}', "[{}, null]", "[{}]"], 0.25)
+        others = [text[:-1], f"{text} x", '{"error": 1}', "[{}, null]", "[{}]"]
+        return self.pick([text], others, 0.25)

@@ -28,15 +28,18 @@ def test_distinct_keys_are_within_five_percent(spark, data_dir):
             values[None, key].add(row[key])
             values.setdefault((row["batch_date"], key), set()).add(row[key])
     exact = {group: len(found - MISSING) for group, found in values.items()}
-    result = {(day, key): n for day, key, n in rows_of(estimates.approx_distinct_keys(spark, data_dir))}
+    rows = rows_of(estimates.approx_distinct_keys(spark, data_dir))
+    result = {(day, key): n for day, key, n in rows}
     assert result == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_hot_keys_are_all_found_and_none_is_invented(spark, data_dir):
     orders = read_rows(data_dir, "raw_orders")
-    counts = Counter((key, row[key]) for row in orders for key in ORDER_KEYS if row[key] not in MISSING)
-    result = {(key, value): n for key, value, n in rows_of(estimates.approx_hot_keys(spark, data_dir))}
-    assert {value for value, count in counts.items() if count >= len(orders) / 1000} <= result.keys()
+    cells = ((key, row[key]) for row in orders for key in ORDER_KEYS)
+    counts = Counter(cell for cell in cells if cell[1] not in MISSING)
+    rows = rows_of(estimates.approx_hot_keys(spark, data_dir))
+    result = {(key, value): n for key, value, n in rows}
+    assert {value for value, n in counts.items() if n >= len(orders) / 1000} <= result.keys()
     for value, estimate in result.items():
         assert abs(estimate - counts[value]) <= len(orders) / 2000 <= counts[value]
 
@@ -47,7 +50,8 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
         if amount is not None:
             amounts[category].append(amount)
     result = rows_of(estimates.approx_sales_quantiles(spark, data_dir))
-    assert [row[:2] for row in result] == [(c, p) for c in sorted(amounts) for p in (25, 50, 75, 90, 99)]
+    wanted = [(category, pct) for category in sorted(amounts) for pct in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in result] == wanted
     for category, percent, count, amount in result:
         values = sorted(amounts[category])
         places = range(bisect_left(values, amount) + 1, bisect_right(values, amount) + 1)
@@ -77,7 +81,8 @@ def test_the_screen_is_smaller_than_the_ids(spark, datasets, tmp_path):
 
 def test_every_reject_reason_is_sampled_evenly(spark, data_dir):
     rejects = defaultdict(list)
-    for _, order_id, reason in select(data_dir, "judged_orders", "seq", "order_id", "reject_reason"):
+    judged = select(data_dir, "judged_orders", "seq", "order_id", "reject_reason")
+    for _, order_id, reason in judged:
         if reason:
             rejects[reason].append(order_id)
     sample = quality.sample_rejects_for_review(spark, data_dir).collect()

@@ -32,7 +32,8 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark, datasets, dataset)
 
 @pytest.mark.parametrize("dataset", ["large", "awkward", "empty"])
 def test_people_are_the_components_of_shared_addresses(spark, datasets, dataset):
-    uses = [row for row in select(datasets[dataset], "typed_customers", "customer_id", "email") if row[0]]
+    listed = select(datasets[dataset], "typed_customers", "customer_id", "email")
+    uses = [row for row in listed if row[0]]
     users = defaultdict(set)
     for customer_id, email in uses:
         if "@" in email and email.lower() != "unknown@example.com":
@@ -86,4 +87,5 @@ def test_a_very_common_name_gives_linearly_many_scores(spark, tables):
 def test_each_pair_gets_one_probability(spark, datasets, dataset):
     scores = identities.score_customer_matches(spark, datasets[dataset]).collect()
     assert len({row[:2] for row in scores}) == len(scores)
-    assert all(row.customer_a < row.customer_b and 0 <= row.match_probability <= 1 for row in scores)
+    assert all(row.customer_a < row.customer_b for row in scores)
+    assert all(0 <= row.match_probability <= 1 for row in scores)

@@ -45,7 +45,8 @@ def run(spark, tmp_path: Path, capsys):
     """Run the command line on the given file contents; return its exit code and report."""
 
     def run_job(orders=ORDERS, customers=CUSTOMERS, *flags: str) -> tuple[int, dict]:
-        files = {"orders": orders, "customers": customers, "products": json.dumps(PRODUCTS, indent=2)}
+        products = json.dumps(PRODUCTS, indent=2)
+        files = {"orders": orders, "customers": customers, "products": products}
         for name, text in files.items():
             (tmp_path / name).write_text(text, encoding="utf-8")
         locations = [f"--{name}={tmp_path / name}" for name in (*files, "warehouse", "output")]
@@ -114,7 +115,8 @@ def test_a_later_delivery_updates_dimensions_but_not_facts(spark, run, tmp_path)
     exit_code, report = run(orders, customers)
 
     updated = ("C1", None, "Rayong", "unknown@example.com")
-    assert stored(spark, tmp_path) == before | {"dim_customer": [updated, before["dim_customer"][1]]}
+    untouched = before["dim_customer"][1]
+    assert stored(spark, tmp_path) == before | {"dim_customer": [updated, untouched]}
     assert (exit_code, report["status"]) == (0, "FAIL")
     assert read_csv_folder(tmp_path / "output/rejects") == []
     assert run(orders, customers, "--strict")[0] == 1
@@ -131,5 +133,6 @@ def test_queries_are_listed_and_run_by_name(spark, datasets, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "order_outcome_funnel" in capsys.readouterr().out
     output = str(tmp_path / "funnel")
-    assert main(["query", "order_outcome_funnel", "--data", datasets["small"], "--output", output]) == 0
+    command = ["query", "order_outcome_funnel", "--data", datasets["small"], "--output", output]
+    assert main(command) == 0
     assert spark.read.parquet(output).count() == 6

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.retail.backfill import backfill
 from tallyhouse.retail.daily_summary import DAILY_SALES, build_summary, load_and_refresh
 from tallyhouse.retail.dataset import RetailData
-from tallyhouse.retail.job import publish
+from tallyhouse.retail.job import publish, transform
 from tallyhouse.retail.late_dimensions import WAITING_ORDERS, hold_orphans, release_orphans
 from tallyhouse.retail.monthly_export import export_months
-from tallyhouse.retail.orders import Feeds, accepted_sales, judge_feeds
+from tallyhouse.retail.orders import Feeds, accepted_sales
 from tallyhouse.retail.schema import FACT_SALES, STAR_SCHEMA
 from tests.support.compare import read_csv_folder, rows_of
 from tests.support.tables import customer, fact, order, product
@@ -29,7 +29,7 @@ def test_a_backfill_equals_one_run_per_delivery(spark, datasets, tmp_path):
         rows = (feeds.orders, feeds.customers, feeds.products)
         delivery = Feeds(*(feed.where(F.col("batch_date") == day) for feed in rows))
         facts_before = one_by_one.read(FACT_SALES).count()
-        single = publish(delivery, judge_feeds(delivery), one_by_one, f"{tmp_path}/one").first()
+        single = publish(transform(delivery), one_by_one, f"{tmp_path}/one").first()
         assert (report, inserted_facts) == (list(single), single.warehouse_rows - facts_before)
 
         kept = read_csv_folder(tmp_path / f"all/rejects/batch_date={day}")
@@ -88,4 +88,5 @@ def test_exporting_one_month_again_leaves_the_others_alone(spark, tables, tmp_pa
     export_months(facts.where("order_id = 'july'"), str(tmp_path))
     assert set(june.iterdir()) == june_files and not set(july.iterdir()) & july_files
     assert [float(row["sales_amount"]) for row in read_csv_folder(june)] == [amount]
-    assert [(row["order_date"], row["qty"]) for row in read_csv_folder(july)] == [("2024-07-01", "")]
+    (exported,) = read_csv_folder(july)
+    assert (exported["order_date"], exported["qty"]) == ("2024-07-01", "")

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins, merge, ordered, rules
+from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedupe import keep_first, key_statistics
 from tallyhouse.operators.frames import flatten
@@ -46,10 +47,11 @@ def test_duplicate_keys_are_not_surplus_rows(spark):
 @pytest.mark.parametrize("blocks", ["1", "7", "50"])
 def test_blockwise_running_values_equal_a_plain_window(events, configure, by, blocks):
     configure({"spark.sql.shuffle.partitions": blocks})
-    before = Window.partitionBy(*by).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
-    expected = events.select("*", F.zeroifnull(F.sum("value").over(before)), F.max("value").over(before))
-    value = F.col("value")
-    result = ordered.with_preceding(events, by, [F.desc("seq")], sums={"s": value}, maxima={"m": value})
+    value, order = F.col("value"), [F.desc("seq")]
+    before = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = [F.zeroifnull(F.sum(value).over(before)), F.max(value).over(before)]
+    expected = events.select("*", *running)
+    result = ordered.with_preceding(events, by, order, sums={"s": value}, maxima={"m": value})
     assert_same_rows(result, expected.collect())
 
 
@@ -61,8 +63,10 @@ def test_order_statistics_are_exact(events):
     assert_same_rows(result, [(k, len(v), statistics.median_low(v)) for k, v in values.items()])
 
 
-def test_as_of_join_takes_the_newest_version_not_after_the_event(spark, events):
-    versions = [("hot", 5, "a"), ("hot", 20, None), ("hot", 30, "c"), ("k1", 1, "d"), (None, 1, "e")]
+@pytest.mark.parametrize("few_versions", [0, 2, 50], ids=["all sorted", "mixed", "all listed"])
+def test_as_of_join_takes_the_newest_version_not_after_the_event(spark, events, few_versions):
+    versions = [("hot", 5, "a"), ("hot", 20, None), ("hot", 30, "c")]
+    versions += [("k1", 1, "d"), (None, 1, "e")]
 
     def in_force(key, time):
         earlier = [v for v in versions if key and time and v[0] == key and v[1] <= time]
@@ -70,7 +74,7 @@ def test_as_of_join_takes_the_newest_version_not_after_the_event(spark, events):
 
     table = spark.createDataFrame(versions, "key string, value long, label string")
     expected = [(*row, in_force(row.key, row.value)) for row in events.collect()]
-    assert_same_rows(ordered.join_as_of(events, table, "key", "value", "seq"), expected)
+    assert_same_rows(join_as_of(events, table, "key", "value", "seq", few_versions), expected)
 
 
 def test_a_null_key_matches_nothing(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import stored_keys_among
+from tallyhouse.operators.merge import keys_to_check, only_new
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.plans import cleaning, keys
 from tallyhouse.storage.scratch import materialise, shared_root, temporary_tables
@@ -68,7 +68,7 @@ def test_a_hot_group_is_spread_evenly_for_running_totals(skewed):
 def test_a_small_batch_does_not_shuffle_the_stored_keys(spark, configure):
     stored, batch = materialise(spark.range(500_000)), materialise(spark.range(-5, 5, 1, 1))
     configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
-    plan = executed_plan(stored_keys_among(batch, stored, "id"))
+    plan = executed_plan(only_new(batch, keys_to_check(batch, stored, "id"), "id"))
     assert re.search("BroadcastHashJoin.*LeftSemi", plan)
 
 

@@ -71,7 +71,12 @@ def test_a_json_file_cut_short_stops_the_read(spark, tmp_path):
         JsonFiles(str(tmp_path), PRODUCT_FEED).read(spark).collect()
 
 
-SHOPS = [(None, "no id", None), (-5, "", date(2001, 2, 3)), (2, " ร้าน ", None), (10**9, None, None)]
+SHOPS = [
+    (None, "no id", None),
+    (-5, "", date(2001, 2, 3)),
+    (2, " ร้าน ", None),
+    (10**9, None, None),
+]
 
 
 @pytest.fixture(scope="module")
