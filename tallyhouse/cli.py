@@ -1,17 +1,25 @@
-"""The command line: run the job on files, or run a ready-made query on a folder of tables."""
+"""Load a retail warehouse from dirty files, look after it, and query it."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from tallyhouse.plans import all_plans
+from tallyhouse.retail.backfill import backfill
+from tallyhouse.retail.dataset import RetailData
 from tallyhouse.retail.job import run_job
-from tallyhouse.retail.schema import PRODUCT_FEED
+from tallyhouse.retail.monthly_export import export_months, export_one_month
+from tallyhouse.retail.schema import FACT_SALES, PRODUCT_FEED
+from tallyhouse.retail.warehouse import open_warehouse
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.files import CsvFiles, JsonFiles, Source
+from tallyhouse.storage.table_store import TableStore
+
+_WAREHOUSE_HELP = "folder of the star schema"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -19,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(filename=options.log_file, format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return options.command(options)
+    return options.action(options) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -27,32 +35,50 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-file", help="log here and not to standard error")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="clean the feeds, load the warehouse and validate it")
-    run.set_defaults(command=_run)
-    run.add_argument("--orders", required=True, help="CSV file or folder")
-    run.add_argument("--customers", required=True, help="CSV file or folder")
-    run.add_argument("--products", required=True, help="JSON file or folder")
-    run.add_argument("--stores-url", help="JDBC URL of the database that has the stores table")
-    run.add_argument("--warehouse", required=True, help="folder of the star schema")
-    run.add_argument("--output", required=True, help="folder for the rejects and the report")
-    run.add_argument(
-        "--one-record-per-line",
-        action="store_true",
-        help="no record spans lines, so large files can be split over tasks",
-    )
-    run.add_argument("--strict", action="store_true", help="exit with 1 if validation fails")
-
-    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
-    query.set_defaults(command=_query)
-    query.add_argument("name", choices=all_plans(), metavar="name", help="see the list command")
-    query.add_argument("--data", required=True, help="folder of the retail Parquet tables")
-    query.add_argument("--output", help="new folder for the result as Parquet; else show a preview")
-
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
+    def command(name: str, action: Callable) -> Callable:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added.add_argument
+
+    option = command("run", _run)
+    option("--orders", required=True, help="CSV file or folder")
+    option("--customers", required=True, help="CSV file or folder")
+    option("--products", required=True, help="JSON file or folder")
+    option("--stores-url", help="JDBC URL of the database that has the stores table")
+    option("--warehouse", required=True, help=_WAREHOUSE_HELP)
+    option("--output", required=True, help="folder for the rejects and the report")
+    option("--one-record-per-line", action="store_true", help="lets large files be split")
+    option("--sort-rejects", action="store_true", help="by reason, then as they arrived")
+    option("--strict", action="store_true", help="exit with 1 if validation fails")
+
+    option = command("backfill", _backfill)
+    option("--data", required=True, help="folder of the raw Parquet tables")
+    option("--warehouse", required=True, help=_WAREHOUSE_HELP)
+    option("--output", required=True, help="folder for the rejects and the reports")
+
+    option = command("export", _export)
+    option("--warehouse", required=True, help=_WAREHOUSE_HELP)
+    option("--output", required=True, help="folder that gets one subfolder per month")
+    option("--month", type=_first_day, metavar="YYYY-MM", help="export only this month")
+
+    option = command("compact", _compact)
+    option("--warehouse", required=True, help=_WAREHOUSE_HELP)
+
+    option = command("query", _query)
+    option("name", choices=all_plans(), metavar="name", help="see the list command")
+    option("--data", required=True, help="folder of the retail Parquet tables, or a warehouse")
+    option("--output", help="new folder for the result as Parquet; else a preview is shown")
+
+    command("list", _list)
     return parser
 
 
+def _first_day(month: str) -> date:
+    return date.fromisoformat(f"{month}-01")
+
+
 def _run(options: argparse.Namespace) -> int:
+    """Clean the feeds, load the warehouse and validate it."""
     multi_line = not options.one_record_per_line
     sources: dict[str, Source] = {
         "orders": CsvFiles(options.orders, multi_line),
@@ -61,21 +87,51 @@ def _run(options: argparse.Namespace) -> int:
     }
     if options.stores_url:
         sources["stores"] = DatabaseTable(options.stores_url, "stores")
-    report = run_job(build_session(), sources, options.warehouse, options.output).first()
-    print(json.dumps(report.asDict()))
-    return int(options.strict and report.status != "PASS")
+    locations = options.warehouse, options.output
+    report = run_job(build_session(), sources, *locations, sort_rejects=options.sort_rejects)
+    figures = report.first().asDict()
+    print(json.dumps(figures))
+    return int(options.strict and figures["status"] != "PASS")
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Load every delivery of the raw tables, oldest first."""
+    spark = build_session()
+    feeds = RetailData(spark, options.data).feeds()
+    reports = backfill(feeds, open_warehouse(spark, options.warehouse), options.output)
+    for report in reports.orderBy("batch_date").collect():
+        print(json.dumps(report.asDict(), default=str))
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Write the facts as CSV, one folder per month."""
+    facts = TableStore(build_session(), options.warehouse).read(FACT_SALES)
+    if options.month:
+        export_one_month(facts, options.output, options.month)
+    else:
+        export_months(facts, options.output)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge small files, and print the folders that the warehouse no longer needs."""
+    warehouse = TableStore(build_session(), options.warehouse)
+    with warehouse.transaction() as changes:
+        for table in changes.tables:
+            changes.compact(table)
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
-def _query(options: argparse.Namespace) -> int:
+def _query(options: argparse.Namespace) -> None:
+    """Run a ready-made query."""
     result = all_plans()[options.name](build_session(), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
-    return 0
 
 
-def _list(options: argparse.Namespace) -> int:
+def _list(options: argparse.Namespace) -> None:
+    """List the ready-made queries."""
     for name, plan in all_plans().items():
         print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
-    return 0

@@ -64,7 +64,12 @@ def extract(spark: SparkSession, sources: Mapping[str, Source]) -> dict[str, Dat
 
 
 def run_job(
-    spark: SparkSession, sources: Mapping[str, Source], warehouse_dir: str, output_dir: str
+    spark: SparkSession,
+    sources: Mapping[str, Source],
+    warehouse_dir: str,
+    output_dir: str,
+    *,
+    sort_rejects: bool = False,
 ) -> DataFrame:
     """Run the job and return its validation report.
 
@@ -76,7 +81,8 @@ def run_job(
     for name, rows in raw.items():
         log.info("Read %d rows of %s", rows.count(), name)
     with temporary_tables(spark) as keep:
-        return publish(transform(feeds, keep), open_warehouse(spark, warehouse_dir), output_dir)
+        delivery, warehouse = transform(feeds, keep), open_warehouse(spark, warehouse_dir)
+        return publish(delivery, warehouse, output_dir, sort_rejects=sort_rejects)
 
 
 def transform(feeds: Feeds, keep: Callable[[DataFrame], DataFrame] = materialise) -> Delivery:
@@ -84,18 +90,20 @@ def transform(feeds: Feeds, keep: Callable[[DataFrame], DataFrame] = materialise
     cleaned = (
         unique_customers(feeds.customers).select(*CUSTOMER_FIELDS),
         unique_products(feeds.products).select(*PRODUCT_FIELDS),
-        judge_feeds(feeds).select(*REJECT_FIELDS),
+        judge_feeds(feeds).select("seq", *REJECT_FIELDS),
     )
     spark = feeds.orders.sparkSession
     return Delivery(*run_together(spark, *(partial(keep, rows) for rows in cleaned)))
 
 
-def publish(delivery: Delivery, warehouse: TableStore, output_dir: str) -> DataFrame:
+def publish(
+    delivery: Delivery, warehouse: TableStore, output_dir: str, *, sort_rejects: bool = False
+) -> DataFrame:
     """Quarantine a delivery's rejects, load the rest and validate the load.
 
     The rejects are written first, so they can be looked at even if the load fails.
     """
-    write_rejects(delivery.rejects, f"{output_dir}/{REJECTS_FOLDER}")
+    write_rejects(delivery.rejects, f"{output_dir}/{REJECTS_FOLDER}", ordered=sort_rejects)
     log.info("Wrote the rejects to %s/%s", output_dir, REJECTS_FOLDER)
     load(warehouse, delivery.customers, delivery.products, delivery.sales)
     log.info("Loaded the warehouse at %s", warehouse.root.uri)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +51,15 @@ def field_rules() -> Rules:
     }
 
 
+@cache
 def fields_valid() -> Column:
+    """Whether a typed order passes every field rule; never null."""
     return passes_all(field_rules())
 
 
+@cache
 def is_paid() -> Column:
+    """Whether a typed order's status makes it a sale; never null."""
     return F.col("status").isin(*policy.SALE_STATUSES).eqNullSafe(True)
 
 
@@ -77,7 +82,13 @@ def judge(
     orders: DataFrame, customers: DataFrame, products: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Give typed orders their one ``reject_reason``, which is null for a sale."""
-    reason = first_failure(
+    marked = mark_known_ids(orders, customers, products, within)
+    return marked.select(*orders.columns, _reject_reason().alias("reject_reason"))
+
+
+@cache
+def _reject_reason() -> Column:
+    return first_failure(
         {
             policy.INVALID_FIELDS: fields_valid(),
             policy.UNPAID: is_paid(),
@@ -85,8 +96,6 @@ def judge(
             policy.UNKNOWN_PRODUCT: F.col("product_known"),
         }
     )
-    marked = mark_known_ids(orders, customers, products, within)
-    return marked.select(*orders.columns, reason.alias("reject_reason"))
 
 
 def judge_feeds(feeds: Feeds, within: Sequence[str] = ()) -> DataFrame:

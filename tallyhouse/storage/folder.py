@@ -33,6 +33,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
         return sorted(each for each in found if not each.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or in all of a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

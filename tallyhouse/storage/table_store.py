@@ -52,6 +52,7 @@ class Snapshot:
         return StructType.fromJson(self._state["schemas"][table])
 
     def folders(self, table: str) -> list[str]:
+        """A table's folders: relative to the store's root, or URIs for the files of a copy."""
         return self._state["folders"][table]
 
     def last_batch(self, stream: str) -> int:
@@ -123,7 +124,21 @@ class Transaction(Snapshot):
         kept = [each for each in self.folders(table) if _last_name(each) not in replaced]
         self._state["folders"][table] = kept + [f"{folder}/{name}" for name in sorted(replaced)]
 
+    def compact(self, table: str, small_bytes: int = 128 * 2**20) -> None:
+        """Rewrite the small folders that frequent appends leave behind as one. No row changes."""
+        small = [
+            folder
+            for folder in self.folders(table)
+            if folder == f"{table}/{_last_name(folder)}"
+            and self._store.root.size(folder) < small_bytes
+        ]
+        if len(small) > 1:
+            merged = self._write(table, self._read_folders(table, small).hint("rebalance"))
+            others = [folder for folder in self.folders(table) if folder not in small]
+            self._state["folders"][table] = [*others, merged]
+
     def mark_batch(self, stream: str, batch_id: int) -> None:
+        """Record that this commit holds the output of a stream's micro-batch."""
         self._state["batches"][stream] = batch_id
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
@@ -141,7 +156,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._known_version = len(self.root.names(_COMMITS))
+        self._known_version = 0
 
     def create_tables(
         self, schemas: Mapping[str, str], copy_of: Mapping[str, str] | None = None
@@ -157,6 +172,7 @@ class TableStore:
         return Snapshot(self, version, self._read_state(version))
 
     def read(self, table: str) -> DataFrame:
+        """A table as of the newest commit."""
         return self.snapshot().read(table)
 
     @contextmanager
@@ -194,8 +210,14 @@ class TableStore:
         return sorted(map(self.root.path, unused))
 
     def _newest_version(self) -> int:
-        while self.root.exists(_commit_file(self._known_version + 1)):
-            self._known_version += 1
+        """Versions have no gaps, so growing strides find the last without listing them all."""
+        stride = 1
+        while stride:
+            if self.root.exists(_commit_file(self._known_version + stride)):
+                self._known_version += stride
+                stride *= 2
+            else:
+                stride //= 2
         return self._known_version
 
     def _read_state(self, version: int) -> dict:

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import seconds_between
 from tallyhouse.functions.text import fold
-from tallyhouse.operators.joins import keep_known, keep_unknown, lookup
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.retail import policy
 from tallyhouse.retail.cleaning import null_missing, standardise_orders
@@ -108,8 +109,8 @@ def alert_pending_orders(
             lambda: _advance_clock(changes, _STATUS_CLOCK, batch),
         )
         touched = added.select("order_id").distinct()
-        spans = _pending_spans(keep_known(changes.read(_STATUS_EVENTS), touched, "order_id"))
-        others = keep_unknown(changes.read(_UNSETTLED_ORDERS), touched, "order_id")
+        spans = _pending_spans(changes.read(_STATUS_EVENTS), touched)
+        others = changes.read(_UNSETTLED_ORDERS).join(touched, "order_id", "left_anti")
         unsettled = changes.replace(_UNSETTLED_ORDERS, others.unionByName(spans.where(~in_time)))
         changes.replace(PENDING_ALERTS, unsettled.where(deadline < now.scalar()))
 
@@ -119,15 +120,20 @@ def alert_pending_orders(
     return commit_each_batch(statuses, store, "alert_pending_orders", apply)
 
 
-def _pending_spans(events: DataFrame) -> DataFrame:
-    """For each order that was ever pending: since when, and when it was first settled after."""
-    pending = events.where("is_pending")
-    starts = pending.groupBy("order_id").agg(F.min("sent_at").alias("pending_since"))
-    settles = ~F.col("is_pending") & (F.col("sent_at") >= F.col("pending_since"))
+def _pending_spans(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each of ``orders`` that was ever pending: since when, and its first settlement after."""
+    starts = (
+        events.where("is_pending")
+        .groupBy("order_id")
+        .agg(F.min("sent_at").alias("pending_since"))
+        .join(orders, "order_id", "left_semi")
+    )
+    settlements = lookup(events.where(~F.col("is_pending")), starts, "order_id", "inner")
+    settles = F.when(F.col("sent_at") >= F.col("pending_since"), F.col("sent_at"))
     return (
-        lookup(events, starts, "order_id", "inner")
+        union_all([starts, settlements])
         .groupBy("order_id", "pending_since")
-        .agg(F.min(F.when(settles, F.col("sent_at"))).alias("settled_at"))
+        .agg(F.min(settles).alias("settled_at"))
     )
 
 
