@@ -3,14 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold, normalise_name
+from tallyhouse.functions.text import edit_distance, fold, normalise_name, strip
 from tallyhouse.models.linkage import fit_matches
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.similarity import one_edit_links, pairs_within_one_edit
 from tallyhouse.retail import policy
-from tallyhouse.retail.cleaning import customer_ids, null_missing, unique_customers
+from tallyhouse.retail.cleaning import (
+    customer_ids,
+    null_missing,
+    standardise_customers,
+    unique_customers,
+)
 from tallyhouse.storage.scratch import materialise
 
 # An address that more accounts than this have used is a placeholder and identifies nobody.
@@ -57,6 +62,25 @@ def people(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+def golden_records(raw_customers: DataFrame) -> DataFrame:
+    """One row per person of :func:`people`, with the best name, province and email on record.
+
+    Each is the newest value, on any of the person's accounts, that is neither missing nor only
+    a default. It is null if there is none.
+    """
+    accounts = people(raw_customers)
+    rows = lookup(standardise_customers(raw_customers), accounts, "customer_id", "inner")
+    informative = {
+        "name": strip(F.col("name")) != "",
+        "province": F.col("province") != policy.UNKNOWN,
+        "email": _address(F.col("email")).isNotNull(),
+    }
+    # As in the dimension, the newest delivery wins, and within it the first row.
+    precedence = F.struct("batch_date", F.bitwise_not("seq"))
+    best = (F.max_by(name, F.when(ok, precedence)).alias(name) for name, ok in informative.items())
+    return rows.groupBy("person_id", "account_count").agg(*best)
+
+
 def match_scores(raw_customers: DataFrame) -> DataFrame:
     """How likely two accounts are one person, learned without labels from how their fields agree.
 
@@ -161,12 +185,15 @@ def _compare(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
     for side in "ab":
         joined = lookup(joined, fields.toDF(f"key_{side}", side), f"key_{side}", "inner")
 
+    def distance(field: str) -> Column:
+        a, b, limit = F.col("a")[field], F.col("b")[field], max(AGREEMENT_LEVELS[field].values())
+        within_limit = edit_distance(a, b, limit) if limit else F.when(a == b, 0)
+        return F.coalesce(within_limit, F.when(a != b, limit + 1)).alias(field)
+
     def agreement(field: str) -> Column:
-        a, b = F.col("a")[field], F.col("b")[field]
-        reached = (
-            F.when(F.levenshtein(a, b, edits) >= 0 if edits else a == b, level)
-            for level, edits in AGREEMENT_LEVELS[field].items()
-        )
-        return F.coalesce(*reached, F.when(a != b, _DISAGREEMENT)).alias(field)
+        edits = F.col(field)
+        reached = (F.when(edits <= most, level) for level, most in AGREEMENT_LEVELS[field].items())
+        return F.coalesce(*reached, F.when(edits.isNotNull(), _DISAGREEMENT)).alias(field)
 
-    return joined.select(*pairs.columns, *map(agreement, AGREEMENT_LEVELS))
+    distances = joined.select(*pairs.columns, *map(distance, AGREEMENT_LEVELS))
+    return distances.select(*pairs.columns, *map(agreement, AGREEMENT_LEVELS))

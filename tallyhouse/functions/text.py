@@ -37,6 +37,9 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+# Long texts are compared in pieces of this many characters.
+_PIECE_LENGTH = 64
+
 
 def strip(text: Column) -> Column:
     """Remove outer white space, including the tabs and no-break spaces that ``trim`` leaves.
@@ -80,3 +83,21 @@ def normalise_name(name: Column) -> Column:
     )
     composed = F.when(~is_ascii, to_nfc).otherwise(name)
     return F.trim(F.regexp_replace(F.lower(composed), f"{WHITE_SPACE_CLASS}+", " "))
+
+
+def edit_distance(a: Column, b: Column, limit: int) -> Column:
+    """The single-character edits between two texts, or null if they are more than ``limit``.
+
+    Spark's ``levenshtein`` takes quadratic time even with a limit, so long texts first lose what
+    they share at both ends, which leaves their distance as it is.
+    """
+    backwards = (F.reverse(rest) for rest in _without_shared_start(a, b))
+    of_middles = F.levenshtein(*_without_shared_start(*backwards), limit)
+    is_long = F.octet_length(a) > 4 * _PIECE_LENGTH
+    return F.nullif(F.when(is_long, of_middles).otherwise(F.levenshtein(a, b, limit)), F.lit(-1))
+
+
+def _without_shared_start(a: Column, b: Column) -> list[Column]:
+    pieces = (F.regexp_extract_all(text, F.lit(f"(?s).{{{_PIECE_LENGTH}}}"), 0) for text in (a, b))
+    shared = F.array_position(F.array_append(F.zip_with(*pieces, F.equal_null), False), False) - 1
+    return [F.substr(text, shared.cast("int") * _PIECE_LENGTH + 1) for text in (a, b)]

@@ -8,7 +8,8 @@ these deletions therefore finds every pair without comparing texts that are far
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import Names, name_list
+from tallyhouse.functions.text import edit_distance
+from tallyhouse.operators.frames import Names, filter_computed, name_list
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialise
@@ -35,10 +36,10 @@ def one_edit_links(texts: DataFrame, key: str, text: str, by: Names = ()) -> Dat
     for side in "ab":
         details = texts.select(F.col(key).alias(f"key_{side}"), F.struct(text, *groups).alias(side))
         links = lookup(links, details, f"key_{side}", "inner")
-    confirmed = F.levenshtein(F.col("a")[text], F.col("b")[text], 1) == 1
+    confirmed = edit_distance(F.col("a")[text], F.col("b")[text], 1) == 1
     for name in groups:
         confirmed &= F.col("a")[name].eqNullSafe(F.col("b")[name])
-    return links.where(confirmed).select("key_a", "key_b")
+    return filter_computed(links, confirmed).select("key_a", "key_b")
 
 
 def _deletion_signatures(texts: DataFrame, key: str, text: str, groups: list[str]) -> DataFrame:

@@ -16,6 +16,11 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
     return identities.people(RetailData(spark, data_dir).read("raw_customers"))
 
 
+def merge_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, with the newest real name, province and email of their accounts."""
+    return identities.golden_records(RetailData(spark, data_dir).read("raw_customers"))
+
+
 def score_customer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely two accounts are one person, learned without labels from how they agree."""
     return identities.match_scores(RetailData(spark, data_dir).read("raw_customers"))

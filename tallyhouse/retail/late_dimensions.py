@@ -1,15 +1,20 @@
-"""Release quarantined orders whose customer or product turned up after them."""
+"""Orders whose customer or product turns up after them.
+
+A new order waits in quarantine until both are known. For a fact that is already stored, the
+dimension gets a placeholder row, which the real one replaces when it comes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import keep_first
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import keep_unknown, lookup
+from tallyhouse.operators.frames import labelled, union_all
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merge import only_new
 from tallyhouse.retail import policy
 from tallyhouse.retail.cleaning import PER_DELIVERY
 from tallyhouse.retail.orders import Feeds, amounts, judge_feeds
-from tallyhouse.retail.schema import DIM_CUSTOMER, DIM_PRODUCT, QUARANTINE
+from tallyhouse.retail.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, QUARANTINE, TABLE_KEYS
 from tallyhouse.retail.warehouse import insert_facts
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialise
@@ -17,6 +22,12 @@ from tallyhouse.storage.table_store import TableStore
 
 WAITING_ORDERS = "waiting_orders"
 
+# What a placeholder row holds besides its id: the same defaults that cleaning gives.
+_PLACEHOLDER_VALUES = {
+    DIM_CUSTOMER: {"name": None, "province": policy.UNKNOWN, "email": policy.UNKNOWN_EMAIL},
+    DIM_PRODUCT: {"product_name": None, "category": policy.UNKNOWN, "price": None},
+}
+
 
 def hold_orphans(feeds: Feeds, warehouse: TableStore) -> None:
     """Quarantine the orders that fail only because their own delivery lacks one of their ids."""
@@ -26,7 +37,7 @@ def hold_orphans(feeds: Feeds, warehouse: TableStore) -> None:
     warehouse.create_tables({WAITING_ORDERS: f"batch_date date, {QUARANTINE}"})
     with warehouse.transaction() as changes:
         held = changes.read(WAITING_ORDERS)
-        changes.append(WAITING_ORDERS, keep_unknown(orphans, held, ["batch_date", "order_id"]))
+        changes.append(WAITING_ORDERS, only_new(orphans, held, ["batch_date", "order_id"]))
 
 
 def release_orphans(feeds: Feeds, warehouse: TableStore) -> DataFrame:
@@ -61,6 +72,23 @@ def release_orphans(feeds: Feeds, warehouse: TableStore) -> DataFrame:
     return verdicts
 
 
+def add_placeholders(warehouse: TableStore) -> DataFrame:
+    """Give every id that stored facts use a dimension row, so that inner joins lose no fact.
+
+    Returns the ``added_id`` of each new row, with its ``table_name`` and its ``fact_count``.
+    """
+    added = {}
+    with warehouse.transaction() as changes:
+        for table, values in _PLACEHOLDER_VALUES.items():
+            key = TABLE_KEYS[table]
+            used = changes.read(FACT_SALES).groupBy(key).agg(F.count("*").alias("fact_count"))
+            absent = materialise(only_new(used, changes.read(table), key))
+            defaults = {name: F.lit(value) for name, value in values.items()}
+            changes.append(table, absent.withColumns(defaults))
+            added[table] = absent.withColumnRenamed(key, "added_id")
+    return labelled("table_name", added)
+
+
 def _first_listing(stored: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
     """Per known id, a struct with its first ``batch_date``, which is null for a stored id."""
     is_stored = F.bool_or(F.col("batch_date").isNull())

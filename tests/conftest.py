@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
 from tests.support.awkward_data import awkward_tables
+from tests.support.extreme_data import blank_tables, extreme_tables
 from tests.support.tables import write_tables
 
 
@@ -29,13 +30,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
-    """Folders of the retail tables by name: three given sizes, awkward rows, and no rows."""
+    """Folders of the retail tables by name: three given sizes and four made-up ones."""
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(given / "sf0.001"),
         "medium": str(given / "sf0.01"),
         "large": str(given / "sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "extreme": write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables()),
+        "blank": write_tables(tmp_path_factory.mktemp("blank"), **blank_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 

@@ -1,6 +1,7 @@
 """Column expressions, on hand-picked and generated text. The bad text is made up on purpose."""
 
 import math
+import random
 import sys
 import unicodedata
 from datetime import date, datetime
@@ -64,6 +65,30 @@ def test_names_are_normalised_as_in_python(spark, names):
     assert evaluate(spark, text.normalise_name, [*names, None]) == [*expected, None]
 
 
+def test_the_regex_class_and_the_list_of_white_space_agree(spark):
+    character = F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE")
+    characters = spark.range(0xD000).select(character.alias("value"))
+    matching = characters.where(F.col("value").rlike(text.WHITE_SPACE_CLASS)).collect()
+    assert "".join(sorted(row.value for row in matching)) == text.WHITE_SPACE
+
+
+def test_long_texts_have_the_edit_distance_that_spark_finds_slowly(spark):
+    chance = random.Random(0)
+
+    def edited(value: str) -> str:
+        for _ in range(chance.randrange(4)):
+            at, inserted = chance.randrange(len(value) + 1), chance.choice(["", "a", "🌿"])
+            value = value[:at] + inserted + value[at + chance.randrange(2) :]
+        return value
+
+    texts = ["".join(chance.choices("aaaก🌿\n", k=length)) for length in range(0, 600, 2)]
+    pairs = spark.createDataFrame(pa.table({"a": [*texts, None], "b": [*map(edited, texts), "x"]}))
+    exact = F.levenshtein("a", "b")
+    results = pairs.select(text.edit_distance(pairs.a, pairs.b, 2), F.when(exact <= 2, exact))
+    found, expected = zip(*results.collect())
+    assert found == expected and set(found) == {None, 0, 1, 2}
+
+
 def test_numbers_are_plain_and_finite(spark):
     readable = {"+2": 2, "03": 3, "3.": 3, ".5": 0.5, "1E1": 10, " -4\xa0": -4, "1e-999": 0}
     unreadable = [None, "", ".", "1,000", "1_000", "5%", "2d", "0x1p3", "๓", "NaN", "inf", "1e999"]
@@ -102,6 +127,13 @@ def test_dates_in_four_formats(spark):
     assert_maps(spark, read_order_date, cases)
 
 
+@few_batches
+@given(st.lists(st.dates(*dates.PLAUSIBLE_DATES), min_size=20))
+def test_any_date_is_read_back_from_each_format(spark, days):
+    layouts = ("{0:%Y/%m/%d}", "{0.year}-{0.month}-{0.day}", "{0.day}/{0:%m/%Y}", "{0:%d-%b-%Y}")
+    assert_maps(spark, read_order_date, {each.format(day): day for day in days for each in layouts})
+
+
 def test_an_unsupported_date_field_is_reported(spark):
     with pytest.raises(ValueError, match="'yy'"):
         dates.parse_date(F.col("value"), ["d/M/yy"])

@@ -89,3 +89,23 @@ def test_each_pair_gets_one_probability(spark, datasets, dataset):
     assert len({row[:2] for row in scores}) == len(scores)
     assert all(row.customer_a < row.customer_b for row in scores)
     assert all(0 <= row.match_probability <= 1 for row in scores)
+
+
+@pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
+def test_golden_records_hold_each_person_s_newest_real_values(spark, datasets, dataset):
+    data_dir = datasets[dataset]
+    accounts = rows_of(identities.resolve_customer_identities(spark, data_dir))
+    person_of = {account: (person, count) for account, person, count in accounts}
+    best = {person: [None, None, None] for person in person_of.values()}
+    columns = ("batch_date", "-seq", "customer_id", "name", "province", "email")
+    for _, _, account, name, province, email in select(data_dir, "typed_customers", *columns):
+        if account is not None:
+            record = best[person_of[account]]
+            if name and name.strip():
+                record[0] = name
+            if province != "Unknown":
+                record[1] = province
+            if "@" in email and email.lower() != "unknown@example.com":
+                record[2] = email
+    expected = [(*person, *record) for person, record in best.items()]
+    assert_same_rows(identities.merge_customer_records(spark, data_dir), expected)

@@ -12,7 +12,7 @@ from tallyhouse.retail.job import write_rejects
 from tallyhouse.retail.orders import judge_feeds, rejects_of
 from tallyhouse.storage.table_store import TableStore
 from tests.support.compare import read_csv_folder, rows_of
-from tests.support.tables import order
+from tests.support.tables import customer, order, product
 
 ORDER_HEADER = "order_id,customer_id,product_id,order_date,qty,unit_price,discount_pct,status\n"
 ORDERS = f"""{ORDER_HEADER}\
@@ -136,3 +136,30 @@ def test_queries_are_listed_and_run_by_name(spark, datasets, tmp_path, capsys):
     command = ["query", "order_outcome_funnel", "--data", datasets["small"], "--output", output]
     assert main(command) == 0
     assert spark.read.parquet(output).count() == 6
+
+
+def test_a_loaded_warehouse_can_be_queried_exported_and_compacted(spark, run, tmp_path, capsys):
+    run()
+    run(f"{ORDER_HEADER}later,C1,P1,2026-09-30,1,10,0,paid\n")
+    before, warehouse = stored(spark, tmp_path), tmp_path / "warehouse"
+
+    main(["compact", f"--warehouse={warehouse}"])
+    assert "fact_sales/load-" in capsys.readouterr().out
+    assert stored(spark, tmp_path) == before
+
+    main(["query", "sales_cube", f"--data={warehouse}", f"--output={tmp_path}/cube"])
+    grand_total = rows_of(spark.read.parquet(f"{tmp_path}/cube"))[0]
+    assert grand_total[:5] == (None, None, None, 3, 2)
+
+    main(["export", f"--warehouse={warehouse}", f"--output={tmp_path}/csv", "--month=2026-09"])
+    (month,) = (tmp_path / "csv").glob("order_month=*")
+    assert [row["order_id"] for row in read_csv_folder(month)] == ["later"]
+
+
+def test_a_backfill_prints_one_report_per_delivery(spark, tables, tmp_path, capsys):
+    orders = [order("a"), order("b", batch_date=date(2025, 3, 1))]
+    data_dir = tables(raw_orders=orders, raw_customers=[customer()], raw_products=[product()])
+    main(["backfill", f"--data={data_dir}", f"--warehouse={tmp_path}/w", f"--output={tmp_path}/o"])
+    reports = map(json.loads, capsys.readouterr().out.splitlines())
+    outcomes = [(each["batch_date"], each["inserted_facts"], each["status"]) for each in reports]
+    assert outcomes == [("2025-02-01", 1, "PASS"), ("2025-03-01", 0, "FAIL")]

@@ -9,10 +9,16 @@ from tallyhouse.retail.backfill import backfill
 from tallyhouse.retail.daily_summary import DAILY_SALES, build_summary, load_and_refresh
 from tallyhouse.retail.dataset import RetailData
 from tallyhouse.retail.job import publish, transform
-from tallyhouse.retail.late_dimensions import WAITING_ORDERS, hold_orphans, release_orphans
+from tallyhouse.retail.late_dimensions import (
+    WAITING_ORDERS,
+    add_placeholders,
+    hold_orphans,
+    release_orphans,
+)
 from tallyhouse.retail.monthly_export import export_months
 from tallyhouse.retail.orders import Feeds, accepted_sales
-from tallyhouse.retail.schema import FACT_SALES, STAR_SCHEMA
+from tallyhouse.retail.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, STAR_SCHEMA
+from tallyhouse.retail.warehouse import load
 from tests.support.compare import read_csv_folder, rows_of
 from tests.support.tables import customer, fact, order, product
 
@@ -58,6 +64,27 @@ def test_released_orders_are_loaded_once_and_the_rest_keep_waiting(spark, tables
         assert rows_of(warehouse.read(WAITING_ORDERS), "order_id") == [("never",)]
 
 
+def test_placeholders_are_added_once_and_give_way_to_the_real_rows(spark, tables):
+    data_dir = tables(
+        stored_sales=[fact("a"), fact("b"), fact("c", customer_id="C2")],
+        stored_customers=[{"customer_id": "C2", "name": "Kept"}],
+        raw_products=[product()],
+    )
+    data = RetailData(spark, data_dir)
+    warehouse = data.copy_of_warehouse()
+    added = rows_of(add_placeholders(warehouse))
+    assert added == [(DIM_CUSTOMER, "C1", 2), (DIM_PRODUCT, "P1", 3)]
+    assert add_placeholders(warehouse).isEmpty()
+
+    delivery = transform(data.feeds())
+    load(warehouse, delivery.customers, delivery.products, delivery.sales)
+    assert rows_of(warehouse.read(DIM_PRODUCT)) == [("P1", "Jam", "Pantry", 50)]
+    assert rows_of(warehouse.read(DIM_CUSTOMER)) == [
+        ("C1", None, "Unknown", "unknown@example.com"),
+        ("C2", "Kept", None, None),
+    ]
+
+
 def test_a_refresh_touches_only_affected_days_and_counts_nothing_twice(spark, tables):
     quiet_day, busy_day = date(2024, 6, 1), date(2024, 6, 2)
     data_dir = tables(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins, merge, ordered, rules
 from tallyhouse.operators.as_of import join_as_of
+from tallyhouse.operators.changes import count_changes
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedupe import keep_first, key_statistics
 from tallyhouse.operators.frames import flatten
@@ -93,6 +94,12 @@ def test_upsert_prefers_the_incoming_row_and_only_new_the_stored_one(spark):
     assert rows_of(merge.only_new(incoming, stored, "id")) == [(3, "new")]
 
 
+def test_a_value_that_moves_between_null_columns_is_a_change(spark):
+    old = spark.createDataFrame([(1, "x", None), (2, None, None)], "id int, a string, b string")
+    new = spark.createDataFrame([(1, None, "x"), (2, None, None), (3, None, None)], old.schema)
+    assert count_changes(old, new, "id").first().asDict() == {"inserted_rows": 1, "changed_rows": 1}
+
+
 def test_a_null_condition_fails_its_rule(spark):
     rows = spark.createDataFrame([(None,), (-1,), (1,), (2,)], "n int")
     checks = {"negative": F.col("n") >= 0, "odd": F.col("n") % 2 == 0}

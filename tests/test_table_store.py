@@ -94,3 +94,32 @@ def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path):
     shutil.copytree(tmp_path / "my store", tmp_path / "copy")
     files = TableStore(spark, str(tmp_path / "copy")).read("a").inputFiles()
     assert files and all("/copy/" in file for file in files)
+
+
+def test_compaction_merges_small_folders_and_changes_no_row(spark, store):
+    for start in (10, 20):
+        with store.transaction() as changes:
+            changes.append("a", spark.range(start, start + 5))
+    before = store.snapshot()
+    with store.transaction() as changes:
+        changes.compact("a", small_bytes=1)
+    assert store.snapshot().version == before.version
+
+    with store.transaction() as changes:
+        changes.compact("a")
+    assert len(store.read("a").inputFiles()) == 1 and len(store.unused_folders()) == 3
+    assert rows_of(store.read("a")) == rows_of(before.read("a"))
+
+
+def test_a_new_reader_finds_the_newest_of_many_commits(spark, store):
+    for batch_id in range(12):
+        with store.transaction() as changes:
+            changes.mark_batch("stream", batch_id)
+        assert TableStore(spark, store.root.uri).snapshot().last_batch("stream") == batch_id
+
+
+def test_rows_written_since_an_earlier_state(spark, store):
+    earlier = store.snapshot()
+    with store.transaction() as changes:
+        changes.append("a", spark.range(7, 8))
+    assert rows_of(store.snapshot().written_since(earlier, "a")) == [(7,)]
