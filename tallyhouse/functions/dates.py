@@ -46,7 +46,7 @@ def has_date_shape(text: Column, date_format: str) -> Column:
     """Whether the whole text looks like ``date_format``, real date or not."""
     separator, fields = _layout(date_format)
     shape = re.escape(separator).join(_FIELD_SHAPES[field] for field in fields)
-    return text.rlike(rf"^{shape}\z")
+    return text.contains(separator) & text.rlike(rf"^{shape}\z")
 
 
 def date_shape_number(text: Column, formats: Sequence[str]) -> Column:

@@ -57,7 +57,8 @@ def fold(text: Column) -> Column:
 
 def null_tokens(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null where the whole, unstripped value is one of ``tokens``; otherwise the value."""
-    return F.when(~text.isin(*tokens), text)
+    too_long = F.octet_length(text) > max((len(token.encode()) for token in tokens), default=-1)
+    return F.when(too_long | ~text.isin(*tokens), text)
 
 
 def with_default(text: Column, default: str, placeholders: Sequence[str] = ()) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.storage.scratch import materialise
 
 _RIDGE = 1e-4
 # The prior variance, in log-odds, of an id's effect. An id with few rows stays near zero.
@@ -45,7 +46,8 @@ def fit_chance(
     prior = rows.sparkSession.range(0, 2, 1, 1).select(
         F.col("id").cast("double"), F.lit([0.0] * len(features)), F.lit(1)
     )
-    training = cells.union(prior).withColumn("features", array_to_vector(F.col("values")))
+    vector = array_to_vector(F.col("values"))
+    training = materialise(cells.union(prior).hint("rebalance")).withColumn("features", vector)
     fitted = LogisticRegression(weightCol="count", regParam=_RIDGE).fit(training)
 
     weights = (round(float(weight), 6) for weight in fitted.coefficients)

@@ -87,8 +87,10 @@ def _count_traits(values: DataFrame, column: list[str]) -> DataFrame:
         _trait("number_range", number=_three_digits(F.col("parsed"))),
         _trait("length_range", number=_three_digits(F.col("length"))),
     )
+    # A value seen only once is no evidence for a list, so all of those are counted together.
+    recurring = F.when(F.col("past") > 1, F.col("folded"))
     traits = (
-        F.when(F.col("folded").isNotNull(), F.array(_trait("allowed_values", text=F.col("folded"))))
+        F.when(F.col("folded").isNotNull(), F.array(_trait("allowed_values", text=recurring)))
         .when(shape.isNotNull(), of_form)
         .when(F.col("is_form"), F.array(_trait("required")))
     )

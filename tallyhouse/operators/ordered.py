@@ -10,9 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import Names, name_list
+from tallyhouse.operators.frames import Names, name_list, task_count
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialise
 
 
@@ -23,17 +22,19 @@ def with_preceding(
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    block_count: int | None = None,
 ) -> DataFrame:
     """Add sums and maxima over the rows that come before each row in its group.
 
     ``order`` must leave no ties within a group, and ``by`` may be empty for the whole table.
     Null is a group like any other. The first row of a group gets sums of 0 and null maxima.
+    ``block_count`` has no effect on the result, and by default follows the size of ``rows``.
     """
     measures = {name: (value, F.sum, _add) for name, value in (sums or {}).items()}
     measures |= {name: (value, F.max, F.greatest) for name, value in (maxima or {}).items()}
     # Sorting by a hash first keeps groups together and is much cheaper than comparing long keys.
     group = ["_group_hash", *name_list(by)]
-    block_count = shuffle_partitions(rows.sparkSession)
+    block_count = block_count or task_count(rows)
     blocks = (
         rows.withColumn("_group_hash", F.xxhash64(F.lit(0), *name_list(by)))
         .repartitionByRange(block_count, *group, *order)

@@ -5,7 +5,6 @@ know pass through. Their expressions are built once, since every micro-batch ask
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import flatten
 from tallyhouse.retail import policy
 from tallyhouse.retail.schema import CUSTOMER_FIELDS, ORDER_KEYS, ORDER_NUMBERS
+from tallyhouse.session import once_per_application
 
 PER_DELIVERY = ("batch_date",)
 
@@ -110,12 +110,12 @@ def _newest_delivery_first() -> list[Column]:
     return [F.desc_nulls_last("batch_date"), F.asc("seq")]
 
 
-@cache
+@once_per_application
 def _null_if_missing(name: str) -> Column:
     return null_tokens(F.col(name))
 
 
-@cache
+@once_per_application
 def _customer_columns() -> dict[str, Column]:
     return {
         "province": standard_province(F.col("province")),
@@ -123,7 +123,7 @@ def _customer_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@once_per_application
 def _product_columns() -> dict[str, Column]:
     return {
         "category": with_default(F.col("category"), policy.UNKNOWN, policy.CATEGORY_PLACEHOLDERS),
@@ -131,7 +131,7 @@ def _product_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@once_per_application
 def _order_steps() -> list[dict[str, Column]]:
     """The date takes three projections, so that each is worked out once and not per mention."""
     day = F.col("order_date")

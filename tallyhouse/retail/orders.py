@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from tallyhouse.operators.rules import Rules, first_failure, passes_all
 from tallyhouse.retail import policy
 from tallyhouse.retail.cleaning import customer_ids, null_missing, product_ids, unique_orders
 from tallyhouse.retail.schema import CUSTOMER_FIELDS, ORDER_FIELDS
+from tallyhouse.session import once_per_application
 
 
 @dataclass(frozen=True)
@@ -51,13 +51,13 @@ def field_rules() -> Rules:
     }
 
 
-@cache
+@once_per_application
 def fields_valid() -> Column:
     """Whether a typed order passes every field rule; never null."""
     return passes_all(field_rules())
 
 
-@cache
+@once_per_application
 def is_paid() -> Column:
     """Whether a typed order's status makes it a sale; never null."""
     return F.col("status").isin(*policy.SALE_STATUSES).eqNullSafe(True)
@@ -86,7 +86,7 @@ def judge(
     return marked.select(*orders.columns, _reject_reason().alias("reject_reason"))
 
 
-@cache
+@once_per_application
 def _reject_reason() -> Column:
     return first_failure(
         {

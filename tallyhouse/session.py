@@ -1,10 +1,11 @@
 """Starting a Spark session and keeping it busy."""
 
+import functools
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -32,7 +33,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def once_per_application(build: Callable) -> Callable:
+    """``functools.cache`` for results that live in the running JVM, such as column expressions."""
+    cached = functools.cache(lambda context, *arguments: build(*arguments))
+
+    @functools.wraps(build)
+    def built(*arguments):
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return built
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -65,11 +65,12 @@ class JsonFiles:
     """UTF-8 files that each hold an array of objects, or JSON Lines if ``multi_line`` is off.
 
     Nested fields become dotted columns. Declare a field as a string in ``schema`` if it is a
-    number in some records and text in others. A file that is not valid JSON stops the read.
+    number in some records and text in others. Without a ``schema`` the fields are found by an
+    extra pass over the files. A file that is not valid JSON stops the read.
     """
 
     path: str
-    schema: str
+    schema: str | None = None
     multi_line: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:

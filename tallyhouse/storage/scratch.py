@@ -8,15 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import run_together
+from tallyhouse.session import once_per_application, run_together
 from tallyhouse.storage.folder import OwnedFolder
 
 # These tables are read only a few times, so dictionaries cost more than they save. Small row
 # groups let a table that few tasks wrote be read by many.
 _QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
 
-_application_folders: dict[str, OwnedFolder] = {}
-
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -46,7 +44,7 @@ def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
     the application ends.
     """
     spark = rows.sparkSession
-    path = path or _application_folder(spark).path(uuid.uuid4().hex)
+    path = path or _application_folder(shared_root(spark)).path(uuid.uuid4().hex)
     rows.write.options(**_QUICK_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -57,13 +55,11 @@ def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *actions)
 
 
-def _application_folder(spark: SparkSession) -> OwnedFolder:
-    root = shared_root(spark)
-    if root not in _application_folders:
-        folder = OwnedFolder(spark, f"{root}/tallyhouse", "intermediate")
-        folder.remove_at_exit()
-        _application_folders[root] = folder
-    return _application_folders[root]
+@once_per_application
+def _application_folder(root: str) -> OwnedFolder:
+    folder = OwnedFolder(SparkSession.active(), f"{root}/tallyhouse", "intermediate")
+    folder.remove_at_exit()
+    return folder
 
 
 @contextmanager

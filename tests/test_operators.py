@@ -45,14 +45,15 @@ def test_duplicate_keys_are_not_surplus_rows(spark):
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
-@pytest.mark.parametrize("blocks", ["1", "7", "50"])
-def test_blockwise_running_values_equal_a_plain_window(events, configure, by, blocks):
-    configure({"spark.sql.shuffle.partitions": blocks})
+@pytest.mark.parametrize("blocks", [1, 7, 50])
+def test_blockwise_running_values_equal_a_plain_window(events, by, blocks):
     value, order = F.col("value"), [F.desc("seq")]
     before = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     running = [F.zeroifnull(F.sum(value).over(before)), F.max(value).over(before)]
     expected = events.select("*", *running)
-    result = ordered.with_preceding(events, by, order, sums={"s": value}, maxima={"m": value})
+    result = ordered.with_preceding(
+        events, by, order, sums={"s": value}, maxima={"m": value}, block_count=blocks
+    )
     assert_same_rows(result, expected.collect())
 
 

@@ -65,6 +65,12 @@ def test_json_prices_may_be_numbers_or_text(spark, tmp_path):
     assert rows.collect() == [("A", None, "ครัว", "9.5"), ("B", None, None, "1,200.00")]
 
 
+def test_json_fields_are_found_without_a_schema(spark, tmp_path):
+    (tmp_path / "p.json").write_text('[{"a": {"b": 1.5}}, {"a": {"b": "1,5", "c": [1]}}]')
+    rows = JsonFiles(str(tmp_path)).read(spark).orderBy("seq").drop("seq")
+    assert (rows.columns, rows.collect()) == (["a.b", "a.c"], [("1.5", None), ("1,5", [1])])
+
+
 def test_a_json_file_cut_short_stops_the_read(spark, tmp_path):
     (tmp_path / "p.json").write_text('[{"product_id": "A"}, {"product_')
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
