@@ -1,18 +1,17 @@
-"""Customer accounts that belong to one person."""
+"""Customer accounts that belong to one person, by exact rules."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import edit_distance, fold, normalise_name, strip
-from tallyhouse.models.linkage import fit_matches
+from tallyhouse.functions.text import fold, normalise_name, strip
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.similarity import one_edit_links, pairs_within_one_edit
+from tallyhouse.operators.similarity import pairs_within_one_edit
 from tallyhouse.retail import policy
 from tallyhouse.retail.cleaning import (
     customer_ids,
     null_missing,
+    recency,
     standardise_customers,
     unique_customers,
 )
@@ -21,18 +20,10 @@ from tallyhouse.storage.scratch import materialise
 # An address that more accounts than this have used is a placeholder and identifies nobody.
 MAX_ACCOUNTS_PER_ADDRESS = 20
 
-# The agreement levels of each field, with the most edits that each allows.
-AGREEMENT_LEVELS = {
-    "name": {"same": 0, "one_edit": 1, "similar": 3},
-    "email": {"same": 0},
-    "province": {"same": 0},
-}
-_DISAGREEMENT = "different"
-
 
 def similar_names(raw_customers: DataFrame) -> DataFrame:
     """Pairs of accounts in one province whose normalised names have edit ``distance`` 0 or 1."""
-    accounts = _accounts(raw_customers)
+    accounts = named_accounts(raw_customers)
     pairs = pairs_within_one_edit(accounts, "customer_id", "name", by="province")
     return pairs.toDF("customer_a", "customer_b", "distance")
 
@@ -45,17 +36,17 @@ def people(raw_customers: DataFrame) -> DataFrame:
     """
     uses = materialise(
         null_missing(raw_customers, ["customer_id"])
-        .select("customer_id", _address(F.col("email")).alias("email"))
+        .select("customer_id", address(F.col("email")).alias("address"))
         .dropna()
         .distinct()
     )
-    shared = _groups(uses, "email").where(F.col("size").between(2, MAX_ACCOUNTS_PER_ADDRESS))
-    linked = connected_components(lookup(uses, shared, "email", "inner"), "customer_id", "leader")
-    linked = linked.toDF("customer_id", "person_id")
+    shared = account_groups(uses, "address")
+    shared = shared.where(F.col("size").between(2, MAX_ACCOUNTS_PER_ADDRESS))
+    links = lookup(uses, shared, "address", "inner")
+    linked = connected_components(links, "customer_id", "leader").toDF("customer_id", "person_id")
 
-    accounts = lookup(customer_ids(raw_customers), linked, "customer_id").withColumn(
-        "person_id", F.coalesce("person_id", "customer_id")
-    )
+    accounts = customer_ids(raw_customers).join(linked, "customer_id", "left")
+    accounts = accounts.withColumn("person_id", F.coalesce("person_id", "customer_id"))
     further_accounts = linked.groupBy("person_id").count()
     return lookup(accounts, further_accounts, "person_id").select(
         "customer_id", "person_id", (F.zeroifnull("count") + 1).alias("account_count")
@@ -73,127 +64,28 @@ def golden_records(raw_customers: DataFrame) -> DataFrame:
     informative = {
         "name": strip(F.col("name")) != "",
         "province": F.col("province") != policy.UNKNOWN,
-        "email": _address(F.col("email")).isNotNull(),
+        "email": address(F.col("email")).isNotNull(),
     }
-    # As in the dimension, the newest delivery wins, and within it the first row.
-    precedence = F.struct("batch_date", F.bitwise_not("seq"))
-    best = (F.max_by(name, F.when(ok, precedence)).alias(name) for name, ok in informative.items())
+    best = (F.max_by(name, F.when(ok, recency())).alias(name) for name, ok in informative.items())
     return rows.groupBy("person_id", "account_count").agg(*best)
 
 
-def match_scores(raw_customers: DataFrame) -> DataFrame:
-    """How likely two accounts are one person, learned without labels from how their fields agree.
-
-    Each account is scored against the first account with its name, and with its email address;
-    the first accounts of names one edit apart are scored against each other. That connects all
-    accounts that share such evidence with a number of pairs that grows only linearly.
-    ``match_weight`` is the evidence in bits.
-    """
-    accounts = materialise(_without_placeholders(_accounts(raw_customers)))
-    candidates = union_all([_by_name(accounts), _by_email(accounts), _at_random(accounts)])
-    compared = materialise(_compare(candidates, accounts))
-
-    # Each kind of pair is counted by exactly one of the three ways of finding pairs.
-    counted_by = (
-        F.when(F.col("name").isin("same", "one_edit"), "name")
-        .when(F.col("email") == "same", "email")
-        .otherwise("chance")
-    )
-    levels = {field: [*named, _DISAGREEMENT] for field, named in AGREEMENT_LEVELS.items()}
-    model = fit_matches(compared.where(F.col("found_by") == counted_by), levels, "stands_for")
-    return (
-        compared.where(F.col("found_by") != "chance")
-        .select(
-            F.least("key_a", "key_b").alias("customer_a"),
-            F.greatest("key_a", "key_b").alias("customer_b"),
-            *(F.col(field).alias(f"{field}_agreement") for field in levels),
-            F.round(model.weight(), 4).alias("match_weight"),
-            F.round(model.probability(), 6).alias("match_probability"),
-        )
-        .distinct()
-    )
-
-
-def _accounts(raw_customers: DataFrame) -> DataFrame:
+def named_accounts(raw_customers: DataFrame) -> DataFrame:
     """The cleaned accounts, with normalised names; a name with nothing left is null."""
     customers = unique_customers(raw_customers).dropna(subset=["customer_id"])
     normalised = customers.withColumn("name", normalise_name(F.col("name")))
     return normalised.withColumn("name", F.nullif("name", F.lit("")))
 
 
-def _address(email: Column) -> Column:
+def address(email: Column) -> Column:
     """An email in comparable form, or null if it is no address or only the default."""
     return F.nullif(F.when(email.contains("@"), fold(email)), F.lit(policy.UNKNOWN_EMAIL))
 
 
-def _groups(accounts: DataFrame, field: str) -> DataFrame:
+def account_groups(accounts: DataFrame, field: str) -> DataFrame:
     """The first account (``leader``) and the number of accounts of each value of ``field``."""
     return (
         accounts.dropna(subset=[field])
         .groupBy(field)
         .agg(F.min("customer_id").alias("leader"), F.count("*").alias("size"))
     )
-
-
-def _without_placeholders(accounts: DataFrame) -> DataFrame:
-    """Null the values that accounts share only because the real one is not known."""
-    addressed = accounts.withColumn("email", _address(F.col("email")))
-    crowded = _groups(addressed, "email").where(F.col("size") > MAX_ACCOUNTS_PER_ADDRESS)
-    return lookup(addressed, crowded, "email").select(
-        "customer_id",
-        "name",
-        F.when(F.col("size").isNull(), F.col("email")).alias("email"),
-        F.nullif("province", F.lit(policy.UNKNOWN)).alias("province"),
-    )
-
-
-def _with_leader(accounts: DataFrame, groups: DataFrame, field: str) -> DataFrame:
-    """Pair each account with its group's leader. These n - 1 pairs stand for all n (n - 1) / 2."""
-    pairs = lookup(accounts, groups, field, "inner").where(F.col("leader") != F.col("customer_id"))
-    weighted = pairs.select("leader", "customer_id", F.col("size") / 2)
-    return weighted.toDF("key_a", "key_b", "stands_for")
-
-
-def _by_name(accounts: DataFrame) -> DataFrame:
-    names = materialise(_groups(accounts, "name"))
-    links = one_edit_links(names, "leader", "name")
-    for side in "ab":
-        sizes = names.select("leader", "size").toDF(f"key_{side}", f"size_{side}")
-        links = lookup(links, sizes, f"key_{side}", "inner")
-    typos = links.select("key_a", "key_b", F.col("size_a").cast("double") * F.col("size_b"))
-    return _with_leader(accounts, names, "name").union(typos).withColumn("found_by", F.lit("name"))
-
-
-def _by_email(accounts: DataFrame) -> DataFrame:
-    pairs = _with_leader(accounts, _groups(accounts, "email"), "email")
-    return pairs.withColumn("found_by", F.lit("email"))
-
-
-def _at_random(accounts: DataFrame) -> DataFrame:
-    """Pairs that a hash brings together. They show how often strangers agree, for all pairs."""
-    total = accounts.count()
-    lots = accounts.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(max(total // 2, 1))))
-    pairs = lots.agg(F.min("customer_id").alias("key_a"), F.max("customer_id").alias("key_b"))
-    pairs = pairs.where(F.col("key_a") != F.col("key_b")).select("key_a", "key_b")
-    stands_for = F.try_divide(F.lit(total * (total - 1) / 2), pairs.agg(F.count("*")).scalar())
-    return pairs.withColumns({"stands_for": stands_for, "found_by": F.lit("chance")})
-
-
-def _compare(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add each field's agreement level, which is null if either account lacks the field."""
-    joined, fields = pairs, accounts.select("customer_id", F.struct(*AGREEMENT_LEVELS))
-    for side in "ab":
-        joined = lookup(joined, fields.toDF(f"key_{side}", side), f"key_{side}", "inner")
-
-    def distance(field: str) -> Column:
-        a, b, limit = F.col("a")[field], F.col("b")[field], max(AGREEMENT_LEVELS[field].values())
-        within_limit = edit_distance(a, b, limit) if limit else F.when(a == b, 0)
-        return F.coalesce(within_limit, F.when(a != b, limit + 1)).alias(field)
-
-    def agreement(field: str) -> Column:
-        edits = F.col(field)
-        reached = (F.when(edits <= most, level) for level, most in AGREEMENT_LEVELS[field].items())
-        return F.coalesce(*reached, F.when(edits.isNotNull(), _DISAGREEMENT)).alias(field)
-
-    distances = joined.select(*pairs.columns, *map(distance, AGREEMENT_LEVELS))
-    return distances.select(*pairs.columns, *map(agreement, AGREEMENT_LEVELS))

@@ -1,8 +1,11 @@
-"""Accounts that belong to one person. See :mod:`tallyhouse.analysis.identities`."""
+"""Accounts that belong to one person.
+
+See :mod:`tallyhouse.analysis.identities` and :mod:`tallyhouse.analysis.matching`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analysis import identities
+from tallyhouse.analysis import identities, matching
 from tallyhouse.retail.dataset import RetailData
 
 
@@ -23,4 +26,4 @@ def merge_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_customer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely two accounts are one person, learned without labels from how they agree."""
-    return identities.match_scores(RetailData(spark, data_dir).read("raw_customers"))
+    return matching.match_scores(RetailData(spark, data_dir).read("raw_customers"))

@@ -77,12 +77,17 @@ def unique_orders(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def latest_customers(raw: DataFrame) -> DataFrame:
     """Each customer as upserting every delivery in turn would leave it."""
-    return _one_per_customer(raw, (), _newest_delivery_first())
+    return _one_per_customer(raw, (), [recency().desc()])
 
 
 def latest_products(raw: DataFrame) -> DataFrame:
     """Each product as upserting every delivery in turn would leave it."""
-    return standardise_products(keep_first(raw, "product_id", _newest_delivery_first()))
+    return standardise_products(keep_first(raw, "product_id", [recency().desc()]))
+
+
+def recency() -> Column:
+    """The precedence of a dimension row: greatest for the first row of the newest delivery."""
+    return F.struct("batch_date", F.bitwise_not("seq"))
 
 
 def customer_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -105,11 +110,6 @@ def _one_per_customer(
     return standardise_customers(survivors)
 
 
-def _newest_delivery_first() -> list[Column]:
-    """The precedence of dimension rows: the newest delivery, and within it the first row."""
-    return [F.desc_nulls_last("batch_date"), F.asc("seq")]
-
-
 @once_per_application
 def _null_if_missing(name: str) -> Column:
     return null_tokens(F.col(name))

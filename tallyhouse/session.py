@@ -8,29 +8,33 @@ from typing import Any
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These can only be set before the session starts.
+_START_SETTINGS = {
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
+# These apply unless the submitter chose otherwise.
+_SQL_DEFAULTS = {
+    # A join needs no sort once each partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # With isolation, every start of a streaming query compiles all its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master and resources come from ``spark-submit`` or ``settings``.
 
-    Results do not depend on any setting. Adaptive execution is what splits hot join keys and
-    broadcasts a dimension once it is known to be small.
+    Results do not depend on any setting. Leave adaptive execution on: it is what splits hot join
+    keys, and what broadcasts a dimension once it is known to be small.
     """
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        # Both limits apply to sizes measured at run time, so they can be generous.
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-        # Recording the Python call site of every expression makes plans slow to build.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # Otherwise every start of a streaming query compiles all its generated code anew.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "1000",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-    }
     builder = SparkSession.builder.appName("tallyhouse")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def once_per_application(build: Callable) -> Callable:

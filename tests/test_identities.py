@@ -78,6 +78,22 @@ def test_match_scores_tell_planted_twins_from_namesakes(spark, tables):
     assert min(scores["T"]) > 0.9 and max(scores["N"]) < 0.5
 
 
+def test_name_order_nicknames_and_later_addresses_do_not_hide_a_match(spark, tables):
+    accounts = [
+        customer("A", name="Mali Test", email="mali@one.example"),
+        customer("B", name="Test, Mali (2)", email="mali@two.example"),
+        customer("C", name='Mali "Li" Test', email=None, province="Phuket"),
+        customer("D", name="Someone Else", email="else@one.example", province="rayong"),
+        customer("D", email=" MALI@one.example"),
+    ]
+    scores = identities.score_customer_matches(spark, tables(raw_customers=accounts))
+    assert [row[:5] for row in rows_of(scores)] == [
+        ("A", "B", "same", "same_mailbox", "same"),
+        ("A", "C", "same", None, None),
+        ("A", "D", "different", "same", "different"),
+    ]
+
+
 def test_a_very_common_name_gives_linearly_many_scores(spark, tables):
     accounts = [customer(f"C{no}", name="Walk-in", email=None) for no in range(300)]
     assert identities.score_customer_matches(spark, tables(raw_customers=accounts)).count() == 299
