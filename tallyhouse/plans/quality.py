@@ -28,7 +28,7 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of invalid order rows, with an alert if it doubles that of two weeks."""
-    return quality.daily_alerts(RetailData(spark, data_dir).read("raw_orders"))
+    return quality.daily_alerts(RetailData(spark, data_dir).orders())
 
 
 def suggest_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,9 @@ def suggest_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_month_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slash dates that were probably written month-first, and so are misread or rejected."""
-    return quality.month_first_suspects(RetailData(spark, data_dir).read("raw_orders"))
+    return quality.month_first_suspects(RetailData(spark, data_dir).orders())
 
 
 def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many days after their date orders are sent."""
-    return quality.arrival_lag(RetailData(spark, data_dir).read("raw_orders"))
+    return quality.arrival_lag(RetailData(spark, data_dir).orders())

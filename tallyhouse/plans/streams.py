@@ -20,7 +20,7 @@ def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RetailData(spark, data_dir)
     feeds, warehouse = data.feeds(), data.copy_of_warehouse()
     dimensions = materialise_all(feeds.customer_ids(), feeds.product_ids())
-    feed = feeds.orders.select("seq", *ORDER_FIELDS)
+    feed = data.read("raw_orders").select("seq", *ORDER_FIELDS)
     replay(lambda stream: orders.load_facts(stream, warehouse, *dimensions), feed)
 
     amount = F.when(~F.col("outcome").isin(*REJECT_REASONS), F.col("sales_amount"))
@@ -39,10 +39,11 @@ def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per order date and province, kept current from the raw order stream."""
-    feeds, store = RetailData(spark, data_dir).feeds(), _new_store(spark)
+    data = RetailData(spark, data_dir)
+    feeds, store = data.feeds(), _new_store(spark)
     provinces = unique_customers(feeds.customers).select("customer_id", "province")
     dimensions = materialise_all(provinces, feeds.product_ids())
-    feed = feeds.orders.select("seq", *ORDER_FIELDS)
+    feed = data.read("raw_orders").select("seq", *ORDER_FIELDS)
     replay(lambda stream: orders.total_province_sales(stream, store, *dimensions), feed)
     return store.read(orders.PROVINCE_SALES)
 

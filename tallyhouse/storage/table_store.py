@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.frames import task_count
 from tallyhouse.storage.folder import Folder, OwnedFolder
 
 _COMMITS = "_commits"
@@ -115,8 +116,9 @@ class Transaction(Snapshot):
 
     def replace_partitions(self, table: str, rows: DataFrame, by: str) -> None:
         """Replace the partitions, by a date or integer column, that ``rows`` has rows for."""
-        # Rebalancing gives a small partition one file, and splits a huge one over several tasks.
-        folder = self._write(table, rows.hint("rebalance", by), by)
+        # Ranges give each task few partitions to write, and a huge partition several tasks.
+        ranged = rows.repartitionByRange(task_count(rows), by, F.xxhash64(*rows.columns))
+        folder = self._write(table, ranged, by)
         replaced = set(self._store.root.names(folder))
         kept = [each for each in self.folders(table) if _last_name(each) not in replaced]
         self._state["folders"][table] = kept + [f"{folder}/{name}" for name in sorted(replaced)]
