@@ -13,7 +13,14 @@ from tallyhouse.operators.reconcile import control_total
 from tallyhouse.operators.rules import count_failures
 from tallyhouse.operators.sampling import sample_per_group
 from tallyhouse.retail import policy
-from tallyhouse.retail.cleaning import null_missing, standardise_orders, unique_orders
+from tallyhouse.retail.cleaning import (
+    flat_products,
+    null_missing,
+    standardise_customers,
+    standardise_orders,
+    standardise_products,
+    unique_orders,
+)
 from tallyhouse.retail.orders import (
     Feeds,
     amount_if_accepted,
@@ -25,7 +32,7 @@ from tallyhouse.retail.orders import (
     outcome,
     rejects_of,
 )
-from tallyhouse.retail.schema import RECEIPT_FIELDS
+from tallyhouse.retail.schema import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, RECEIPT_FIELDS
 from tallyhouse.storage.scratch import materialise
 
 
@@ -95,6 +102,36 @@ def profile_feeds(feeds: Feeds) -> DataFrame:
     return labelled("table_name", profiles).withColumnRenamed("null_count", "missing_count")
 
 
+def cleaning_effects(feeds: Feeds) -> DataFrame:
+    """Per raw column, how many values cleaning rewrites, fills with a default, or gives up on."""
+    tables = {
+        "raw_orders": (feeds.orders, ORDER_FIELDS, standardise_orders),
+        "raw_customers": (feeds.customers, CUSTOMER_FIELDS, standardise_customers),
+        "raw_products": (flat_products(feeds.products), PRODUCT_FIELDS, standardise_products),
+    }
+    counted = {}
+    for table, (raw, fields, standardise) in tables.items():
+        rows = standardise(raw.withColumns({f"sent_{name}": F.col(name) for name in fields}))
+        types = dict(rows.dtypes)
+        effects = {name: _effects_on(name, types[name]) for name in fields}
+        counted[table] = aggregate_per_label(rows, "column_name", effects)
+    return labelled("table_name", counted)
+
+
+def _effects_on(name: str, data_type: str) -> dict[str, Column]:
+    sent, cleaned = F.col(f"sent_{name}"), F.col(name)
+    if data_type == "double":
+        rewritten = cleaned.isNotNull() & sent.rlike("[^0-9.eE+-]")
+    else:
+        rewritten = sent != cleaned.cast("string")
+    return {
+        "row_count": F.count("*"),
+        "rewritten_count": F.count_if(rewritten),
+        "filled_count": F.count_if(sent.isNull() & cleaned.isNotNull()),
+        "nulled_count": F.count_if(sent.isNotNull() & cleaned.isNull()),
+    }
+
+
 def daily_alerts(raw_orders: DataFrame, baseline_days: int = 14, factor: int = 2) -> DataFrame:
     """Per day of sending, the share of invalid rows against that of the days before.
 

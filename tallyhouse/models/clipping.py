@@ -23,6 +23,7 @@ def clipped_limits(rows: DataFrame, by: str, value: str, deviations: float) -> D
     x, smallest, largest = F.col(value), F.col("smallest"), F.col("largest")
     keep_from = F.greatest(smallest, F.col("lower") - _SLACK)
     keep_to = F.least(largest, F.col("upper") + _SLACK)
+    has_outliers = (smallest < largest) & ((keep_from > smallest) | (keep_to < largest))
     reach = deviations * F.stddev_pop(x)
 
     history = []
@@ -38,7 +39,7 @@ def clipped_limits(rows: DataFrame, by: str, value: str, deviations: float) -> D
                 F.max(x).alias("largest"),
             )
             history.append(materialise(state))
-            unsettled = history[-1].where((keep_from > smallest) | (keep_to < largest))
+            unsettled = history[-1].where(has_outliers)
             if unsettled.isEmpty():
                 break
             inside = lookup(values, unsettled, by, "inner", null_safe=True)

@@ -7,12 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tallyhouse.session import shuffle_partitions
-
 Names = str | Sequence[str]
 
-_MIN_BYTES_PER_TASK = 2**20
-
 
 def name_list(names: Names) -> list[str]:
     """One column name or several, as a list."""
@@ -24,18 +20,6 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's rough idea of a frame's size, as ``explain("cost")`` shows it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def task_count(rows: DataFrame) -> int:
-    """How many tasks to deal rows out to: those of a shuffle, or one per core for a small frame."""
-    spark = rows.sparkSession
-    by_size = estimated_bytes(rows) // _MIN_BYTES_PER_TASK
-    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, by_size))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -7,8 +7,9 @@ partitioning of the deduplication before them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import Names, estimated_bytes, name_list
+from tallyhouse.operators.frames import Names, name_list
 from tallyhouse.operators.joins import keep_known
+from tallyhouse.operators.sizing import estimated_bytes
 
 # Stored keys are narrowed down before a join if they outweigh the incoming ones this many times.
 _LONG_HISTORY = 20

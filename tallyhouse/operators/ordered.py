@@ -10,8 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import Names, name_list, task_count
+from tallyhouse.operators.frames import Names, name_list
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import task_count
 from tallyhouse.storage.scratch import materialise
 
 

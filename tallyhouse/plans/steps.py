@@ -1,9 +1,9 @@
 """The job one step at a time, for tracing what a step does to the data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import iso_date
+from tallyhouse.analysis.quality import cleaning_effects
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import aggregate_per_label, labelled, union_all
 from tallyhouse.operators.joins import keep_known, keep_unknown
@@ -21,14 +21,7 @@ from tallyhouse.retail.orders import (
     mark_known_ids,
     rejects_of,
 )
-from tallyhouse.retail.schema import (
-    AMOUNTS,
-    CUSTOMER_FIELDS,
-    ORDER_FIELDS,
-    ORDER_KEYS,
-    PRODUCT_FIELDS,
-    TABLE_KEYS,
-)
+from tallyhouse.retail.schema import AMOUNTS, ORDER_FIELDS, ORDER_KEYS, PRODUCT_FIELDS, TABLE_KEYS
 
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,37 +51,7 @@ def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_cleaning_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column, how many values cleaning rewrites, fills with a default, or gives up on."""
-    feeds = RetailData(spark, data_dir).feeds()
-    tables = {
-        "raw_orders": (feeds.orders, ORDER_FIELDS, cleaning.standardise_orders),
-        "raw_customers": (feeds.customers, CUSTOMER_FIELDS, cleaning.standardise_customers),
-        "raw_products": (
-            cleaning.flat_products(feeds.products),
-            PRODUCT_FIELDS,
-            cleaning.standardise_products,
-        ),
-    }
-    counted = {}
-    for table, (raw, fields, standardise) in tables.items():
-        rows = standardise(raw.withColumns({f"sent_{name}": F.col(name) for name in fields}))
-        types = dict(rows.dtypes)
-        effects = {name: _cleaning_effects(name, types[name]) for name in fields}
-        counted[table] = aggregate_per_label(rows, "column_name", effects)
-    return labelled("table_name", counted)
-
-
-def _cleaning_effects(name: str, data_type: str) -> dict[str, Column]:
-    sent, cleaned = F.col(f"sent_{name}"), F.col(name)
-    if data_type == "double":
-        rewritten = cleaned.isNotNull() & sent.rlike("[^0-9.eE+-]")
-    else:
-        rewritten = sent != (iso_date(cleaned) if data_type == "date" else cleaned)
-    return {
-        "row_count": F.count("*"),
-        "rewritten_count": F.count_if(rewritten),
-        "filled_count": F.count_if(sent.isNull() & cleaned.isNotNull()),
-        "nulled_count": F.count_if(sent.isNotNull() & cleaned.isNull()),
-    }
+    return cleaning_effects(RetailData(spark, data_dir).feeds())
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.sizing import spread
 from tallyhouse.retail import schema
 from tallyhouse.retail.orders import Feeds
 from tallyhouse.retail.warehouse import open_warehouse
-from tallyhouse.sources.files import spread
 from tallyhouse.storage.scratch import scratch_path
 from tallyhouse.storage.table_store import Snapshot, TableStore
 

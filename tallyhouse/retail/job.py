@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import spread
 from tallyhouse.retail import policy
 from tallyhouse.retail.cleaning import unique_customers, unique_products
 from tallyhouse.retail.orders import Feeds, judge_feeds, rejects_of, sales_of
@@ -29,7 +30,7 @@ from tallyhouse.retail.validation import validate
 from tallyhouse.retail.warehouse import load, open_warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_text import CSV_DIALECT
-from tallyhouse.sources.files import Source, spread
+from tallyhouse.sources.files import Source
 from tallyhouse.storage.exports import write_csv, write_report
 from tallyhouse.storage.scratch import materialise, temporary_tables
 from tallyhouse.storage.table_store import TableStore

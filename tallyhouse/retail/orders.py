@@ -7,10 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import flatten
-from tallyhouse.operators.joins import keep_known, mark_known
+from tallyhouse.operators.joins import keep_known, lookup, mark_known
 from tallyhouse.operators.rules import Rules, first_failure, passes_all
 from tallyhouse.retail import policy
-from tallyhouse.retail.cleaning import customer_ids, null_missing, product_ids, unique_orders
+from tallyhouse.retail.cleaning import (
+    customer_ids,
+    null_missing,
+    product_ids,
+    unique_customers,
+    unique_orders,
+    unique_products,
+)
 from tallyhouse.retail.schema import CUSTOMER_FIELDS, ORDER_FIELDS
 from tallyhouse.session import once_per_application
 
@@ -137,3 +144,20 @@ def accepted_sales(feeds: Feeds) -> DataFrame:
     """
     with_customer = keep_known(payable_orders(feeds.orders), feeds.customer_ids(), "customer_id")
     return keep_known(with_customer, feeds.product_ids(), "product_id")
+
+
+def enriched_sales(feeds: Feeds) -> DataFrame:
+    """The sales with their province, category and catalogue price, which changes no amount."""
+    customers = unique_customers(feeds.customers).select("customer_id", "province")
+    products = unique_products(feeds.products).select("product_id", "category", "price")
+    # The inner joins double as the check that customer and product are known.
+    sales = lookup(payable_orders(feeds.orders), customers, "customer_id", "inner")
+    return lookup(sales, products, "product_id", "inner").select(
+        "order_id",
+        "province",
+        "category",
+        "unit_price",
+        F.col("price").alias("catalogue_price"),
+        (F.col("unit_price") - F.col("price")).alias("price_gap"),
+        "sales_amount",
+    )

@@ -13,7 +13,6 @@ from tallyhouse.sources.csv_text import CSV_DIALECT, split_fields
 
 ARRIVAL_ORDER = "seq"
 _RAGGED_RECORD = "_ragged_record"
-_MAX_TASKS_PER_SPLIT = 32
 
 
 class Source(Protocol):
@@ -89,18 +88,6 @@ class ParquetFiles:
         return spark.read.parquet(self.path)
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Deal a scan's rows out by the unique column ``by`` if it would leave most cores idle.
-
-    Cleaning costs several times more than reading, so a feed that comes as one or two files is
-    worth a shuffle first. A scan with enough splits is returned as it is.
-    """
-    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    if 0 < splits <= cores / 4:
-        return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), by)
-    return scan
-
-
 def with_arrival_order(scan: DataFrame) -> DataFrame:
     """Give a file scan a ``seq`` column that sorts by file name and then by place in the file.
 

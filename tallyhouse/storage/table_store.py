@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import task_count
+from tallyhouse.operators.sizing import task_count
 from tallyhouse.storage.folder import Folder, OwnedFolder
 
 _COMMITS = "_commits"

@@ -20,6 +20,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((result.select(*columns) if columns else result).collect())
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that a collected result was run with."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -14,11 +14,12 @@ from tallyhouse.operators.merge import keys_to_check, only_new
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.plans import cleaning, keys
 from tallyhouse.storage.scratch import materialise, shared_root, temporary_tables
+from tests.support.compare import final_plan
 
 
 def executed_plan(rows: DataFrame) -> str:
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final_plan(rows)
 
 
 @pytest.fixture
