@@ -45,6 +45,14 @@ def test_repeats_are_dropped_before_the_shuffle(skewed):
     assert re.search("Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_new_rows_are_checked_after_the_dedupe_and_in_its_partitioning(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = spark.range(0, 5000, 2).select(F.col("id").cast("string").alias("key"))
+    plan = executed_plan(only_new(keep_first(skewed, "key", ["id"]), stored, "key"))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert re.search("Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(skewed, configure, how):
     configure(
