@@ -33,7 +33,7 @@ def dropped_orders(raw_orders: DataFrame) -> DataFrame:
     ``is_exact`` tells a copy of the kept row's raw text from a row that conflicts with it.
     """
     keyed = raw_orders.withColumn("key", null_tokens(F.col("order_id")))
-    return later_copies(keyed, "key", "seq", F.struct(*ORDER_FIELDS)).select(
+    return later_copies(keyed, "key", "seq", ORDER_FIELDS).select(
         "seq",
         F.col("key").alias("order_id"),
         F.col("first_position").alias("kept_seq"),
@@ -49,9 +49,8 @@ def ignored_corrections(feeds: Feeds) -> DataFrame:
     that the warehouse never sees.
     """
     identified = null_missing(feeds.orders, ["order_id"]).where(F.col("order_id").isNotNull())
-    ends = repeated_keys(identified, "order_id", "seq").select(
-        "row_count", F.posexplode(F.array("first_position", "last_position")).alias("end", "seq")
-    )
+    spans = repeated_keys(identified, "order_id", F.array(F.min("seq"), F.max("seq")).alias("ends"))
+    ends = spans.select("row_count", F.posexplode("ends").alias("end", "seq"))
     rows = standardise_orders(feeds.orders.join(ends, "seq"))
     version = F.struct(
         F.struct(*ORDER_FIELDS).alias("fields"),

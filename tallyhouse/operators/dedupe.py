@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.digests import row_digest
 from tallyhouse.operators.frames import Names, name_list
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_preceding
@@ -31,34 +32,32 @@ def keep_first(rows: DataFrame, key: Names, order: Sequence[Column | str]) -> Da
     return first_rows(rows, key, order, 1, "_copy_no").drop("_copy_no")
 
 
-def repeated_keys(rows: DataFrame, key: Names, position: str) -> DataFrame:
-    """The keys with several rows: ``row_count``, ``first_position`` and ``last_position``."""
-    spans = rows.groupBy(*name_list(key)).agg(
-        F.count("*").alias("row_count"),
-        F.min(position).alias("first_position"),
-        F.max(position).alias("last_position"),
-    )
-    return spans.where(F.col("row_count") > 1)
+def repeated_keys(rows: DataFrame, key: Names, *measures: Column) -> DataFrame:
+    """The keys with several rows, with their ``row_count`` and any further aggregates."""
+    counted = rows.groupBy(*name_list(key)).agg(F.count("*").alias("row_count"), *measures)
+    return counted.where(F.col("row_count") > 1)
 
 
-def later_copies(rows: DataFrame, key: Names, position: str, content: Column) -> DataFrame:
+def later_copies(rows: DataFrame, key: Names, position: str, content: Sequence[str]) -> DataFrame:
     """The rows that :func:`keep_first` drops when it orders by the unique column ``position``.
 
     Each comes with the kept row's ``first_position``, its own ``copy_no`` (the first dropped row
-    has 2) and ``is_exact``, which tells whether its ``content`` equals the kept row's.
+    has 2) and ``is_exact``, which tells whether its ``content`` columns equal the kept row's.
+    ``rows`` is read twice, and only a digest of the content is shuffled.
     """
     keys = name_list(key)
-    repeated = materialise(repeated_keys(rows, keys, position).select(*keys, "first_position"))
-    contents = rows.select(*keys, position, content.alias("_content"))
-    repeats = materialise(lookup(contents, repeated, keys, "inner", null_safe=True))
-
-    is_first = F.col(position) == F.col("first_position")
-    original = F.col("_content").alias("_original")
-    originals = repeats.where(is_first).select("first_position", original)
-    copies = (
-        lookup(repeats.where(~is_first), originals, "first_position")
-        .withColumn("is_exact", F.equal_null("_content", "_original"))
-        .drop("_content", "_original")
+    digests = rows.select(*keys, position, row_digest(content).alias("_digest"))
+    originals = repeated_keys(
+        digests,
+        keys,
+        F.min(position).alias("first_position"),
+        F.min_by("_digest", position).alias("_original"),
+    )
+    is_exact = F.col("_digest") == F.col("_original")
+    copies = materialise(
+        lookup(digests, materialise(originals), keys, "inner", null_safe=True)
+        .where(F.col(position) != F.col("first_position"))
+        .select(*keys, position, "first_position", is_exact.alias("is_exact"))
     )
     numbered = with_preceding(copies, "first_position", [position], sums={"copy_no": F.lit(1)})
     return numbered.withColumn("copy_no", F.col("copy_no") + 2)

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.text import MISSING_TOKENS, null_tokens
 from tallyhouse.operators.frames import flatten, quoted
+from tallyhouse.session import once_per_application
 from tallyhouse.sources.csv_text import CSV_DIALECT, split_fields
 
 ARRIVAL_ORDER = "seq"
@@ -50,14 +51,14 @@ class CsvFiles:
         records = with_arrival_order(reader.csv(self.path, schema))
         too_long = F.size(split_fields(F.col(_RAGGED_RECORD))) > len(names)
         complaint = F.format_string("CSV record starting with %s is too long", quoted(names[0]))
-        return records.where(F.when(too_long, F.raise_error(complaint)).otherwise(True)).select(
-            ARRIVAL_ORDER,
-            *(
-                null_tokens(quoted(name), self.missing_tokens).alias(name)
-                for name in names
-                if name != ARRIVAL_ORDER
-            ),
-        )
+        checked = records.where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
+        fields = (_field(name, self.missing_tokens) for name in names if name != ARRIVAL_ORDER)
+        return checked.select(ARRIVAL_ORDER, *fields)
+
+
+@once_per_application
+def _field(name: str, missing_tokens: tuple[str, ...]) -> Column:
+    return null_tokens(quoted(name), missing_tokens).alias(name)
 
 
 @dataclass(frozen=True)
