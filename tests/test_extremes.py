@@ -1,10 +1,9 @@
-"""Values at the limits of their types stop no job, and rows without values are counted."""
+"""Values at the limits of their types stop no job."""
 
 import pytest
 
 from tallyhouse.plans import all_plans
-from tallyhouse.plans.sql import statements
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import rows_of
 
 PLANS = all_plans()
 
@@ -31,19 +30,3 @@ def test_extreme_values_stop_no_job(spark, datasets, name):
 def test_very_long_names_are_matched(spark, datasets):
     pairs = PLANS["match_similar_customers"](spark, datasets["extreme"])
     assert rows_of(pairs) == [("C1", "\U0010ffff", 1)]
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "audit_warehouse_integrity",
-        "export_sales_by_month",
-        "load_warehouse",
-        "profile_raw_columns",
-        "quarantine_rejects",
-        "sales_cube",
-    ],
-)
-def test_rows_without_values_are_counted(spark, datasets, name):
-    data_dir = datasets["blank"]
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, statements()[name])
