@@ -4,15 +4,15 @@
 fails, since the table also holds earlier sales; :func:`validate_by_scope` tells the cases apart.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import add_sums, exact_sum, merge_sums, sum_or_zero, sum_value
-from tallyhouse.operators.frames import aggregate_per_label
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.reconcile import TOTAL_PLACES, reconcile, tally_keys, with_verdict
 
+_COUNTS = ("source_rows", "stored_rows", "duplicate_keys")
+_TOTALS = ("source_total", "stored_total")
 _REPORT_NAMES = {
     "source_rows": "source_valid_rows",
     "stored_rows": "warehouse_rows",
@@ -53,29 +53,38 @@ def validate_by_scope(sales: DataFrame, before: DataFrame, after: DataFrame) ->
             *(exact_sum(F.col(f"{side}_amount")).alias(f"{side}_total") for side in sides),
         )
     )
-    comparisons = {
-        "whole_table": _figures(F.lit(True), "after"),
-        "batch_keys": _figures(F.col("offered_rows") > 0, "after"),
-        "new_keys": _figures(F.col("before_rows") == 0, "after"),
-        "blind_append": _figures(F.lit(True), "before", "offered"),
-    }
-    figures = aggregate_per_label(kinds, "comparison", comparisons)
+    after_load = F.col("after_rows"), F.col("after_total")
+    appended = (
+        F.col("before_rows") + F.col("offered_rows"),
+        add_sums(F.col("before_total"), F.col("offered_total")),
+    )
+    comparisons = F.array(
+        _comparison("whole_table", F.lit(True), *after_load),
+        _comparison("batch_keys", F.col("offered_rows") > 0, *after_load),
+        _comparison("new_keys", F.col("before_rows") == 0, *after_load),
+        _comparison("blind_append", F.lit(True), *appended),
+    )
+    # One row of nulls makes every comparison appear even if there are no orders at all.
+    figures = (
+        union_all([kinds, sales.sparkSession.range(0, 1, 1, 1)])
+        .select(F.inline(comparisons))
+        .groupBy("comparison")
+        .agg(
+            *(sum_or_zero(F.col(name)).alias(name) for name in _COUNTS),
+            *(sum_value(merge_sums(F.col(name)), TOTAL_PLACES).alias(name) for name in _TOTALS),
+        )
+    )
     return as_report(with_verdict(figures), "comparison")
 
 
-def _figures(scope: Column, *stored_sides: str) -> dict[str, Column]:
-    """Aggregates that set the offered orders within ``scope`` against the given sides together."""
-
-    def total(*sides: str) -> Column:
-        sums = (merge_sums(F.when(scope, F.col(f"{side}_total"))) for side in sides)
-        return sum_value(reduce(add_sums, sums), TOTAL_PLACES)
-
+def _comparison(name: str, scope: Column, stored_copies: Column, stored_total: Column) -> Column:
+    """What one kind of order adds to a comparison's figures: nothing, unless it is in ``scope``."""
     orders = F.when(scope, F.col("orders"))
-    copies = sum(F.col(f"{side}_rows") for side in stored_sides)
-    return {
-        "source_rows": sum_or_zero(orders * F.col("offered_rows")),
-        "stored_rows": sum_or_zero(orders * copies),
-        "duplicate_keys": sum_or_zero(F.when(copies > 1, orders)),
-        "source_total": total("offered"),
-        "stored_total": total(*stored_sides),
-    }
+    return F.struct(
+        F.lit(name).alias("comparison"),
+        (orders * F.col("offered_rows")).alias("source_rows"),
+        (orders * stored_copies).alias("stored_rows"),
+        F.when(stored_copies > 1, orders).alias("duplicate_keys"),
+        F.when(scope, F.col("offered_total")).alias("source_total"),
+        F.when(scope, stored_total).alias("stored_total"),
+    )
