@@ -1,8 +1,9 @@
 """Starting a Spark session and keeping it busy."""
 
 import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -37,6 +38,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    original = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, original)
+
+
 def once_per_application(build: Callable) -> Callable:
     """``functools.cache`` for results that live in the running JVM, such as column expressions."""
     cached = functools.cache(lambda context, *arguments: build(*arguments))

@@ -44,7 +44,7 @@ def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
     the application ends.
     """
     spark = rows.sparkSession
-    path = path or _application_folder(shared_root(spark)).path(uuid.uuid4().hex)
+    path = path or application_folder(spark).path(uuid.uuid4().hex)
     rows.write.options(**_QUICK_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -55,6 +55,11 @@ def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *actions)
 
 
+def application_folder(spark: SparkSession) -> OwnedFolder:
+    """A folder in the shared folder that is removed when the application ends."""
+    return _application_folder(shared_root(spark))
+
+
 @once_per_application
 def _application_folder(root: str) -> OwnedFolder:
     folder = OwnedFolder(SparkSession.active(), f"{root}/tallyhouse", "intermediate")
