@@ -44,11 +44,14 @@ def map_slices(
 
 
 def map_shards(
-    rows: DataFrame, shard_count: int, compute: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    task_count: int | None = None,
 ) -> DataFrame:
     """The rows that ``compute`` returns for all rows of each ``shard``, numbered from 0.
 
-    The caller bounds a shard's size. Each has a task of its own, because the work on a shard far
+    The caller bounds a shard's size. Give a ``task_count`` where the work on a shard far
     outweighs its bytes, which is all that adaptive execution would go by.
     """
     schema, to_batch = _prepare(schema)
@@ -56,7 +59,8 @@ def map_shards(
     def run(table: pa.Table) -> pa.Table:
         return pa.Table.from_batches([to_batch(compute(pa.concat_batches(table.to_batches())))])
 
-    return rows.repartitionById(shard_count, "shard").groupBy("shard").applyInArrow(run, schema)
+    dealt = rows.repartitionById(task_count, "shard") if task_count else rows
+    return dealt.groupBy("shard").applyInArrow(run, schema)
 
 
 def _prepare(schema: str | StructType) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:

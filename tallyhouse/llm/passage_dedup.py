@@ -239,9 +239,9 @@ def _originals(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     shard = F.pmod(F.hash("anchor"), F.lit(shard_count)).alias("shard")
     found = map_shards(
         segments.select(shard, "doc_id", "start", "content"),
-        shard_count,
         partial(_originals_of_shard, window),
         "doc_id long, start int, end int",
+        task_count=shard_count,
     )
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("originals"))
 
