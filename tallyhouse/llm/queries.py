@@ -9,8 +9,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import byte_bpe, line_dedup, passage_dedup, simhash
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm import (
+    byte_bpe,
+    language_model,
+    line_dedup,
+    packing,
+    passage_dedup,
+    quality,
+    simhash,
+    toxicity,
+    vector_search,
+)
+from tallyhouse.llm.corpus import fold, read_table
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -20,6 +30,66 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def word_tokenizer(folder: str | None = None) -> packing.TokenizerFile:
+    return packing.TokenizerFile(tokenizer_file(WORD_TOKENIZER, folder), end_id=2, word_by_word=True)
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest fixed-point inner product."""
+    fixed_point = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = (
+        read_table(spark, data_dir, "embeddings")
+        .where(vector_search.is_finite("embedding"))
+        .select("vec_id", fixed_point.alias("embedding"))
+    )
+    queries = vectors.where(F.col("vec_id") % 100 == 0)
+    return vector_search.nearest_neighbours(queries, vectors, k=10, skip_own_id=True)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its rule statistics and whether the quality filter keeps it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality.judge_quality(docs, labels).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "anomaly_score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic. A third of the labels are held out for testing."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = fold(3).eqNullSafe(1)
+    _, scores = toxicity.learn_toxicity(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log probability under a model of nine tenths of the corpus."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), fold(10) == 0)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), word_tokenizer(), capacity=4096)
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the decoded bytes."""
     ranks = tokenizer_file(BYTE_RANKS)
