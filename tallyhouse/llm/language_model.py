@@ -66,7 +66,9 @@ class _Vocabulary:
     train_tokens: int
 
 
-def score_documents(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, training: Training = Training()
+) -> DataFrame:
     """Learn from the rows where ``held_out``, a condition on ``doc_id``, is not true; score all.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a
@@ -135,7 +137,7 @@ def _vocabulary(counts: DataFrame, training: Training) -> _Vocabulary:
 
 
 def _encoded(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Each text as word ``ids``, and the ``rare_words`` that the id of the rare class stands for."""
+    """Each text as word ``ids``, and the ``rare_words`` behind the id of the rare class."""
     frequent = texts.sparkSession.sparkContext.broadcast(vocabulary.words)
 
     def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -172,7 +174,8 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, training: Training) -> M
     )
     for step in range(training.mixing_steps):
         shards = dealt.where(F.pmod("lot", F.lit(training.mixing_steps)) == step)
-        change = _mean_change(shards, shard_count, model, training.learning_rate / (step + 1) ** 0.5)
+        rate = training.learning_rate / (step + 1) ** 0.5
+        change = _mean_change(shards, shard_count, model, rate)
         model = replace(model, weights=model.weights + change)
     return model
 

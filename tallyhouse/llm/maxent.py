@@ -82,7 +82,8 @@ class MaxEnt:
         totals = np.zeros(len(edges) - 1)
         texts = np.repeat(np.arange(len(totals)), np.diff(edges))
         for batch in self._batches(ids, edges):
-            chosen = self._softmax(self.weights, batch)[np.arange(len(batch.tokens)), batch.branches]
+            chances = self._softmax(self.weights, batch)
+            chosen = chances[np.arange(len(chances)), batch.branches]
             np.add.at(totals, texts[batch.tokens], np.log10(chosen, dtype=np.float64))
         return totals
 

@@ -188,7 +188,8 @@ def _segments(
     limits = np.maximum(edges[1:] - window + 1, edges[:-1])
     breaks = np.union1d(edges, limits)
     for offset in range(0, len(data) - window + 1, _SCAN_WINDOWS):
-        hashes = _substring_hashes(data[offset : offset + _SCAN_WINDOWS + window - 1], anchor_length)
+        stretch = data[offset : offset + _SCAN_WINDOWS + window - 1]
+        hashes = _substring_hashes(stretch, anchor_length)
         chosen = _sliding_argmin(hashes, window - anchor_length + 1)
         opens = np.concatenate(([True], chosen[1:] != chosen[:-1]))
         low, high = np.searchsorted(breaks, (offset, offset + len(chosen)))

@@ -88,7 +88,9 @@ def judge_quality(
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < threshold))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_good(
+    docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """The documents that :func:`judge_quality` keeps, unchanged and with all their columns.
 
     Rows without an id are left out, and rows that share one are one document.
@@ -167,7 +169,8 @@ def _with_scores(measured: DataFrame, forest: IsolationForest) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
         points = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
-        yield dict(zip(batch.column_names, batch.columns), anomaly_score=shared.value.scores(points))
+        scores = shared.value.scores(points)
+        yield dict(zip(batch.column_names, batch.columns), anomaly_score=scores)
 
     schema = StructType([*measured.schema, StructField("anomaly_score", DoubleType())])
     return map_slices(measured.select("*", _features()), compute, schema)

@@ -25,13 +25,32 @@ from tallyhouse.llm.corpus import fold, read_table
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# What :func:`top_inner_products` returns, in DuckDB's SQL and with no regard for scale.
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 10
+"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def word_tokenizer(folder: str | None = None) -> packing.TokenizerFile:
-    return packing.TokenizerFile(tokenizer_file(WORD_TOKENIZER, folder), end_id=2, word_by_word=True)
+    path = tokenizer_file(WORD_TOKENIZER, folder)
+    return packing.TokenizerFile(path, end_id=2, word_by_word=True)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +86,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = fold(3).eqNullSafe(1)
     _, scores = toxicity.learn_toxicity(docs, labels.where(~held_out))
-    predicted = (F.col("score") >= 0.7).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

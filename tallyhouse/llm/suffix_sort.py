@@ -81,7 +81,7 @@ class SuffixSorter:
             own = order[tied]
             ahead = own + reach
             # A suffix that has run out sorts first, and the shorter of two such ones before.
-            later = np.where(ahead < size, size + ranks[np.minimum(ahead, size - 1)], size - 1 - own)
+            later = np.where(ahead < size, size + ranks.take(ahead, mode="clip"), size - 1 - own)
             _regroup(order, opens, tied, ranks[own] * 2 * size + later)
             ranks[order[tied]] = np.maximum.accumulate(np.where(opens[tied], tied, 0))
             tied, reach = tied[_tied(opens[tied])], 2 * reach

@@ -37,7 +37,8 @@ _DENSE_SHARE = 1 / 250
 def terms_of(words: Words) -> tuple[pa.Array, np.ndarray]:
     """Distinct terms, and for each vocabulary entry the indices of its bare word and its stem."""
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, _STEM_CHARS), "", STEM_MARK)
+    beginnings = pc.utf8_slice_codeunits(bare, 0, _STEM_CHARS)
+    stems = pc.binary_join_element_wise(beginnings, "", STEM_MARK)
     terms = pa.concat_arrays([bare, stems]).dictionary_encode()
     return terms.dictionary, terms.indices.to_numpy().reshape(2, -1)
 
@@ -54,7 +55,8 @@ class Cues:
         lexicons = {name: words.split() for name, words in SEED_LEXICONS.items()} | dict(mined)
         members = [set(lexicons.get(name, ())) for name in LEXICONS]
         terms = sorted(set(further_terms).union(*members))
-        return cls(pa.array(terms), np.array([[term in each for each in members] for term in terms]))
+        membership = [[term in each for each in members] for term in terms]
+        return cls(pa.array(terms), np.array(membership))
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ class Evidence:
         docs, terms = np.divmod(keys, size)
 
         is_hit = ((cue_ids >= 0) & cues.membership.any(axis=1)[cue_ids]).any(axis=0)[words.ids]
-        different = np.unique(forms[0, words.ids[is_hit]] * np.int64(len(texts)) + words.docs[is_hit])
+        hit_words = forms[0, words.ids[is_hit]].astype(np.int64)
+        different = np.unique(hit_words * len(texts) + words.docs[is_hit])
         return cls(
             docs,
             terms,
@@ -124,11 +127,15 @@ def _is_dense(seen: Evidence) -> np.ndarray:
     return seen.hits > _DENSE_SHARE * seen.n_words
 
 
+def _is_calm(seen: Evidence) -> np.ndarray:
+    return ~_is_dense(seen) & (sum(seen.pattern_hits.values()) == 0)
+
+
 VOTERS = (
     *map(_lexicon_voter, LEXICONS),
     *map(_pattern_voter, PATTERNS),
     Voter("repeated_abuse", 1, lambda seen: _is_dense(seen) & (seen.hits >= 2)),
     Voter("varied_abuse", 1, lambda seen: _is_dense(seen) & (seen.variety >= 3)),
     Voter("one_stray_word", 0, lambda seen: seen.variety == 1),
-    Voter("little_abuse", 0, lambda seen: ~_is_dense(seen) & (sum(seen.pattern_hits.values()) == 0)),
+    Voter("little_abuse", 0, _is_calm),
 )

@@ -40,4 +40,6 @@ def rank_file() -> str:
 def plain_tiktoken(rank_file) -> tiktoken.Encoding:
     entries = map(bytes.split, Path(rank_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )

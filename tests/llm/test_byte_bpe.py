@@ -45,7 +45,8 @@ def test_odd_rows_encode_as_tiktoken_does_and_decode_to_their_bytes(
 def test_decoding_keeps_part_of_a_character_and_nulls(spark, rank_file, plain_tiktoken):
     first_half = packed(plain_tiktoken.encode_ordinary("😀")[:1])
     rows = spark.createDataFrame([(first_half, 1), (None, 2)], "ids binary, decoded int")
-    assert_same_rows(byte_bpe.decode(rows, rank_file), [(first_half, b"\xf0\x9f\x98"), (None, None)])
+    decoded = byte_bpe.decode(rows, rank_file)
+    assert_same_rows(decoded, [(first_half, b"\xf0\x9f\x98"), (None, None)])
 
 
 def test_an_empty_table_has_no_tokens(spark, rank_file):

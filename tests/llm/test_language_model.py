@@ -47,7 +47,8 @@ def test_odd_rows_over_many_shards_and_a_mostly_rare_vocabulary(spark):
 
 def test_without_gradient_steps_the_model_is_the_unigram_model(spark):
     training = Training(frequent_words=40, hash_bits=10, mixing_steps=1, learning_rate=0)
-    for row in score_documents(documents(spark, ODD_ROWS), F.col("doc_id") == 6, training).collect():
+    result = score_documents(documents(spark, ODD_ROWS), F.col("doc_id") == 6, training)
+    for row in result.collect():
         assert row.score == pytest.approx(row.base_score, rel=1e-5)
 
 

@@ -54,7 +54,8 @@ def test_odd_rows_and_exact_lengths_match_brute_force(spark):
 @pytest.mark.parametrize("window", [12, 100])
 def test_crowded_anchors_are_split_without_changing_the_result(spark, window):
     draw, common = random.Random(window), prose(0, 30)[: window - 3]
-    rows = [(n, prose(n, 3) + "".join(draw.choices("ab", k=6)).join([common] * 2)) for n in range(150)]
+    gaps = ["".join(draw.choices("ab", k=6)) for _ in range(150)]
+    rows = [(n, prose(n, 3) + common + gap + common) for n, gap in enumerate(gaps)]
     rows += [(n, prose(5, 40)) for n in range(150, 250)]
     found = find_repeats(documents(spark, rows), window, shard_bytes=window**2 * 4)
     assert_same_rows(found, brute_force(by_id(rows), window))
@@ -64,7 +65,8 @@ def test_removal_keeps_characters_whole_and_drops_only_emptied_documents(spark):
     passage = prose(9, 40)
     rows = [(1, f"é{passage}é"), (2, f"©{passage}è"), (3, passage), (4, None), (5, "")]
     result = remove_repeats(documents(spark, rows)).select("doc_id", "text", "n_chars")
-    assert_same_rows(result, [(*rows[0], len(passage) + 2), (2, "©è", 2), (4, None, None), (5, "", 0)])
+    expected = [(*rows[0], len(passage) + 2), (2, "©è", 2), (4, None, None), (5, "", 0)]
+    assert_same_rows(result, expected)
 
 
 def test_an_empty_table_has_no_repeats(spark):

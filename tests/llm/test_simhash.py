@@ -40,7 +40,7 @@ def test_every_close_pair_has_a_key_whose_chain_stays_within_budget(distance):
 
 
 @pytest.mark.parametrize("max_distance, tile_rows", [(3, 1024), (3, 4), (5, 16)])
-def test_odd_rows_and_a_large_group_of_near_copies_match_brute_force(spark, max_distance, tile_rows):
+def test_odd_rows_and_a_crowd_of_near_copies_match_brute_force(spark, max_distance, tile_rows):
     draw, words, rows = random.Random(0), prose(0, 150).split(), list(ODD_ROWS)
     for doc_id in range(100, 500):
         changed = set(draw.sample(range(len(words)), draw.randint(0, 3)))

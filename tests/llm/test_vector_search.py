@@ -32,7 +32,8 @@ def brute_force(asked, rows, k, metric):
 @pytest.mark.parametrize("metric, kind", [(InnerProduct, "int"), (SquaredEuclidean, "double")])
 def test_many_pages_with_ties_and_a_hot_vector_match_brute_force(spark, metric, kind):
     draw, unit = random.Random(1), 1 if kind == "int" else 0.25
-    rows = [(n, [unit * draw.randint(-4, 4) for _ in range(draw.choice([0, 3, 6, 6]))]) for n in range(600)]
+    widths = enumerate(draw.choices([0, 3, 6, 6], k=600))
+    rows = [(n, [unit * draw.randint(-4, 4) for _ in range(width)]) for n, width in widths]
     rows += [(n, [4 * unit] * 6) for n in range(600, 900)]
     asked, everything = vectors(spark, rows[::3], kind), vectors(spark, rows, kind)
     found = nearest_neighbours(asked, everything, 5, metric, skip_own_id=True, page_components=1500)
