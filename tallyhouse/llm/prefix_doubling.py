@@ -79,28 +79,39 @@ def suffix_array(suffixes: DataFrame) -> DataFrame:
     equal_ranks = F.zip_with("ranks", "previous.ranks", lambda ours, theirs: ours == theirs)
     levels = F.zeroifnull(F.array_size(F.filter(equal_ranks, lambda equal: equal)))
     neighbours = with_previous(entries, [], ["ranks"], PLACE).withColumn("levels", levels)
+    return stored(_with_common_prefixes(neighbours, suffixes).select(*entries.columns, "lcp"))
 
-    # With k equal ranks, two suffixes share from 2^(k-1) to under 2^k symbols. The lower bits of
-    # that number are found from the highest down, and only for the pairs that have them.
-    neighbours = neighbours.withColumn("lcp", F.floor(F.pow(2, F.col("levels") - 1)).cast("int"))
-    most_levels = neighbours.agg(F.max("levels")).first()[0] or 0
-    pairs = neighbours.limit(0)
-    for level in range(most_levels - 2, -1, -1):
-        joining = neighbours.where(F.col("levels") == level + 2)
-        pairs = _extended(pairs.unionByName(joining), suffixes, level)
-    exact = pairs.unionByName(neighbours.where(F.col("levels") < 2))
-    return stored(exact.drop("previous", "levels"))
-
-
-def _extended(pairs: DataFrame, suffixes: DataFrame, level: int) -> DataFrame:
-    """Add 2^level to ``lcp`` where both suffixes go on with that many equal symbols."""
-    blocks = suffixes.where(F.col("length") >= 2**level).select(*PLACE, F.col("ranks")[level])
-    key = ["block_doc_id", "block_position"]
-
-    def with_block(rows: DataFrame, start: Column, name: str) -> DataFrame:
-        place = dict(zip(key, (start["doc_id"], start["position"] + F.col("lcp"))))
-        return lookup(rows.withColumns(place), blocks.toDF(*key, name), key).drop(*key)
-
-    both = with_block(with_block(pairs, F.struct(*PLACE), "ours"), F.col("previous"), "theirs")
-    gain = F.when(F.col("ours") == F.col("theirs"), 2**level).otherwise(0)
-    return both.withColumn("lcp", F.col("lcp") + gain).drop("ours", "theirs")
+
+def _with_common_prefixes(neighbours: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """Add ``lcp`` to entries that have their ``previous`` one and the ``levels`` of equal rank.
+
+    Two neighbours that are still neighbours one symbol later part at the same place, so only the
+    last pair of such a chain is compared. That takes O(n log n) comparisons in all (Kärkkäinen,
+    Manzini and Puglisi, 2009).
+    """
+    backwards = Window.partitionBy("doc_id").orderBy(F.desc("position"))
+    position, theirs, levels = F.col("position"), F.col("previous"), F.col("levels")
+
+    def pair(shift: int) -> Column:
+        return F.array(position + shift, theirs["doc_id"], theirs["position"] + shift)
+
+    is_chained = F.lag(pair(0)).over(backwards).eqNullSafe(pair(1))
+    # With k equal ranks, two different suffixes share from 2^(k-1) to under 2^k symbols.
+    least = F.pow(2, levels - 1).cast("int")
+    probes = (
+        neighbours.select(*PLACE, "previous", "levels", is_chained.alias("is_chained"))
+        .where((levels > 1) & ~F.col("is_chained"))
+        .withColumn("offset", F.explode(F.sequence(least, 2 * least - 1)))
+    )
+    key, symbols = ["at_doc_id", "at_position"], suffixes.select(*PLACE, F.col("ranks")[0])
+    for name, start in (("ours", F.struct(*PLACE)), ("theirs", theirs)):
+        place = dict(zip(key, (start["doc_id"], start["position"] + F.col("offset"))))
+        probes = lookup(probes.withColumns(place), symbols.toDF(*key, name), key)
+    measured = (
+        probes.where(F.coalesce(F.col("ours") != F.col("theirs"), F.lit(True)))
+        .groupBy(*PLACE)
+        .agg(F.min("offset").alias("measured"))
+    )
+    known = F.when(levels < 2, levels).otherwise(F.col("measured"))
+    parting = F.last(position + known, ignorenulls=True).over(backwards)
+    return neighbours.join(measured, list(PLACE), "left").withColumn("lcp", parting - position)
