@@ -6,16 +6,18 @@ pieces over as few sequences as it can. That takes one shuffle, whatever the cor
 """
 
 import functools
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import filterfalse, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import (
     Columns,
@@ -33,15 +35,20 @@ from tallyhouse.llm.differencing import fill_windows
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _REMEMBERED_WORDS = 2**19
+_REMEMBERED_CHARS = 32
 _WORDS_PER_CALL = 128
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Without the bar, which follows a letter in the names of special tokens.
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.replace("|", "").encode()))
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
     """A local JSON file of the ``tokenizers`` library, and the id that ends each document.
 
-    Set ``word_by_word`` if the tokenizer drops white space and no token spans it. The ids are the
-    same, but each word is then encoded once and remembered, which is several times faster.
+    Set ``word_by_word`` for a BPE with word ends that lower-cases, drops white space and parts
+    letters from punctuation. The ids are the same, but each word is then encoded once and
+    remembered, which is several times faster.
     """
 
     path: str
@@ -105,35 +112,51 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        # No word holds a line break, so as a token of its own it can part the words of one call.
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._separator = self._tokenizer.token_to_id("\n")
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        suffix = self._tokenizer.model.end_of_word_suffix
+        self._ends_word = np.array([token.endswith(suffix) for token in tokens])
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, spellings))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(missing, self._encode_words([spellings[each] for each in missing])):
-            packed[index] = ids
-        room = _REMEMBERED_WORDS - len(self._known)
-        short = (index for index in missing if len(spellings[index]) <= 64)
-        self._known.update((spellings[index], packed[index]) for index in islice(short, room))
-
-        content, edges = flat_bytes(pa.array(packed, pa.binary()))
+        words = Words.of(_spaced_before_punctuation(texts))
+        # Only words of letters are lower-cased here: case affects how accents are composed.
+        given = words.vocabulary
+        folded = pc.if_else(pc.utf8_is_alpha(given), pc.ascii_lower(given), given)
+        spellings = folded.to_numpy(zero_copy_only=False).tolist()
+        content, edges = flat_bytes(pa.array(self._recall(spellings), pa.binary()))
         edges //= TOKEN_ID.itemsize
         lengths = np.diff(edges)
         ids = content.view(TOKEN_ID)[ranges(edges[words.ids], lengths[words.ids])]
         return ids, words.total(lengths)
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            ids = self._ids("\n".join(words[first : first + _WORDS_PER_CALL]) + "\n")
-            start = 0
-            for end in np.flatnonzero(ids == self._separator).tolist():
-                yield ids[start:end].tobytes()
-                start = end + 1
+    def _recall(self, words: list[str]) -> list[bytes]:
+        packed = list(map(self._known.get, words))
+        missing = [word for word, ids in zip(words, packed) if ids is None]
+        plain = list(filter(str.isalpha, missing))
+        fresh = {word: self._ids(word).tobytes() for word in filterfalse(str.isalpha, missing)}
+        for first in range(0, len(plain), _WORDS_PER_CALL):
+            some = plain[first : first + _WORDS_PER_CALL]
+            fresh.update(zip(some, self._encode_plain(some)))
+        short = (entry for entry in fresh.items() if len(entry[0]) <= _REMEMBERED_CHARS)
+        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
+        return [fresh[word] if ids is None else ids for word, ids in zip(words, packed)]
+
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters in one call. Each has one word end, or rarely more."""
+        ids = self._ids(" ".join(words))
+        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * TOKEN_ID.itemsize).tolist()
+        if len(ends) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        content = ids.tobytes()
+        return [content[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def _spaced_before_punctuation(texts: pa.Array) -> pa.Array:
+    data, edges = flat_bytes(texts)
+    marks = np.flatnonzero(_IS_PUNCTUATION.take(data[1:]))
+    cuts = marks[_IS_LETTER[data[marks]]] + 1
+    spaced = binaries(np.insert(data, cuts, ord(" ")), edges + np.searchsorted(cuts, edges))
+    return spaced.view(pa.string())
 
 
 @functools.lru_cache(maxsize=1)

@@ -2,7 +2,10 @@ import struct
 import zlib
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +17,12 @@ from tests.llm.corpora import ODD_ROWS, by_id, documents
 from tests.support.compare import rows_of
 
 
+@pytest.fixture(scope="module")
+def encoders() -> list:
+    definition = Path(queries.word_tokenizer().path).read_text("utf-8")
+    return [packing._encoder(definition, word_by_word) for word_by_word in (False, True)]
+
+
 def tokenised(texts: dict[int, str]) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(queries.word_tokenizer().path)
     encodings = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
@@ -88,3 +97,10 @@ def test_the_query_packs_every_token_with_little_padding(spark, corpus_dir, corp
     filled = assert_whole_and_gapless(pieces, ids, 4096)
     assert all(piece.ids_crc32 == zlib.crc32(expected_ids(piece, ids)) for piece in pieces)
     assert sum(filled.values()) > 0.97 * 4096 * len(filled)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("JaIs't .,=<|>é1İΣ\n\x1c\xa0\u0301\u030c\u0338\u1100\u1161"), min_size=1))
+def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
+    whole, by_word = (encoder.encode(pa.array(texts)) for encoder in encoders)
+    assert all(map(np.array_equal, whole, by_word))
