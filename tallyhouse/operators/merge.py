@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import Names, name_list
 from tallyhouse.operators.joins import keep_known
 from tallyhouse.operators.sizing import estimated_bytes
+from tallyhouse.operators.sketches import screen
 
 # Stored keys are narrowed down before a join if they outweigh the incoming ones this many times.
 _LONG_HISTORY = 20
@@ -26,18 +27,28 @@ def only_new(incoming: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
     return incoming.join(stored.select(*keys), keys, "left_anti")
 
 
-def keys_to_check(batch: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
+def is_long_history(stored: DataFrame, batch: DataFrame, key: str) -> bool:
+    """Whether the stored keys so outweigh the batch's that they should not be shuffled for it."""
+    return estimated_bytes(stored.select(key)) > _LONG_HISTORY * estimated_bytes(batch.select(key))
+
+
+def keys_to_check(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Stored keys among which are all that the batch has too, null included.
 
     Spark can broadcast only the right side of an anti join, so testing a small batch directly
-    against a long history would shuffle every stored key each time. Such a history is first
-    narrowed to the batch's keys: those can be broadcast, and the history is then only scanned.
+    against a long history would shuffle every stored key each time. Such a history is only
+    scanned, through a Bloom filter of the batch, which should be cheap to read again.
     """
-    keys = name_list(key)
-    history, incoming = stored.select(*keys), batch.select(*keys)
-    if estimated_bytes(history) <= _LONG_HISTORY * estimated_bytes(incoming):
-        return history
-    return keep_known(history, incoming.distinct(), keys, null_safe=True)
+    return _narrowed(stored.select(key), batch, key)
+
+
+def rows_of_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key the batch has, found as in :func:`keys_to_check`."""
+    return keep_known(_narrowed(stored, batch, key), batch.select(key).distinct(), key)
+
+
+def _narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    return screen(stored, batch, key) if is_long_history(stored, batch, key) else stored
 
 
 def add_totals(stored: DataFrame, incoming: DataFrame, key: Names) -> DataFrame:

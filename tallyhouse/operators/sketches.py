@@ -16,6 +16,10 @@ _REGISTER_BITS = 14
 # Four keys per 64-bit word, five bits each: about 0.6 percent false positives.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
+# A filter that is broadcast has at most 64 MB of words. With eight keys in each, 3 percent of all
+# other keys pass it.
+_MAX_SCREEN_WORDS = 2**23
+MAX_SCREEN_KEYS = 8 * _MAX_SCREEN_WORDS
 
 
 def distinct_sketches(rows: DataFrame, keys: Sequence[str], by: Names) -> DataFrame:
@@ -60,8 +64,7 @@ def bloom_table(rows: DataFrame, key: str) -> DataFrame:
     a join, and never has to fit on one machine.
     """
     word_count = max(1, math.ceil(rows.count() / _KEYS_PER_WORD))
-    words = rows.groupBy(_word_number(key, word_count).alias("word_no"))
-    return words.agg(F.bit_or(_key_bits(key)).alias("word"), F.lit(word_count).alias("word_count"))
+    return _bloom_words(rows, key, word_count).withColumn("word_count", F.lit(word_count))
 
 
 def probe_bloom_table(rows: DataFrame, words: DataFrame, key: str, flag: str) -> DataFrame:
@@ -74,6 +77,29 @@ def probe_bloom_table(rows: DataFrame, words: DataFrame, key: str, flag: str) ->
     )
 
 
+def screen(
+    rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_SCREEN_KEYS
+) -> DataFrame:
+    """The rows whose key, null included, is in ``wanted``, and a few others. Nothing is shuffled.
+
+    A Bloom filter of ``wanted``, which is read twice, is broadcast if it has at most ``max_keys``
+    rows. Beyond that all rows are returned.
+    """
+    key_count = wanted.count()
+    if key_count > max_keys:
+        return rows
+    # Empty words take no room, so a few keys are spread thinly and let next to nothing else pass.
+    word_count = min(8 * key_count + 1, _MAX_SCREEN_WORDS)
+    words = F.broadcast(_bloom_words(wanted, key, word_count).toDF("_word_no", "_word"))
+    has_bits = F.col("_word").bitwiseAND(_key_bits(key)) == _key_bits(key)
+    return rows.join(words, [F.col("_word_no") == _word_number(key, word_count), has_bits], "semi")
+
+
+def _bloom_words(rows: DataFrame, key: str, word_count: int) -> DataFrame:
+    words = rows.groupBy(_word_number(key, word_count).alias("word_no"))
+    return words.agg(F.bit_or(_key_bits(key)).alias("word"))
+
+
 def _word_number(key: str, word_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(word_count))
 
