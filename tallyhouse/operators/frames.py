@@ -34,7 +34,7 @@ def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
 
 
-def labelled(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def labelled(name: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """All rows of all frames, each with its frame's key in a leading column ``name``."""
     return union_all(rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items())
 

@@ -61,8 +61,13 @@ class RetailData:
 
     def copy_of_warehouse(self) -> TableStore:
         """A new warehouse in the shared scratch folder that starts with the stored tables' rows."""
+        root = scratch_path(self.spark, "warehouse")
+        if self._warehouse.tables:
+            with TableStore(self.spark, root).transaction() as changes:
+                for table in STORED_TABLES.values():
+                    changes.copy(table, self._warehouse)
         copies = {table: self.path(stored) for stored, table in STORED_TABLES.items()}
-        return open_warehouse(self.spark, scratch_path(self.spark, "warehouse"), copies)
+        return open_warehouse(self.spark, root, copies)
 
     @cached_property
     def _warehouse(self) -> Snapshot:

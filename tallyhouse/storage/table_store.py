@@ -9,18 +9,25 @@ up each table, and readers follow the newest commit::
 
 Nothing is overwritten, so a load that stops at any point leaves the previous state intact and
 can simply be started again. There is one writer at a time.
+
+A stream that changes a few rows of a large table writes only those, as a *patch*. Readers see the
+newest row of each key, and compaction folds the patches into the table.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import takewhile
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.dedupe import keep_first
+from tallyhouse.operators.frames import Names, labelled, name_list
+from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.sizing import task_count
 from tallyhouse.storage.folder import Folder, OwnedFolder
 
@@ -55,6 +62,10 @@ class Snapshot:
         """A table's folders: relative to the store's root, or URIs for the files of a copy."""
         return self._state["folders"][table]
 
+    def patches(self, table: str) -> list[str]:
+        """The folders of a table's patches, oldest first."""
+        return self._state["patches"].get(table, {}).get("folders", [])
+
     def last_batch(self, stream: str) -> int:
         """The id of the newest micro-batch that ``stream`` has committed, or -1."""
         return self._state["batches"].get(stream, -1)
@@ -65,21 +76,53 @@ class Snapshot:
         if partitions is not None:
             wanted = {f"{_PARTITION}={value}" for value in partitions}
             folders = [folder for folder in folders if _last_name(folder) in wanted]
-        return self._read_folders(table, folders)
+        rows = self._read_folders(table, folders)
+        if patches := self.patches(table):
+            changed = self._newest(table, [], patches)
+            return upsert(rows, changed, self._key(table)).select(rows.columns)
+        return rows
+
+    def read_part(self, table: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``narrow(read(table))`` for a filter on the key, applied before patches are merged."""
+        if not self.patches(table):
+            return narrow(self.read(table))
+        return self._newest(table, self.folders(table), self.patches(table), narrow)
+
+    def read_unmerged(self, table: str) -> DataFrame:
+        """A table's rows and those that patches have superseded, at the cost of a scan."""
+        return self._read_folders(table, self.folders(table) + self.patches(table))
 
     def written_since(self, earlier: "Snapshot", table: str) -> DataFrame:
         """The rows in files that ``earlier`` does not have. Only these can be new or changed."""
+        if self.patches(table) or earlier.patches(table):
+            return self.read(table)
         shared = set(earlier.folders(table))
         folders = [folder for folder in self.folders(table) if folder not in shared]
         return self._read_folders(table, folders)
 
+    def _key(self, table: str) -> list[str]:
+        return self._state["patches"][table]["key"]
+
+    def _newest(
+        self,
+        table: str,
+        folders: list[str],
+        patches: list[str],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        layers = (self._read_folders(table, each) for each in (folders, *([p] for p in patches)))
+        rows = narrow(labelled("_layer", dict(enumerate(layers))))
+        return keep_first(rows, self._key(table), [F.desc("_layer")]).drop("_layer")
+
+    def _uris(self, folders: list[str]) -> list[str]:
+        return [each if urlparse(each).scheme else self._store.root.path(each) for each in folders]
+
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         schema = self.schema(table)
         if not folders:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*columns).limit(0)
-        paths = (each if urlparse(each).scheme else self._store.root.path(each) for each in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*self._uris(folders))
 
 
 class Transaction(Snapshot):
@@ -103,6 +146,14 @@ class Transaction(Snapshot):
         elif self.schema(table) != schema:
             raise ValueError(f"{table} exists as {self.schema(table).simpleString()}")
 
+    def copy(self, table: str, source: Snapshot) -> None:
+        """Make a table a copy of another store's, whose files it shares and only ever reads."""
+        self._state["schemas"][table] = source.schema(table).jsonValue()
+        self._state["folders"][table] = source._uris(source.folders(table))
+        self._state["patches"].pop(table, None)
+        if patches := source.patches(table):
+            self._set_patches(table, source._key(table), source._uris(patches))
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
         folder = self._write(table, rows)
@@ -112,8 +163,15 @@ class Transaction(Snapshot):
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows, which may be computed from the old ones, and return it."""
         self._state["folders"][table] = [self._write(table, rows)]
+        self._state["patches"].pop(table, None)
         return self.read(table)
 
+    def patch(self, table: str, rows: DataFrame, key: Names) -> DataFrame:
+        """Upsert ``rows``, one per non-null ``key``, by writing only them, and return them."""
+        folder = self._write(table, rows)
+        self._set_patches(table, name_list(key), [*self.patches(table), folder])
+        return self._read_folders(table, [folder])
+
     def replace_partitions(self, table: str, rows: DataFrame, by: str) -> None:
         """Replace the partitions, by a date or integer column, that ``rows`` has rows for."""
         # Ranges give each task few partitions to write, and a huge partition several tasks.
@@ -124,7 +182,13 @@ class Transaction(Snapshot):
         self._state["folders"][table] = kept + [f"{folder}/{name}" for name in sorted(replaced)]
 
     def compact(self, table: str, small_bytes: int = 128 * 2**20) -> None:
-        """Rewrite the small folders that frequent appends leave behind as one. No row changes."""
+        """Rewrite the small folders that frequent appends leave behind as one. No row changes.
+
+        Small patches are merged likewise. All are folded in once they are half the table's size,
+        so that the cost of rewriting it is in proportion to the changes.
+        """
+        if self.patches(table):
+            self._compact_patches(table, small_bytes)
         small = [
             folder
             for folder in self.folders(table)
@@ -140,6 +204,21 @@ class Transaction(Snapshot):
         """Record that this commit holds the output of a stream's micro-batch."""
         self._state["batches"][stream] = batch_id
 
+    def _compact_patches(self, table: str, small_bytes: int) -> None:
+        def size(*folders: str) -> int:
+            return sum(Folder(self.spark, uri).size("") for uri in self._uris(folders))
+
+        patches = self.patches(table)
+        recent = list(takewhile(lambda each: size(each) < small_bytes, reversed(patches)))[::-1]
+        if 2 * size(*patches) >= size(*self.folders(table)):
+            self.replace(table, self.read(table))
+        elif len(recent) > 1:
+            merged = self._write(table, self._newest(table, [], recent))
+            self._set_patches(table, self._key(table), [*patches[: -len(recent)], merged])
+
+    def _set_patches(self, table: str, key: list[str], folders: list[str]) -> None:
+        self._state["patches"][table] = {"key": key, "folders": folders}
+
     def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = OwnedFolder(self.spark, self._store.root.path(table), "load")
         self.written.append(folder)
@@ -204,7 +283,8 @@ class TableStore:
         newest = self.snapshot()
         unused = []
         for table in newest.tables:
-            used = {"/".join(folder.split("/")[:2]) for folder in newest.folders(table)}
+            needed = newest.folders(table) + newest.patches(table)
+            used = {"/".join(folder.split("/")[:2]) for folder in needed}
             unused += {f"{table}/{name}" for name in self.root.names(table)} - used
         return sorted(map(self.root.path, unused))
 
@@ -220,9 +300,8 @@ class TableStore:
         return self._known_version
 
     def _read_state(self, version: int) -> dict:
-        if version == 0:
-            return {"schemas": {}, "folders": {}, "batches": {}}
-        return json.loads(self.root.read_text(_commit_file(version)))
+        empty = {"schemas": {}, "folders": {}, "patches": {}, "batches": {}}
+        return empty | json.loads(self.root.read_text(_commit_file(version))) if version else empty
 
     def _commit(self, version: int, state: dict) -> None:
         draft = f"{_COMMITS}/_draft-{uuid.uuid4().hex}"

@@ -123,3 +123,28 @@ def test_rows_written_since_an_earlier_state(spark, store):
     with store.transaction() as changes:
         changes.append("a", spark.range(7, 8))
     assert rows_of(store.snapshot().written_since(earlier, "a")) == [(7,)]
+
+
+def test_patches_write_only_their_rows_and_are_folded_in_once_large(spark, store, tmp_path):
+    def rows(start: int, end: int, value: int):
+        return spark.range(start, end, 1, 1).withColumn("value", F.lit(value))
+
+    def totals(table) -> list[tuple]:
+        return rows_of(table.groupBy("value").count())
+
+    store.create_tables({"keyed": "id bigint, value int"})
+    with store.transaction() as changes:
+        changes.append("keyed", rows(0, 10_000, 0))
+        changes.patch("keyed", rows(9_998, 10_002, 1), "id")
+        changes.patch("keyed", rows(9_999, 10_001, 2), "id")
+    expected, patched = [(0, 9_998), (1, 2), (2, 2)], store.snapshot()
+    assert totals(patched.read("keyed")) == expected and store.unused_folders() == []
+    assert rows_of(patched.read_part("keyed", lambda part: part.where("id = 9999"))) == [(9999, 2)]
+    with TableStore(spark, str(tmp_path / "copy")).transaction() as changes:
+        changes.copy("keyed", patched)
+        changes.compact("keyed")
+        assert totals(changes.read("keyed")) == expected and len(changes.patches("keyed")) == 1
+        changes.patch("keyed", rows(0, 9_998, 3), "id")
+        changes.compact("keyed")
+        assert totals(changes.read("keyed")) == [*expected[1:], (3, 9_998)]
+        assert changes.patches("keyed") == []
