@@ -1,15 +1,17 @@
 """How good the feeds are: where rows are lost, which rules they break, and when."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date, plausible
-from tallyhouse.functions.text import fold, map_aliases, strip
-from tallyhouse.functions.totals import sum_or_zero
+from tallyhouse.functions.text import MISSING_TOKENS, fold, map_aliases, null_tokens, strip
+from tallyhouse.functions.totals import exact_totals, row_count, sum_or_zero
 from tallyhouse.operators.frames import aggregate_per_label, filter_computed, labelled, union_all
 from tallyhouse.operators.ordered import percentile_place
 from tallyhouse.operators.profile import profile_columns
-from tallyhouse.operators.reconcile import control_total
+from tallyhouse.operators.reconcile import TOTAL_PLACES
 from tallyhouse.operators.rules import count_failures
 from tallyhouse.operators.sampling import sample_per_group
 from tallyhouse.retail import policy
@@ -35,6 +37,8 @@ from tallyhouse.retail.orders import (
 from tallyhouse.retail.schema import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, RECEIPT_FIELDS
 from tallyhouse.storage.scratch import materialise
 
+_DEFAULTS = {"province": policy.UNKNOWN, "email": policy.UNKNOWN_EMAIL, "category": policy.UNKNOWN}
+
 
 def outcome_funnel(feeds: Feeds) -> DataFrame:
     """One row per outcome of a raw order row, with its count, its share and the net sales.
@@ -42,10 +46,12 @@ def outcome_funnel(feeds: Feeds) -> DataFrame:
     The outcomes are ``duplicate``, the four reject reasons and ``accepted``. All six always
     appear, and their counts add up to the rows of the feed.
     """
-    judged = (
-        judge_feeds(feeds)
-        .groupBy(outcome().alias("judged_as"))
-        .agg(F.count("*").alias("rows"), control_total(amount_if_accepted()).alias("net"))
+    judged = exact_totals(
+        judge_feeds(feeds).withColumn("amount", amount_if_accepted()),
+        [outcome().alias("judged_as")],
+        {"net": F.col("amount")},
+        TOTAL_PLACES,
+        rows=row_count(),
     )
     tallies = union_all([judged, feeds.orders.agg(F.count("*").alias("received"))])
     received = F.sum("received")
@@ -103,7 +109,11 @@ def profile_feeds(feeds: Feeds) -> DataFrame:
 
 
 def cleaning_effects(feeds: Feeds) -> DataFrame:
-    """Per raw column, how many values cleaning rewrites, fills with a default, or gives up on."""
+    """Per raw column, how many values cleaning rewrites, fills with a default, or gives up on.
+
+    A value is filled if it was missing or blank and got the column's default. It is given up if it
+    was a real one and ended as null or as that default.
+    """
     tables = {
         "raw_orders": (feeds.orders, ORDER_FIELDS, standardise_orders),
         "raw_customers": (feeds.customers, CUSTOMER_FIELDS, standardise_customers),
@@ -113,22 +123,29 @@ def cleaning_effects(feeds: Feeds) -> DataFrame:
     for table, (raw, fields, standardise) in tables.items():
         rows = standardise(raw.withColumns({f"sent_{name}": F.col(name) for name in fields}))
         types = dict(rows.dtypes)
-        effects = {name: _effects_on(name, types[name]) for name in fields}
+        tokens = () if table == "raw_products" else MISSING_TOKENS
+        effects = {name: _effects_on(name, types[name], tokens) for name in fields}
         counted[table] = aggregate_per_label(rows, "column_name", effects)
     return labelled("table_name", counted)
 
 
-def _effects_on(name: str, data_type: str) -> dict[str, Column]:
+def _effects_on(name: str, data_type: str, missing_tokens: Sequence[str]) -> dict[str, Column]:
     sent, cleaned = F.col(f"sent_{name}"), F.col(name)
+    if name == "category":
+        missing_tokens = policy.CATEGORY_PLACEHOLDERS
+    is_real = null_tokens(sent, missing_tokens).isNotNull() & (strip(sent) != "")
+    is_default = (cleaned == _DEFAULTS[name]) if name in _DEFAULTS else F.lit(False)
+    filled = ~is_real & is_default
+    given_up = is_real & (cleaned.isNull() | is_default & (strip(sent) != cleaned.cast("string")))
     if data_type == "double":
-        rewritten = cleaned.isNotNull() & sent.rlike("[^0-9.eE+-]")
+        differs = cleaned.isNotNull() & sent.rlike("[^0-9.eE+-]")
     else:
-        rewritten = sent != cleaned.cast("string")
+        differs = sent != cleaned.cast("string")
     return {
         "row_count": F.count("*"),
-        "rewritten_count": F.count_if(rewritten),
-        "filled_count": F.count_if(sent.isNull() & cleaned.isNotNull()),
-        "nulled_count": F.count_if(sent.isNotNull() & cleaned.isNull()),
+        "rewritten_count": F.count_if(differs & ~filled & ~given_up),
+        "filled_count": F.count_if(filled),
+        "given_up_count": F.count_if(given_up),
     }
 
 

@@ -1,6 +1,6 @@
 """Sales reports on the star schema."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from tallyhouse.analysis.labels import with_category, with_province
 from tallyhouse.functions.dates import iso_month
 from tallyhouse.functions.text import with_default
 from tallyhouse.functions.totals import (
-    add_sums,
-    exact_sum,
-    is_below_share,
-    merge_sums,
+    exact_sums,
+    exact_totals,
+    excess_value,
+    row_count,
     sum_or_zero,
     sum_value,
 )
@@ -77,13 +77,11 @@ def daily_trend(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def best_sellers(facts: DataFrame, products: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` products of each category in each month by net sales; ties go by product id."""
-    monthly = (
-        facts.where(all_present(["order_date", "sales_amount"]))
-        .groupBy(F.trunc("order_date", "month").alias("month"), "product_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            sum_value(exact_sum(F.col("sales_amount"))).alias("net_sales"),
-        )
+    monthly = exact_totals(
+        facts.where(all_present(["order_date", "sales_amount"])),
+        [F.trunc("order_date", "month").alias("month"), "product_id"],
+        {"net_sales": F.col("sales_amount")},
+        order_count=row_count(),
     )
     best = first_rows(
         with_category(monthly, products, "product_name"),
@@ -109,15 +107,13 @@ def customer_value(facts: DataFrame, customers: DataFrame) -> DataFrame:
     The score counts the exact quintile limits that the spend exceeds, so equal spend scores the
     same and the customers need no global rank.
     """
-    purchases = (
-        facts.where(all_present(["order_date", "sales_amount"]))
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            sum_value(exact_sum(F.col("sales_amount"))).alias("net_sales"),
-            F.min("order_date").alias("first_date"),
-            F.max("order_date").alias("last_date"),
-        )
+    purchases = exact_totals(
+        facts.where(all_present(["order_date", "sales_amount"])),
+        ["customer_id"],
+        {"net_sales": F.col("sales_amount")},
+        order_count=row_count(),
+        first_date=(F.min("order_date"), F.min),
+        last_date=(F.max("order_date"), F.max),
     )
     values = materialise(customers.select("customer_id").join(purchases, "customer_id", "left"))
     places = {f"p{percent}": percentile_place(percent) for percent in _QUINTILES}
@@ -155,26 +151,37 @@ def revenue_classes(facts: DataFrame, classes: Mapping[str, int] = REVENUE_CLASS
 
     A product is in the first of ``classes`` whose share the products before it have not reached.
     """
+    own = F.col("own")
     products = materialise(
-        facts.groupBy("product_id")
-        .agg(exact_sum(F.col("sales_amount")).alias("own"))
-        .withColumn("net_sales", sum_value(F.col("own")))
+        exact_sums(facts, ["product_id"], {"own": F.col("sales_amount")})
+        .withColumns({"net_sales": sum_value(own), "excess": excess_value(own)})
         .where(F.col("net_sales") > 0)
+        .select("product_id", "net_sales", F.struct("own.exact", "excess").alias("own"))
     )
+    parts = ("exact", "excess")
     ranked = with_preceding(
         products,
         by=[],
         order=[F.desc("net_sales"), F.desc("own.exact"), "product_id"],
-        sums={"ahead": F.lit(1), "exact": F.col("own.exact"), "excess": F.col("own.excess")},
-    ).withColumn("total", products.agg(merge_sums(F.col("own"))).scalar())
-    before, total = F.struct("exact", "excess"), F.col("total")
+        sums={"ahead": F.lit(1), **{part: own[part] for part in parts}},
+    )
+    whole = products.agg(F.struct(*(F.sum(own[part]).alias(part) for part in parts)))
+    total = F.col("total")
+
+    def value(of_part: Callable[[str], Column]) -> Column:
+        return of_part("exact").cast("double") + of_part("excess")
+
+    def is_below(percent: int) -> Column:
+        return value(lambda part: 100 * F.col(part) - percent * total[part]) < 0
+
     *limited, last = classes
-    fitting = (F.when(is_below_share(before, total, classes[name]), name) for name in limited)
-    return ranked.select(
+    fitting = (F.when(is_below(classes[name]), name) for name in limited)
+    share = value(lambda part: F.col(part) + own[part]) / value(total.getField)
+    return ranked.withColumn("total", whole.scalar()).select(
         "product_id",
         "net_sales",
         (F.col("ahead") + 1).alias("rank_no"),
-        (sum_value(add_sums(before, F.col("own"))) / sum_value(total)).alias("cumulative_share"),
+        share.alias("cumulative_share"),
         F.coalesce(*fitting, F.lit(last)).alias("revenue_class"),
     )
 

@@ -4,49 +4,115 @@ A sum of doubles depends on the order of the rows, so two runs can disagree by a
 rounding. Wherever totals are compared or ranked they are summed as decimals instead.
 """
 
-from pyspark.sql import Column, WindowSpec
+import math
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 _EXACT_TYPE = "decimal(28,6)"
 _EXACT_LIMIT = 1e18
+# Larger amounts are added in bands of this many binary orders, each in a unit of its own.
+_BAND_BITS = 32
+_MANTISSA_BITS = 53
+_UNITS_TYPE = "decimal(38,0)"
+
+# An aggregate over rows, and the aggregate function that merges its results.
+Measure = tuple[Column, Callable[[str], Column]]
 
 
-def sum_or_zero(amount: Column) -> Column:
+def sum_or_zero(amount: Column | str) -> Column:
     """The plain sum of the non-null amounts, or 0 if there are none."""
     return F.zeroifnull(F.sum(amount))
 
 
-def exact_sum(amount: Column) -> Column:
-    """An order-independent sum that can be merged further; read it with :func:`sum_value`.
+def nan_as_null(number: Column) -> Column:
+    return F.nanvl(number, F.lit(None))
+
+
+def row_count(condition: Column | None = None) -> Measure:
+    return F.count("*") if condition is None else F.count_if(condition), sum_or_zero
+
 
-    Field ``exact`` adds the amounts, each rounded half up to six decimals. Field ``excess`` adds
-    those too large for a decimal, so an absurd amount shows in the total and fails no job.
+def exact_sums(
+    rows: DataFrame, /, by: Sequence[Column | str], amounts: Mapping[str, Column], **others: Measure
+) -> DataFrame:
+    """Per group of ``by``, an order-independent sum of each amount, and any other measures.
+
+    A sum can be merged further, and is read with :func:`sum_value`. Its field ``exact`` adds the
+    amounts, each rounded half up to six decimals. Those too large for that are grouped by their
+    size first and listed in ``excess``, one decimal per band, so an absurd amount shows in the
+    total and fails no job. NaN is skipped, like null.
     """
-    fits = F.abs(amount) < _EXACT_LIMIT
-    return _pack(F.sum(F.when(fits, amount).cast(_EXACT_TYPE)), F.sum(F.when(~fits, amount)))
+    bands, partial, merged = [], [], []
+    for name, amount in amounts.items():
+        unit, units = _unit(amount), F.col(f"_{name}_units")
+        in_units = F.when(unit == math.inf, F.signum(amount)).otherwise(amount / unit)
+        bands.append(unit.alias(f"_{name}_unit"))
+        partial += [
+            F.sum(F.when(F.abs(amount) < _EXACT_LIMIT, amount).cast(_EXACT_TYPE)).alias(name),
+            F.sum(in_units.cast(_UNITS_TYPE)).alias(f"_{name}_units"),
+        ]
+        band = F.struct(F.col(f"_{name}_unit").alias("unit"), units.alias("units"))
+        excess = F.collect_list(F.when(units.isNotNull(), band))
+        merged.append(_pack(F.sum(name), excess).alias(name))
+    for name, (of_rows, merge) in others.items():
+        partial.append(of_rows.alias(name))
+        merged.append(merge(name).alias(name))
+    banded = rows.groupBy(*by, *bands).agg(*partial)
+    return banded.groupBy(*banded.columns[: len(by)]).agg(*merged)
+
+
+def exact_totals(
+    rows: DataFrame,
+    /,
+    by: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+    places: int = 6,
+    **others: Measure,
+) -> DataFrame:
+    """The keys, the other measures and then :func:`exact_sums`, read as doubles."""
+    sums = exact_sums(rows, by, amounts, **others)
+    values = (sum_value(F.col(name), places).alias(name) for name in amounts)
+    return sums.select(*sums.columns[: len(by)], *others, *values)
 
 
 def merge_sums(partial: Column, over: WindowSpec | None = None) -> Column:
-    """Add up results of :func:`exact_sum`, per group or over a window."""
-    parts = [F.sum(partial["exact"]), F.sum(partial["excess"])]
-    return _pack(*(part.over(over) if over else part for part in parts))
+    """Add up a few results of :func:`exact_sums`, per group or over a window."""
+    parts = [F.sum(partial["exact"]), F.collect_list(partial["excess"])]
+    exact, excess = (part.over(over) if over else part for part in parts)
+    return _pack(exact, F.flatten(excess))
 
 
 def add_sums(left: Column, right: Column) -> Column:
-    """Add two results of :func:`exact_sum`."""
-    return _pack(left["exact"] + right["exact"], left["excess"] + right["excess"])
+    """Add two results of :func:`exact_sums`."""
+    return _pack(left["exact"] + right["exact"], F.concat(left["excess"], right["excess"]))
 
 
 def sum_value(total: Column, places: int = 6) -> Column:
-    """A result of :func:`exact_sum` as a double, rounded half up to ``places`` decimals."""
-    return F.round(total["exact"], places).cast("double") + total["excess"]
+    """A result of :func:`exact_sums` as a double, rounded half up to ``places`` decimals."""
+    return F.round(total["exact"], places).cast("double") + excess_value(total)
+
+
+def excess_value(total: Column) -> Column:
+    """The absurd amounts of a result of :func:`exact_sums`, added from the largest band down."""
+    bands = total["excess"]
+
+    def band_total(unit: Column) -> Column:
+        own = F.filter(bands, lambda band: band["unit"] == unit)["units"]
+        return F.aggregate(own, F.lit(0).cast(_UNITS_TYPE), lambda a, b: a + b) * unit
+
+    units = F.sort_array(F.array_distinct(bands["unit"]), asc=False)
+    return F.aggregate(units, F.lit(0.0), lambda larger, unit: larger + band_total(unit))
 
 
-def is_below_share(part: Column, whole: Column, percent: int) -> Column:
-    """Whether one result of :func:`exact_sum` is less than ``percent`` of another, exactly."""
-    exact, excess = (100 * part[name] - percent * whole[name] for name in ("exact", "excess"))
-    return sum_value(_pack(exact, excess)) < 0
+def _unit(amount: Column) -> Column:
+    """The power of two that a too large amount is a multiple of; null for any other amount."""
+    size = F.abs(amount)
+    exponent = F.floor(F.log2(size) / _BAND_BITS) * _BAND_BITS - _MANTISSA_BITS
+    is_huge = (size >= _EXACT_LIMIT) & (size < math.inf)
+    return F.when(is_huge, F.pow(2, exponent)).when(size == math.inf, size)
 
 
 def _pack(exact: Column, excess: Column) -> Column:
-    return F.struct(F.zeroifnull(exact).alias("exact"), F.zeroifnull(excess).alias("excess"))
+    return F.struct(F.zeroifnull(exact).alias("exact"), excess.alias("excess"))

@@ -1,41 +1,45 @@
 """Control totals: does a stored table hold what its source delivered?"""
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.totals import exact_sum, sum_value
+from tallyhouse.functions.totals import exact_totals, nan_as_null, row_count
 from tallyhouse.operators.dedupe import key_statistics
 from tallyhouse.operators.frames import Names, name_list, side_by_side, union_all
 
 TOTAL_PLACES = 2
 
 
-def control_total(amount: Column) -> Column:
-    """The order-independent total of the non-null amounts, to the cent; 0 if there are none."""
-    return sum_value(exact_sum(amount), TOTAL_PLACES)
-
-
 def reconcile(source: DataFrame, stored: DataFrame, key: Names, amount: str) -> DataFrame:
     """One row that compares row counts and totals and counts the keys stored more than once.
 
     Counts and totals need no shuffle of rows; only the stored key column is shuffled.
     """
-    total = control_total(F.col(amount))
+
+    def figures_of(side: str, rows: DataFrame) -> DataFrame:
+        amounts, count = {f"{side}_total": F.col(amount)}, {f"{side}_rows": row_count()}
+        return exact_totals(rows, [], amounts, TOTAL_PLACES, **count)
+
     figures = side_by_side(
-        source.agg(F.count("*").alias("source_rows"), total.alias("source_total")),
-        stored.agg(F.count("*").alias("stored_rows"), total.alias("stored_total")),
+        figures_of("source", source),
+        figures_of("stored", stored),
         key_statistics(stored, key).select("duplicate_keys"),
     )
     return with_verdict(figures)
 
 
 def with_verdict(figures: DataFrame) -> DataFrame:
-    """Add ``status``: PASS if rows and totals agree and no key repeats, else FAIL."""
+    """Add ``status``: PASS if rows and totals agree and no key repeats, else FAIL.
+
+    A total that is not finite would hide any difference, and so never passes.
+    """
     agrees = (
         (F.col("source_rows") == F.col("stored_rows"))
         & (F.col("source_total") == F.col("stored_total"))
+        & (F.abs("stored_total") < math.inf)
         & (F.col("duplicate_keys") == 0)
     )
     return figures.withColumn("status", F.when(agrees, "PASS").otherwise("FAIL"))
@@ -48,7 +52,7 @@ def tally_keys(sides: Mapping[str, DataFrame], key: Names, amount: str) -> DataF
     """
     keys = name_list(key)
     stacked = union_all(
-        rows.select(*keys, amount, F.lit(no).alias("side"))
+        rows.select(*keys, nan_as_null(F.col(amount)).alias(amount), F.lit(no).alias("side"))
         for no, rows in enumerate(sides.values())
     )
     measures = []

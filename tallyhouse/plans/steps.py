@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.quality import cleaning_effects
+from tallyhouse.functions.totals import exact_totals, row_count
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import aggregate_per_label, labelled, union_all
 from tallyhouse.operators.joins import keep_known, keep_unknown
-from tallyhouse.operators.reconcile import control_total
+from tallyhouse.operators.reconcile import TOTAL_PLACES
 from tallyhouse.operators.rules import first_failure
 from tallyhouse.retail import cleaning
 from tallyhouse.retail.dataset import RetailData
@@ -121,9 +122,12 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and totals to the cent of the incoming sales and the stored facts, before a load."""
     data = RetailData(spark, data_dir)
     sides = {"source": accepted_sales(data.feeds()), "warehouse": data.read("stored_sales")}
-    totals = [control_total(F.col(name)).alias(name) for name in AMOUNTS]
-    count = F.count("*").alias("row_count")
-    return labelled("side", {side: rows.agg(count, *totals) for side, rows in sides.items()})
+    amounts = {name: F.col(name) for name in AMOUNTS}
+    totals = {
+        side: exact_totals(rows, [], amounts, TOTAL_PLACES, row_count=row_count())
+        for side, rows in sides.items()
+    }
+    return labelled("side", totals)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

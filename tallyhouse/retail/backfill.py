@@ -8,7 +8,7 @@ end state follows from the load rules, and each delivery's report is a running t
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.totals import exact_sum, merge_sums, sum_or_zero, sum_value
+from tallyhouse.functions.totals import exact_sums, merge_sums, row_count, sum_or_zero, sum_value
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.reconcile import TOTAL_PLACES, with_verdict
@@ -19,7 +19,8 @@ from tallyhouse.retail.schema import FACT_SALES, REJECT_FIELDS
 from tallyhouse.retail.validation import as_report
 from tallyhouse.retail.warehouse import load
 from tallyhouse.session import run_together
-from tallyhouse.storage.exports import write_csv_partitions, write_report
+from tallyhouse.storage.exports import write_csv, write_csv_partitions, write_report
+from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.scratch import temporary_tables
 from tallyhouse.storage.table_store import TableStore
 
@@ -27,7 +28,8 @@ from tallyhouse.storage.table_store import TableStore
 def backfill(feeds: Feeds, warehouse: TableStore, output_dir: str) -> DataFrame:
     """Load every ``batch_date`` of the feeds and return one validation report for each.
 
-    The rejects are kept in one folder per delivery, and the reports as one JSON line each.
+    Each delivery has a folder of rejects and one with its report. A run replaces both for the
+    deliveries that it loads, and leaves those of others alone.
     """
     before = warehouse.read(FACT_SALES)
     with temporary_tables(warehouse.spark) as keep:
@@ -45,7 +47,18 @@ def backfill(feeds: Feeds, warehouse: TableStore, output_dir: str) -> DataFrame:
             _offered(judged),
             _stored(before, warehouse.read(FACT_SALES), sales),
         ]
-        return write_report(_running_reports(union_all(figures)), f"{output_dir}/{REPORT_FOLDER}")
+        reports = _running_reports(union_all(figures))
+        reports = write_report(reports, f"{output_dir}/{REPORT_FOLDER}", by="batch_date")
+        _empty_stale_rejects(reports, judged.select(*REJECT_FIELDS).limit(0), rejects_dir)
+    return reports
+
+
+def _empty_stale_rejects(reports: DataFrame, no_rejects: DataFrame, rejects_dir: str) -> None:
+    """A delivery without rejects got no new folder, and may still have that of an earlier run."""
+    rejects = Folder(reports.sparkSession, rejects_dir)
+    for (day,) in reports.where(F.col("reject_rows") == 0).select("batch_date").collect():
+        if rejects.exists(name := f"batch_date={day}"):
+            write_csv(no_rejects, rejects.path(name))
 
 
 def _delivery_dates(feeds: Feeds) -> DataFrame:
@@ -54,10 +67,13 @@ def _delivery_dates(feeds: Feeds) -> DataFrame:
 
 
 def _offered(judged: DataFrame) -> DataFrame:
-    return judged.groupBy("batch_date").agg(
-        F.count("reject_reason").alias("reject_rows"),
-        F.count_if(F.col("reject_reason").isNull()).alias("source_rows"),
-        exact_sum(amount_if_accepted()).alias("offered"),
+    is_rejected = F.col("reject_reason").isNotNull()
+    return exact_sums(
+        judged,
+        ["batch_date"],
+        {"offered": amount_if_accepted()},
+        reject_rows=row_count(is_rejected),
+        source_rows=row_count(~is_rejected),
     )
 
 
@@ -68,7 +84,7 @@ def _stored(before: DataFrame, after: DataFrame, sales: DataFrame) -> DataFrame:
         after.select("order_id", F.lit(True).alias("is_stored"), "sales_amount"),
         sales.select("order_id", "batch_date"),
     ]
-    return (
+    orders = (
         union_all(traces)
         .groupBy("order_id")
         .agg(
@@ -76,12 +92,13 @@ def _stored(before: DataFrame, after: DataFrame, sales: DataFrame) -> DataFrame:
             F.count("is_stored").alias("copies"),
             F.sum("sales_amount").alias("amount"),
         )
-        .groupBy("batch_date")
-        .agg(
-            F.sum("copies").alias("inserted_facts"),
-            F.count_if(F.col("copies") > 1).alias("repeated"),
-            exact_sum(F.col("amount")).alias("added"),
-        )
+    )
+    return exact_sums(
+        orders,
+        ["batch_date"],
+        {"added": F.col("amount")},
+        inserted_facts=(F.sum("copies"), F.sum),
+        repeated=row_count(F.col("copies") > 1),
     )
 
 

@@ -7,7 +7,14 @@ fails, since the table also holds earlier sales; :func:`validate_by_scope` tells
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.totals import add_sums, exact_sum, merge_sums, sum_or_zero, sum_value
+from tallyhouse.functions.totals import (
+    add_sums,
+    exact_sums,
+    merge_sums,
+    row_count,
+    sum_or_zero,
+    sum_value,
+)
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.reconcile import TOTAL_PLACES, reconcile, tally_keys, with_verdict
 
@@ -33,30 +40,30 @@ def validate(sales: DataFrame, facts: DataFrame) -> DataFrame:
     return as_report(reconcile(sales, facts, "order_id", "sales_amount"))
 
 
-def validate_by_scope(sales: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The report for a load of ``sales`` that turned the facts ``before`` into those ``after``.
+def validate_by_scope(sales: DataFrame, before: DataFrame, added: DataFrame) -> DataFrame:
+    """The report for a load of ``sales`` that stored the facts ``added`` next to those ``before``.
 
-    There is one row per ``comparison``:
+    Each is read and shuffled once. There is one row per ``comparison``:
 
     - ``whole_table``: all stored facts; right for a full load.
     - ``batch_keys``: the stored facts of the offered orders; fails if a correction was ignored.
     - ``new_keys``: only orders that were not stored before; right for an incremental load.
     - ``blind_append``: what appending without a key check would have stored.
     """
-    sides = {"offered": sales, "before": before, "after": after}
+    sides = {"offered": sales, "before": before, "added": added}
     # Orders with the same number of rows on each side count in the same comparisons.
-    kinds = (
-        tally_keys(sides, "order_id", "sales_amount")
-        .groupBy(*(f"{side}_rows" for side in sides))
-        .agg(
-            F.count("*").alias("orders"),
-            *(exact_sum(F.col(f"{side}_amount")).alias(f"{side}_total") for side in sides),
-        )
+    kinds = exact_sums(
+        tally_keys(sides, "order_id", "sales_amount"),
+        [f"{side}_rows" for side in sides],
+        {f"{side}_total": F.col(f"{side}_amount") for side in sides},
+        orders=row_count(),
     )
-    after_load = F.col("after_rows"), F.col("after_total")
-    appended = (
-        F.col("before_rows") + F.col("offered_rows"),
-        add_sums(F.col("before_total"), F.col("offered_total")),
+    after_load, appended = (
+        (
+            F.col("before_rows") + F.col(f"{side}_rows"),
+            add_sums(F.col("before_total"), F.col(f"{side}_total")),
+        )
+        for side in ("added", "offered")
     )
     comparisons = F.array(
         _comparison("whole_table", F.lit(True), *after_load),

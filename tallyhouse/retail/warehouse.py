@@ -9,20 +9,25 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.totals import sum_or_zero
+from tallyhouse.functions.totals import nan_as_null, sum_or_zero
 from tallyhouse.operators.changes import count_changes
+from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import labelled, side_by_side
-from tallyhouse.operators.merge import keys_to_check, only_new, upsert
+from tallyhouse.operators.merge import is_long_history, only_new, upsert
 from tallyhouse.operators.rules import all_present, first_failure
+from tallyhouse.operators.sketches import screen
 from tallyhouse.retail.schema import (
+    AMOUNTS,
     DIM_CUSTOMER,
     DIM_PRODUCT,
+    FACT_FIELDS,
     FACT_SALES,
     ORDER_KEYS,
     STAR_SCHEMA,
     TABLE_KEYS,
 )
 from tallyhouse.session import run_together
+from tallyhouse.storage.scratch import temporary_tables
 from tallyhouse.storage.table_store import Snapshot, TableStore, Transaction
 
 INSERTED = "inserted"
@@ -40,21 +45,49 @@ def open_warehouse(
     return warehouse
 
 
+def register_warehouse(spark: SparkSession, root: str) -> list[str]:
+    """Let ``spark.sql`` name the tables at ``root``, and return their names.
+
+    The views show one commit, so they agree with each other. Call this again to see later loads.
+    """
+    tables = TableStore(spark, root).snapshot()
+    for table in tables.tables:
+        tables.read(table).createOrReplaceTempView(table)
+    return tables.tables
+
+
 def upsert_dimension(changes: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    """Merge one row per id into a dimension, skipping a null id, and return the new table."""
+    """Merge the first row of each id into a dimension, skipping a null id; return the new table."""
     key = TABLE_KEYS[table]
-    return changes.replace(table, upsert(changes.read(table), rows.dropna(subset=[key]), key))
+    incoming = _first_of_each(rows.dropna(subset=[key]), key)
+    return changes.replace(table, upsert(changes.read(table), incoming, key))
 
 
 def insert_facts(changes: Transaction, sales: DataFrame) -> DataFrame:
-    """Append the sales that have all three ids and are not stored yet, and return those added.
+    """Append the first sale of each order that has all three ids and is not stored yet.
 
-    ``sales`` has one row per order. Its ids are checked against all stored facts, of any date,
-    or an order whose date was corrected would be stored again.
+    Returns those added. Ids are checked against all stored facts, of any date, or an order whose
+    date was corrected would be stored again. ``sales`` is computed once, and a history that
+    dwarfs it is scanned but not shuffled.
     """
-    complete = sales.where(all_present(ORDER_KEYS))
-    stored = keys_to_check(complete, changes.read(FACT_SALES), "order_id")
-    return changes.append(FACT_SALES, only_new(complete, stored, "order_id"))
+    offered = _storable(_first_of_each(sales.where(all_present(ORDER_KEYS)), "order_id"))
+    stored = changes.read(FACT_SALES).select("order_id")
+    with temporary_tables(changes.spark) as keep:
+        if is_long_history(stored, offered, "order_id"):
+            offered = keep(offered)
+            stored = screen(stored, offered, "order_id")
+        return changes.append(FACT_SALES, only_new(offered, stored, "order_id"))
+
+
+def _first_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that do not say when they came are ordered by their values."""
+    return keep_first(rows, key, ["seq"] if "seq" in rows.columns else rows.drop(key).columns)
+
+
+def _storable(sales: DataFrame) -> DataFrame:
+    """An amount that overflows can come out as NaN. The warehouse knows only null."""
+    amounts = {name: nan_as_null(F.col(name)) for name in AMOUNTS}
+    return sales.select(*FACT_FIELDS).withColumns(amounts)
 
 
 def with_stored_flag(orders: DataFrame, facts: DataFrame) -> DataFrame:
@@ -72,7 +105,7 @@ def with_load_outcome(sales: DataFrame, facts: DataFrame) -> DataFrame:
 
 def insert_admitted(changes: Transaction, sales: DataFrame) -> DataFrame:
     """Append the sales that :func:`with_load_outcome` admitted, without a second key check."""
-    return changes.append(FACT_SALES, sales.where(F.col("outcome") == INSERTED))
+    return changes.append(FACT_SALES, _storable(sales.where(F.col("outcome") == INSERTED)))
 
 
 def load(

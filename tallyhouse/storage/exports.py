@@ -1,9 +1,11 @@
 """Text outputs for people and for other systems. Each output is a folder of part files."""
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ISO_DATE
 from tallyhouse.sources.csv_text import CSV_DIALECT
+from tallyhouse.storage.scratch import materialise
 
 # A file with quoted line breaks cannot be split, so files stay small enough for one task each.
 _RECORDS_PER_FILE = 1_000_000
@@ -18,15 +20,30 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_csv_partitions(rows: DataFrame, path: str, by: str) -> None:
-    """Write one CSV folder per value of ``by``, replacing only the folders that get rows."""
-    writer = _csv_writer(rows).partitionBy(by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").save(path)
+    """Write one CSV folder per value of ``by``, replacing only the folders that get rows.
+
+    Rows are gathered by that value first, so the number of files follows the size of the data and
+    not the number of tasks. A large folder is still written by several.
+    """
+    _replace_partitions(_csv_writer(rows.hint("rebalance", F.col(by))), path, by)
+
+
+def write_report(report: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Write a report of a few rows as UTF-8 JSON, and return a copy that later runs do not touch.
+
+    It replaces ``path`` with one file, or else only the folders of the values that ``by`` has.
+    """
+    kept = materialise(report)
+    writer = kept.coalesce(1).write.format("json").option("ignoreNullFields", False)
+    if by:
+        _replace_partitions(writer, path, by)
+    else:
+        writer.mode("overwrite").save(path)
+    return kept
 
 
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with a report of a few rows as one UTF-8 JSON file, and read it back."""
-    report.repartition(1).write.json(path, mode="overwrite", ignoreNullFields=False)
-    return report.sparkSession.read.schema(report.schema).json(path)
+def _replace_partitions(writer: DataFrameWriter, path: str, by: str) -> None:
+    writer.partitionBy(by).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
 
 def _csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -8,7 +8,7 @@ from tallyhouse.analysis import audits, quality, reports
 from tallyhouse.retail.dataset import RetailData
 from tallyhouse.retail.orders import payable_orders
 from tests.support.compare import rows_of
-from tests.support.tables import customer, fact, order
+from tests.support.tables import customer, fact, order, product
 
 NOON = datetime(2025, 1, 15, 12)
 
@@ -73,3 +73,26 @@ def test_an_alias_is_suggested_only_within_the_allowed_edits(frame):
     suggestions = quality.alias_suggestions(frame("raw_customers", rows), max_edits=1)
     expected = [("rayo", None), ("rayon", "Rayong")]
     assert rows_of(suggestions, "spelling", "suggested_province") == expected
+
+
+def test_cleaning_effects_tell_fills_from_losses(spark, tables):
+    emails = [None, "", "N/A", "  ", " a@b", "a@b"]
+    provinces = [None, "None", "Phuket", "Unknown", "bkk", " "]
+    data_dir = tables(
+        raw_customers=[customer(email=a, province=b) for a, b in zip(emails, provinces)],
+        raw_products=[product(category=name, price="free") for name in (None, "", "None", "Toys")],
+    )
+    effects = quality.cleaning_effects(RetailData(spark, data_dir).feeds())
+    counts = {row.column_name: row[3:] for row in effects.collect()}
+    assert [counts[name] for name in ("email", "province", "category", "price")] == [
+        (1, 4, 0),
+        (1, 3, 1),
+        (0, 3, 0),
+        (0, 0, 4),
+    ]
+
+
+def test_every_default_of_the_given_feeds_counts_as_filled(spark, datasets):
+    effects = quality.cleaning_effects(RetailData(spark, datasets["medium"]).feeds())
+    filled = dict(rows_of(effects, "column_name", "filled_count"))
+    assert (filled["email"], filled["category"]) == (205, 158)

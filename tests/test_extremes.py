@@ -1,9 +1,13 @@
 """Values at the limits of their types stop no job."""
 
+import math
+
 import pytest
 
 from tallyhouse.plans import all_plans
+from tallyhouse.retail.validation import validate
 from tests.support.compare import rows_of
+from tests.support.tables import customer, fact, order, product
 
 PLANS = all_plans()
 
@@ -27,6 +31,43 @@ def test_extreme_values_stop_no_job(spark, datasets, name):
     assert PLANS[name](spark, datasets["extreme"]).collect()
 
 
+def test_an_overflowing_order_is_stored_as_null_and_hides_no_mismatch(spark, tables):
+    data_dir = tables(
+        raw_orders=[order("huge", qty="1e200", unit_price="1e200"), order("corrected")],
+        raw_customers=[customer()],
+        raw_products=[product()],
+        stored_sales=[fact("corrected", sales_amount=5.0)],
+    )
+    facts = PLANS["insert_new_facts"](spark, data_dir)
+    assert rows_of(facts, "order_id", "sales_amount") == [("corrected", 5), ("huge", None)]
+    assert rows_of(PLANS["reconcile_warehouse"](spark, data_dir)) == [
+        ("batch_keys", 2, 2, 0, 90, 5, "FAIL"),
+        ("blind_append", 2, 3, 1, 90, 95, "FAIL"),
+        ("new_keys", 1, 1, 0, 0, 0, "PASS"),
+        ("whole_table", 2, 2, 0, 90, 5, "FAIL"),
+    ]
+
+
+@pytest.mark.parametrize("amounts", [[math.inf], [math.inf, -math.inf], [1.5e308, 1.5e308]])
+def test_a_total_that_is_not_finite_never_passes(spark, amounts):
+    sales = spark.createDataFrame(list(enumerate(amounts)), "order_id int, sales_amount double")
+    assert validate(sales, sales).first().status == "FAIL"
+
+
+def test_huge_amounts_are_ranked_and_shared_out(spark, tables):
+    amounts = {"big": [3 * 2.0**200, 2.0**900, -(2.0**900)], "less": [2.0**200], "tiny": [1.0]}
+    facts = [
+        fact(f"{name}{no}", product_id=name, sales_amount=amount)
+        for name, own in amounts.items()
+        for no, amount in enumerate(own)
+    ]
+    assert rows_of(PLANS["product_revenue_classes"](spark, tables(stored_sales=facts))) == [
+        ("big", 3 * 2.0**200, 1, 0.75, "A"),
+        ("less", 2.0**200, 2, 1, "A"),
+        ("tiny", 1, 3, 1, "C"),
+    ]
+
+
 def test_very_long_names_are_matched(spark, datasets):
     pairs = PLANS["match_similar_customers"](spark, datasets["extreme"])
     assert rows_of(pairs) == [("C1", "\U0010ffff", 1)]

@@ -154,8 +154,12 @@ def test_seconds_ignore_the_session_zone(spark):
         ([1e16, 0.01, -1e16], 0.01),
         ([1e300, 1.0], 1e300),
         ([math.inf, 1.0], math.inf),
+        ([math.nan, 1.0], 1),
+        ([1e300, 3e18, -1e300, 1e308, 1e308, -1e308, -1e308], 3e18),
+        ([2.0**120] + [2.0**63] * 64, 2.0**120 + 2.0**69),
+        ([2.0**63] * 64 + [2.0**120], 2.0**120 + 2.0**69),
     ],
 )
 def test_totals_are_exact_and_round_half_up(spark, amounts, expected):
     rows = spark.createDataFrame(pa.table({"amount": pa.array(amounts, pa.float64())}))
-    assert rows.agg(totals.sum_value(totals.exact_sum(rows.amount), 2)).first()[0] == expected
+    assert totals.exact_totals(rows, [], {"total": rows.amount}, places=2).first()[0] == expected

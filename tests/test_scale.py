@@ -12,9 +12,17 @@ from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import keys_to_check, only_new
 from tallyhouse.operators.ordered import with_preceding
+from tallyhouse.operators.sketches import screen
 from tallyhouse.plans import cleaning, keys
+from tallyhouse.retail.dataset import RetailData
+from tallyhouse.retail.monthly_export import export_months
+from tallyhouse.retail.orders import accepted_sales
+from tallyhouse.retail.validation import validate_by_scope
+from tallyhouse.retail.warehouse import insert_facts
 from tallyhouse.storage.scratch import materialise, shared_root, temporary_tables
+from tallyhouse.storage.table_store import TableStore
 from tests.support.compare import final_plan
+from tests.support.tables import customer, fact, order, product
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -76,11 +84,62 @@ def test_a_hot_group_is_spread_evenly_for_running_totals(skewed):
 
 def test_a_small_batch_does_not_shuffle_the_stored_keys(spark, configure):
     stored, batch = materialise(spark.range(500_000)), materialise(spark.range(-5, 5, 1, 1))
-    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = executed_plan(only_new(batch, keys_to_check(batch, stored, "id"), "id"))
     assert re.search("BroadcastHashJoin.*LeftSemi", plan)
 
 
+def test_a_screen_keeps_every_wanted_key_and_is_broadcast_only_up_to_its_bound(spark):
+    keys = spark.range(100_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"))
+    wanted = keys.where("key IS NULL OR key LIKE '%00'")
+    passed = screen(keys, wanted, "key")
+    assert wanted.subtract(passed).isEmpty() and passed.count() < 1100
+    assert screen(keys, wanted, "key", max_keys=999) is keys
+
+
+def test_a_load_into_a_long_history_scans_the_orders_once_and_shuffles_no_history(
+    spark, tables, configure
+):
+    data_dir = tables(
+        stored_sales=[fact(f"O{no}") for no in range(100_000)],
+        raw_orders=[order(f"O{no}") for no in range(99_500, 100_500)],
+        raw_customers=[customer()],
+        raw_products=[product()],
+    )
+    plans = []
+
+    class Explaining(TableStore):
+        def write_files(self, table, rows, path, partition_by):
+            plans.append(executed_plan(rows))
+            super().write_files(table, rows, path, partition_by)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data = RetailData(spark, data_dir)
+    with Explaining(spark, data.copy_of_warehouse().root.uri).transaction() as changes:
+        assert insert_facts(changes, accepted_sales(data.feeds())).count() == 500
+    (plan,) = plans
+    # The sales come from a stored copy, and the history's scan feeds the screen directly.
+    assert "qty:string" not in plan
+    assert re.search(r"BroadcastHashJoin[^\n]*LeftSemi((?!Exchange)[\s\S])*<order_id:string>", plan)
+
+
+def test_reconciling_by_scope_reads_the_history_once(spark, datasets):
+    facts = RetailData(spark, datasets["small"]).read("stored_sales")
+    sales = spark.range(3).selectExpr("string(id) AS order_id", "1D AS sales_amount")
+    assert executed_plan(validate_by_scope(sales, facts, sales)).count("FileScan") == 1
+
+
+def test_exported_files_follow_the_size_of_a_month_and_not_the_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    month = F.when(F.col("id") % 100 == 0, F.col("id") % 3 + 2).otherwise(1).cast("int")
+    facts = spark.range(0, 100_000, 1, 20).withColumn(
+        "order_date", F.make_date(F.lit(2024), month, F.lit(1))
+    )
+    export_months(facts, str(tmp_path))
+    large, *small = (len(list(each.glob("*.csv"))) for each in sorted(tmp_path.glob("order_*")))
+    assert large > 2 and small == [1, 1, 1]
+
+
 def test_temporary_tables_live_in_the_shared_folder_and_are_removed(spark):
     with temporary_tables(spark) as keep:
         (file,) = keep(spark.range(0, 3, 1, 1)).inputFiles()
