@@ -24,12 +24,14 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     block_count: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialise,
 ) -> DataFrame:
     """Add sums and maxima over the rows that come before each row in its group.
 
     ``order`` must leave no ties within a group, and ``by`` may be empty for the whole table.
     Null is a group like any other. The first row of a group gets sums of 0 and null maxima.
     ``block_count`` has no effect on the result, and by default follows the size of ``rows``.
+    ``keep`` stores the sorted rows, from which the result is read.
     """
     measures = {name: (value, F.sum, _add) for name, value in (sums or {}).items()}
     measures |= {name: (value, F.max, F.greatest) for name, value in (maxima or {}).items()}
@@ -50,7 +52,7 @@ def with_preceding(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Range boundaries come from a sample, so the blocks are stored before they are read twice.
-    local = materialise(
+    local = keep(
         blocks.select(
             "*",
             F.lag("_block").over(in_block).isNull().alias("_opens"),

@@ -69,7 +69,7 @@ def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, store = RetailData(spark, data_dir).read("raw_orders"), _new_store(spark)
     feed = raw.select("seq", "order_id", "status", "sent_at")
     replay(partial(monitors.alert_pending_orders, store=store), feed)
-    return store.read(monitors.PENDING_ALERTS)
+    return monitors.pending_alerts(store.snapshot())
 
 
 def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.storage.table_store import TableStore, Transaction
 
+# Every so many batches, the small folders that they left behind are merged.
+COMPACT_EVERY = 16
+
 
 def commit_each_batch(
     stream: DataFrame, store: TableStore, name: str, apply: Callable[[DataFrame, Transaction], None]
@@ -22,6 +25,9 @@ def commit_each_batch(
         with store.transaction() as changes:
             if batch_id > changes.last_batch(name):
                 apply(batch, changes)
+                if (batch_id + 1) % COMPACT_EVERY == 0:
+                    for table in changes.tables:
+                        changes.compact(table)
                 changes.mark_batch(name, batch_id)
             else:
                 # A stateful query saves its state only if the batch is actually computed.

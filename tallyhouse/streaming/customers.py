@@ -1,5 +1,6 @@
 """Jobs on the customer stream. Their results do not depend on the order in which rows arrive."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.dates import seconds_between
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import upsert
+from tallyhouse.operators.merge import rows_of_keys
 from tallyhouse.retail.cleaning import latest_customers, null_missing
 from tallyhouse.retail.schema import DIM_CUSTOMER
-from tallyhouse.retail.warehouse import upsert_dimension
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import temporary_tables
 from tallyhouse.storage.table_store import Snapshot, TableStore, Transaction
@@ -21,9 +21,7 @@ from tallyhouse.streaming.commits import commit_each_batch
 CUSTOMER_SOURCES = "dim_customer_sources"
 
 _FIRST_SEEN = "customer_first_seen"
-_FINAL_VERDICTS = "final_customer_verdicts"
-_OPEN_VERDICTS = "open_customer_verdicts"
-_VERDICT = "seq bigint, outcome string, wait_seconds double"
+_VERDICTS = "customer_verdicts"
 
 
 def upsert_customers(customers: DataFrame, warehouse: TableStore) -> DataStreamWriter:
@@ -42,16 +40,13 @@ def upsert_customers(customers: DataFrame, warehouse: TableStore) -> DataStreamW
     )
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
-        sources = changes.read(CUSTOMER_SOURCES)
-        offered = latest_customers(batch).dropna(subset=["customer_id"])
         with temporary_tables(changes.spark) as keep:
-            winners = keep(offered.join(sources, "customer_id", "left").where(wins))
+            offered = keep(latest_customers(batch).dropna(subset=["customer_id"]))
+            sources = changes.read_part(CUSTOMER_SOURCES, _of_customers(offered))
+            winners = offered.join(sources, "customer_id", "left").where(wins)
             origins = winners.select("customer_id", "batch_date", "seq").toDF(*sources.columns)
-            run_together(
-                changes.spark,
-                lambda: upsert_dimension(changes, DIM_CUSTOMER, winners),
-                lambda: changes.replace(CUSTOMER_SOURCES, upsert(sources, origins, "customer_id")),
-            )
+            changed = changes.patch(CUSTOMER_SOURCES, origins, "customer_id")
+            changes.patch(DIM_CUSTOMER, offered.join(changed, "customer_id", "semi"), "customer_id")
 
     return commit_each_batch(customers, warehouse, "upsert_customers", apply)
 
@@ -64,15 +59,17 @@ def await_customers(
 ) -> DataStreamWriter:
     """Decide for each order row whether its customer was ``known``, ``waited`` for or ``unknown``.
 
-    A late customer row can only move a customer's first time earlier, so ``known`` is final and
-    is appended once. Only the other verdicts stay open and are looked at again with each batch.
+    A late customer row can only move a customer's first time earlier, so ``known`` is final. A
+    batch judges its own orders, and again the open ones of each customer whose time it moves.
     Read the result with :func:`customer_verdicts`.
     """
     store.create_tables(
         {
             _FIRST_SEEN: "customer_id string, first_seen timestamp_ntz",
-            _FINAL_VERDICTS: _VERDICT,
-            _OPEN_VERDICTS: f"{_VERDICT}, customer_id string, sent_at timestamp_ntz",
+            _VERDICTS: (
+                "seq bigint, customer_id string, sent_at timestamp_ntz, "
+                "outcome string, wait_seconds double"
+            ),
         }
     )
     order_columns = ["seq", "customer_id", "sent_at"]
@@ -84,22 +81,31 @@ def await_customers(
     }
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
-        earliest = (
-            union_all([changes.read(_FIRST_SEEN), batch])
-            .dropna(subset=["customer_id", "first_seen"])
-            .groupBy("customer_id")
-            .agg(F.min("first_seen").alias("first_seen"))
-        )
-        first_seen = changes.replace(_FIRST_SEEN, earliest)
-        undecided = union_all([changes.read(_OPEN_VERDICTS), batch.dropna(subset=["seq"])])
-        timed = lookup(undecided.select(*order_columns), first_seen, "customer_id")
-        verdicts = timed.withColumns(verdict)
-        is_final = F.col("outcome") == "known"
-        run_together(
-            changes.spark,
-            lambda: changes.append(_FINAL_VERDICTS, verdicts.where(is_final)),
-            lambda: changes.replace(_OPEN_VERDICTS, verdicts.where(~is_final)),
-        )
+        with temporary_tables(changes.spark) as keep:
+            named = keep(
+                batch.dropna(subset=["customer_id"])
+                .groupBy("customer_id")
+                .agg(F.min("first_seen").alias("listed_at"))
+            )
+            earliest = F.least("first_seen", "listed_at")
+            stored = changes.read_part(_FIRST_SEEN, _of_customers(named))
+            times = keep(
+                named.join(stored, "customer_id", "left").select(
+                    "customer_id",
+                    earliest.alias("first_seen"),
+                    (~earliest.eqNullSafe(F.col("first_seen"))).alias("has_moved"),
+                )
+            )
+            moved = times.where("has_moved")
+            once_open = changes.read_unmerged(_VERDICTS).where(F.col("outcome") != "known")
+            reopened = _of_customers(moved)(once_open).select(*order_columns).distinct()
+            undecided = reopened.union(batch.dropna(subset=["seq"]).select(*order_columns))
+            verdicts = lookup(undecided, times, "customer_id").withColumns(verdict)
+            run_together(
+                changes.spark,
+                lambda: changes.patch(_FIRST_SEEN, moved, "customer_id"),
+                lambda: changes.patch(_VERDICTS, verdicts, "seq"),
+            )
 
     both = union_all(
         [
@@ -112,5 +118,8 @@ def await_customers(
 
 def customer_verdicts(tables: Snapshot) -> DataFrame:
     """The current verdict of :func:`await_customers` for every order row."""
-    final = tables.read(_FINAL_VERDICTS)
-    return final.unionByName(tables.read(_OPEN_VERDICTS).select(*final.columns))
+    return tables.read(_VERDICTS).select("seq", "outcome", "wait_seconds")
+
+
+def _of_customers(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    return lambda stored: rows_of_keys(stored, batch, "customer_id")

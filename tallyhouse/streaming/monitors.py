@@ -2,33 +2,32 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import seconds_between
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merge import rows_of_keys
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.retail import policy
 from tallyhouse.retail.cleaning import null_missing, standardise_orders
 from tallyhouse.retail.orders import fields_valid, is_paid
 from tallyhouse.session import run_together
-from tallyhouse.storage.table_store import TableStore, Transaction
+from tallyhouse.storage.scratch import temporary_tables
+from tallyhouse.storage.table_store import Snapshot, TableStore, Transaction
 from tallyhouse.streaming.commits import commit_each_batch
 
 HOURLY_QUALITY = "hourly_quality"
 LATE_ROWS = "late_order_rows"
 TIMELY_ROWS = "timely_order_rows"
-PENDING_ALERTS = "pending_alerts"
+PENDING_ORDERS = "pending_orders"
 
 _ARRIVAL_CLOCK = "arrival_clock"
 _STATUS_CLOCK = "status_clock"
-_STATUS_EVENTS = "status_events"
-_UNSETTLED_ORDERS = "unsettled_orders"
+_STATUS_PERIODS = "status_periods"
 _CLOCK = "sent_at timestamp_ntz"
-_ALERT = "order_id string, pending_since timestamp_ntz, settled_at timestamp_ntz"
 
 
 def count_hourly_quality(orders: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -64,15 +63,15 @@ def divert_late_rows(
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
         front = F.greatest("front", changes.read(_ARRIVAL_CLOCK).scalar())
-        rows = with_preceding(batch, [], ["seq"], maxima={"front": F.col("sent_at")}).withColumn(
-            "seconds_behind", seconds_between(F.col("sent_at"), front)
-        )
-        run_together(
-            changes.spark,
-            lambda: changes.append(LATE_ROWS, rows.where(is_late)),
-            lambda: changes.append(TIMELY_ROWS, rows.where(~is_late)),
-            lambda: _advance_clock(changes, _ARRIVAL_CLOCK, batch),
-        )
+        with temporary_tables(changes.spark) as keep:
+            rows = with_preceding(batch, [], ["seq"], maxima={"front": F.col("sent_at")}, keep=keep)
+            rows = rows.withColumn("seconds_behind", seconds_between(F.col("sent_at"), front))
+            run_together(
+                changes.spark,
+                lambda: changes.append(LATE_ROWS, rows.where(is_late)),
+                lambda: changes.append(TIMELY_ROWS, rows.where(~is_late)),
+                lambda: _advance_clock(changes, _ARRIVAL_CLOCK, batch),
+            )
 
     return commit_each_batch(orders, store, "divert_late_rows", apply)
 
@@ -80,39 +79,54 @@ def divert_late_rows(
 def alert_pending_orders(
     orders: DataFrame, store: TableStore, allowed: timedelta = timedelta(hours=72)
 ) -> DataStreamWriter:
-    """Keep ``pending_alerts`` current: the orders not settled within ``allowed`` of going pending.
+    """Flag in ``pending_orders`` those that were not settled within ``allowed`` of going pending.
 
-    Time is the newest ``sent_at`` seen. A late row can move an order's start back and make any
-    earlier payment the one that settled it, so all status events are kept, and the orders that a
-    batch touches are worked out again from theirs.
+    Time is the newest ``sent_at`` seen. A late row can move an order's start back and make an
+    earlier payment the one that settled it. To decide that, an order's first and last settlement
+    in each period of the length ``allowed`` are enough, however often it is resent. A batch works
+    out again the orders that it names or makes overdue. :func:`pending_alerts` reads the result.
     """
     store.create_tables(
         {
-            _STATUS_EVENTS: "order_id string, is_pending boolean, sent_at timestamp_ntz",
+            _STATUS_PERIODS: (
+                "order_id string, period bigint, first_pending timestamp_ntz, "
+                "first_settled timestamp_ntz, last_settled timestamp_ntz"
+            ),
             _STATUS_CLOCK: _CLOCK,
-            _UNSETTLED_ORDERS: _ALERT,
-            PENDING_ALERTS: _ALERT,
+            PENDING_ORDERS: (
+                "order_id string, pending_since timestamp_ntz, settled_at timestamp_ntz, "
+                "deadline timestamp_ntz, is_alert boolean"
+            ),
         }
     )
     deadline = F.col("pending_since") + F.expr(f"INTERVAL '{allowed.total_seconds():f}' SECOND")
     in_time = (F.col("settled_at") <= deadline).eqNullSafe(True)
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
-        events = (
-            batch.dropna(subset=["order_id"])
-            .where(F.col("status").isin(policy.PENDING, *policy.SETTLED_STATUSES))
-            .withColumn("is_pending", F.col("status") == policy.PENDING)
-        )
-        added, now = run_together(
-            changes.spark,
-            lambda: changes.append(_STATUS_EVENTS, events),
-            lambda: _advance_clock(changes, _STATUS_CLOCK, batch),
-        )
-        touched = added.select("order_id").distinct()
-        spans = _pending_spans(changes.read(_STATUS_EVENTS), touched)
-        others = changes.read(_UNSETTLED_ORDERS).join(touched, "order_id", "left_anti")
-        unsettled = changes.replace(_UNSETTLED_ORDERS, others.unionByName(spans.where(~in_time)))
-        changes.replace(PENDING_ALERTS, unsettled.where(deadline < now.scalar()))
+        was_over = F.col("deadline") < changes.read(_STATUS_CLOCK).scalar()
+        with temporary_tables(changes.spark) as keep:
+            news, now = run_together(
+                changes.spark,
+                lambda: keep(_merged_periods(_status_events(batch, allowed))),
+                lambda: _advance_clock(changes, _STATUS_CLOCK, batch).scalar(),
+            )
+            expiring = changes.read_unmerged(PENDING_ORDERS).where(
+                ~was_over & (F.col("deadline") < now)
+            )
+            touched = keep(news.select("order_id").union(expiring.select("order_id")))
+            earlier = changes.read_part(
+                _STATUS_PERIODS, lambda stored: rows_of_keys(stored, touched, "order_id")
+            )
+            periods = keep(_merged_periods(union_all([earlier, news])))
+            judged = _pending_spans(periods).withColumns(
+                {"deadline": deadline, "is_alert": ~in_time & (deadline < now)}
+            )
+            changed = periods.where("is_news")
+            run_together(
+                changes.spark,
+                lambda: changes.patch(_STATUS_PERIODS, changed, ["order_id", "period"]),
+                lambda: changes.patch(PENDING_ORDERS, judged, "order_id"),
+            )
 
     statuses = null_missing(orders, ["order_id"]).select(
         "order_id", fold(F.col("status")).alias("status"), "sent_at"
@@ -120,20 +134,46 @@ def alert_pending_orders(
     return commit_each_batch(statuses, store, "alert_pending_orders", apply)
 
 
-def _pending_spans(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """For each of ``orders`` that was ever pending: since when, and its first settlement after."""
-    starts = (
-        events.where("is_pending")
-        .groupBy("order_id")
-        .agg(F.min("sent_at").alias("pending_since"))
-        .join(orders, "order_id", "left_semi")
+def pending_alerts(tables: Snapshot) -> DataFrame:
+    """The orders that :func:`alert_pending_orders` has flagged."""
+    flagged = tables.read(PENDING_ORDERS).where("is_alert")
+    return flagged.select("order_id", "pending_since", "settled_at")
+
+
+def _status_events(batch: DataFrame, period: timedelta) -> DataFrame:
+    sent_at = F.col("sent_at")
+    elapsed = seconds_between(F.lit("2000-01-01").cast("timestamp_ntz"), sent_at)
+    settled = F.when(F.col("status").isin(*policy.SETTLED_STATUSES), sent_at)
+    events = batch.dropna(subset=["order_id"]).select(
+        "order_id",
+        F.floor(elapsed / max(period, timedelta.resolution).total_seconds()).alias("period"),
+        F.when(F.col("status") == policy.PENDING, sent_at).alias("first_pending"),
+        settled.alias("first_settled"),
+        settled.alias("last_settled"),
+        F.lit(True).alias("is_news"),
+    )
+    return events.dropna("all", subset=["first_pending", "first_settled"])
+
+
+def _merged_periods(events: DataFrame) -> DataFrame:
+    return events.groupBy("order_id", "period").agg(
+        *(F.min(name).alias(name) for name in ("first_pending", "first_settled")),
+        *(F.max(name).alias(name) for name in ("last_settled", "is_news")),
+    )
+
+
+def _pending_spans(periods: DataFrame) -> DataFrame:
+    """For each order that was ever pending: since when, and its first known settlement after."""
+    since = F.min("first_pending").over(Window.partitionBy("order_id"))
+    settles = (
+        F.when(F.col(name) >= F.col("pending_since"), F.col(name))
+        for name in ("first_settled", "last_settled")
     )
-    settlements = lookup(events.where(~F.col("is_pending")), starts, "order_id", "inner")
-    settles = F.when(F.col("sent_at") >= F.col("pending_since"), F.col("sent_at"))
     return (
-        union_all([starts, settlements])
+        periods.withColumn("pending_since", since)
+        .dropna(subset=["pending_since"])
         .groupBy("order_id", "pending_since")
-        .agg(F.min(settles).alias("settled_at"))
+        .agg(F.min(F.coalesce(*settles)).alias("settled_at"))
     )
 
 

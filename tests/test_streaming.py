@@ -2,17 +2,22 @@
 
 import itertools
 from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tallyhouse.retail.cleaning import unique_customers
 from tallyhouse.retail.dataset import RetailData
+from tallyhouse.storage.scratch import application_folder
 from tallyhouse.storage.table_store import TableStore
-from tallyhouse.streaming import customers, files, monitors, orders
+from tallyhouse.streaming import commits, customers, files, monitors, orders
 from tallyhouse.streaming.replay import replay
 from tests.support.compare import assert_same_rows, rows_of, select
+from tests.support.tables import customer, order
 
 
 class CrashingStore(TableStore):
@@ -117,3 +122,73 @@ def test_the_stream_stores_the_facts_and_rejects_of_the_batch_job(spark, dataset
     assert_same_rows(warehouse.read("fact_sales"), select(data.folder, "insert_new_facts", "*"))
     rejects = warehouse.read(orders.REJECTED_ORDERS)
     assert_same_rows(rejects, select(data.folder, "quarantine_rejects", "*"))
+
+
+class CountingStore(TableStore):
+    """Counts the rows that its last transaction wrote."""
+
+    def transaction(self):
+        self.written = []
+        return super().transaction()
+
+    def write_files(self, table, rows, path, partition_by):
+        super().write_files(table, rows, path, partition_by)
+        self.written.append(self.spark.read.parquet(path).count())
+
+
+def deliver(job, store: TableStore, folder: Path, *deliveries: list[DataFrame]) -> None:
+    """Run a job for one batch per delivery, each of which has a frame for every stream."""
+    for feeds in deliveries:
+        streams = []
+        for no, feed in enumerate(feeds):
+            feed.write.parquet(f"{folder}/{no}", mode="append")
+            streams.append(store.spark.readStream.schema(feed.schema).parquet(f"{folder}/{no}"))
+        job(*streams, store).trigger(availableNow=True).start().awaitTermination()
+
+
+def at(hour: float) -> datetime:
+    return datetime(2025, 1, 1) + timedelta(hours=hour)
+
+
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        (monitors.alert_pending_orders, ["raw_orders"]),
+        (monitors.divert_late_rows, ["raw_orders"]),
+        (customers.upsert_customers, ["raw_customers"]),
+        (customers.await_customers, ["raw_orders", "raw_customers"]),
+    ],
+)
+def test_a_small_batch_after_a_long_history_writes_little(spark, tables, tmp_path, job, feeds):
+    history = tables(
+        raw_orders=[order(f"O{n}", customer_id=f"X{n}", status="pending") for n in range(20_000)],
+        raw_customers=[customer(f"C{no}") for no in range(20_000)],
+    )
+    later = {"seq": 10**6, "batch_date": date(2025, 3, 1)}
+    batch = tables(raw_orders=[order("O1", **later)], raw_customers=[customer("X1", **later)])
+    store = CountingStore(spark, RetailData(spark, history).copy_of_warehouse().root.uri)
+    copies_before = application_folder(spark).names("")
+    deliveries = (RetailData(spark, each).tables(*feeds) for each in (history, batch))
+    deliver(job, store, tmp_path, *deliveries)
+    assert 0 < sum(store.written) <= 4
+    assert application_folder(spark).names("") == copies_before
+
+
+def test_alerts_come_with_the_clock_go_with_late_rows_and_survive_compaction(
+    spark, tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(commits, "COMPACT_EVERY", 2)
+    store = CountingStore(spark, f"{tmp_path}/store")
+
+    def alerts_after(*rows: tuple[str, str, float]) -> list[tuple]:
+        feed = [order(order_id, status=status, sent_at=at(hour)) for order_id, status, hour in rows]
+        feeds = RetailData(spark, tables(raw_orders=feed)).tables("raw_orders")
+        deliver(monitors.alert_pending_orders, store, tmp_path, feeds)
+        return rows_of(monitors.pending_alerts(store.snapshot()))
+
+    resends = [("hot", "paid", no / 200) for no in range(10_000)]
+    assert alerts_after(("slow", "pending", 0), ("hot", "pending", 20.001), *resends) == []
+    assert sum(store.written) < 10
+    assert alerts_after(("other", "paid", 100)) == [("slow", at(0), None)]
+    assert store.snapshot().patches(monitors.PENDING_ORDERS) == []
+    assert alerts_after(("slow", "paid", 72), ("hot", "pending", -80)) == [("hot", at(-80), at(0))]
