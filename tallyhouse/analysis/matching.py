@@ -1,23 +1,21 @@
 """How likely two customer accounts are one person, learned without labels.
 
-Each account is compared with the first account that has its name, and with the first that has
-its address; the first accounts of names one edit apart are compared with each other. That
-connects all accounts that share such evidence, with a number of pairs that grows only linearly.
+Accounts are put into a block for every combination of name, email and province on which they can
+agree, with every address that they ever used. Each is compared with the first account of each of
+its blocks, and blocks whose names are one edit apart through their first accounts. So two accounts
+that share a name or a mailbox are either compared, or both compared with one that agrees with them
+in all that they share. Strangers with a smaller id hide no match, and pairs grow only linearly.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analysis.identities import (
-    MAX_ACCOUNTS_PER_ADDRESS,
-    account_groups,
-    address,
-    named_accounts,
-)
+from tallyhouse.analysis.identities import MAX_ACCOUNTS_PER_ADDRESS, address, named_accounts
 from tallyhouse.functions.text import edit_distance
 from tallyhouse.models.linkage import fit_matches
-from tallyhouse.operators.frames import labelled
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.dedupe import repeated_keys
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import keep_known, lookup
 from tallyhouse.operators.similarity import one_edit_links
 from tallyhouse.retail import policy
 from tallyhouse.retail.cleaning import null_missing
@@ -29,6 +27,7 @@ AGREEMENT_LEVELS = {
     "email": ("same", "same_mailbox", "different"),
     "province": ("same", "different"),
 }
+_PAIR = ["key_a", "key_b"]
 _SIMILAR_NAME_EDITS = 3
 _ASIDE = r' ?(?:"[^"]*+"|\([^()]*+\))'
 _SURNAME_FIRST = r"^([^,]++), ?([^,]++)\z"
@@ -38,107 +37,153 @@ def match_scores(raw_customers: DataFrame) -> DataFrame:
     """Candidate pairs of accounts, with how their fields agree and the chance that they match.
 
     ``match_weight`` is the evidence in bits. A field's agreement is null, and counts for
-    nothing, if either account lacks the field or has only a placeholder.
+    nothing, if either account lacks the field. A shared email counts for less the more accounts
+    have it, and an account with only such placeholders is not said to differ from any other.
     """
-    uses = materialise(_address_uses(raw_customers))
+    uses = materialise(_email_uses(raw_customers))
     accounts = materialise(_profiles(raw_customers, uses))
-    candidates = {
-        "name": _by_name(accounts),
-        "email": _with_leader(uses).groupBy("key_a", "key_b").agg(F.max("pairs").alias("pairs")),
-        "chance": _at_random(accounts),
-    }
-    compared = materialise(_compare(labelled("found_by", candidates), accounts))
-
-    # Each kind of pair is counted by exactly one of the three ways of finding pairs.
+    total = accounts.count()
+    candidates = materialise(_in_blocks(accounts, uses).unionByName(_at_random(accounts, total)))
+    compared = materialise(_compare(candidates.select(*_PAIR).distinct(), accounts, uses))
+
+    # Each kind of pair is counted by exactly one way of finding pairs: its rarest agreement.
+    sample = lookup(candidates.dropna(subset=["found_by"]), compared, _PAIR).withColumn(
+        "email", F.when(F.zeroifnull("sharers") <= MAX_ACCOUNTS_PER_ADDRESS, F.col("email"))
+    )
     counted_by = (
-        F.when(F.col("name").isin("same", "one_edit"), "name")
-        .when(F.col("email") == "same", "email")
+        F.when(F.col("email") != "different", F.col("email"))
+        .when(F.col("name").isin("same", "one_edit"), "name")
         .otherwise("chance")
     )
-    model = fit_matches(compared.where(F.col("found_by") == counted_by), AGREEMENT_LEVELS, "pairs")
-    return (
-        compared.where(F.col("found_by") != "chance")
-        .select(
-            F.least("key_a", "key_b").alias("customer_a"),
-            F.greatest("key_a", "key_b").alias("customer_b"),
-            *(F.col(field).alias(f"{field}_agreement") for field in AGREEMENT_LEVELS),
-            F.round(model.weight(), 4).alias("match_weight"),
-            F.round(model.probability(), 6).alias("match_probability"),
-        )
-        .distinct()
+    model = fit_matches(sample.where(F.col("found_by") == counted_by), AGREEMENT_LEVELS, "pairs")
+    # A stranger has an email that n of all N accounts share with a chance of n / N.
+    weight = model.weight(at_most={"email": F.log2(total / F.col("sharers"))})
+    in_a_block = candidates.where(~F.col("found_by").eqNullSafe("chance"))
+    return keep_known(compared, in_a_block, _PAIR).select(
+        F.col("key_a").alias("customer_a"),
+        F.col("key_b").alias("customer_b"),
+        *(F.col(field).alias(f"{field}_agreement") for field in AGREEMENT_LEVELS),
+        F.round(weight, 4).alias("match_weight"),
+        F.round(model.probability(weight), 6).alias("match_probability"),
     )
 
 
-def _address_uses(raw_customers: DataFrame) -> DataFrame:
-    """Each account's original and current address, with its group, unless it is a placeholder."""
-    ends = F.array(F.min_by("address", "seq"), F.max_by("address", "seq"))
+def _email_uses(raw_customers: DataFrame) -> DataFrame:
+    """Every address and mailbox of every account, with the ``level`` that sharing it means."""
+    email = address(F.col("email"))
+    forms = {"same": email, "same_mailbox": F.substring_index(email, "@", 1)}
     uses = (
         null_missing(raw_customers, ["customer_id"])
-        .select("customer_id", "seq", address(F.col("email")).alias("address"))
+        .withColumns(forms)
+        .unpivot("customer_id", list(forms), "level", "email")
         .dropna()
-        .groupBy("customer_id")
-        .agg(F.explode(F.array_distinct(ends)).alias("address"))
+        .distinct()
     )
-    personal = account_groups(uses, "address").where(F.col("size") <= MAX_ACCOUNTS_PER_ADDRESS)
-    return lookup(uses, personal, "address", "inner")
+    sharers = uses.groupBy("email").agg(F.count("*").alias("sharers"))
+    return lookup(uses, sharers, "email", "inner")
 
 
 def _profiles(raw_customers: DataFrame, uses: DataFrame) -> DataFrame:
     """What is compared of each account. Names lose their nicknames and put the surname last."""
     bare = F.trim(F.regexp_replace("name", _ASIDE, ""))
-    addresses = uses.groupBy("customer_id").agg(F.collect_list("address").alias("addresses"))
+    emails = uses.groupBy("customer_id").agg(
+        F.count("*").alias("email_count"),
+        (F.min("sharers") <= MAX_ACCOUNTS_PER_ADDRESS).alias("has_own_email"),
+    )
     return (
         named_accounts(raw_customers)
-        .join(addresses, "customer_id", "left")
         .select(
             "customer_id",
             F.nullif(F.regexp_replace(bare, _SURNAME_FIRST, "$2 $1"), F.lit("")).alias("name"),
-            "addresses",
-            F.transform("addresses", lambda each: F.substring_index(each, "@", 1)).alias("boxes"),
             F.nullif("province", F.lit(policy.UNKNOWN)).alias("province"),
         )
+        .join(emails, "customer_id", "left")
     )
 
 
-def _with_leader(members: DataFrame) -> DataFrame:
-    """Pair each account with its group's leader. These n - 1 stand for all n (n - 1) / 2 pairs."""
-    followers = members.where(F.col("leader") != F.col("customer_id"))
-    pairs = followers.select("leader", "customer_id", F.col("size") / 2)
-    return pairs.toDF("key_a", "key_b", "pairs")
+def _in_blocks(accounts: DataFrame, uses: DataFrame) -> DataFrame:
+    """The pairs to compare, each with the number of ``pairs`` of accounts that it stands for.
+
+    ``found_by`` is set where the block is that of a single field.
+    """
+    members = union_all([accounts, lookup(uses, accounts, "customer_id", "inner")])
+    for field in ("name", "province"):
+        with_and_without = F.array_distinct(F.array(field, F.lit(None)))
+        members = members.withColumn(field, F.explode(with_and_without))
+    named, level = F.col("name").isNotNull(), F.col("level")
+    sole_field = F.when(~named, level).when(level.isNull(), "name")
+    members = members.where(named | level.isNotNull()).select(
+        "customer_id",
+        "name",
+        F.xxhash64(F.array("email", "province").cast("string")).alias("context"),
+        F.when(F.col("province").isNull(), sole_field).alias("found_by"),
+    )
+    block = ["name", "context", "found_by"]
+    blocks = materialise(
+        members.groupBy(*block).agg(F.min("customer_id").alias("first"), F.count("*").alias("size"))
+    )
+    within = lookup(members, blocks.where(F.col("size") > 1), block, "inner", null_safe=True)
+    pairs = within.select("first", "customer_id", "found_by", F.col("size") / 2)
+    a, b = F.col("a"), F.col("b")
+    return (
+        pairs.union(_across_typos(blocks.where(named)))
+        .toDF("a", "b", "found_by", "pairs")
+        .where(a != b)
+        .select(F.least(a, b).alias("key_a"), F.greatest(a, b).alias("key_b"), "found_by", "pairs")
+    )
 
 
-def _by_name(accounts: DataFrame) -> DataFrame:
-    names = materialise(account_groups(accounts, "name"))
-    links = one_edit_links(names, "leader", "name")
-    for side in "ab":
-        sizes = names.select("leader", "size").toDF(f"key_{side}", f"size_{side}")
-        links = lookup(links, sizes, f"key_{side}", "inner")
-    typos = links.select("key_a", "key_b", F.col("size_a").cast("double") * F.col("size_b"))
-    return _with_leader(lookup(accounts, names, "name", "inner")).union(typos)
+def _across_typos(blocks: DataFrame) -> DataFrame:
+    """The first accounts of blocks that differ in nothing but one edit of the name."""
+    with_rivals = keep_known(blocks, repeated_keys(blocks, "context"), "context")
+    key = F.struct("first", "context", "found_by", "size").alias("block")
+    links = one_edit_links(
+        materialise(with_rivals.select(key, "name", "context")), "block", "name", by="context"
+    )
+    pairs = F.col("key_a.size").cast("double") * F.col("key_b.size")
+    return links.select("key_a.first", "key_b.first", "key_a.found_by", pairs)
 
 
-def _at_random(accounts: DataFrame) -> DataFrame:
+def _at_random(accounts: DataFrame, total: int) -> DataFrame:
     """Pairs that a hash brings together. They show how often strangers agree, for all pairs."""
-    total = accounts.count()
     lots = accounts.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(max(total // 2, 1))))
     drawn = lots.agg(F.min("customer_id").alias("key_a"), F.max("customer_id").alias("key_b"))
     drawn = drawn.where(F.col("key_a") != F.col("key_b")).select("key_a", "key_b")
     stands_for = F.try_divide(F.lit(total * (total - 1) / 2), drawn.agg(F.count("*")).scalar())
-    return drawn.withColumn("pairs", stands_for)
+    return drawn.withColumns({"found_by": F.lit("chance"), "pairs": stands_for})
 
 
-def _compare(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the agreement level of ``name``, ``email`` and ``province``."""
+def _compare(pairs: DataFrame, accounts: DataFrame, uses: DataFrame) -> DataFrame:
+    """Add each field's level of agreement, and the number of ``sharers`` of a shared email."""
     joined, profiles = pairs, accounts.select("customer_id", F.struct(*accounts.columns[1:]))
     for side in "ab":
         joined = lookup(joined, profiles.toDF(f"key_{side}", side), f"key_{side}", "inner")
     a, b, edits = F.col("a"), F.col("b"), F.col("edits")
-    measured = joined.withColumn("edits", edit_distance(a["name"], b["name"], _SIMILAR_NAME_EDITS))
-    return measured.select(
-        *pairs.columns,
+    measured = materialise(
+        joined.withColumn("edits", edit_distance(a["name"], b["name"], _SIMILAR_NAME_EDITS))
+    )
+    differs = F.when(a["has_own_email"] & b["has_own_email"], "different")
+    return measured.join(_rarest_shared_email(measured, uses), _PAIR, "left").select(
+        *_PAIR,
         _level("name", a["name"] == b["name"], edits == 1, edits.isNotNull()),
-        _level("email", *(F.arrays_overlap(a[part], b[part]) for part in ("addresses", "boxes"))),
+        F.coalesce("shared.level", differs).alias("email"),
         _level("province", a["province"] == b["province"]),
+        "shared.sharers",
+    )
+
+
+def _rarest_shared_email(pairs: DataFrame, uses: DataFrame) -> DataFrame:
+    """Only the emails of the account that has fewer are listed, and looked up for the other."""
+    a_has_fewer = F.col("a.email_count") <= F.col("b.email_count")
+    sides = F.when(a_has_fewer, F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
+    asking = pairs.where(a_has_fewer.isNotNull()).select(
+        *_PAIR, sides[0].alias("customer_id"), sides[1].alias("other")
+    )
+    held = uses.select(F.col("customer_id").alias("other"), "email")
+    return (
+        keep_known(lookup(asking, uses, "customer_id", "inner"), held, ["other", "email"])
+        .groupBy(*_PAIR)
+        .agg(F.min(F.struct("sharers", "level")).alias("shared"))
     )
 
 

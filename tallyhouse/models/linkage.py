@@ -25,17 +25,20 @@ class MatchModel:
     prior: float
     evidence: Mapping[str, Mapping[str, float]]
 
-    def weight(self) -> Column:
-        """The total evidence for a match in a row of levels. A null level says nothing."""
-        return sum(
-            F.coalesce(
-                *(F.when(F.col(field) == level, bits) for level, bits in levels.items()), F.lit(0.0)
-            )
-            for field, levels in self.evidence.items()
-        )
-
-    def probability(self) -> Column:
-        return 1 / (1 + F.pow(2, -(self.weight() + self.prior)))
+    def weight(self, at_most: Mapping[str, Column]) -> Column:
+        """The total evidence for a match in a row of levels. A null level says nothing.
+
+        ``at_most`` limits what a field adds, in the rows where the limit is not null.
+        """
+        total = F.lit(0.0)
+        for field, levels in self.evidence.items():
+            reached = (F.when(F.col(field) == level, bits) for level, bits in levels.items())
+            bits = F.coalesce(*reached, F.lit(0.0))
+            total += F.least(bits, at_most[field]) if field in at_most else bits
+        return total
+
+    def probability(self, weight: Column) -> Column:
+        return 1 / (1 + F.pow(2, -(weight + self.prior)))
 
 
 def fit_matches(

@@ -94,9 +94,48 @@ def test_name_order_nicknames_and_later_addresses_do_not_hide_a_match(spark, tab
     ]
 
 
+def test_neither_a_stranger_nor_a_later_address_hides_a_match(spark, tables):
+    accounts = [
+        customer("A", name="Mali Test", email="other@one.example", province="rayong"),
+        customer("B", name="Mali Test", email="mali@one.example"),
+        customer("C", name="Mali Test", email="mali@two.example"),
+        *(customer("D", name="Dao", email=f"{box}@x.example") for box in ("one", "shared", "two")),
+        customer("E", name="Someone Else", email="shared@x.example"),
+    ]
+    scores = identities.score_customer_matches(spark, tables(raw_customers=accounts))
+    assert [row[:5] for row in rows_of(scores)] == [
+        ("A", "B", "same", "different", "different"),
+        ("A", "C", "same", "different", "different"),
+        ("B", "C", "same", "same_mailbox", "same"),
+        ("D", "E", "different", "same", "same"),
+    ]
+
+
+def test_twins_are_found_behind_namesakes_and_a_placeholder_address(spark, tables):
+    chance = random.Random(1)
+    names = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(100)]
+
+    def account(customer_id: str, no: int, email: str) -> dict:
+        province = chance.choice(["bkk", "rayong", "chonburi", "chanthaburi"])
+        return customer(customer_id, name=names[no % 100], email=email, province=province)
+
+    namesakes = [account(f"A{no}", no, f"a{no}@mail.example") for no in range(2000)]
+    crowd = [account(f"B{no}", no, "none@mail.example") for no in range(400)]
+    people = [account(f"P{no}", no, f"p{no}@mail.example") for no in range(100)]
+    twins = [person | {"customer_id": f"T{no}"} for no, person in enumerate(people)]
+    typos = [account(f"Z{no}", 0, "none@mail.example") | {"name": f"rare{no}"} for no in (1, 2)]
+    data_dir = tables(raw_customers=namesakes + crowd + people + twins + typos)
+
+    scores = {row[:2]: row for row in identities.score_customer_matches(spark, data_dir).collect()}
+    found = [scores.pop((f"P{no}", f"T{no}")).match_probability for no in range(100)]
+    assert scores.pop(("Z1", "Z2"))[2:4] == ("one_edit", "same")
+    assert min(found) > 0.8 and max(row.match_probability for row in scores.values()) < 0.5
+
+
 def test_a_very_common_name_gives_linearly_many_scores(spark, tables):
     accounts = [customer(f"C{no}", name="Walk-in", email=None) for no in range(300)]
-    assert identities.score_customer_matches(spark, tables(raw_customers=accounts)).count() == 299
+    pairs = rows_of(identities.score_customer_matches(spark, tables(raw_customers=accounts)))
+    assert len({account for pair in pairs for account in pair[:2]}) == 300 > len(pairs)
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "empty"])
