@@ -19,7 +19,7 @@ from tallyhouse.storage.scratch import materialise_all
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kill a load in a dimension write and in the fact write, finish it, and read the star back."""
+    """Kill a load in its writes and in its commit, finish it, and read the star back."""
     data = RetailData(spark, data_dir)
     star = kill_and_resume(spark, data.copy_of_warehouse().root.uri, _delivery(data.feeds()))
     facts = lookup(star.read(FACT_SALES), star.read(DIM_CUSTOMER), "customer_id")

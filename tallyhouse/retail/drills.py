@@ -14,6 +14,7 @@ from tallyhouse.retail.job import read_rejects, run_job
 from tallyhouse.retail.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 from tallyhouse.retail.warehouse import load, open_warehouse, summarise_changes
 from tallyhouse.sources.files import Source
+from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.scratch import materialise
 from tallyhouse.storage.table_store import Snapshot, TableStore
 
@@ -41,26 +42,50 @@ class BreakingStore(TableStore):
         raise self._error(f"the write to {table} broke off")
 
 
+class UnfinishedCommitStore(TableStore):
+    """A store that is killed with all files and its commit's draft written, but not yet renamed."""
+
+    class _Root(Folder):
+        def rename(self, name: str, new_name: str) -> None:
+            raise ProcessKilled("the commit broke off")
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.root = self._Root(spark, root)
+
+
 def kill_and_resume(spark: SparkSession, root: str, delivery: Sequence[DataFrame]) -> Snapshot:
-    """Kill a load in a dimension write and in the fact write, then let a third start finish.
+    """Kill a load three times, then let a fourth start finish.
 
-    ``delivery`` is the cleaned customers, products and sales. Nothing is repaired between starts.
+    It is killed while the customers are written, while the commit puts them in place, and while
+    the facts are written. ``delivery`` is the cleaned customers, products and sales. Nothing is
+    repaired between starts.
     """
-    for table in (DIM_CUSTOMER, FACT_SALES):
-        with suppress(ProcessKilled):
-            load(BreakingStore(spark, root, table, ProcessKilled), *delivery)
+    for store in (
+        BreakingStore(spark, root, DIM_CUSTOMER, ProcessKilled),
+        UnfinishedCommitStore(spark, root),
+        BreakingStore(spark, root, FACT_SALES, ProcessKilled),
+    ):
+        _load_until(ProcessKilled, store, delivery)
     load(open_warehouse(spark, root), *delivery)
     return TableStore(spark, root).snapshot()
 
 
+def _load_until(
+    stop: type[BaseException], store: TableStore, delivery: Sequence[DataFrame]
+) -> None:
+    with suppress(stop):
+        load(store, *delivery)
+        raise RuntimeError("the drill proves nothing: the load ran to its end")
+
+
 def fail_and_retry(spark: SparkSession, root: str, delivery: Sequence[DataFrame]) -> DataFrame:
     """What a new reader sees before a load, after it failed on the facts, and after the retry.
 
     Per ``phase`` and table: its rows, and how many of them the table did not hold at the start.
     """
     phases = {"before": TableStore(spark, root).snapshot()}
-    with suppress(WriteFailed):
-        load(BreakingStore(spark, root, FACT_SALES, WriteFailed), *delivery)
+    _load_until(WriteFailed, BreakingStore(spark, root, FACT_SALES, WriteFailed), delivery)
     phases["after_failure"] = TableStore(spark, root).snapshot()
     load(open_warehouse(spark, root), *delivery)
     phases["after_retry"] = TableStore(spark, root).snapshot()
@@ -105,6 +130,6 @@ def run_repeatedly(
             F.col("warehouse_total_sales").alias("total_sales"),
             "status",
         )
-        # The next run replaces the rejects and the report, so they are measured now.
+        # The next run replaces the rejects, so they are measured now.
         measured.append(materialise(figures))
     return union_all(measured)

@@ -12,13 +12,13 @@ from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import only_new
 from tallyhouse.retail import policy
-from tallyhouse.retail.cleaning import PER_DELIVERY
+from tallyhouse.retail.cleaning import PER_DELIVERY, latest_customers, latest_products
 from tallyhouse.retail.orders import Feeds, amounts, judge_feeds
 from tallyhouse.retail.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, QUARANTINE, TABLE_KEYS
 from tallyhouse.retail.warehouse import insert_facts
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialise
-from tallyhouse.storage.table_store import TableStore
+from tallyhouse.storage.table_store import TableStore, Transaction
 
 WAITING_ORDERS = "waiting_orders"
 
@@ -45,6 +45,7 @@ def release_orphans(feeds: Feeds, warehouse: TableStore) -> DataFrame:
 
     Returns the orders that were waiting, with ``released_on`` and their amounts if released.
     An order that several deliveries left waiting is loaded once, from its earliest release.
+    The late customers and products that release orders are stored with them.
     """
     with warehouse.transaction() as changes:
         waiting = changes.read(WAITING_ORDERS)
@@ -66,6 +67,8 @@ def release_orphans(feeds: Feeds, warehouse: TableStore) -> DataFrame:
         sales = keep_first(freed, "order_id", ["released_on", "batch_date"])
         run_together(
             warehouse.spark,
+            lambda: _add_used_rows(changes, DIM_CUSTOMER, latest_customers(feeds.customers), freed),
+            lambda: _add_used_rows(changes, DIM_PRODUCT, latest_products(feeds.products), freed),
             lambda: insert_facts(changes, sales),
             lambda: changes.replace(WAITING_ORDERS, verdicts.where(F.col("released_on").isNull())),
         )
@@ -89,6 +92,13 @@ def add_placeholders(warehouse: TableStore) -> DataFrame:
     return labelled("table_name", added)
 
 
+def _add_used_rows(changes: Transaction, table: str, listed: DataFrame, orders: DataFrame) -> None:
+    """Add the listed rows whose id the orders use and the dimension lacks."""
+    key = TABLE_KEYS[table]
+    absent = only_new(orders.select(key).distinct(), changes.read(table), key)
+    changes.append(table, listed.join(absent, key, "left_semi"))
+
+
 def _first_listing(stored: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
     """Per known id, a struct with its first ``batch_date``, which is null for a stored id."""
     is_stored = F.bool_or(F.col("batch_date").isNull())

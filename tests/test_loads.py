@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.retail.backfill import backfill
 from tallyhouse.retail.daily_summary import DAILY_SALES, build_summary, load_and_refresh
-from tallyhouse.retail.dataset import RetailData
+from tallyhouse.retail.dataset import STORED_TABLES, RetailData
+from tallyhouse.retail.drills import kill_and_resume
 from tallyhouse.retail.job import publish, transform
 from tallyhouse.retail.late_dimensions import (
     WAITING_ORDERS,
@@ -18,7 +19,7 @@ from tallyhouse.retail.late_dimensions import (
 from tallyhouse.retail.monthly_export import export_months
 from tallyhouse.retail.orders import Feeds, accepted_sales
 from tallyhouse.retail.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, STAR_SCHEMA
-from tallyhouse.retail.warehouse import load
+from tallyhouse.retail.warehouse import load, open_warehouse
 from tests.support.compare import read_csv_folder, rows_of
 from tests.support.tables import customer, fact, order, product
 
@@ -45,6 +46,56 @@ def test_a_backfill_equals_one_run_per_delivery(spark, datasets, tmp_path):
         assert rows_of(at_once.read(table)) == rows_of(one_by_one.read(table))
 
 
+def test_a_corrected_backfill_replaces_the_outputs_of_its_own_deliveries(spark, tables, tmp_path):
+    warehouse = open_warehouse(spark, f"{tmp_path}/warehouse")
+    first = tables(raw_orders=[order("a"), order("b", batch_date=MARCH)])
+    corrected = tables(
+        raw_orders=[order("a")], raw_customers=[customer()], raw_products=[product()]
+    )
+    reports = [
+        backfill(RetailData(spark, folder).feeds(), warehouse, str(tmp_path))
+        for folder in (first, corrected)
+    ]
+    rejects = (read_csv_folder(tmp_path / f"rejects/batch_date={day}") for day in (FEBRUARY, MARCH))
+    assert [[row["order_id"] for row in rows] for rows in rejects] == [[], ["b"]]
+    on_disk = spark.read.json(f"{tmp_path}/validation")
+    assert rows_of(on_disk, "batch_date", "reject_rows") == [(FEBRUARY, 0), (MARCH, 1)]
+    assert rows_of(reports[0], "batch_date", "reject_rows") == [(FEBRUARY, 1), (MARCH, 1)]
+
+
+def test_a_key_repeated_within_one_load_is_stored_once(spark, tables, tmp_path):
+    data_dir = tables(
+        stored_customers=[{"customer_id": "C1", "name": name} for name in "ba"],
+        stored_products=[{"product_id": "P1"}] * 2,
+        stored_sales=[fact("a", qty=qty) for qty in (1.0, 3.0)],
+    )
+    customers, products, sales = RetailData(spark, data_dir).tables(*STORED_TABLES)
+    warehouse = open_warehouse(spark, str(tmp_path))
+    load(warehouse, customers, products, sales.withColumn("seq", -F.col("qty")))
+    assert rows_of(warehouse.read(DIM_CUSTOMER), "name") == [("a",)]
+    assert warehouse.read(DIM_PRODUCT).count() == 1
+    assert rows_of(warehouse.read(FACT_SALES), "qty") == [(3,)]
+
+
+def test_every_stop_of_the_drill_leaves_its_traces_and_none_shows(spark, tables, tmp_path):
+    data_dir = tables(
+        stored_customers=[{"customer_id": f"C{no}"} for no in range(20)],
+        stored_sales=[fact(f"O{no}") for no in range(20)],
+    )
+    warehouse = open_warehouse(spark, str(tmp_path))
+    star = kill_and_resume(spark, str(tmp_path), RetailData(spark, data_dir).tables(*STORED_TABLES))
+
+    def abandoned(table: str) -> list[int]:
+        folders = (each for each in warehouse.unused_folders() if f"/{table}/" in each)
+        return sorted(spark.read.parquet(folder).count() for folder in folders)
+
+    assert [0 < rows < 20 for rows in abandoned(DIM_CUSTOMER)] == [True, False, False]
+    assert [0 < rows < 20 for rows in abandoned(FACT_SALES)] == [True, False]
+    assert len(list(tmp_path.glob("_commits/_draft-*"))) == 1
+    assert star.version == 2
+    assert star.read(DIM_CUSTOMER).count() == star.read(FACT_SALES).count() == 20
+
+
 def test_released_orders_are_loaded_once_and_the_rest_keep_waiting(spark, tables):
     data_dir = tables(
         raw_orders=[
@@ -62,6 +113,8 @@ def test_released_orders_are_loaded_once_and_the_rest_keep_waiting(spark, tables
         release_orphans(data.feeds(), warehouse)
         assert rows_of(warehouse.read(FACT_SALES), "order_id", "sales_amount") == [("late", 90)]
         assert rows_of(warehouse.read(WAITING_ORDERS), "order_id") == [("never",)]
+        assert rows_of(warehouse.read(DIM_CUSTOMER), "customer_id", "name") == [("C1", "Ada Test")]
+        assert rows_of(warehouse.read(DIM_PRODUCT)) == [("P1", None, None, None)]
 
 
 def test_placeholders_are_added_once_and_give_way_to_the_real_rows(spark, tables):
