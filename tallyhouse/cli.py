@@ -47,7 +47,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--stores-url", help="JDBC URL of the database that has the stores table")
     option("--warehouse", required=True, help=_WAREHOUSE_HELP)
     option("--output", required=True, help="folder for the rejects and the report")
-    option("--one-record-per-line", action="store_true", help="lets large files be split")
+    option(
+        "--multi-line",
+        nargs="+",
+        default=[],
+        choices=["orders", "customers"],
+        help="CSV feeds with quoted line breaks; each of their files is read by one task",
+    )
+    option("--json-lines", action="store_true", help="products are one per line, not an array")
     option("--sort-rejects", action="store_true", help="by reason, then as they arrived")
     option("--strict", action="store_true", help="exit with 1 if validation fails")
 
@@ -79,11 +86,10 @@ def _first_day(month: str) -> date:
 
 def _run(options: argparse.Namespace) -> int:
     """Clean the feeds, load the warehouse and validate it."""
-    multi_line = not options.one_record_per_line
     sources: dict[str, Source] = {
-        "orders": CsvFiles(options.orders, multi_line),
-        "customers": CsvFiles(options.customers, multi_line),
-        "products": JsonFiles(options.products, PRODUCT_FEED, multi_line),
+        "orders": CsvFiles(options.orders, "orders" in options.multi_line),
+        "customers": CsvFiles(options.customers, "customers" in options.multi_line),
+        "products": JsonFiles(options.products, PRODUCT_FEED, not options.json_lines),
     }
     if options.stores_url:
         sources["stores"] = DatabaseTable(options.stores_url, "stores")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import spread
 from tallyhouse.retail import policy
-from tallyhouse.retail.cleaning import unique_customers, unique_products
-from tallyhouse.retail.orders import Feeds, judge_feeds, rejects_of, sales_of
+from tallyhouse.retail.cleaning import unique_customers, unique_orders, unique_products
+from tallyhouse.retail.orders import Feeds, judge, rejects_of, sales_of
 from tallyhouse.retail.schema import (
     CUSTOMER_FIELDS,
     FACT_SALES,
@@ -91,10 +91,12 @@ def transform(feeds: Feeds, keep: Callable[[DataFrame], DataFrame] = materialise
     cleaned = (
         unique_customers(feeds.customers).select(*CUSTOMER_FIELDS),
         unique_products(feeds.products).select(*PRODUCT_FIELDS),
-        judge_feeds(feeds).select("seq", *REJECT_FIELDS),
     )
     spark = feeds.orders.sparkSession
-    return Delivery(*run_together(spark, *(partial(keep, rows) for rows in cleaned)))
+    customers, products = run_together(spark, *(partial(keep, rows) for rows in cleaned))
+    # The orders are judged against the stored dimensions, so each feed is parsed only once.
+    judged = judge(unique_orders(feeds.orders), customers, products)
+    return Delivery(customers, products, keep(judged.select("seq", *REJECT_FIELDS)))
 
 
 def publish(

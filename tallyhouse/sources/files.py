@@ -3,17 +3,30 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.text import MISSING_TOKENS, null_tokens
 from tallyhouse.operators.frames import flatten, quoted
 from tallyhouse.session import once_per_application
-from tallyhouse.sources.csv_text import CSV_DIALECT, split_fields
+from tallyhouse.sources.csv_text import CSV_DIALECT, ends_inside_quotes, split_fields
 
 ARRIVAL_ORDER = "seq"
 _RAGGED_RECORD = "_ragged_record"
+_CSV_OPTIONS = CSV_DIALECT | {
+    "enforceSchema": False,
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": _RAGGED_RECORD,
+}
+# The separator and the quote are Unicode non-characters, which no text holds.
+_WHOLE_LINES = {
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "sep": "\uffff",
+    "quote": "\ufffe",
+}
 
 
 class Source(Protocol):
@@ -30,31 +43,41 @@ class CsvFiles:
     read, because values would end up in the wrong columns. :mod:`tallyhouse.retail.landed`
     handles files that cannot be trusted that far.
 
-    Spark cannot split a file that may hold quoted line breaks. Turn ``multi_line`` off for a
-    feed that comes as a few huge files and has none.
+    Every line is a record, so many tasks can share one large file, and a quoted line break stops
+    the read. Set ``multi_line`` for a feed that has such breaks; each file then goes to one task.
     """
 
     path: str
-    multi_line: bool = True
+    multi_line: bool = False
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.options(
-            **CSV_DIALECT,
-            multiLine=self.multi_line,
-            enforceSchema=False,
-            columnPruning=False,
-            columnNameOfCorruptRecord=_RAGGED_RECORD,
-        )
+        reader = spark.read.options(**_CSV_OPTIONS, multiLine=self.multi_line)
         names = reader.csv(self.path).columns
         schema = StructType([StructField(name, StringType()) for name in (*names, _RAGGED_RECORD)])
-        records = with_arrival_order(reader.csv(self.path, schema))
+        if self.multi_line:
+            records = with_arrival_order(reader.csv(self.path, schema), self.path)
+        else:
+            records = with_arrival_order(self._parsed_lines(spark, schema), self.path)
         too_long = F.size(split_fields(F.col(_RAGGED_RECORD))) > len(names)
         complaint = F.format_string("CSV record starting with %s is too long", quoted(names[0]))
         checked = records.where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
         fields = (_field(name, self.missing_tokens) for name in names if name != ARRIVAL_ORDER)
         return checked.select(ARRIVAL_ORDER, *fields)
 
+    def _parsed_lines(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The reader forgives a quote that is never closed, so it is asked for whole lines.
+
+        Unlike the text reader, it still checks and skips each file's header.
+        """
+        reader = spark.read.options(**_WHOLE_LINES)
+        lines = reader.csv(self.path).toDF("line")
+        line = F.col("line")
+        complaint = F.format_string("CSV line %.40s ends inside quotes; set multi_line", line)
+        record = F.when(ends_inside_quotes(line), F.raise_error(complaint)).otherwise(line)
+        fields = F.from_csv(record, schema.toDDL(), _CSV_OPTIONS)
+        return lines.select("_metadata", F.inline(F.array(fields)))
+
 
 @once_per_application
 def _field(name: str, missing_tokens: tuple[str, ...]) -> Column:
@@ -76,7 +99,7 @@ class JsonFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.json(self.path, self.schema, multiLine=self.multi_line, mode="FAILFAST")
-        return flatten(with_arrival_order(rows), keep=[ARRIVAL_ORDER])
+        return flatten(with_arrival_order(rows, self.path), keep=[ARRIVAL_ORDER])
 
 
 @dataclass(frozen=True)
@@ -89,17 +112,23 @@ class ParquetFiles:
         return spark.read.parquet(self.path)
 
 
-def with_arrival_order(scan: DataFrame) -> DataFrame:
-    """Give a file scan a ``seq`` column that sorts by file name and then by place in the file.
+def with_arrival_order(scan: DataFrame, path: str) -> DataFrame:
+    """Give a scan of ``path`` a ``seq`` column that sorts by file name and then by place in it.
 
     A ``seq`` that the files carry themselves is kept. Spark packs splits into tasks by size, so
     the running number alone would order rows only within one split.
     """
     if ARRIVAL_ORDER in scan.columns:
         return scan.withColumn(ARRIVAL_ORDER, F.col(ARRIVAL_ORDER).cast("long"))
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
+    # One row per file, as in the listing that Spark itself holds, and no content is read for it.
+    file_numbers = (
+        scan.sparkSession.read.load(path, "binaryFile")
+        .select(F.col("_metadata.file_path").alias("_file"))
+        .withColumn("_file_no", F.row_number().over(Window.orderBy("_file")))
+    )
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return (
+        scan.withColumns({"_file": F.col("_metadata.file_path"), "_place": place})
+        .join(F.broadcast(file_numbers), "_file", "left")
+        .select(*map(quoted, scan.columns), F.struct("_file_no", "_place.*").alias(ARRIVAL_ORDER))
     )
-    return scan.withColumn(ARRIVAL_ORDER, place)

@@ -1,6 +1,5 @@
 import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -32,19 +31,23 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     yield session
 
 
+class Datasets(dict):
+    """Looks for the given sizes in ``TEST_DATA_DIR``, and only when a test asks for one."""
+
+    def __missing__(self, name: str) -> str:
+        sizes = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
+        return os.path.join(os.environ["TEST_DATA_DIR"], sizes[name])
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Folders of the retail tables by name: three given sizes and four made-up ones."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(given / "sf0.001"),
-        "medium": str(given / "sf0.01"),
-        "large": str(given / "sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
-        "extreme": write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables()),
-        "blank": write_tables(tmp_path_factory.mktemp("blank"), **blank_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return Datasets(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        extreme=write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables()),
+        blank=write_tables(tmp_path_factory.mktemp("blank"), **blank_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

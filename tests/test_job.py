@@ -7,9 +7,15 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.operators.profile import describe_sources
+from tallyhouse.plans import all_plans
 from tallyhouse.retail.dataset import RetailData
-from tallyhouse.retail.job import write_rejects
+from tallyhouse.retail.drills import run_repeatedly
+from tallyhouse.retail.job import read_rejects, write_rejects
 from tallyhouse.retail.orders import judge_feeds, rejects_of
+from tallyhouse.retail.schema import PRODUCT_FEED
+from tallyhouse.retail.warehouse import register_warehouse
+from tallyhouse.sources.files import CsvFiles, JsonFiles
 from tallyhouse.storage.table_store import TableStore
 from tests.support.compare import read_csv_folder, rows_of
 from tests.support.tables import customer, order, product
@@ -156,6 +162,44 @@ def test_a_loaded_warehouse_can_be_queried_exported_and_compacted(spark, run, tm
     assert [row["order_id"] for row in read_csv_folder(month)] == ["later"]
 
 
+def test_a_loaded_warehouse_has_sql_names_and_can_be_copied(spark, run, tmp_path):
+    run()
+    session, root = spark.newSession(), str(tmp_path / "warehouse")
+    register_warehouse(session, root)
+    joined = "SELECT order_id, name FROM fact_sales JOIN dim_customer USING (customer_id)"
+    assert rows_of(session.sql(joined)) == [("free", "Bo"), ("sale", "Li, Ana")]
+    assert RetailData(spark, root).copy_of_warehouse().read("fact_sales").count() == 2
+    assert all_plans()["add_placeholder_dimension_rows"](spark, root).isEmpty()
+    assert all_plans()["create_star_schema"](spark, root).count() == 19
+
+
+def test_one_large_file_is_split_and_line_breaks_are_opt_in(spark, run, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    lines = (f"O{no % 50},C1,P1,2026-08-01,{no // 50 + 1},1,0,paid\n" for no in range(3000))
+    customers = 'customer_id,name,province,email\nC1,"Two\nLines",bkk,\n'
+    _, report = run(ORDER_HEADER + "".join(lines), customers, "--multi-line", "customers")
+    assert (report["warehouse_rows"], report["warehouse_total_sales"]) == (50, 50)
+    assert stored(spark, tmp_path)["dim_customer"][0][1] == "Two\nLines"
+
+
+def test_sources_rejects_and_repeated_runs_are_measured(spark, run, tmp_path):
+    run()
+    sources = {name: CsvFiles(str(tmp_path / name)) for name in ("orders", "customers")}
+    sources["products"] = JsonFiles(str(tmp_path / "products"), PRODUCT_FEED)
+    feeds = {name: each.read(spark).drop("seq") for name, each in sources.items()}
+    described = describe_sources(feeds)
+    assert {(row[0], row.row_count) for row in described.collect()} == {
+        ("orders", 11),
+        ("customers", 4),
+        ("products", 2),
+    }
+    runs = run_repeatedly(spark, sources, f"{tmp_path}/again", f"{tmp_path}/output", runs=2)
+    assert rows_of(runs) == [(1, 2, 2, 2, 2, 7, 180.45, "PASS"), (2, 2, 2, 2, 0, 7, 180.45, "PASS")]
+    assert rows_of(read_rejects(spark, f"{tmp_path}/output").where("order_id = 'padded'")) == [
+        ("padded", " C1", "P9", date(2026, 8, 1), 1, 10, 0, "paid", "unknown_customer")
+    ]
+
+
 def test_a_backfill_prints_one_report_per_delivery(spark, tables, tmp_path, capsys):
     orders = [order("a"), order("b", batch_date=date(2025, 3, 1))]
     data_dir = tables(raw_orders=orders, raw_customers=[customer()], raw_products=[product()])

@@ -13,15 +13,16 @@ from tallyhouse.storage.exports import write_csv
 from tests.support.compare import rows_of
 
 
-def test_any_text_survives_a_csv_file(spark, tmp_path):
-    chance = random.Random(0)
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_any_text_survives_a_csv_file(spark, tmp_path, multi_line):
+    chance, characters = random.Random(0), "\",\\ \t#'aก🌿\0" + "\n\r" * multi_line
 
     def text() -> str:
-        return "".join(chance.choices("\",\n\r\\ \t#'aก🌿\0", k=chance.randint(1, 5)))
+        return "".join(chance.choices(characters, k=chance.randint(1, 5)))
 
     rows = [(seq, text(), chance.choice([None, text()])) for seq in range(5000)]
     write_csv(spark.createDataFrame(rows, "seq long, a string, b string"), f"{tmp_path}/out")
-    assert rows_of(CsvFiles(f"{tmp_path}/out").read(spark)) == rows
+    assert rows_of(CsvFiles(f"{tmp_path}/out", multi_line).read(spark)) == rows
 
 
 def test_csv_fields_stay_text_and_tokens_become_null(spark, tmp_path):
@@ -37,19 +38,29 @@ def test_a_long_csv_record_stops_the_read(spark, tmp_path, multi_line):
         CsvFiles(str(tmp_path), multi_line).read(spark).count()
 
 
-def test_csv_files_with_different_headers_stop_the_read(spark, tmp_path):
+@pytest.mark.parametrize("record", ['"A\nB",1', 'A,"1\nB,2"', 'A,"1""\r\n"'])
+def test_a_quoted_line_break_stops_a_split_read(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"id,note\n{record}\n", newline="")
+    with pytest.raises(Exception, match="ends inside quotes"):
+        CsvFiles(str(tmp_path)).read(spark).count()
+    assert CsvFiles(str(tmp_path), multi_line=True).read(spark).count() == 1
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_files_with_different_headers_stop_the_read(spark, tmp_path, multi_line):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        CsvFiles(str(tmp_path)).read(spark).collect()
+        CsvFiles(str(tmp_path), multi_line).read(spark).collect()
 
 
 def test_arrival_order_holds_across_files_and_splits(spark, tmp_path, configure):
-    for name, places in (("1.csv", range(300)), ("2.csv", range(300, 3000))):
+    for name, places in (("1 é.csv", range(300)), ("2%.csv", range(300, 3000))):
         lines = (f"{place % 700},{place}\n" for place in places)
         (tmp_path / name).write_text("id,place\n" + "".join(lines))
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
-    rows = CsvFiles(str(tmp_path), multi_line=False).read(spark)
+    rows = CsvFiles(str(tmp_path)).read(spark)
+    assert rows.rdd.getNumPartitions() > 10
     assert [int(row.place) for row in rows.orderBy("seq").collect()] == list(range(3000))
     assert keep_first(rows, "id", ["seq"]).where("id <> place").isEmpty()
 
