@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import once_per_application
+from tallyhouse.session import once_per_application, shuffle_partitions
 from tallyhouse.storage.scratch import application_folder
 
 # Output columns by name, each an Arrow array or anything that makes one.
@@ -47,20 +47,22 @@ def map_shards(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    task_count: int | None = None,
+    shard_count: int | None = None,
 ) -> DataFrame:
     """The rows that ``compute`` returns for all rows of each ``shard``, numbered from 0.
 
-    The caller bounds a shard's size. Give a ``task_count`` where the work on a shard far
-    outweighs its bytes, which is all that adaptive execution would go by.
+    The caller bounds a shard's size. Given the ``shard_count``, shards are dealt to tasks in turn.
+    That suits work which far outweighs its bytes, the only thing that adaptive execution goes by.
     """
     schema, to_batch = _prepare(schema)
 
     def run(table: pa.Table) -> pa.Table:
         return pa.Table.from_batches([to_batch(compute(pa.concat_batches(table.to_batches())))])
 
-    dealt = rows.repartitionById(task_count, "shard") if task_count else rows
-    return dealt.groupBy("shard").applyInArrow(run, schema)
+    if shard_count:
+        tasks = min(shard_count, shuffle_partitions(rows.sparkSession))
+        rows = rows.repartitionById(tasks, "shard")
+    return rows.groupBy("shard").applyInArrow(run, schema)
 
 
 def _prepare(schema: str | StructType) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:

@@ -82,8 +82,13 @@ def labels_of(labels: DataFrame, column: str) -> DataFrame:
 
 
 def lowest_lots(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, drawn by a hash of ``doc_id`` and so the same in any layout."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)
+    """At most ``limit`` rows, drawn by a hash of ``doc_id`` and so the same in any layout.
+
+    Only about twice as many enter the final sort, however many tasks there are.
+    """
+    lot = F.xxhash64("doc_id")
+    share = 2 * limit / max(1, rows.count())
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *rows.columns).limit(limit)
 
 
 def fold(count: int) -> Column:

@@ -76,7 +76,8 @@ def score_documents(
     ``n_known`` (tokens seen in training), ``train_tokens`` and the model's ``perplexity``.
 
     A null text is empty, and has only the end token. Every row is learnt from and scored by
-    itself, also if it is repeated or has no id; other columns are ignored.
+    itself, also if it is repeated or has no id; other columns are ignored. The order of learning
+    follows the layout of the input, and so do the last digits of ``score``.
     """
     texts = texts_of(docs).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     counts = stored(
@@ -194,7 +195,7 @@ def _mean_change(shards: DataFrame, shard_count: int, model: MaxEnt, rate: float
             "change": [block.tobytes() for block in change.reshape(_WEIGHT_BLOCKS, -1)],
         }
 
-    changes, sources = map_shards(shards, descend, schema, task_count=shard_count), shard_count
+    changes, sources = map_shards(shards, descend, schema, shard_count), shard_count
     while sources > 1:
         group = (F.col("source") / _MIX_FAN_IN).cast("int")
         grouped = changes.withColumns(

@@ -242,7 +242,7 @@ def _originals(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
         segments.select(shard, "doc_id", "start", "content"),
         partial(_originals_of_shard, window),
         "doc_id long, start int, end int",
-        task_count=shard_count,
+        shard_count,
     )
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("originals"))
 

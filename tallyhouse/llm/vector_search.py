@@ -118,7 +118,7 @@ def _paged(rows: DataFrame, kind: str, page_components: int) -> tuple[DataFrame,
         "shard", F.pmod(F.xxhash64("vec_id"), F.lit(page_count)).cast("int")
     )
     schema = "number int, ids binary, exact binary, marks binary, cells binary"
-    return stored(map_shards(dealt, _page, schema, task_count=page_count)), page_count
+    return stored(map_shards(dealt, _page, schema, page_count)), page_count
 
 
 def _grid(own: str, other: str, other_count: int) -> tuple[Column, Column]:
