@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.sql import statements
-from tests.support.tables import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -40,8 +39,9 @@ def read_csv_folder(folder: Path) -> list[dict[str, str]]:
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows that DuckDB gives."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in statement:
+                connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(each), str(each).lower()) for each in result.types]
         return list(zip(result.columns, types)), result.fetchall()
