@@ -8,7 +8,7 @@ from tallyhouse.retail.dataset import RetailData
 
 def count_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often business keys repeat within each delivery of each feed."""
-    return keys.repeats_per_delivery(RetailData(spark, data_dir).feeds())
+    return keys.repeats_per_delivery(RetailData(spark, data_dir).feeds(for_parsing=False))
 
 
 def dropped_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +23,9 @@ def ignored_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_order_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order row, which delivery lists its customer and its product, if any does."""
-    return keys.reference_matches(RetailData(spark, data_dir).feeds())
+    return keys.reference_matches(RetailData(spark, data_dir).feeds(for_parsing=False))
 
 
 def find_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that orders use but no feed lists, with a repair where only case or padding differs."""
-    return keys.orphan_keys(RetailData(spark, data_dir).feeds())
+    return keys.orphan_keys(RetailData(spark, data_dir).feeds(for_parsing=False))

@@ -56,8 +56,9 @@ class RetailData:
         """``raw_orders``, spread over the cores for a job that parses its dates and numbers."""
         return spread(self.read("raw_orders"), "seq")
 
-    def feeds(self) -> Feeds:
-        return Feeds(self.orders(), self.read("raw_customers"), self.read("raw_products"))
+    def feeds(self, *, for_parsing: bool = True) -> Feeds:
+        orders = self.orders() if for_parsing else self.read("raw_orders")
+        return Feeds(orders, self.read("raw_customers"), self.read("raw_products"))
 
     def copy_of_warehouse(self) -> TableStore:
         """A new warehouse in the shared scratch folder that starts with the stored tables' rows."""

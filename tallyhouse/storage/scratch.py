@@ -22,13 +22,14 @@ def shared_root(spark: SparkSession) -> str:
     if root := configured or spark.sparkContext.getCheckpointDir():
         return root
     if spark.sparkContext.master.partition("[")[0] == "local":
-        return _local_root()
+        return _local_root().name
     raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 @functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="tallyhouse-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
