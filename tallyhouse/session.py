@@ -1,6 +1,7 @@
 """Starting a Spark session and keeping it busy."""
 
 import functools
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -52,10 +53,12 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 def once_per_application(build: Callable) -> Callable:
     """``functools.cache`` for results that live in the running JVM, such as column expressions."""
     cached = functools.cache(lambda context, *arguments: build(*arguments))
+    lock = threading.RLock()
 
     @functools.wraps(build)
     def built(*arguments):
-        return cached(SparkContext.getOrCreate(), *arguments)
+        with lock:
+            return cached(SparkContext.getOrCreate(), *arguments)
 
     return built
 
