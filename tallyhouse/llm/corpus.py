@@ -37,11 +37,15 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return keep_first(packed, "doc_id", [F.desc("row.text"), F.to_json("row")]).select("row.*")
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join what was found per document. That grows with the corpus, so it is never broadcast."""
+    return docs.join(findings.hint("merge"), "doc_id", how)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, with all their columns."""
-    return docs.join(unwanted.select("doc_id"), "doc_id", "left_anti").select(
-        *map(quoted, docs.columns)
-    )
+    remaining = join_by_id(docs, unwanted.select("doc_id"), "left_anti")
+    return remaining.select(*map(quoted, docs.columns))
 
 
 def has_word(text: Column) -> Column:

@@ -7,7 +7,7 @@ id sequences, and each interval of it with a long enough common prefix is one re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import has_word, one_per_id, stored, texts_of, with_texts
+from tallyhouse.llm.corpus import has_word, join_by_id, one_per_id, stored, texts_of, with_texts
 from tallyhouse.llm.prefix_doubling import PLACE, rank_suffixes, suffix_array
 from tallyhouse.operators.dedupe import repeated_keys
 from tallyhouse.operators.joins import lookup
@@ -129,7 +129,7 @@ def _with_runs(rows: DataFrame, runs: DataFrame, text: str) -> DataFrame:
     """Add each document's ``lines`` and its ``runs`` in order, which are null if it has none."""
     in_order = F.array_sort(F.collect_list(F.struct("first_line", "last_line")))
     per_document = stored(runs.groupBy("doc_id").agg(in_order.alias("runs")))
-    return rows.join(per_document, "doc_id", "left").withColumn("lines", F.split(text, "\n"))
+    return join_by_id(rows, per_document).withColumn("lines", F.split(text, "\n"))
 
 
 def _remaining_text() -> Column:

@@ -32,7 +32,7 @@ from tallyhouse.llm.batches import (
     map_slices,
     ranges,
 )
-from tallyhouse.llm.corpus import one_per_id, stored, texts_of, with_texts
+from tallyhouse.llm.corpus import join_by_id, one_per_id, stored, texts_of, with_texts
 from tallyhouse.llm.suffix_sort import WORD_BYTES, SuffixSorter
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import keep_known, keep_unknown
@@ -83,11 +83,9 @@ def _cut_repeats(
     segments = _bounded_segments(_regions(wholes, suspects, window), window, shard_bytes)
     originals = stored(_originals(segments, window, shard_bytes))
 
-    judged = (
-        docs.select("doc_id", row.alias("row"), content)
-        .join(suspects, "doc_id", "left")
-        .join(originals, "doc_id", "left")
-        .select("row", "content", _or_everything("suspects"), "originals")
+    whole = docs.select("doc_id", row.alias("row"), content)
+    judged = join_by_id(join_by_id(whole, suspects), originals).select(
+        "row", "content", _or_everything("suspects"), "originals"
     )
     added = "n_bytes long, spans array<struct<start:long, end:long>>, kept binary"
     schema = StructType([judged.schema["row"], *StructType.fromDDL(added)])
@@ -144,7 +142,7 @@ def _regions(wholes: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
         return F.struct(gap["start"].alias("start"), content.alias("content"))
 
     return (
-        wholes.join(suspects, "doc_id", "left")
+        join_by_id(wholes, suspects)
         .select("doc_id", F.inline(F.transform(_or_everything("suspects"), region)))
         .where(F.length("content") >= window)
     )
