@@ -38,6 +38,8 @@ _WORD_ID = np.dtype("<u2")
 _CHANGE = np.dtype("<f2")
 _WEIGHT_BLOCKS = 16
 _MIX_FAN_IN = 64
+# Much of the work on a slice of text is per distinct word, so larger slices are cheaper.
+_SLICE_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,9 @@ class Training:
     """The model's size, which bounds what is broadcast, and how it learns."""
 
     frequent_words: int = 2**16 - 2
-    hash_bits: int = 18
+    hash_bits: int = 17
+    # A class with a smaller share of the tokens gets no context features. 0 gives them to all.
+    min_class_share: float = 1 / 64
     smoothing: float = 0.1
     learning_rate: float = 0.5
     # Every training text is used once, in one shard of one of these steps.
@@ -80,8 +84,9 @@ def score_documents(
     follows the layout of the input, and so do the last digits of ``score``.
     """
     texts = texts_of(docs).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    learnt_from = texts.where(~F.col("held_out"))
     counts = stored(
-        map_slices(texts.where(~F.col("held_out")), _count_tokens, "word string, count long")
+        map_slices(learnt_from, _count_tokens, "word string, count long", _SLICE_BYTES)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
@@ -156,7 +161,7 @@ def _encoded(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
         }
 
     schema = "doc_id long, held_out boolean, ids binary, rare_words array<string>"
-    return map_slices(texts, compute, schema)
+    return map_slices(texts, compute, schema, _SLICE_BYTES)
 
 
 def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +170,7 @@ def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, training: Training) -> MaxEnt:
-    model = MaxEnt.of_counts(vocabulary.masses, training.hash_bits)
+    model = MaxEnt.of_counts(vocabulary.masses, training.hash_bits, training.min_class_share)
     shard_count = vocabulary.train_tokens // (training.mixing_steps * training.shard_tokens) + 1
     # Lots are drawn per row, so neither a source nor a group of copies can crowd a shard.
     dealt = encoded.select(

@@ -3,7 +3,8 @@
 Words are grouped into classes of ``BRANCHES`` by frequency, and those into larger classes, up to
 one that holds all (Goodman, 2001; Mikolov et al., 2011). A word's probability is the product of
 one small softmax per class on the way down to it. Each context feature is hashed together with
-the class to a row of weights, one per branch, so the model's size is fixed in advance.
+the class to a row of weights, one per branch, so the model's size is fixed in advance. A class
+that is too rare for contexts to say much about its branches has only their frequencies.
 """
 
 import heapq
@@ -26,35 +27,40 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class WordClasses:
-    """For each word, the ``classes`` that hold it and its ``branches`` there, between two edges.
+    """For each word, the frequent ``classes`` that hold it and its ``branches``, between two edges.
 
-    ``priors`` has the log share of each branch in each class, so that a model without weights
-    gives every word its relative frequency.
+    ``priors`` has the log share of each branch in each class, and ``fixed`` each word's log10 share
+    of its last branch. So a model without weights gives every word its relative frequency.
     """
 
     edges: np.ndarray
     classes: np.ndarray
     branches: np.ndarray
     priors: np.ndarray
+    fixed: np.ndarray
 
     @classmethod
-    def by_frequency(cls, counts: np.ndarray) -> "WordClasses":
+    def by_frequency(cls, counts: np.ndarray, min_share: float) -> "WordClasses":
         """Keep joining the rarest words and classes, so that frequent words take few softmaxes."""
-        paths = [[] for _ in counts]
+        paths, fixed = [[] for _ in counts], np.zeros(len(counts))
         waiting = [(count, word, [word]) for word, count in enumerate(counts.tolist())]
         heapq.heapify(waiting)
         priors, width = [], (len(counts) - 2) % (BRANCHES - 1) + 2
+        min_mass = min_share * counts.sum()
         while len(waiting) > 1:
             masses, _, members = zip(*(heapq.heappop(waiting) for _ in range(width)))
+            shares = np.array(masses) / sum(masses)
             for branch, words in enumerate(members):
+                if sum(masses) < min_mass:
+                    fixed[words] += np.log10(shares[branch])
+                    continue
                 for word in words:
                     paths[word].append((len(priors), branch))
-            shares = np.log(np.array(masses) / sum(masses))
-            priors.append(np.pad(shares, (0, BRANCHES - width), constant_values=-np.inf))
+            priors.append([*np.log(shares), *[-np.inf] * (BRANCHES - width)])
             heapq.heappush(waiting, (sum(masses), -len(priors), sum(members, [])))
             width = BRANCHES
-        classes, branches = np.array([step for path in paths for step in path], np.int32).T
-        return cls(edges_of(list(map(len, paths))), classes, branches, np.float32(priors))
+        classes, branches = np.array([step for path in paths for step in path], np.int32).T.copy()
+        return cls(edges_of(list(map(len, paths))), classes, branches, np.float32(priors), fixed)
 
 
 class _Batch(NamedTuple):
@@ -74,13 +80,14 @@ class MaxEnt:
     weights: np.ndarray
 
     @classmethod
-    def of_counts(cls, counts: np.ndarray, hash_bits: int) -> "MaxEnt":
-        return cls(WordClasses.by_frequency(counts), np.zeros((2**hash_bits, BRANCHES), np.float32))
+    def of_counts(cls, counts: np.ndarray, hash_bits: int, min_class_share: float = 0) -> "MaxEnt":
+        classes = WordClasses.by_frequency(counts, min_class_share)
+        return cls(classes, np.zeros((2**hash_bits, BRANCHES), np.float32))
 
     def log10_probabilities(self, ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The log probability of each text."""
-        totals = np.zeros(len(edges) - 1)
-        texts = np.repeat(np.arange(len(totals)), np.diff(edges))
+        texts = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+        totals = np.bincount(texts, self.classes.fixed[ids], len(edges) - 1)
         for batch in self._batches(ids, edges):
             chances = self._softmax(self.weights, batch)
             chosen = chances[np.arange(len(chances)), batch.branches]
@@ -89,10 +96,9 @@ class MaxEnt:
 
     def descend(self, ids: np.ndarray, edges: np.ndarray, learning_rate: float) -> np.ndarray:
         """The change of the weights in one pass of mini-batch AdaGrad over the texts."""
-        weights = self.weights.copy()
+        # An unpickled array has a dtype of its own, which keeps ``add.at`` off its fast path.
+        weights = self.weights.view(np.float32).copy()
         squares = np.full(len(weights), _INITIAL_SQUARES, np.float32)
-        # numpy scatters quickly only into flat arrays, and pairs of weights halve the entries.
-        flat, within_row = weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
         for batch in self._batches(ids, edges):
             errors = self._softmax(weights, batch)
             errors[np.arange(len(errors)), batch.branches] -= 1
@@ -100,8 +106,7 @@ class MaxEnt:
             for rows in batch.rows:
                 np.add.at(squares, rows, magnitudes)
                 steps = errors * (-learning_rate / np.sqrt(squares[rows]))[:, None]
-                places = rows[:, None] * len(within_row) + within_row
-                np.add.at(flat, places.ravel(), steps.view(np.complex64).ravel())
+                _add_rows(weights, rows, steps)
         return weights - self.weights
 
     def _softmax(self, weights: np.ndarray, batch: _Batch) -> np.ndarray:
@@ -128,6 +133,12 @@ class MaxEnt:
             yield _Batch(np.repeat(tokens, depths), classes, branches, rows.view(np.int64))
 
 
+def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """``np.add.at`` is quick only in one dimension. Taking columns in pairs halves its calls."""
+    for column, own in zip(weights.view(np.complex64).T, steps.view(np.complex64).T):
+        np.add.at(column, rows, own)
+
+
 def _context_hashes(ids: np.ndarray, edges: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """One hash per feature and token. Before the start of a text lies the word 0, and no other."""
     place = tokens - edges[np.searchsorted(edges, tokens, "right") - 1]
