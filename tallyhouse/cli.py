@@ -17,6 +17,7 @@ from tallyhouse.retail.warehouse import open_warehouse
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.files import CsvFiles, JsonFiles, Source
+from tallyhouse.storage.housekeeping import Housekeeper
 from tallyhouse.storage.table_store import TableStore
 
 _WAREHOUSE_HELP = "folder of the star schema"
@@ -120,11 +121,7 @@ def _export(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     """Merge small files, and print the folders that the warehouse no longer needs."""
-    warehouse = TableStore(build_session(), options.warehouse)
-    with warehouse.transaction() as changes:
-        for table in changes.tables:
-            changes.compact(table)
-    for folder in warehouse.unused_folders():
+    for folder in Housekeeper(TableStore(build_session(), options.warehouse)).tidy():
         print(folder)
 
 

@@ -5,6 +5,8 @@ delivery. Each delivery is judged on its own rows alone, so here all are judged
 end state follows from the load rules, and each delivery's report is a running total.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,13 @@ from tallyhouse.functions.totals import exact_sums, merge_sums, row_count, sum_o
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.reconcile import TOTAL_PLACES, with_verdict
-from tallyhouse.retail.cleaning import PER_DELIVERY, latest_customers, latest_products
+from tallyhouse.retail.cleaning import (
+    PER_DELIVERY,
+    latest_customers,
+    latest_products,
+    unique_customers,
+    unique_products,
+)
 from tallyhouse.retail.job import REJECTS_FOLDER, REPORT_FOLDER
 from tallyhouse.retail.orders import Feeds, amount_if_accepted, judge_feeds, rejects_of, sales_of
 from tallyhouse.retail.schema import FACT_SALES, REJECT_FIELDS
@@ -53,6 +61,24 @@ def backfill(feeds: Feeds, warehouse: TableStore, output_dir: str) -> DataFrame:
     return reports
 
 
+def load_one_by_one(feeds: Feeds, warehouse: TableStore) -> None:
+    """Leave the same tables as :func:`backfill`, but with a commit for each delivery.
+
+    The feeds are still cleaned and judged in one pass. They are stored in order of delivery, so
+    each load skips the row groups of the others.
+    """
+    cleaned = (
+        unique_customers(feeds.customers, PER_DELIVERY),
+        unique_products(feeds.products, PER_DELIVERY),
+        sales_of(judge_feeds(feeds, PER_DELIVERY)),
+    )
+    with temporary_tables(warehouse.spark) as keep:
+        writes = (partial(keep, rows.sortWithinPartitions("batch_date")) for rows in cleaned)
+        tables = run_together(warehouse.spark, *writes)
+        for (day,) in sorted(_delivery_dates(feeds).collect()):
+            load(warehouse, *(rows.where(F.col("batch_date") == day) for rows in tables))
+
+
 def _empty_stale_rejects(reports: DataFrame, no_rejects: DataFrame, rejects_dir: str) -> None:
     """A delivery without rejects got no new folder, and may still have that of an earlier run."""
     rejects = Folder(reports.sparkSession, rejects_dir)

@@ -6,7 +6,7 @@ Nothing is ever deleted, so offering the same rows again has no effect.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import nan_as_null, sum_or_zero
@@ -50,16 +50,25 @@ def register_warehouse(spark: SparkSession, root: str) -> list[str]:
 
     The views show one commit, so they agree with each other. Call this again to see later loads.
     """
-    tables = TableStore(spark, root).snapshot()
+    return _create_views(TableStore(spark, root).snapshot())
+
+
+def keep_registered(warehouse: TableStore) -> list[str]:
+    """:func:`register_warehouse`, with names that follow each load made through ``warehouse``."""
+    warehouse.after_commit(_create_views)
+    return _create_views(warehouse.snapshot())
+
+
+def _create_views(tables: Snapshot) -> list[str]:
     for table in tables.tables:
         tables.read(table).createOrReplaceTempView(table)
     return tables.tables
 
 
 def upsert_dimension(changes: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    """Merge the first row of each id into a dimension, skipping a null id; return the new table."""
+    """Merge the last row of each id into a dimension, skipping a null id; return the new table."""
     key = TABLE_KEYS[table]
-    incoming = _first_of_each(rows.dropna(subset=[key]), key)
+    incoming = _one_of_each(rows.dropna(subset=[key]), key, F.desc("seq"))
     return changes.replace(table, upsert(changes.read(table), incoming, key))
 
 
@@ -70,7 +79,8 @@ def insert_facts(changes: Transaction, sales: DataFrame) -> DataFrame:
     date was corrected would be stored again. ``sales`` is computed once, and a history that
     dwarfs it is scanned but not shuffled.
     """
-    offered = _storable(_first_of_each(sales.where(all_present(ORDER_KEYS)), "order_id"))
+    complete = sales.where(all_present(ORDER_KEYS))
+    offered = _storable(_one_of_each(complete, "order_id", F.asc("seq")))
     stored = changes.read(FACT_SALES).select("order_id")
     with temporary_tables(changes.spark) as keep:
         if is_long_history(stored, offered, "order_id"):
@@ -79,9 +89,9 @@ def insert_facts(changes: Transaction, sales: DataFrame) -> DataFrame:
         return changes.append(FACT_SALES, only_new(offered, stored, "order_id"))
 
 
-def _first_of_each(rows: DataFrame, key: str) -> DataFrame:
+def _one_of_each(rows: DataFrame, key: str, by_seq: Column) -> DataFrame:
     """Rows that do not say when they came are ordered by their values."""
-    return keep_first(rows, key, ["seq"] if "seq" in rows.columns else rows.drop(key).columns)
+    return keep_first(rows, key, [by_seq] if "seq" in rows.columns else rows.drop(key).columns)
 
 
 def _storable(sales: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """Small-file operations on any file system that Spark can reach."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    size: int
+    files: int
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Method arguments are relative to it."""
 
@@ -33,9 +39,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
         return sorted(each for each in found if not each.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or in all of a subfolder."""
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def usage(self) -> Usage:
+        """The bytes and the files at this path, without Spark's marker of a finished write."""
+        summary = self._files.getContentSummary(self._new_path(self.uri))
+        return Usage(summary.getLength(), summary.getFileCount() - self.exists("_SUCCESS"))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

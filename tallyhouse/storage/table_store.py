@@ -15,6 +15,7 @@ newest row of each key, and compaction folds the patches into the table.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -182,21 +183,24 @@ class Transaction(Snapshot):
         self._state["folders"][table] = kept + [f"{folder}/{name}" for name in sorted(replaced)]
 
     def compact(self, table: str, small_bytes: int = 128 * 2**20) -> None:
-        """Rewrite the small folders that frequent appends leave behind as one. No row changes.
+        """Merge the files that frequent appends leave into files of about ``small_bytes``.
 
-        Small patches are merged likewise. All are folded in once they are half the table's size,
-        so that the cost of rewriting it is in proportion to the changes.
+        No row changes. Partitions stay as they are, and so does a folder of at least that size
+        whose files are a quarter full. Small patches are merged too, and all are folded in once
+        they are half the table's size, so that the cost is in proportion to the changes.
         """
         if self.patches(table):
             self._compact_patches(table, small_bytes)
-        small = [
-            folder
-            for folder in self.folders(table)
-            if folder == f"{table}/{_last_name(folder)}"
-            and self._store.root.size(folder) < small_bytes
-        ]
-        if len(small) > 1:
-            merged = self._write(table, self._read_folders(table, small).hint("rebalance"))
+        small, total_bytes, total_files = [], 0, 0
+        for folder, uri in zip(self.folders(table), self._uris(self.folders(table))):
+            if _last_name(folder).startswith(f"{_PARTITION}="):
+                continue
+            size, files = Folder(self.spark, uri).usage()
+            if size < small_bytes * max(1, files / 4):
+                small.append(folder)
+                total_bytes, total_files = total_bytes + size, total_files + files
+        if total_files > (wanted := max(1, math.ceil(total_bytes / small_bytes))):
+            merged = self._write(table, self._read_folders(table, small).coalesce(wanted))
             others = [folder for folder in self.folders(table) if folder not in small]
             self._state["folders"][table] = [*others, merged]
 
@@ -206,7 +210,7 @@ class Transaction(Snapshot):
 
     def _compact_patches(self, table: str, small_bytes: int) -> None:
         def size(*folders: str) -> int:
-            return sum(Folder(self.spark, uri).size("") for uri in self._uris(folders))
+            return sum(Folder(self.spark, uri).usage().size for uri in self._uris(folders))
 
         patches = self.patches(table)
         recent = list(takewhile(lambda each: size(each) < small_bytes, reversed(patches)))[::-1]
@@ -235,6 +239,7 @@ class TableStore:
         self.spark = spark
         self.root = Folder(spark, root)
         self._known_version = 0
+        self._followers: list[Callable[[Transaction], None]] = []
 
     def create_tables(
         self, schemas: Mapping[str, str], copy_of: Mapping[str, str] | None = None
@@ -268,6 +273,12 @@ class TableStore:
             raise
         if json.dumps(state) != unchanged:
             self._commit(version + 1, state)
+            for follower in self._followers:
+                follower(changes)
+
+    def after_commit(self, follower: Callable[[Transaction], None]) -> None:
+        """Call ``follower`` with every transaction that this object commits from now on."""
+        self._followers.append(follower)
 
     def write_files(self, table: str, rows: DataFrame, path: str, partition_by: str | None) -> None:
         """Write one new folder of ``table``. Override this to change how files are laid out."""
@@ -278,11 +289,11 @@ class TableStore:
                 path, partitionBy=_PARTITION
             )
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest commit does not need, for a retention job to expire."""
+    def unused_folders(self, *tables: str) -> list[str]:
+        """Folders of the given tables, or of all, that the newest commit does not need."""
         newest = self.snapshot()
         unused = []
-        for table in newest.tables:
+        for table in tables or newest.tables:
             needed = newest.folders(table) + newest.patches(table)
             used = {"/".join(folder.split("/")[:2]) for folder in needed}
             unused += {f"{table}/{name}" for name in self.root.names(table)} - used
