@@ -47,9 +47,7 @@ class Training:
     """The model's size, which bounds what is broadcast, and how it learns."""
 
     frequent_words: int = 2**16 - 2
-    hash_bits: int = 17
-    # A class with a smaller share of the tokens gets no context features. 0 gives them to all.
-    min_class_share: float = 1 / 64
+    hash_bits: int = 18
     smoothing: float = 0.1
     learning_rate: float = 0.5
     # Every training text is used once, in one shard of one of these steps.
@@ -170,7 +168,7 @@ def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, training: Training) -> MaxEnt:
-    model = MaxEnt.of_counts(vocabulary.masses, training.hash_bits, training.min_class_share)
+    model = MaxEnt.of_counts(vocabulary.masses, training.hash_bits)
     shard_count = vocabulary.train_tokens // (training.mixing_steps * training.shard_tokens) + 1
     # Lots are drawn per row, so neither a source nor a group of copies can crowd a shard.
     dealt = encoded.select(

@@ -3,8 +3,7 @@
 Words are grouped into classes of ``BRANCHES`` by frequency, and those into larger classes, up to
 one that holds all (Goodman, 2001; Mikolov et al., 2011). A word's probability is the product of
 one small softmax per class on the way down to it. Each context feature is hashed together with
-the class to a row of weights, one per branch, so the model's size is fixed in advance. A class
-that is too rare for contexts to say much about its branches has only their frequencies.
+the class to a row of weights, one per branch, so the model's size is fixed in advance.
 """
 
 import heapq
@@ -27,40 +26,35 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class WordClasses:
-    """For each word, the frequent ``classes`` that hold it and its ``branches``, between two edges.
+    """For each word, the ``classes`` that hold it and its ``branches`` there, between two edges.
 
-    ``priors`` has the log share of each branch in each class, and ``fixed`` each word's log10 share
-    of its last branch. So a model without weights gives every word its relative frequency.
+    ``priors`` has the log share of each branch in each class, so a model without weights gives
+    every word its relative frequency.
     """
 
     edges: np.ndarray
     classes: np.ndarray
     branches: np.ndarray
     priors: np.ndarray
-    fixed: np.ndarray
 
     @classmethod
-    def by_frequency(cls, counts: np.ndarray, min_share: float) -> "WordClasses":
+    def by_frequency(cls, counts: np.ndarray) -> "WordClasses":
         """Keep joining the rarest words and classes, so that frequent words take few softmaxes."""
-        paths, fixed = [[] for _ in counts], np.zeros(len(counts))
+        paths = [[] for _ in counts]
         waiting = [(count, word, [word]) for word, count in enumerate(counts.tolist())]
         heapq.heapify(waiting)
         priors, width = [], (len(counts) - 2) % (BRANCHES - 1) + 2
-        min_mass = min_share * counts.sum()
         while len(waiting) > 1:
             masses, _, members = zip(*(heapq.heappop(waiting) for _ in range(width)))
             shares = np.array(masses) / sum(masses)
             for branch, words in enumerate(members):
-                if sum(masses) < min_mass:
-                    fixed[words] += np.log10(shares[branch])
-                    continue
                 for word in words:
                     paths[word].append((len(priors), branch))
             priors.append([*np.log(shares), *[-np.inf] * (BRANCHES - width)])
             heapq.heappush(waiting, (sum(masses), -len(priors), sum(members, [])))
             width = BRANCHES
         classes, branches = np.array([step for path in paths for step in path], np.int32).T.copy()
-        return cls(edges_of(list(map(len, paths))), classes, branches, np.float32(priors), fixed)
+        return cls(edges_of(list(map(len, paths))), classes, branches, np.float32(priors))
 
 
 class _Batch(NamedTuple):
@@ -80,14 +74,13 @@ class MaxEnt:
     weights: np.ndarray
 
     @classmethod
-    def of_counts(cls, counts: np.ndarray, hash_bits: int, min_class_share: float = 0) -> "MaxEnt":
-        classes = WordClasses.by_frequency(counts, min_class_share)
-        return cls(classes, np.zeros((2**hash_bits, BRANCHES), np.float32))
+    def of_counts(cls, counts: np.ndarray, hash_bits: int) -> "MaxEnt":
+        return cls(WordClasses.by_frequency(counts), np.zeros((2**hash_bits, BRANCHES), np.float32))
 
     def log10_probabilities(self, ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The log probability of each text."""
         texts = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-        totals = np.bincount(texts, self.classes.fixed[ids], len(edges) - 1)
+        totals = np.zeros(len(edges) - 1)
         for batch in self._batches(ids, edges):
             chances = self._softmax(self.weights, batch)
             chosen = chances[np.arange(len(chances)), batch.branches]

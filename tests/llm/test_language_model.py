@@ -25,12 +25,11 @@ def brute_force(rows, is_held_out):
         yield doc_id, is_held_out(doc_id), len(own), sum(map(counts.__contains__, own)), total, base
 
 
-@pytest.mark.parametrize("min_class_share", [0, 1 / 32])
-def test_the_next_word_has_a_proper_distribution_and_is_learnt_across_a_gap(min_class_share):
+def test_the_next_word_has_a_proper_distribution_and_is_learnt_across_a_gap():
     draw, size = np.random.default_rng(0), 300
     firsts, middles = draw.integers(0, 20, 30_000), draw.integers(0, size, 30_000)
     ids = np.column_stack([firsts, middles, firsts + 100]).ravel()
-    untrained = MaxEnt.of_counts(np.bincount(ids) + 0.1, 14, min_class_share)
+    untrained = MaxEnt.of_counts(np.bincount(ids) + 0.1, hash_bits=14)
     model = MaxEnt(untrained.classes, untrained.descend(ids, np.arange(0, len(ids) + 1, 3), 0.3))
 
     endings = np.array([[7, 250, word] for word in range(size)]).ravel()
@@ -65,4 +64,4 @@ def test_the_query_beats_its_exact_base_on_held_out_texts(spark, corpus_dir, cor
     expected = brute_force(corpus.items(), lambda doc_id: zlib.crc32(b"%d" % doc_id) % 10 == 0)
     assert_same_rows(result.select(*BASE), expected)
     gain = F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")
-    assert result.where("held_out").agg(gain).first()[0] > 0.1
+    assert result.where("held_out").agg(gain).first()[0] > 0.15
