@@ -1,12 +1,27 @@
 """Multiway number partitioning by the differencing method of Karmarkar and Karp (1982)."""
 
 import heapq
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 # The total of a subset, and the indices of its items.
 _Subset = tuple[int, list[int]]
 
 
+class Part(NamedTuple):
+    """A stretch of one item."""
+
+    item: int
+    start: int
+    size: int
+
+
+# Parts that stay together, and count as one item in the next differencing.
+_Bundle = list[Part]
+
+
 def partition(sizes: Sequence[int], ways: int) -> list[_Subset]:
     """Deal the items to at most ``ways`` subsets with nearly equal totals.
 
@@ -49,3 +64,42 @@ def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         if all(total <= capacity for total, _ in subsets):
             return sorted(sorted(items) for _, items in subsets)
         ways += 1
+
+
+def fill_by_cutting(sizes: Sequence[int], capacity: int) -> list[list[Part]]:
+    """The parts of each window, where items may be cut. Sizes are from 1 to ``capacity``.
+
+    Whole items may balance badly: those just over half a window would each take one. So what
+    overflows the fewest windows is cut off, and differenced against the trimmed windows. Once the
+    overflow is small or stops shrinking, :func:`fill_windows` adds the windows that it needs.
+    """
+    ways = -(-sum(sizes) // capacity)
+    bundles = [[Part(item, 0, size)] for item, size in enumerate(sizes)]
+    overflow_before = math.inf
+    while True:
+        subsets = partition(list(map(_load, bundles)), ways)
+        merged = [[bundles[member] for member in members] for _, members in subsets]
+        bundles = [bundle for window in merged for bundle in _trimmed(window, capacity)]
+        overflow = sum(max(0, total - capacity) for total, _ in subsets)
+        if not capacity / 2 < overflow < overflow_before:
+            break
+        overflow_before = overflow
+    windows = fill_windows(list(map(_load, bundles)), capacity)
+    return [sorted(part for member in members for part in bundles[member]) for members in windows]
+
+
+def _load(bundle: _Bundle) -> int:
+    return sum(part.size for part in bundle)
+
+
+def _trimmed(window: list[_Bundle], capacity: int) -> Iterator[_Bundle]:
+    """Each part that lies beyond the capacity by itself, and then all the rest as one bundle."""
+    kept, room = [], capacity
+    for item, start, size in chain.from_iterable(sorted(window, key=_load, reverse=True)):
+        inside = min(size, room)
+        room -= inside
+        if inside:
+            kept.append(Part(item, start, inside))
+        if inside < size:
+            yield [Part(item, start + inside, size - inside)]
+    yield kept

@@ -1,15 +1,16 @@
 """Packing tokenised documents into training sequences of nearly equal length.
 
-Documents are tokenised once and cut only where they exceed a sequence. The pieces are dealt by
-hash to shards of bounded size, and :mod:`~tallyhouse.llm.differencing` balances each shard's
-pieces over as few sequences as it can. That takes one shuffle, whatever the corpus looks like.
+Documents are tokenised once and cut where they exceed a sequence. The pieces are dealt by hash to
+shards of bounded size, and :mod:`~tallyhouse.llm.differencing` balances each shard's pieces over
+as few sequences as it can, cutting off what overflows. That takes one shuffle, whatever the corpus
+looks like, and wastes about one sequence per shard on padding.
 """
 
 import functools
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import filterfalse, islice
+from itertools import accumulate, filterfalse, islice
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +32,7 @@ from tallyhouse.llm.batches import (
 )
 from tallyhouse.llm.byte_bpe import TOKEN_ID
 from tallyhouse.llm.corpus import one_per_id, texts_of
-from tallyhouse.llm.differencing import fill_windows
+from tallyhouse.llm.differencing import fill_by_cutting
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _REMEMBERED_WORDS = 2**19
@@ -187,10 +188,21 @@ def _pieces(texts: DataFrame, tokenizer: TokenizerFile, capacity: int) -> DataFr
 
 def _place(capacity: int, pieces: pa.RecordBatch) -> Columns:
     pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    lengths = pieces["length"].to_numpy()
-    sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
-    first_id = pieces["shard"][0].as_py() << 32
-    for sequence_id, members in enumerate(fill_windows(lengths.tolist(), capacity), first_id):
-        sequence_ids[members] = sequence_id
-        offsets[members] = edges_of(lengths[members])[:-1]
-    return dict(zip(pieces.column_names, pieces.columns), sequence_id=sequence_ids, offset=offsets)
+    windows = fill_by_cutting(pieces["length"].to_pylist(), capacity)
+    placed = sorted(
+        (*part, sequence_id, offset)
+        for sequence_id, parts in enumerate(windows, pieces["shard"][0].as_py() << 32)
+        for part, offset in zip(parts, accumulate((each.size for each in parts), initial=0))
+    )
+    rows, starts, lengths, sequence_ids, offsets = np.array(placed).T
+    # The parts are in the order of the pieces, so the ids stay where they are and get new edges.
+    ids = flat_bytes(pieces["ids"])[0].view(TOKEN_ID)
+    return {
+        "doc_id": pieces["doc_id"].take(rows),
+        "start": pieces["start"].to_numpy()[rows] + starts,
+        "length": lengths,
+        "doc_tokens": pieces["doc_tokens"].take(rows),
+        "ids": binaries(ids, edges_of(lengths)),
+        "sequence_id": sequence_ids,
+        "offset": offsets,
+    }

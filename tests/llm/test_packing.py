@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import packing, queries
-from tallyhouse.llm.differencing import fill_windows, partition
+from tallyhouse.llm.differencing import fill_by_cutting, fill_windows, partition
 from tests.llm.corpora import ODD_ROWS, by_id, documents
 from tests.support.compare import rows_of
 
@@ -67,6 +67,20 @@ def test_every_item_gets_one_window_within_capacity(sizes):
     assert all(sum(sizes[item] for item in window) <= 50 for window in windows)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 50), max_size=60))
+def test_cut_items_are_placed_whole_and_within_capacity(sizes):
+    windows = fill_by_cutting(sizes, 50)
+    units = [(item, start + n) for item, start, size in sum(windows, []) for n in range(size)]
+    assert sorted(units) == [(item, n) for item, size in enumerate(sizes) for n in range(size)]
+    assert all(0 < sum(part.size for part in window) <= 50 for window in windows)
+
+
+@pytest.mark.parametrize("size", [1, 900, 1400, 2100, 2500, 3000, 3900, 4096])
+def test_copies_of_any_length_leave_little_padding(size):
+    assert len(fill_by_cutting([size] * 500, 4096)) <= size * 500 / 4096 + 3
+
+
 @pytest.mark.parametrize("word_by_word", [True, False])
 def test_odd_rows_are_packed_whole_in_any_layout(spark, word_by_word):
     tokenizer = replace(queries.word_tokenizer(), word_by_word=word_by_word)
@@ -96,7 +110,7 @@ def test_the_query_packs_every_token_with_little_padding(spark, corpus_dir, corp
     pieces, ids = queries.packed_pieces(spark, corpus_dir).collect(), tokenised(corpus)
     filled = assert_whole_and_gapless(pieces, ids, 4096)
     assert all(piece.ids_crc32 == zlib.crc32(expected_ids(piece, ids)) for piece in pieces)
-    assert sum(filled.values()) > 0.97 * 4096 * len(filled)
+    assert sum(filled.values()) > 0.99 * 4096 * len(filled)
 
 
 @settings(max_examples=300, deadline=None)
