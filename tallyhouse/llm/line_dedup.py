@@ -14,13 +14,15 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_preceding
 
 
-def find_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def find_repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """The maximal stretches of lines to delete: ``doc_id``, ``first_line`` and ``last_line``.
 
-    Lines end at ``\\n``, compare exactly and are numbered from 0. A line is deleted if it lies in
-    a run of ``min_lines`` lines that also starts earlier, or has ``min_chars`` characters and
-    occurs earlier by itself. Earlier means in a smaller ``doc_id``, or before in the same text.
-    Blank lines neither count nor break a run; they go only from between deleted lines.
+    Lines end at ``\\n``, compare exactly and are numbered from 0. Every line that also occurs
+    earlier is deleted, however short. Earlier means in a smaller ``doc_id``, or before in the same
+    text. Blank lines neither count nor break a run; they go only from between deleted lines.
+
+    To spare chance repeats, raise ``min_lines``: a line of under ``min_chars`` characters then goes
+    only if it lies in a run of that many lines that also starts earlier.
 
     Null and empty texts have no lines. Rows without an id are left out, and rows that share one
     are one document. Other columns are ignored.
@@ -28,7 +30,7 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50)
     return _repeated_runs(texts_of(one_per_id(docs)), min_lines, min_chars)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """The documents, with all their columns, without the lines of :func:`find_repeated_runs`.
 
     ``n_chars`` follows the text if there is such a column. A document that loses all its lines
@@ -40,7 +42,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     return with_texts(rows, _remaining_text())
 
 
-def deduplicated_texts(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def deduplicated_texts(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Every document's ``text`` after :func:`find_repeated_runs`, also where nothing is left.
 
     With it come ``n_lines`` before, ``n_removed_lines`` and ``n_runs``, the deleted stretches.

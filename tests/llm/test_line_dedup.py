@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_ROWS, by_id, documents, words_of
 from tests.support.compare import assert_same_rows
 
 
-def brute_force_runs(texts: dict[int, str], min_lines: int = 2, min_chars: int = 50):
+def brute_force_runs(texts: dict[int, str], min_lines: int = 1, min_chars: int = 50):
     seen = set()
     for doc_id, text in texts.items():
         numbered = [(n, line) for n, line in enumerate(text.split("\n")) if words_of(line)]
@@ -51,9 +51,18 @@ def test_random_and_odd_rows_match_brute_force(spark, min_lines):
     assert_same_rows(found, brute_force_runs(by_id(rows), min_lines))
 
 
-def test_later_copies_go_and_short_single_lines_stay(spark):
-    rows = [(1, "a\nb\nc"), (2, "x\na\n\nb\ny\nc\n"), (3, "b\nc"), (4, "p\nq\np\nq"), (5, None)]
+def test_every_later_copy_of_a_lone_short_line_goes(spark):
+    # The header and the licence line are made up for the test.
+    rows = [(n, f"Site header\nbody {n}\nFree to copy.") for n in range(3)]
+    rows += [(3, "x\nonce\nx"), (4, "Site header")]
     result = line_dedup.remove_repeated_lines(documents(spark, rows))
+    expected = [rows[0], (1, "body 1"), (2, "body 2"), (3, "x\nonce")]
+    assert_same_rows(result.select("doc_id", "text"), expected)
+
+
+def test_later_copies_go_and_short_single_lines_stay_on_request(spark):
+    rows = [(1, "a\nb\nc"), (2, "x\na\n\nb\ny\nc\n"), (3, "b\nc"), (4, "p\nq\np\nq"), (5, None)]
+    result = line_dedup.remove_repeated_lines(documents(spark, rows), min_lines=2)
     expected = [(1, "a\nb\nc", 5), (2, "x\ny\nc\n", 6), (4, "p\nq", 3), (5, None, None)]
     assert_same_rows(result.select("doc_id", "text", "n_chars"), expected)
 
