@@ -1,9 +1,9 @@
 """Scoring texts with a maximum-entropy language model that is trained on the corpus itself.
 
 Tokens are the words of a text with A-Z lower-cased, and then one end token. Every distinct
-training token is counted, in a table that grows with the corpus and is only ever joined. The
-most frequent ones are words of :mod:`~tallyhouse.llm.maxent`. All others form one more class of
-that model, within which each has the share that its count gives it, so no word is cut off.
+training token is counted and numbered, in a table that grows with the corpus, and is a word of its
+own to :mod:`~tallyhouse.llm.maxent`, both as context and as target. The most frequent words find
+their ids in a broadcast list, and all others by a join.
 
 Training is by iterative parameter mixing (McDonald, Hall and Mann, 2010): shards of the texts run
 gradient descent from the same weights, and the mean of their changes is the next start.
@@ -30,11 +30,12 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.corpus import stored, texts_of
 from tallyhouse.llm.maxent import MaxEnt
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import with_preceding
 
 # No word is empty, so the empty string can name the end token.
 _END_TOKEN = ""
-_END_ID, _RARE_ID = 0, 1
-_WORD_ID = np.dtype("<u2")
+_END_ID, _UNSEEN_ID, _FIRST_WORD_ID = 0, 1, 2
+_FREQUENT_ID = np.dtype("<u2")
 _CHANGE = np.dtype("<f2")
 _WEIGHT_BLOCKS = 16
 _MIX_FAN_IN = 64
@@ -46,6 +47,7 @@ _SLICE_BYTES = 2**23
 class Training:
     """The model's size, which bounds what is broadcast, and how it learns."""
 
+    # How many words are spared the join. It has no effect on the model.
     frequent_words: int = 2**16 - 2
     hash_bits: int = 18
     smoothing: float = 0.1
@@ -55,16 +57,17 @@ class Training:
     shard_tokens: int = 2**21
 
     def __post_init__(self):
-        if self.frequent_words + 1 > np.iinfo(_WORD_ID).max:
+        if self.frequent_words + 1 > np.iinfo(_FREQUENT_ID).max:
             raise ValueError("frequent_words must leave room for two more 16-bit ids")
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The words with an id of their own, and the smoothed count behind every id."""
+    """The frequent words, and for each run of equally frequent ids its smoothed count and size."""
 
     words: pa.Array
     masses: np.ndarray
+    sizes: np.ndarray
     train_tokens: int
 
 
@@ -88,34 +91,20 @@ def score_documents(
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    vocabulary = _vocabulary(counts, training)
+    numbered = stored(_numbered(counts))
+    vocabulary = _vocabulary(counts, numbered, training)
     encoded = stored(_encoded(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()))
+    encoded = stored(_with_rare_ids(encoded, numbered))
     model = _train(encoded.where(~F.col("held_out")), vocabulary, training)
-
-    rare_tokens = encoded.select("row", F.explode("rare_words").alias("word"))
-    rare_mass = F.log10(F.zeroifnull("count") + training.smoothing)
-    rare_parts = stored(
-        lookup(rare_tokens, counts, "word")
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("rare_known"),
-            F.sum(rare_mass - np.log10(vocabulary.masses[_RARE_ID]).item()).alias("within_class"),
-        )
-    )
-    score = F.col("score") + F.zeroifnull("within_class")
-    return (
-        _scores_of_ids(encoded, vocabulary, model)
-        .join(rare_parts, "row", "left")
-        .select(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-            F.lit(vocabulary.train_tokens).cast("long").alias("train_tokens"),
-            (F.col("base_score") + F.zeroifnull("within_class")).alias("base_score"),
-            score.alias("score"),
-            F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-        )
+    return _scores_of_ids(encoded, vocabulary, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -125,30 +114,34 @@ def _count_tokens(batch: pa.RecordBatch) -> Iterator[Columns]:
     yield {"word": [_END_TOKEN], "count": [batch.num_rows]}
 
 
-def _vocabulary(counts: DataFrame, training: Training) -> _Vocabulary:
-    is_end = F.col("word") == _END_TOKEN
-    total, distinct, ends = counts.agg(
-        F.zeroifnull(F.sum("count")), F.count("*"), F.max(F.when(is_end, F.col("count")))
-    ).first()
-    top = counts.where(~is_end).orderBy(F.desc("count"), "word").limit(training.frequent_words)
-    frequent = top.toArrow()
-    masses = frequent["count"].to_numpy() + training.smoothing
-    # The rare class holds every other training word, and one outcome for all unseen ones.
-    rare_tokens = total - (ends or 0) - frequent["count"].to_numpy().sum()
-    rare_outcomes = distinct - bool(ends) - len(masses) + 1
-    special = [(ends or 0) + training.smoothing, rare_tokens + rare_outcomes * training.smoothing]
-    return _Vocabulary(frequent["word"].combine_chunks(), np.concatenate((special, masses)), total)
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Every training ``word`` with its ``id``. Ids rise as counts fall, and leave no gaps."""
+    words = counts.where(F.col("word") != _END_TOKEN)
+    ranked = with_preceding(words, [], [F.desc("count"), "word"], sums={"rank": F.lit(1)})
+    return ranked.select("word", (F.col("rank") + _FIRST_WORD_ID).alias("id"))
+
+
+def _vocabulary(counts: DataFrame, numbered: DataFrame, training: Training) -> _Vocabulary:
+    is_end = (F.col("word") == _END_TOKEN).alias("is_end")
+    # n tokens have fewer than sqrt(2n) different counts.
+    tallies = counts.groupBy(is_end, "count").agg(F.count("*")).collect()
+    ends = sum(count for of_end, count, _ in tallies if of_end)
+    runs = sorted(((count, size) for of_end, count, size in tallies if not of_end), reverse=True)
+    run_counts, sizes = np.array([(ends, 1), (0, 1), *runs]).T
+    top = numbered.where(F.col("id") < _FIRST_WORD_ID + training.frequent_words)
+    frequent = top.toArrow().sort_by("id")["word"].combine_chunks()
+    return _Vocabulary(frequent, run_counts + training.smoothing, sizes, int(run_counts @ sizes))
 
 
 def _encoded(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Each text as word ``ids``, and the ``rare_words`` behind the id of the rare class."""
+    """Each text as word ``ids``, in which the unseen id holds the places of its ``rare_words``."""
     frequent = texts.sparkSession.sparkContext.broadcast(vocabulary.words)
 
     def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
         words = Words.of(pc.ascii_lower(batch["text"]))
         places = pc.index_in(words.vocabulary, frequent.value).fill_null(-1).to_numpy()
-        ids, counts = (places + _RARE_ID + 1).astype(_WORD_ID)[words.ids], words.count()
-        is_rare = ids == _RARE_ID
+        ids, counts = (places + _FIRST_WORD_ID).astype(_FREQUENT_ID)[words.ids], words.count()
+        is_rare = ids == _UNSEEN_ID
         yield {
             "doc_id": batch["doc_id"],
             "held_out": batch["held_out"],
@@ -162,19 +155,35 @@ def _encoded(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     return map_slices(texts, compute, schema, _SLICE_BYTES)
 
 
+def _with_rare_ids(encoded: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Replace ``rare_words`` by ``rare_ids`` in the same order, or by null if there are none."""
+    tokens = encoded.select("row", F.posexplode("rare_words").alias("place", "word"))
+    found = F.struct("place", F.coalesce("id", F.lit(_UNSEEN_ID)).alias("id"))
+    rare_ids = (
+        lookup(tokens, numbered, "word")
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(found))["id"].alias("rare_ids"))
+    )
+    return encoded.drop("rare_words").join(rare_ids.hint("merge"), "row", "left")
+
+
 def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     content, edges = flat_bytes(batch["ids"])
-    return content.view(_WORD_ID), edges // _WORD_ID.itemsize
+    ids = content.view(_FREQUENT_ID).astype(np.int64)
+    ids[ids == _UNSEEN_ID] = batch["rare_ids"].flatten().to_numpy()
+    return ids, edges // _FREQUENT_ID.itemsize
 
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, training: Training) -> MaxEnt:
-    model = MaxEnt.of_counts(vocabulary.masses, training.hash_bits)
+    model = MaxEnt.of_counts(vocabulary.masses, training.hash_bits, vocabulary.sizes)
     shard_count = vocabulary.train_tokens // (training.mixing_steps * training.shard_tokens) + 1
     # Lots are drawn per row, so neither a source nor a group of copies can crowd a shard.
     dealt = encoded.select(
         F.pmod(F.hash("row"), F.lit(shard_count)).alias("shard"),
         F.xxhash64("row").alias("lot"),
         "ids",
+        "rare_ids",
     )
     for step in range(training.mixing_steps):
         shards = dealt.where(F.pmod("lot", F.lit(training.mixing_steps)) == step)
@@ -225,19 +234,20 @@ def _mix(changes: pa.RecordBatch) -> Columns:
 
 
 def _scores_of_ids(encoded: DataFrame, vocabulary: _Vocabulary, model: MaxEnt) -> DataFrame:
-    """Each text's figures, with every rare word taken for its whole class."""
+    """Each text's token counts, and its scores under the model and under the unigram model."""
     # With nothing to learn from, the unigram model has the unseen word as its only outcome.
     learnt = vocabulary.train_tokens > 0
-    unigrams = learnt * np.log10(vocabulary.masses / vocabulary.masses.sum())
-    shared = encoded.sparkSession.sparkContext.broadcast((model, unigrams))
+    unigrams = learnt * np.log10(vocabulary.masses / (vocabulary.masses @ vocabulary.sizes))
+    ends = np.cumsum(vocabulary.sizes)
+    shared = encoded.sparkSession.sparkContext.broadcast((model, unigrams, ends))
 
     def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
-        (maxent, log_shares), (ids, edges) = shared.value, _ids_of(batch)
+        (maxent, log_shares, run_ends), (ids, edges) = shared.value, _ids_of(batch)
         yield dict(
             zip(batch.column_names, batch.columns),
             n_tokens=np.diff(edges),
-            n_known=learnt * np.add.reduceat(ids != _RARE_ID, edges[:-1]),
-            base_score=np.add.reduceat(log_shares[ids], edges[:-1]),
+            n_known=learnt * np.add.reduceat(ids != _UNSEEN_ID, edges[:-1]),
+            base_score=np.add.reduceat(log_shares[run_ends.searchsorted(ids, "right")], edges[:-1]),
             score=maxent.log10_probabilities(ids, edges),
         )
 
@@ -245,4 +255,4 @@ def _scores_of_ids(encoded: DataFrame, vocabulary: _Vocabulary, model: MaxEnt) -
         "row long, doc_id long, held_out boolean, "
         "n_tokens long, n_known long, base_score double, score double"
     )
-    return map_slices(encoded.drop("rare_words"), compute, schema)
+    return map_slices(encoded, compute, schema)

@@ -7,6 +7,7 @@ the class to a row of weights, one per branch, so the model's size is fixed in a
 """
 
 import heapq
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,46 +16,76 @@ import numpy as np
 
 from tallyhouse.llm.batches import edges_of, ranges
 
-BRANCHES = 16
+_BRANCH_BITS = 4
+BRANCHES = 2**_BRANCH_BITS
 # The distances of the words that make up each feature: bigram, trigram and skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
 
 _BATCH_TOKENS = 4096
 _INITIAL_SQUARES = 8.0
+# A shift that leaves nothing of a word's place in its block.
+_ABOVE_BLOCK = 63
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class WordClasses:
-    """For each word, the ``classes`` that hold it and its ``branches`` there, between two edges.
+    """For each block, the ``classes`` that hold it and its ``branches`` there, between two edges.
+
+    A block is a power of ``BRANCHES`` equally frequent words, numbered from one of ``starts``. The
+    digits of a word's place in it, found by ``shifts``, are the word's last branches. Every word
+    thus has a path of its own, though only the blocks are listed.
 
     ``priors`` has the log share of each branch in each class, so a model without weights gives
-    every word its relative frequency.
+    every word its relative frequency. Its last row serves all the classes within blocks.
     """
 
+    starts: np.ndarray
     edges: np.ndarray
     classes: np.ndarray
     branches: np.ndarray
+    shifts: np.ndarray
     priors: np.ndarray
 
     @classmethod
-    def by_frequency(cls, counts: np.ndarray) -> "WordClasses":
-        """Keep joining the rarest words and classes, so that frequent words take few softmaxes."""
-        paths = [[] for _ in counts]
-        waiting = [(count, word, [word]) for word, count in enumerate(counts.tolist())]
+    def by_frequency(cls, counts: np.ndarray, sizes: np.ndarray) -> "WordClasses":
+        """Keep joining the rarest blocks and classes, so that frequent words take few softmaxes."""
+        blocks = [
+            (count * BRANCHES**depth, depth)
+            for count, size in zip(counts.tolist(), sizes.tolist())
+            for depth, digit in enumerate(reversed(np.base_repr(size, BRANCHES)))
+            for _ in range(int(digit, BRANCHES))
+        ]
+        paths = [[] for _ in blocks]
+        waiting = [(mass, block, [block]) for block, (mass, _) in enumerate(blocks)]
         heapq.heapify(waiting)
-        priors, width = [], (len(counts) - 2) % (BRANCHES - 1) + 2
+        priors, width = [], (len(blocks) - 2) % (BRANCHES - 1) + 2
         while len(waiting) > 1:
             masses, _, members = zip(*(heapq.heappop(waiting) for _ in range(width)))
             shares = np.array(masses) / sum(masses)
-            for branch, words in enumerate(members):
-                for word in words:
-                    paths[word].append((len(priors), branch))
+            for branch, held in enumerate(members):
+                for block in held:
+                    paths[block].append((len(priors), branch, _ABOVE_BLOCK))
             priors.append([*np.log(shares), *[-np.inf] * (BRANCHES - width)])
             heapq.heappush(waiting, (sum(masses), -len(priors), sum(members, [])))
             width = BRANCHES
-        classes, branches = np.array([step for path in paths for step in path], np.int32).T.copy()
-        return cls(edges_of(list(map(len, paths))), classes, branches, np.float32(priors))
+        inner = itertools.count(len(priors))
+        for path, (_, depth) in zip(paths, blocks):
+            path += [(next(inner), 0, level * _BRANCH_BITS) for level in range(depth)]
+        priors.append([-np.log(BRANCHES)] * BRANCHES)
+        starts = edges_of([BRANCHES**depth for _, depth in blocks])
+        steps = np.array([step for path in paths for step in path], np.int32).T.copy()
+        return cls(starts, edges_of(list(map(len, paths))), *steps, np.float32(priors))
+
+    def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The length of each word's path, and the classes and branches of all paths end to end."""
+        blocks = np.searchsorted(self.starts, ids, "right") - 1
+        first_steps = self.edges[blocks]
+        depths = self.edges[1:][blocks] - first_steps
+        steps = ranges(first_steps, depths)
+        digits = np.repeat(ids - self.starts[blocks], depths) >> self.shifts[steps]
+        classes = self.classes[steps] + (digits >> _BRANCH_BITS << 32)
+        return depths, classes, self.branches[steps] + (digits & (BRANCHES - 1))
 
 
 class _Batch(NamedTuple):
@@ -74,8 +105,10 @@ class MaxEnt:
     weights: np.ndarray
 
     @classmethod
-    def of_counts(cls, counts: np.ndarray, hash_bits: int) -> "MaxEnt":
-        return cls(WordClasses.by_frequency(counts), np.zeros((2**hash_bits, BRANCHES), np.float32))
+    def of_counts(cls, counts: np.ndarray, hash_bits: int, sizes: np.ndarray | int = 1) -> "MaxEnt":
+        """A model without weights. Each count is that of the next ``sizes`` word ids."""
+        classes = WordClasses.by_frequency(counts, np.broadcast_to(sizes, counts.shape))
+        return cls(classes, np.zeros((2**hash_bits, BRANCHES), np.float32))
 
     def log10_probabilities(self, ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The log probability of each text."""
@@ -107,7 +140,7 @@ class MaxEnt:
         for rows in batch.rows[1:]:
             logits += weights.take(rows, axis=0)
         np.clip(logits, -25, 25, out=logits)
-        logits += self.classes.priors.take(batch.classes, axis=0)
+        logits += self.classes.priors.take(batch.classes, axis=0, mode="clip")
         odds = np.exp(logits, out=logits)
         odds /= np.einsum("ij->i", odds)[:, None]
         return odds
@@ -116,13 +149,9 @@ class MaxEnt:
         unused_bits = 65 - len(self.weights).bit_length()
         for start in range(0, len(ids), _BATCH_TOKENS):
             tokens = np.arange(start, min(start + _BATCH_TOKENS, len(ids)))
-            first_steps = self.classes.edges[ids[tokens]]
-            depths = self.classes.edges[1:][ids[tokens]] - first_steps
-            steps = ranges(first_steps, depths)
-            classes = self.classes.classes[steps]
+            depths, classes, branches = self.classes.paths(ids[tokens])
             keys = np.repeat(_context_hashes(ids, edges, tokens), depths, axis=1)
             rows = (keys + classes.astype(np.uint64)) * _ODD_MULTIPLIER >> unused_bits
-            branches = self.classes.branches[steps]
             yield _Batch(np.repeat(tokens, depths), classes, branches, rows.view(np.int64))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.corpus import stored
 from tallyhouse.llm.language_model import Training, score_documents
 from tallyhouse.llm.maxent import MaxEnt
 from tests.llm.corpora import ODD_ROWS, documents
@@ -38,6 +39,34 @@ def test_the_next_word_has_a_proper_distribution_and_is_learnt_across_a_gap():
     assert chances.sum() == pytest.approx(1, abs=1e-4) and chances[107] > 0.8
 
 
+def test_equally_frequent_words_have_paths_of_their_own_in_a_proper_distribution():
+    counts, sizes = np.array([900, 7, 1.0]), np.array([1, 300, 70_000])
+    untrained, ids = MaxEnt.of_counts(counts, 14, sizes), np.arange(sizes.sum())
+    edges = np.arange(len(ids) + 1)
+    shares = np.repeat(counts, sizes) / (counts @ sizes)
+    assert np.allclose(10 ** untrained.log10_probabilities(ids, edges), shares, 1e-4, 0)
+
+    change = untrained.descend(np.full(50, 70_000), edges[:51], 0.3)
+    chances = 10 ** MaxEnt(untrained.classes, change).log10_probabilities(ids, edges)
+    assert chances.sum() == pytest.approx(1, abs=1e-4)
+    assert chances[70_000] > 10 * np.delete(chances, 70_000).max()
+
+
+def test_words_past_the_broadcast_list_are_learnt_as_context_and_as_target(spark):
+    rows = [(n, f"the the first{n % 32} second{n % 32}") for n in range(1600)]
+    rows += [(-1, "the the first3 second3"), (-2, "the the first3 second4"), (-3, "new first3")]
+    docs = stored(documents(spark, rows)).coalesce(1).sortWithinPartitions("doc_id")
+
+    def scores(frequent_words):
+        training = Training(frequent_words, hash_bits=14, mixing_steps=1)
+        result = score_documents(docs, F.col("doc_id") < 0, training)
+        return dict(result.where("held_out").select("doc_id", "score").collect())
+
+    joined = scores(frequent_words=1)
+    assert joined[-1] > joined[-2] + 1
+    assert joined == pytest.approx(scores(frequent_words=100))
+
+
 def test_odd_rows_over_many_shards_and_a_mostly_rare_vocabulary(spark):
     training = Training(frequent_words=40, hash_bits=10, shard_tokens=5000)
     result = score_documents(documents(spark, ODD_ROWS), F.col("doc_id").isin(1, 5, 12), training)
