@@ -21,7 +21,7 @@ from tallyhouse.retail.validation import validate_by_scope
 from tallyhouse.retail.warehouse import insert_facts
 from tallyhouse.storage.scratch import materialise, shared_root, temporary_tables
 from tallyhouse.storage.table_store import TableStore
-from tests.support.compare import final_plan
+from tests.support.compare import final_plan, rows_of
 from tests.support.tables import customer, fact, order, product
 
 
@@ -145,3 +145,34 @@ def test_temporary_tables_live_in_the_shared_folder_and_are_removed(spark):
         (file,) = keep(spark.range(0, 3, 1, 1)).inputFiles()
         assert urlparse(shared_root(spark)).path in file
     assert not Path(urlparse(file).path).exists()
+
+
+@pytest.fixture
+def large_dimensions(spark, tables, configure) -> RetailData:
+    """Feeds whose dimensions are too large to broadcast, with one sale and four orphans."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    data_dir = tables(
+        raw_orders=[
+            order("sale"),
+            order("sale", customer_id="stranger"),
+            order("no customer", customer_id="N/A"),
+            order("no product", product_id=None),
+            order("odd customer", customer_id="stranger"),
+            order("odd customer"),
+            order("odd product", product_id="novelty"),
+        ],
+        raw_customers=[customer(f"C{no}") for no in range(10_000)],
+        raw_products=[product(f"P{no}") for no in range(10_000)],
+    )
+    return RetailData(spark, data_dir)
+
+
+def test_sales_are_not_shuffled_to_meet_large_dimensions(large_dimensions):
+    sales = accepted_sales(large_dimensions.feeds(for_parsing=False))
+    assert executed_plan(sales).count("Exchange hashpartitioning") == 1
+    assert rows_of(sales, "order_id") == [("sale",)]
+
+
+def test_orphans_too_many_to_broadcast_are_still_refused(large_dimensions, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    assert rows_of(accepted_sales(large_dimensions.feeds()), "order_id") == [("sale",)]
