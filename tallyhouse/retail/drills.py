@@ -58,8 +58,8 @@ def kill_and_resume(spark: SparkSession, root: str, delivery: Sequence[DataFrame
     """Kill a load three times, then let a fourth start finish.
 
     It is killed while the customers are written, while the commit puts them in place, and while
-    the facts are written. ``delivery`` is the cleaned customers, products and sales. Nothing is
-    repaired between starts.
+    the facts are written. ``delivery`` is the cleaned customers, products and sales, best stored,
+    since every start reads them again. Nothing is repaired between starts.
     """
     for store in (
         BreakingStore(spark, root, DIM_CUSTOMER, ProcessKilled),
@@ -67,7 +67,7 @@ def kill_and_resume(spark: SparkSession, root: str, delivery: Sequence[DataFrame
         BreakingStore(spark, root, FACT_SALES, ProcessKilled),
     ):
         _load_until(ProcessKilled, store, delivery)
-    load(open_warehouse(spark, root), *delivery)
+    load(open_warehouse(spark, root), *delivery, on_disk=True)
     return TableStore(spark, root).snapshot()
 
 
@@ -75,7 +75,7 @@ def _load_until(
     stop: type[BaseException], store: TableStore, delivery: Sequence[DataFrame]
 ) -> None:
     with suppress(stop):
-        load(store, *delivery)
+        load(store, *delivery, on_disk=True)
         raise RuntimeError("the drill proves nothing: the load ran to its end")
 
 
@@ -87,7 +87,7 @@ def fail_and_retry(spark: SparkSession, root: str, delivery: Sequence[DataFrame]
     phases = {"before": TableStore(spark, root).snapshot()}
     _load_until(WriteFailed, BreakingStore(spark, root, FACT_SALES, WriteFailed), delivery)
     phases["after_failure"] = TableStore(spark, root).snapshot()
-    load(open_warehouse(spark, root), *delivery)
+    load(open_warehouse(spark, root), *delivery, on_disk=True)
     phases["after_retry"] = TableStore(spark, root).snapshot()
 
     changes = {phase: summarise_changes(phases["before"], seen) for phase, seen in phases.items()}

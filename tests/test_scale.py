@@ -5,7 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import keep_first
@@ -14,11 +14,12 @@ from tallyhouse.operators.merge import keys_to_check, only_new
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.operators.sketches import screen
 from tallyhouse.plans import cleaning, keys
-from tallyhouse.retail.dataset import RetailData
+from tallyhouse.retail.dataset import STORED_TABLES, RetailData
+from tallyhouse.retail.drills import kill_and_resume
 from tallyhouse.retail.monthly_export import export_months
 from tallyhouse.retail.orders import accepted_sales
 from tallyhouse.retail.validation import validate_by_scope
-from tallyhouse.retail.warehouse import insert_facts
+from tallyhouse.retail.warehouse import insert_facts, open_warehouse
 from tallyhouse.storage.scratch import materialise, shared_root, temporary_tables
 from tallyhouse.storage.table_store import TableStore
 from tests.support.compare import final_plan, rows_of
@@ -176,3 +177,44 @@ def test_sales_are_not_shuffled_to_meet_large_dimensions(large_dimensions):
 def test_orphans_too_many_to_broadcast_are_still_refused(large_dimensions, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     assert rows_of(accepted_sales(large_dimensions.feeds()), "order_id") == [("sale",)]
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all orders and sales that are written as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        if "qty" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def test_no_start_of_a_resumed_load_shuffles_the_sales(
+    spark, tables, configure, tmp_path, written_plans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    data = RetailData(spark, tables(stored_sales=[fact(f"O{no}") for no in range(3000)]))
+    open_warehouse(spark, str(tmp_path))
+    star = kill_and_resume(spark, str(tmp_path), data.tables(*STORED_TABLES))
+    assert star.read("fact_sales").count() == 3000
+    assert ["Exchange hashpartitioning" in plan for plan in written_plans] == [False] * 3
+
+
+@pytest.mark.parametrize("stored_count", [3, 10_000, 19_997])
+def test_settling_by_keys_adds_the_first_sale_of_each_new_order(
+    spark, tables, configure, stored_count
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    history = [fact(f"O{no}") for no in range(stored_count)]
+    data = RetailData(spark, tables(stored_sales=history * 2))
+    sales = [fact(f"O{no}") for no in range(20_000)]
+    sales += [fact("O0", qty=1.0), fact("O19999", qty=1.0), fact("O19998"), fact(None)]
+    offered = RetailData(spark, tables(stored_sales=sales)).read("stored_sales")
+    with data.copy_of_warehouse().transaction() as changes:
+        added = insert_facts(changes, offered.withColumn("seq", F.col("qty")), on_disk=True)
+    expected = [(f"O{no}", 1 if no == 19_999 else 2) for no in range(stored_count, 20_000)]
+    assert sorted(added.select("order_id", "qty").collect()) == sorted(expected)
