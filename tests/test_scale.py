@@ -14,6 +14,7 @@ from tallyhouse.operators.merge import keys_to_check, only_new
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.operators.sketches import screen
 from tallyhouse.plans import cleaning, keys
+from tallyhouse.retail.backfill import load_one_by_one
 from tallyhouse.retail.dataset import STORED_TABLES, RetailData
 from tallyhouse.retail.drills import kill_and_resume
 from tallyhouse.retail.monthly_export import export_months
@@ -218,3 +219,11 @@ def test_settling_by_keys_adds_the_first_sale_of_each_new_order(
         added = insert_facts(changes, offered.withColumn("seq", F.col("qty")), on_disk=True)
     expected = [(f"O{no}", 1 if no == 19_999 else 2) for no in range(stored_count, 20_000)]
     assert sorted(added.select("order_id", "qty").collect()) == sorted(expected)
+
+
+def test_separate_loads_shuffle_the_orders_only_once(large_dimensions, written_plans):
+    warehouse = large_dimensions.copy_of_warehouse()
+    load_one_by_one(large_dimensions.feeds(for_parsing=False), warehouse)
+    assert rows_of(warehouse.read("fact_sales"), "order_id", "sales_amount") == [("sale", 90)]
+    assert written_plans[0].count("Exchange hashpartitioning") == 1
+    assert "sent_at" not in written_plans[0]
