@@ -15,13 +15,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import spread
+from tallyhouse.operators.joins import AllBut
+from tallyhouse.operators.sizing import fits_broadcast, spread
 from tallyhouse.retail import policy
 from tallyhouse.retail.cleaning import unique_customers, unique_orders, unique_products
-from tallyhouse.retail.orders import Feeds, judge, rejects_of, sales_of
+from tallyhouse.retail.orders import Feeds, judge, known_ids, rejects_of, sales_of
 from tallyhouse.retail.schema import (
     CUSTOMER_FIELDS,
     FACT_SALES,
+    ORDER_FIELDS,
     PRODUCT_FIELDS,
     QUARANTINE,
     REJECT_FIELDS,
@@ -43,7 +45,10 @@ REPORT_FOLDER = "validation"
 
 @dataclass(frozen=True)
 class Delivery:
-    """The feeds once cleaned: one row per id, and every order with its reject reason or none."""
+    """The feeds once cleaned: one row per id, and every order with its reject reason or none.
+
+    All three come from stored tables, and so are cheap to read again.
+    """
 
     customers: DataFrame
     products: DataFrame
@@ -95,8 +100,22 @@ def transform(feeds: Feeds, keep: Callable[[DataFrame], DataFrame] = materialise
     spark = feeds.orders.sparkSession
     customers, products = run_together(spark, *(partial(keep, rows) for rows in cleaned))
     # The orders are judged against the stored dimensions, so each feed is parsed only once.
-    judged = judge(unique_orders(feeds.orders), customers, products)
-    return Delivery(customers, products, keep(judged.select("seq", *REJECT_FIELDS)))
+    orders = unique_orders(feeds.orders).select("seq", *ORDER_FIELDS)
+    ids = customers.select("customer_id"), products.select("product_id")
+    return Delivery(customers, products, _judge_and_keep(orders, ids, keep))
+
+
+def _judge_and_keep(
+    orders: DataFrame, ids: tuple[DataFrame, DataFrame], keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The judged orders, computed once and readable without a shuffle."""
+    if all(map(fits_broadcast, ids)):
+        return keep(judge(orders, *ids))
+    orders = keep(orders)
+    known = known_ids(orders, *ids, keep=keep)
+    stay_in_place = all(isinstance(each, AllBut) or fits_broadcast(each) for each in known)
+    judged = judge(orders, *known)
+    return judged if stay_in_place else keep(judged)
 
 
 def publish(
@@ -108,7 +127,7 @@ def publish(
     """
     write_rejects(delivery.rejects, f"{output_dir}/{REJECTS_FOLDER}", ordered=sort_rejects)
     log.info("Wrote the rejects to %s/%s", output_dir, REJECTS_FOLDER)
-    load(warehouse, delivery.customers, delivery.products, delivery.sales)
+    load(warehouse, delivery.customers, delivery.products, delivery.sales, on_disk=True)
     log.info("Loaded the warehouse at %s", warehouse.root.uri)
     report = validate(delivery.sales, warehouse.read(FACT_SALES))
     return write_report(report, f"{output_dir}/{REPORT_FOLDER}")

@@ -11,12 +11,12 @@ from tallyhouse.storage.scratch import materialise
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Replace ``path`` with UTF-8 CSV files that have a header.
 
     Dates are ISO, nulls and empty text are empty fields, and outer spaces are kept.
     """
-    _csv_writer(rows).mode("overwrite").save(path)
+    _csv_writer(rows).mode("overwrite").save(path, compression=compression)
 
 
 def write_csv_partitions(rows: DataFrame, path: str, by: str) -> None:

@@ -17,6 +17,7 @@ from tallyhouse.plans import cleaning, keys
 from tallyhouse.retail.backfill import load_one_by_one
 from tallyhouse.retail.dataset import STORED_TABLES, RetailData
 from tallyhouse.retail.drills import kill_and_resume
+from tallyhouse.retail.job import transform
 from tallyhouse.retail.monthly_export import export_months
 from tallyhouse.retail.orders import accepted_sales
 from tallyhouse.retail.validation import validate_by_scope
@@ -227,3 +228,15 @@ def test_separate_loads_shuffle_the_orders_only_once(large_dimensions, written_p
     assert rows_of(warehouse.read("fact_sales"), "order_id", "sales_amount") == [("sale", 90)]
     assert written_plans[0].count("Exchange hashpartitioning") == 1
     assert "sent_at" not in written_plans[0]
+
+
+def test_the_job_shuffles_the_orders_once_to_judge_them(large_dimensions, written_plans):
+    judged = transform(large_dimensions.feeds(for_parsing=False)).orders
+    assert "".join([*written_plans, executed_plan(judged)]).count("Exchange hashpartitioning") == 1
+    assert rows_of(judged, "order_id", "reject_reason") == [
+        ("no customer", "unknown_customer"),
+        ("no product", "unknown_product"),
+        ("odd customer", "unknown_customer"),
+        ("odd product", "unknown_product"),
+        ("sale", None),
+    ]
