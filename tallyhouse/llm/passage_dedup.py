@@ -4,10 +4,12 @@ A *window* is the ``min_bytes`` bytes from some position of a document. Its *anc
 substring of a fixed, shorter length with the lowest hash. Equal windows have equal anchors, so
 the corpus's suffixes can be dealt to shards by anchor, and each shard sorted on its own:
 
-1. Consecutive windows mostly share an anchor, and travel together as one *segment*. A segment
-   whose anchor occurs nowhere else would be alone in its bucket, so its bytes are never sent.
-2. The other segments are combined, copies into their earliest, and dealt to shards. An anchor
-   with too many different segments is replaced by longer ones, at last by the whole window.
+1. Consecutive windows mostly share an anchor, and travel together as one *segment*. A window
+   whose anchor occurs nowhere else is no repeat, so its bytes are never sent. To find those, long
+   anchors alone are shuffled first, many packed into each row.
+2. The other windows are cut into segments by short anchors, combined, copies into their earliest,
+   and dealt to shards. An anchor with too many different segments is replaced by longer ones, at
+   last by the whole window.
 3. In each shard, :mod:`~tallyhouse.llm.suffix_sort` brings equal windows together, and the
    earliest of each interval is the original. Every window that is no original is a repeat.
 
@@ -19,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +43,13 @@ _SCAN_WINDOWS = 2**15
 _BUCKET_SUFFIXES = 2**16
 _PAST_ANY_TEXT = 2**31 - 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A segment without its bytes.
+_SIGHTING = np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
+_PACKED = "shard int, sightings binary"
+# A slice sends one row to every shard, so larger slices give fewer rows.
+_SIGHTING_SLICE_BYTES = 2**24
+# Stands for any anchor that is known to recur. A true anchor of this value only adds suspects.
+_RECURRING = 0
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 2**23) -> DataFrame:
@@ -79,13 +88,13 @@ def _cut_repeats(
         raise ValueError(f"min_bytes must be at least {WORD_BYTES}")
     content = F.coalesce("text", F.lit("")).cast("binary").alias("content")
     wholes = texts_of(docs).select("doc_id", F.lit(0).alias("start"), content)
-    suspects = stored(_suspects(wholes, window))
-    segments = _bounded_segments(_regions(wholes, suspects, window), window, shard_bytes)
+    suspects = stored(_suspects(wholes, window, shard_bytes))
+    segments = _bounded_segments(join_by_id(wholes, suspects, "inner"), window, shard_bytes)
     originals = stored(_originals(segments, window, shard_bytes))
 
     whole = docs.select("doc_id", row.alias("row"), content)
     judged = join_by_id(join_by_id(whole, suspects), originals).select(
-        "row", "content", _or_everything("suspects"), "originals"
+        "row", "content", "suspects", "originals"
     )
     added = "n_bytes long, spans array<struct<start:long, end:long>>, kept binary"
     schema = StructType([judged.schema["row"], *StructType.fromDDL(added)])
@@ -96,63 +105,106 @@ def _anchor_lengths(window: int) -> tuple[int, ...]:
     return window // 3, window * 5 // 6, window
 
 
-def _suspects(wholes: DataFrame, window: int) -> DataFrame:
-    """Per document, the ranges of windows between those whose anchor occurs only once."""
+def _sighted_length(window: int) -> int:
+    """Shorter anchors recur by chance in a large corpus, and longer ones give more segments."""
+    return window * 2 // 3
 
-    def anchors(batch: pa.RecordBatch) -> Iterator[Columns]:
-        found = _segments(batch, window, _anchor_lengths(window)[0], with_content=False)
-        parts = list(found)
-        if parts:
-            yield {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
-    lone = (
-        map_slices(wholes, anchors, "anchor long, doc_id long, start int, end int")
-        .groupBy("anchor")
-        .agg(F.count("*").alias("uses"), *(F.min(c).alias(c) for c in ("doc_id", "start", "end")))
-        .where(F.col("uses") == 1)
-    )
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    before = _range(F.lag("end", default=0).over(in_text), F.col("start"))
-    is_last = F.lead("start").over(in_text).isNull()
-    after = _range(F.col("end"), F.when(is_last, _PAST_ANY_TEXT).otherwise(0))
-    return (
-        lone.select("doc_id", before.alias("before"), after.alias("after"))
-        .select("doc_id", F.explode(F.array("before", "after")).alias("gap"))
-        .where(F.col("gap.start") < F.col("gap.end"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("gap").alias("suspects"))
-    )
-
-
-def _range(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
-
-
-def _or_everything(ranges_column: str) -> Column:
-    everything = F.array(_range(F.lit(0), F.lit(_PAST_ANY_TEXT)))
-    return F.coalesce(ranges_column, everything).alias(ranges_column)
+def _suspects(wholes: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Per document that has any, the ranges of windows whose anchor occurs more than once."""
+    text_bytes = wholes.agg(F.sum(F.length("content"))).first()[0] or 0
+    anchor_length = _sighted_length(window)
+    windows_per_segment = (window - anchor_length) // 2 + 1
+    shard_count = text_bytes // windows_per_segment * _SIGHTING.itemsize // shard_bytes + 1
+    sight = partial(_sightings, window, anchor_length, shard_count)
+    by_anchor = map_slices(wholes, sight, _PACKED, _SIGHTING_SLICE_BYTES)
+    by_document = map_shards(by_anchor, partial(_recurring, shard_count), _PACKED, shard_count)
+    schema = "doc_id long, suspects array<struct<start:int, end:int>>"
+    return map_shards(by_document, _suspects_of_shard, schema)
 
 
-def _regions(wholes: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """The bytes under each range of suspect windows."""
-
-    def region(gap: Column) -> Column:
-        length = F.least(gap["end"], F.length("content")) - gap["start"] + window - 1
-        content = F.substring("content", gap["start"] + 1, length)
-        return F.struct(gap["start"].alias("start"), content.alias("content"))
-
-    return (
-        join_by_id(wholes, suspects)
-        .select("doc_id", F.inline(F.transform(_or_everything("suspects"), region)))
-        .where(F.length("content") >= window)
-    )
+def _sightings(
+    window: int, anchor_length: int, shard_count: int, batch: pa.RecordBatch
+) -> Iterator[Columns]:
+    """A slice's segments, dealt by anchor. Two prove that one recurs; more would crowd a shard."""
+    parts = list(_segments(batch, window, anchor_length, with_content=False))
+    if not parts:
+        return
+    found = np.empty(sum(len(part["anchor"]) for part in parts), _SIGHTING)
+    for name in _SIGHTING.names:
+        found[name] = np.concatenate([part.pop(name) for part in parts])
+    found = found.take(np.argsort(found["anchor"]))
+    is_surplus = np.zeros(len(found), bool)
+    is_surplus[2:] = found["anchor"][2:] == found["anchor"][:-2]
+    needed, surplus = found.compress(~is_surplus), _joined(found.compress(is_surplus))
+    surplus["anchor"] = _RECURRING
+    keys = np.concatenate((needed["anchor"], surplus["doc_id"]))
+    yield _dealt(np.concatenate((needed, surplus)), keys, shard_count)
+
+
+def _recurring(shard_count: int, shard: pa.RecordBatch) -> Columns:
+    """The sightings of a shard's anchors that occur more than once, dealt by document."""
+    found = _unpacked(shard)
+    order = np.argsort(found["anchor"])
+    anchors = found["anchor"][order]
+    recurs, same = anchors == _RECURRING, anchors[1:] == anchors[:-1]
+    recurs[1:] |= same
+    recurs[:-1] |= same
+    suspects = found.take(order[recurs])
+    return _dealt(suspects, suspects["doc_id"], shard_count)
+
+
+def _suspects_of_shard(shard: pa.RecordBatch) -> Columns:
+    suspects = _joined(_unpacked(shard))
+    doc_ids, counts = np.unique(suspects["doc_id"], return_counts=True)
+    spans = pa.StructArray.from_arrays([suspects["start"], suspects["end"]], ["start", "end"])
+    return {"doc_id": doc_ids, "suspects": pa.ListArray.from_arrays(edges_of(counts), spans)}
+
+
+def _dealt(sightings: np.ndarray, keys: np.ndarray, shard_count: int) -> Columns:
+    """One row for each shard that the hash of some key picks, with the sightings of those keys."""
+    shards = (keys.astype(np.uint64) * _ODD_MULTIPLIER >> 32) % shard_count
+    used, counts = np.unique(shards, return_counts=True)
+    packed = binaries(sightings.take(np.argsort(shards)), edges_of(counts))
+    return {"shard": used, "sightings": packed}
+
+
+def _unpacked(shard: pa.RecordBatch) -> np.ndarray:
+    return flat_bytes(shard["sightings"])[0].view(_SIGHTING)
+
+
+def _joined(sightings: np.ndarray) -> np.ndarray:
+    """The sightings in the order of the corpus, with those that touch made into one."""
+    ordered = sightings.take(np.lexsort((sightings["start"], sightings["doc_id"])))
+    before, after, opens = ordered[:-1], ordered[1:], np.ones(len(ordered), bool)
+    opens[1:] = (before["doc_id"] != after["doc_id"]) | (before["end"] != after["start"])
+    joined = ordered.compress(opens)
+    joined["end"] = ordered["end"][np.roll(opens, -1)]
+    return joined
+
+
+def _suspect_segments(window: int, anchor_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """The segments, with their bytes, under each range of ``suspects``.
+
+    Spark's ``substring`` would copy the whole text for every range, which is quadratic.
+    """
+    contents, rows = batch["content"].to_pylist(), batch["suspects"].value_parent_indices()
+    starts, ends = (edge.to_numpy() for edge in batch["suspects"].flatten().flatten())
+    places = zip(rows.to_numpy().tolist(), starts.tolist(), (ends + window - 1).tolist())
+    regions = {
+        "doc_id": batch["doc_id"].take(rows),
+        "start": batch["start"].take(rows).to_numpy() + starts,
+        "content": pa.array([contents[row][start:end] for row, start, end in places], pa.binary()),
+    }
+    return _segments(pa.record_batch(regions), window, anchor_length, with_content=True)
 
 
 def _bounded_segments(regions: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """The earliest copy of every segment, with no anchor holding over a quarter of a shard."""
     settled = []
+    all_windows = F.struct(F.lit(0).alias("start"), (F.col("n_bytes") - window + 1).alias("end"))
     for anchor_length in _anchor_lengths(window):
-        cut = partial(_segments, window=window, anchor_length=anchor_length, with_content=True)
+        cut = partial(_suspect_segments, window, anchor_length)
         copies = map_slices(regions, cut, "anchor long, doc_id long, start int, content binary")
         # One number orders the copies, because the minimum of a struct would need a sort.
         place = F.col("doc_id").cast("decimal(19,0)") * 2**31 + F.col("start")
@@ -174,6 +226,7 @@ def _bounded_segments(regions: DataFrame, window: int, shard_bytes: int) -> Data
             break
         settled.append(keep_unknown(segments, crowded, "anchor"))
         regions = keep_known(segments, crowded, "anchor")
+        regions = regions.withColumn("suspects", F.array(all_windows))
     return union_all([*settled, segments])
 
 

@@ -2,11 +2,12 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries, suffix_sort
+from tallyhouse.llm import passage_dedup, queries, suffix_sort
 from tallyhouse.llm.passage_dedup import find_repeats, remove_repeats
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
 from tests.support.compare import assert_same_rows
@@ -61,6 +62,23 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, window):
     assert_same_rows(found, brute_force(by_id(rows), window))
 
 
+def test_anchors_travel_packed_and_a_common_one_crowds_no_shard():
+    texts = [(prose(n, 20) + " la" * 500).encode() for n in range(400)]
+    batch = pa.record_batch({"doc_id": np.arange(400), "start": [0] * 400, "content": texts})
+    (dealt,) = passage_dedup._sightings(100, 33, 4, batch)
+    sizes = [len(packed) for packed in dealt["sightings"].to_pylist()]
+    assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+    assert sum(sizes) < sum(map(len, texts)) / 4
+
+
+def test_many_repeats_in_one_long_text_match_brute_force(spark):
+    draw = random.Random(1)
+    note = draw.randbytes(60).hex()
+    rows = [(-7, "".join(draw.randbytes(140).hex() + note for _ in range(500))), (3, note)]
+    found = find_repeats(documents(spark, rows), shard_bytes=2**15)
+    assert_same_rows(found, brute_force(by_id(rows), 100))
+
+
 def test_removal_keeps_characters_whole_and_drops_only_emptied_documents(spark):
     passage = prose(9, 40)
     rows = [(1, f"é{passage}é"), (2, f"©{passage}è"), (3, passage), (4, None), (5, "")]
