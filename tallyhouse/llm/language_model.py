@@ -26,6 +26,7 @@ from tallyhouse.llm.batches import (
     flat_bytes,
     map_shards,
     map_slices,
+    split_words,
 )
 from tallyhouse.llm.corpus import stored, texts_of
 from tallyhouse.llm.maxent import MaxEnt
@@ -94,7 +95,7 @@ def score_documents(
     numbered = stored(_numbered(counts))
     vocabulary = _vocabulary(counts, numbered, training)
     encoded = stored(_encoded(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()))
-    encoded = stored(_with_rare_ids(encoded, numbered))
+    encoded = stored(_with_rare_ids(encoded, numbered, int(vocabulary.sizes.sum())))
     model = _train(encoded.where(~F.col("held_out")), vocabulary, training)
     return _scores_of_ids(encoded, vocabulary, model).select(
         "doc_id",
@@ -138,32 +139,33 @@ def _encoded(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     frequent = texts.sparkSession.sparkContext.broadcast(vocabulary.words)
 
     def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
-        words = Words.of(pc.ascii_lower(batch["text"]))
-        places = pc.index_in(words.vocabulary, frequent.value).fill_null(-1).to_numpy()
-        ids, counts = (places + _FIRST_WORD_ID).astype(_FREQUENT_ID)[words.ids], words.count()
-        is_rare = ids == _UNSEEN_ID
+        words, docs = split_words(pc.ascii_lower(batch["text"]))
+        places = pc.index_in(words, frequent.value).fill_null(-1).to_numpy()
+        ids, rare = (places + _FIRST_WORD_ID).astype(_FREQUENT_ID), np.flatnonzero(places < 0)
+        edges = docs.searchsorted(np.arange(batch.num_rows + 1))
         yield {
             "doc_id": batch["doc_id"],
             "held_out": batch["held_out"],
-            "ids": binaries(np.insert(ids, np.cumsum(counts), _END_ID), edges_of(counts + 1)),
-            "rare_words": pa.ListArray.from_arrays(
-                edges_of(words.count(is_rare)), words.vocabulary.take(words.ids[is_rare])
-            ),
+            "ids": binaries(np.insert(ids, edges[1:], _END_ID), edges_of(np.diff(edges) + 1)),
+            "rare_words": pa.ListArray.from_arrays(rare.searchsorted(edges), words.take(rare)),
         }
 
     schema = "doc_id long, held_out boolean, ids binary, rare_words array<string>"
     return map_slices(texts, compute, schema, _SLICE_BYTES)
 
 
-def _with_rare_ids(encoded: DataFrame, numbered: DataFrame) -> DataFrame:
+def _with_rare_ids(encoded: DataFrame, numbered: DataFrame, id_count: int) -> DataFrame:
     """Replace ``rare_words`` by ``rare_ids`` in the same order, or by null if there are none."""
     tokens = encoded.select("row", F.posexplode("rare_words").alias("place", "word"))
-    found = F.struct("place", F.coalesce("id", F.lit(_UNSEEN_ID)).alias("id"))
+    # One number holds both place and id, because numbers sort much faster than structs.
+    found = F.col("place").cast("long") * id_count + F.coalesce("id", F.lit(_UNSEEN_ID))
+    in_order = F.transform(F.sort_array(F.collect_list("found")), lambda each: each % id_count)
     rare_ids = (
-        lookup(tokens, numbered, "word")
+        lookup(tokens, numbered.hint("shuffle_hash"), "word")
+        .select("row", found.alias("found"))
         .repartition("row")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(found))["id"].alias("rare_ids"))
+        .agg(in_order.alias("rare_ids"))
     )
     return encoded.drop("rare_words").join(rare_ids.hint("merge"), "row", "left")
 
@@ -238,16 +240,16 @@ def _scores_of_ids(encoded: DataFrame, vocabulary: _Vocabulary, model: MaxEnt) -
     # With nothing to learn from, the unigram model has the unseen word as its only outcome.
     learnt = vocabulary.train_tokens > 0
     unigrams = learnt * np.log10(vocabulary.masses / (vocabulary.masses @ vocabulary.sizes))
-    ends = np.cumsum(vocabulary.sizes)
-    shared = encoded.sparkSession.sparkContext.broadcast((model, unigrams, ends))
+    run_of_block = np.cumsum(vocabulary.sizes).searchsorted(model.classes.starts[:-1], "right")
+    shared = encoded.sparkSession.sparkContext.broadcast((model, unigrams[run_of_block]))
 
     def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
-        (maxent, log_shares, run_ends), (ids, edges) = shared.value, _ids_of(batch)
+        (maxent, log_shares), (ids, edges) = shared.value, _ids_of(batch)
         yield dict(
             zip(batch.column_names, batch.columns),
             n_tokens=np.diff(edges),
             n_known=learnt * np.add.reduceat(ids != _UNSEEN_ID, edges[:-1]),
-            base_score=np.add.reduceat(log_shares[run_ends.searchsorted(ids, "right")], edges[:-1]),
+            base_score=np.add.reduceat(log_shares.take(maxent.classes.blocks_of(ids)), edges[:-1]),
             score=maxent.log10_probabilities(ids, edges),
         )
 

@@ -10,6 +10,7 @@ import heapq
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,10 @@ BRANCHES = 2**_BRANCH_BITS
 FEATURES = ((1,), (1, 2), (2,))
 
 _BATCH_TOKENS = 4096
+# A batch is worked through in parts of this many softmaxes, which stay in the processor's cache.
+_PART_SOFTMAXES = 4096
+_CACHE_LINE_BYTES = 64
+_LISTED_IDS = 2**18
 _INITIAL_SQUARES = 8.0
 # A shift that leaves nothing of a word's place in its block.
 _ABOVE_BLOCK = 63
@@ -79,23 +84,41 @@ class WordClasses:
 
     def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The length of each word's path, and the classes and branches of all paths end to end."""
-        blocks = np.searchsorted(self.starts, ids, "right") - 1
-        first_steps = self.edges[blocks]
-        depths = self.edges[1:][blocks] - first_steps
+        blocks = self.blocks_of(ids)
+        first_steps = self.edges.take(blocks)
+        depths = self.edges[1:].take(blocks) - first_steps
         steps = ranges(first_steps, depths)
-        digits = np.repeat(ids - self.starts[blocks], depths) >> self.shifts[steps]
-        classes = self.classes[steps] + (digits >> _BRANCH_BITS << 32)
-        return depths, classes, self.branches[steps] + (digits & (BRANCHES - 1))
+        digits = np.repeat(ids - self.starts.take(blocks), depths) >> self.shifts.take(steps)
+        classes = self.classes.take(steps) + (digits >> _BRANCH_BITS << 32)
+        return depths, classes, self.branches.take(steps) + (digits & (BRANCHES - 1))
+
+    def blocks_of(self, ids: np.ndarray) -> np.ndarray:
+        """The block of each word. Frequent words look it up, and only the others search for it."""
+        blocks, unlisted = self._listed.take(ids, mode="clip"), np.flatnonzero(ids >= _LISTED_IDS)
+        blocks[unlisted] = np.searchsorted(self.starts, ids[unlisted], "right") - 1
+        return blocks
+
+    @cached_property
+    def _listed(self) -> np.ndarray:
+        return np.int32(np.searchsorted(self.starts, np.arange(_LISTED_IDS), "right") - 1)
 
 
 class _Batch(NamedTuple):
-    """One entry per softmax: its token, class and true branch, and each feature's weight row."""
+    """One entry per softmax: its text, class and true branch, and each feature's weight row."""
 
-    tokens: np.ndarray
+    texts: np.ndarray
     classes: np.ndarray
     branches: np.ndarray
     rows: np.ndarray
 
+    def parts(self) -> list["_Batch"]:
+        starts = range(0, len(self.texts), _PART_SOFTMAXES)
+        return [_Batch(*(each[..., at : at + _PART_SOFTMAXES] for each in self)) for at in starts]
+
+    def truths(self) -> np.ndarray:
+        """The places of the true branches when all the softmaxes lie end to end."""
+        return np.arange(0, len(self.branches) * BRANCHES, BRANCHES) + self.branches
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -112,47 +135,73 @@ class MaxEnt:
 
     def log10_probabilities(self, ids: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The log probability of each text."""
-        texts = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
         totals = np.zeros(len(edges) - 1)
         for batch in self._batches(ids, edges):
-            chances = self._softmax(self.weights, batch)
-            chosen = chances[np.arange(len(chances)), batch.branches]
-            np.add.at(totals, texts[batch.tokens], np.log10(chosen, dtype=np.float64))
+            for part in batch.parts():
+                odds = self._odds(self._aligned_weights, part)
+                chances = odds.take(part.truths()) / np.einsum("ij->i", odds)
+                np.add.at(totals, part.texts, np.log10(chances, dtype=np.float64))
         return totals
 
     def descend(self, ids: np.ndarray, edges: np.ndarray, learning_rate: float) -> np.ndarray:
         """The change of the weights in one pass of mini-batch AdaGrad over the texts."""
-        # An unpickled array has a dtype of its own, which keeps ``add.at`` off its fast path.
-        weights = self.weights.view(np.float32).copy()
+        weights = _aligned_copy(self.weights)
         squares = np.full(len(weights), _INITIAL_SQUARES, np.float32)
         for batch in self._batches(ids, edges):
-            errors = self._softmax(weights, batch)
-            errors[np.arange(len(errors)), batch.branches] -= 1
-            magnitudes = np.einsum("ij,ij->i", errors, errors)
-            for rows in batch.rows:
-                np.add.at(squares, rows, magnitudes)
-                steps = errors * (-learning_rate / np.sqrt(squares[rows]))[:, None]
-                _add_rows(weights, rows, steps)
-        return weights - self.weights
-
-    def _softmax(self, weights: np.ndarray, batch: _Batch) -> np.ndarray:
+            parts = batch.parts()
+            errors = [self._errors(weights, part) for part in parts]
+            magnitudes = np.concatenate([np.einsum("ij,ij->i", own, own) for own in errors])
+            for feature, all_rows in enumerate(batch.rows):
+                np.add.at(squares, all_rows, magnitudes)
+                for part, own in zip(parts, errors):
+                    rows = part.rows[feature]
+                    rates = -learning_rate / np.sqrt(squares.take(rows))
+                    _add_rows(weights, rows, own * rates[:, None])
+        weights -= self.weights
+        return weights
+
+    @cached_property
+    def _aligned_weights(self) -> np.ndarray:
+        return _aligned_copy(self.weights)
+
+    def _errors(self, weights: np.ndarray, batch: _Batch) -> np.ndarray:
+        errors = self._odds(weights, batch)
+        errors /= np.einsum("ij->i", errors)[:, None]
+        errors.reshape(-1)[batch.truths()] -= 1
+        return errors
+
+    def _odds(self, weights: np.ndarray, batch: _Batch) -> np.ndarray:
         logits = weights.take(batch.rows[0], axis=0)
         for rows in batch.rows[1:]:
             logits += weights.take(rows, axis=0)
         np.clip(logits, -25, 25, out=logits)
         logits += self.classes.priors.take(batch.classes, axis=0, mode="clip")
-        odds = np.exp(logits, out=logits)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return odds
+        return np.exp(logits, out=logits)
 
     def _batches(self, ids: np.ndarray, edges: np.ndarray) -> Iterator[_Batch]:
         unused_bits = 65 - len(self.weights).bit_length()
+        all_texts = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
         for start in range(0, len(ids), _BATCH_TOKENS):
-            tokens = np.arange(start, min(start + _BATCH_TOKENS, len(ids)))
-            depths, classes, branches = self.classes.paths(ids[tokens])
-            keys = np.repeat(_context_hashes(ids, edges, tokens), depths, axis=1)
-            rows = (keys + classes.astype(np.uint64)) * _ODD_MULTIPLIER >> unused_bits
-            yield _Batch(np.repeat(tokens, depths), classes, branches, rows.view(np.int64))
+            end = min(start + _BATCH_TOKENS, len(ids))
+            tokens, texts = np.arange(start, end), all_texts[start:end]
+            depths, classes, branches = self.classes.paths(ids[start:end])
+            owners = np.repeat(tokens - start, depths)
+            rows = _context_hashes(ids, tokens, tokens - edges.take(texts)).take(owners, axis=1)
+            rows += classes.view(np.uint64)
+            rows *= _ODD_MULTIPLIER
+            rows >>= unused_bits
+            yield _Batch(texts.take(owners), classes, branches, rows.view(np.int64))
+
+
+def _aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """The weights with each row in one cache line, and not across two.
+
+    An unpickled array also has a dtype of its own, which would keep ``add.at`` off its fast path.
+    """
+    memory = np.empty(weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(weights.shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+    copy[:] = weights
+    return copy
 
 
 def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
@@ -161,9 +210,8 @@ def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
         np.add.at(column, rows, own)
 
 
-def _context_hashes(ids: np.ndarray, edges: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _context_hashes(ids: np.ndarray, tokens: np.ndarray, place: np.ndarray) -> np.ndarray:
     """One hash per feature and token. Before the start of a text lies the word 0, and no other."""
-    place = tokens - edges[np.searchsorted(edges, tokens, "right") - 1]
     hashes = np.empty((len(FEATURES), len(tokens)), np.uint64)
     for number, distances in enumerate(FEATURES):
         mixed = np.uint64(number << 32)

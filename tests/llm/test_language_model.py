@@ -1,4 +1,5 @@
 import math
+import pickle
 import zlib
 from collections import Counter
 
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import maxent, queries
 from tallyhouse.llm.corpus import stored
 from tallyhouse.llm.language_model import Training, score_documents
 from tallyhouse.llm.maxent import MaxEnt
@@ -52,6 +53,24 @@ def test_equally_frequent_words_have_paths_of_their_own_in_a_proper_distribution
     assert chances[70_000] > 10 * np.delete(chances, 70_000).max()
 
 
+def test_the_layout_for_the_cache_changes_no_digit(monkeypatch):
+    sizes = np.array([1, 300, 400_000])
+    ids = np.random.default_rng(0).integers(0, [5, 300, sizes.sum()], (3000, 3)).ravel()
+    edges = np.arange(0, len(ids) + 1, 30)
+
+    def scores():
+        untrained = MaxEnt.of_counts(np.array([900, 7, 1.0]), 14, sizes)
+        trained = MaxEnt(untrained.classes, untrained.descend(ids, edges, 0.3))
+        shipped = pickle.loads(pickle.dumps(trained))
+        assert shipped._aligned_weights.ctypes.data % 64 == 0
+        return shipped.log10_probabilities(ids, edges).tolist()
+
+    in_parts = scores()
+    monkeypatch.setattr(maxent, "_PART_SOFTMAXES", 10**6)
+    monkeypatch.setattr(maxent, "_LISTED_IDS", 1)
+    assert in_parts == scores()
+
+
 def test_words_past_the_broadcast_list_are_learnt_as_context_and_as_target(spark):
     rows = [(n, f"the the first{n % 32} second{n % 32}") for n in range(1600)]
     rows += [(-1, "the the first3 second3"), (-2, "the the first3 second4"), (-3, "new first3")]
