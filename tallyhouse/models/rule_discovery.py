@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import parse_number
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.frames import Names, name_list, union_all
+from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.storage.scratch import materialise
 
 # A rule is proposed if at least this share of the past values satisfies it.
@@ -34,7 +35,8 @@ def discover_rules(values: DataFrame, by: Names) -> DataFrame:
     """
     column = name_list(by)
     rule = [*column, "rule_type"]
-    traits = materialise(_count_traits(values, column))
+    with small_tasks(values):
+        traits = materialise(_count_traits(values, column))
     totals = traits.groupBy(*rule).agg(
         F.sum("past").alias("past_rows"), F.sum("new").alias("new_rows")
     )

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,10 +9,13 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.analysis.learning import validation_rules
+from tallyhouse.models import rule_discovery
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import keys_to_check, only_new
 from tallyhouse.operators.ordered import with_preceding
+from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.operators.sketches import screen
 from tallyhouse.plans import cleaning, keys
 from tallyhouse.retail.backfill import load_one_by_one
@@ -240,3 +244,15 @@ def test_the_job_shuffles_the_orders_once_to_judge_them(large_dimensions, writte
         ("odd product", "unknown_product"),
         ("sale", None),
     ]
+
+
+def test_rule_discovery_takes_more_tasks_for_more_values(spark, tables, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    feeds = RetailData(spark, tables(raw_orders=[order(f"O{no}") for no in range(20_000)])).feeds()
+    in_one_task = validation_rules(feeds)
+    monkeypatch.setattr(rule_discovery, "small_tasks", partial(small_tasks, task_bytes=2**15))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    in_many = validation_rules(feeds)
+    assert len(in_one_task.inputFiles()) == 1 and len(in_many.inputFiles()) > 4
+    assert rows_of(in_many) == rows_of(in_one_task)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
